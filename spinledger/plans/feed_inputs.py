@@ -1,0 +1,97 @@
+"""Where a run finds the input of its feeds: in live folders and services, or recorded in a data folder."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spinledger.errors import FeedError
+from spinledger.plans.extraction import api_windows
+from spinledger.runtime.frames import no_rows
+from spinledger.sources.documents import Decoded, decode_pdfs, decode_workbooks
+from spinledger.sources.exports import export_grid
+from spinledger.sources.inputs import read_for_parsing, read_input
+from spinledger.sources.landing import read_folders
+from spinledger.sources.pos_pages import REQUEST
+from spinledger.sources.pos_service import PosService, fetch_pages, plan_requests
+
+# The landing folder of each file feed.
+BANK1_FOLDER = "bank1"
+BILLS_FOLDER = "bank1_cartao"
+SETTLEMENTS_FOLDER = "bank2"
+BANK3_FOLDER = "bank3"
+
+
+class FeedInputs(Protocol):
+    """The input of the five feeds."""
+
+    def pos_pages(self, raw_pos: DataFrame, mode: str, now: datetime) -> DataFrame:
+        """The service's pages for a run in this mode, given what has landed so far."""
+
+    def bank1_rows(self) -> Decoded:
+        """The rows of the bank 1 statements."""
+
+    def bill_lines(self) -> Decoded:
+        """The lines of the card bills."""
+
+    def files(self, folder: str) -> DataFrame:
+        """The files directly inside a landing folder."""
+
+
+@dataclass(frozen=True)
+class LiveInputs:
+    """The landing folders below ``root``, and the point-of-sale service.
+
+    ``companies`` are tax ids to ask the service for, besides those that have landed sales already.
+    """
+
+    spark: SparkSession
+    root: str
+    service: PosService | None = None
+    companies: Sequence[str] = ()
+
+    def pos_pages(self, raw_pos: DataFrame, mode: str, now: datetime) -> DataFrame:
+        if self.service is None:
+            raise FeedError("the point-of-sale service is not configured")
+        windows = api_windows(raw_pos, now=now, modes=[mode], companies=self.companies)
+        return fetch_pages(plan_requests(windows), self.service)
+
+    def bank1_rows(self) -> Decoded:
+        files = self.files(BANK1_FOLDER)
+        workbooks = decode_workbooks(files)
+        return Decoded(workbooks.rows.unionByName(export_grid(files, "file_name").drop("file_id")), workbooks.problems)
+
+    def bill_lines(self) -> Decoded:
+        return decode_pdfs(self.files(BILLS_FOLDER))
+
+    def files(self, folder: str) -> DataFrame:
+        return read_folders(self.spark, self.root, folder)
+
+
+@dataclass(frozen=True)
+class RecordedInputs:
+    """The tables ``api_pages``, ``landing_files``, ``sheet_rows`` and ``bill_lines`` of a data folder.
+
+    All that was recorded is offered in either mode.
+    """
+
+    spark: SparkSession
+    data_dir: str
+
+    def pos_pages(self, raw_pos: DataFrame, mode: str, now: datetime) -> DataFrame:
+        return read_for_parsing(self.spark, self.data_dir, "api_pages", *REQUEST, "page_no")
+
+    def bank1_rows(self) -> Decoded:
+        return self._decoded("sheet_rows")
+
+    def bill_lines(self) -> Decoded:
+        return self._decoded("bill_lines")
+
+    def files(self, folder: str) -> DataFrame:
+        files = read_input(self.spark, self.data_dir, "landing_files")
+        return files.where(files["folder"] == folder)
+
+    def _decoded(self, name: str) -> Decoded:
+        return Decoded(read_input(self.spark, self.data_dir, name), no_rows(self.spark, "file_name string, problem string"))
