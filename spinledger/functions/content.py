@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.money import plain_number
 
 # Numbers written with an exponent are parsed as doubles, which print as 100.0 or 1.0E10.
-_DOUBLE_ENDING = r"(?:\.0|E-?\d+)"
+_DOUBLE_ENDING = r"\.(?:0|\d+E-?\d+)"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-\d"]++'
 
 
@@ -31,7 +31,7 @@ def content_hash(payload: Column) -> Column:
 
 def _without_exponents(text: Column) -> Column:
     def respell(token: Column) -> Column:
-        is_double = token.rlike(rf"^[-\d].*{_DOUBLE_ENDING}\z")
+        is_double = token.rlike(rf"^-?\d+{_DOUBLE_ENDING}\z")
         return F.when(is_double, plain_number(token.cast("double"))).otherwise(token)
 
     respelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respell), "")

@@ -99,9 +99,9 @@ def cycles(silver_cycles: DataFrame, dim_machines: DataFrame, dim_payment_method
 
 def _with_bank_and_category(transactions: DataFrame, dim_banks: DataFrame, category_catalog: DataFrame) -> DataFrame:
     categories = category_catalog.selectExpr("descricao AS label", "cd_descricao AS cd_detalhetransacao")
-    # There are two banks at most. Grouped by name, the join is dropped from plans that do not use the key.
-    bank_keys = F.broadcast(dim_banks.groupBy("ds_banco").agg(F.min("cd_banco").alias("cd_banco")))
-    return lookup(transactions, categories, ["label"]).join(bank_keys, "ds_banco", "left")
+    # There are two banks at most, so their keys fit in a single value.
+    bank_keys = dim_banks.selectExpr("map_from_entries(collect_list(struct(ds_banco, cd_banco)))").scalar()
+    return lookup(transactions, categories, ["label"]).withColumn("cd_banco", F.try_element_at(bank_keys, "ds_banco"))
 
 
 def _with_sale_keys(rows: DataFrame, dim_payment_methods: DataFrame) -> DataFrame:

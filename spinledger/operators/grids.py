@@ -65,10 +65,11 @@ def table_records(
     """
     layouts = _layouts(grid, file, min_filled, cut_footer, drop_ghost_columns)
     named = "map_from_arrays(names, transform(places, place -> get(cells, place)))"
+    record = f"if(row_no > header_no AND row_no < footer_no, map_filter({named}, (_, cell) -> cell IS NOT NULL), null)"
+    # Dropping rows by a generator, not a filter, builds each record once and keeps the grid from being broadcast.
     return (
-        lookup(grid, layouts, [file], how="inner")
-        .where("row_no > header_no AND row_no < footer_no AND exists(places, place -> get(cells, place) IS NOT NULL)")
-        .withColumn("record", F.expr(f"map_filter({named}, (name, cell) -> cell IS NOT NULL)"))
+        lookup(grid, layouts, [file])
+        .withColumn("record", F.expr(f"explode(filter(array({record}), record -> size(record) > 0))"))
         .drop("cells", "header_no", "footer_no", "names", "places")
     )
 

@@ -6,9 +6,11 @@ table takes further passes over the rows.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import count
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,7 +28,22 @@ def is_usable(pattern: Column) -> Column:
     """Whether the pattern is a Java regular expression, free of another dialect's syntax."""
     compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
     native = [~pattern.contains(syntax) for syntax in FOREIGN_SYNTAX]
-    return reduce(lambda both, other: both & other, native, pattern.isNotNull() & compiles)
+    return reduce(and_, native, pattern.isNotNull() & compiles)
+
+
+def telltale_words(pattern: str) -> list[str]:
+    """Plain texts of which every match contains at least one. Empty if the pattern is too intricate to tell."""
+    if "(?" in pattern:
+        return []
+    # Whatever is not a fixed character is blanked out with a dot: escapes, classes, groups and repeats.
+    plain = re.sub(r"\\[bBdDsSwW\W]|\[[^][\\]+\]", ".", pattern)
+    if re.search(r"[][\\]", plain):
+        return []
+    for _ in range(plain.count("(")):
+        plain = re.sub(r"\([^()]*\)", ".", plain)
+    plain = re.sub(r"[^|]?(?:[?*+]|\{[\d,]*\})+", ".", plain)
+    words = [max(re.split(r"[.^$]", branch), key=len) for branch in plain.split("|")]
+    return words if all(words) else []
 
 
 def first_match(
@@ -66,12 +83,19 @@ def _apply(
     update: Callable[[list[Column], Column], Column],
 ) -> DataFrame:
     ordered = rules.where(is_usable(F.col(pattern))).orderBy(*[F.asc_nulls_last(column) for column in order])
-    searched = F.col(text)
     for start in count(0, PATTERNS_PER_PASS):
         page: list[Row] = ordered.offset(start).take(PATTERNS_PER_PASS)
         if page:
             literal = F.from_json(F.lit(json.dumps([rule.asDict() for rule in page])), ArrayType(rules.schema))
-            tests = [searched.rlike(rule[pattern]) for rule in page]
+            tests = [_found(text, rule[pattern]) for rule in page]
             rows = (materialize(rows) if start else rows).withColumn(name, update(tests, literal))
         if len(page) < PATTERNS_PER_PASS:
             return rows
+
+
+@lru_cache(maxsize=4 * PATTERNS_PER_PASS)
+def _found(text: str, pattern: str) -> Column:
+    """Whether the pattern occurs in a column. A substring search, which is far cheaper, rules out most rows."""
+    searched = F.col(text)
+    words = telltale_words(pattern)
+    return reduce(or_, map(searched.contains, words)) & searched.rlike(pattern) if words else searched.rlike(pattern)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +47,17 @@ def pick(layout: Layout, *names: str) -> Layout:
 
 def read_fields(rows: DataFrame, layout: Layout, *keep: Column | str) -> DataFrame:
     """Select the ``keep`` columns, followed by one column per field of the ``payload``."""
-    document = F.col("_document")
-    columns = [_value(document, field).alias(name) for name, field in layout.items()]
+    columns = [_column(name, field) for name, field in layout.items()]
     return _with_document(rows, layout.values()).select(*keep, *columns)
 
 
 def unreadable_fields(rows: DataFrame, layout: Layout, *keep: Column | str) -> DataFrame:
     """List as ``field`` and ``raw_value`` each checked value that has text but cannot be read."""
     checked = [field for field in layout.values() if field.parse and field.checked]
-    document = F.col("_document")
     findings = []
     for field in checked:
         for path in field.spellings:
-            text = _text(document, field, path)
+            text = _text(field, path)
             findings += [F.lit(path), F.when(field.parse(text).isNull() & has_text(text), text)]
     listed = F.stack(F.lit(len(findings) // 2), *findings).alias("field", "raw_value")
     return _with_document(rows, checked).select(*keep, listed).where("raw_value IS NOT NULL")
@@ -82,8 +80,8 @@ def _ddl(node: dict | str) -> str:
     return f"struct<{', '.join(f'`{key}`: {_ddl(child)}' for key, child in node.items())}>"
 
 
-def _text(document: Column, field: Field, path: str) -> Column:
-    text = reduce(lambda parent, key: parent[key], path.split("."), document)
+def _text(field: Field, path: str) -> Column:
+    text = F.col(f"_document.{path}")
     if field.digits:
         # from_json rewrites a large float with an exponent, so its digits are taken from the payload.
         written = unless_empty(F.regexp_extract("payload", rf'"{path}"\s*:\s*(-?\d+\.\d+)\s*[,}}]', 1))
@@ -91,6 +89,7 @@ def _text(document: Column, field: Field, path: str) -> Column:
     return F.get(text, 0) if field.array and field.parse else text
 
 
-def _value(document: Column, field: Field) -> Column:
-    text = reduce(F.ifnull, [_text(document, field, path) for path in field.spellings])
-    return field.parse(text) if field.parse else text
+@lru_cache(maxsize=1024)
+def _column(name: str, field: Field) -> Column:
+    text = reduce(F.ifnull, [_text(field, path) for path in field.spellings])
+    return (field.parse(text) if field.parse else text).alias(name)

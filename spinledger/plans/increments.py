@@ -11,14 +11,15 @@ from spinledger.models.settlements import settlement_versions
 from spinledger.models.silver import ARRIVAL
 from spinledger.operators.lookups import among, lookup
 from spinledger.operators.versions import latest_per_key
-from spinledger.runtime.frames import stacked
+from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.scratch import Written, scratch_scope, write_measured
 from spinledger.runtime.session import all_results
-from spinledger.storage.table import KeyedTable
+from spinledger.storage.table import LOAD, KeyedTable, Table
 
 SALE = ("idlavanderia", "data", "status", "valor", "stoneid")
 PAYOUT = ("ultimostatus", "datavencimento")
 
+_PROGRESS = "pos_load string, bank2_load string"
 _VERSION = "timestampextraction timestamp_ntz, raw_id bigint"
 _SETTLEMENTS = f"stoneid bigint, ultimostatus string, datavencimento date, {_VERSION}"
 _SALES = f"""idvenda bigint, idlavanderia bigint, data timestamp_ntz, status string, valor decimal(18,2),
@@ -35,12 +36,24 @@ class SalesWithPayouts:
         self.spark = spark
         self.sales = KeyedTable(spark, f"{folder}/sales", _SALES, ["idvenda"])
         self.settlements = KeyedTable(spark, f"{folder}/settlements", _SETTLEMENTS, ["stoneid"])
+        self.progress = Table(spark, f"{folder}/progress", _PROGRESS)
 
     def read(self, changes_of: datetime) -> DataFrame:
         """All sales, with the ``change`` that one merge made to each: inserted, updated or unchanged."""
         change = F.when(F.col("merged_at") == instant(changes_of), F.col("change")).otherwise("unchanged")
         return self.sales.read().select("idvenda", *SALE, *PAYOUT, change.alias("change"))
 
+    def catch_up(self, raw_pos: Table, raw_bank2: Table) -> datetime:
+        """Merge the loads that two raw tables have gained since the last call. Older loads are not read."""
+        tables = (raw_pos, raw_bank2)
+        done = self.progress.read().first() or ("", "")
+        newest = tuple(max(table.live_loads(), default="") for table in tables)
+        merged_at = self.merge(
+            *(table.read(with_load=True).where(F.col(LOAD) > load) for table, load in zip(tables, done, strict=True))
+        )
+        self.progress.replace(literal_rows(self.spark, [newest], _PROGRESS))
+        return merged_at
+
     def merge(self, new_pos: DataFrame, new_bank2: DataFrame) -> datetime:
         """Merge newly landed raw rows, writing only the sales that they affect, and return the merge's time.
 

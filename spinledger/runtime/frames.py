@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,19 @@ from pyspark.sql.types import StructType
 EXAMPLES = 20
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
-    """A handful of rows, such as a job summary, as a constant that needs no task to be read."""
-    schema = _struct(schema)
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A handful of rows, such as a job summary, as a constant of the plan."""
+    schema = schema_of(ddl)
+    if not rows:
+        return no_rows(spark, schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table, in a form that the optimizer removes from joins and unions."""
-    return spark.range(0).where("false").select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*")
+    row = F.lit(None).cast(schema_of(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).where("false").select(row.alias("row")).select("row.*")
 
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
@@ -42,5 +45,7 @@ def log_findings(log: logging.Logger, title: str, findings: DataFrame) -> None:
         log.warning("%s (%s): %s", title, ", ".join(findings.columns), found)
 
 
-def _struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+@cache
+def schema_of(ddl: str) -> StructType:
+    """Parse a schema such as ``id bigint, name string``. The result is shared and must not be changed."""
+    return StructType.fromDDL(ddl)

@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spinledger.runtime.folders import OwnFolder, literal_path
+from spinledger.runtime.frames import no_rows
 from spinledger.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,12 +26,18 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 @dataclass(frozen=True)
 class Written:
-    """Rows read back from storage, with what was measured while writing them."""
+    """Rows in a Parquet folder, with what was measured while writing them."""
 
-    rows: DataFrame
+    spark: SparkSession
+    path: str
+    schema: StructType
     count: int
     ranges: dict[str, tuple]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return _read(self.spark, self.path, self.schema) if self.count else no_rows(self.spark, self.schema)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared path that lasts until the enclosing ``scratch_scope`` or the application ends."""
@@ -52,8 +60,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    _write(rows, path)
+    return _read(rows.sparkSession, path, rows.schema)
 
 
 def write_measured(
@@ -69,10 +77,19 @@ def write_measured(
     if range_of:
         measures += [F.min(range_of).alias("low"), F.max(range_of).alias("high")]
     observation = Observation()
-    rows.observe(observation, *measures).write.parquet(path, partitionBy=partition_by)
+    _write(rows.observe(observation, *measures), path, partition_by)
     seen = observation.get
     ranges = {range_of: (seen["low"], seen["high"])} if range_of else {}
-    return Written(spark.read.schema(rows.schema).parquet(literal_path(path)), seen["count"], ranges)
+    return Written(spark, path, rows.schema, seen["count"], ranges)
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    # The folder is used only after the write has returned, so it needs no marker of success.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).load(literal_path(path), "parquet")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Much of the work after a shuffle is parsing and matching, which is worth spreading even for few bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A refresh generates several hundred classes, and Spark remembers only a hundred by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every key, which is more than an executor's heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

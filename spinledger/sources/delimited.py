@@ -13,7 +13,8 @@ SAMPLE_LINES = 5
 BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180, with D for the delimiter. A quote opens a cell only at its start; elsewhere it is text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^D\n]){_QUOTED}|"|\r(?!\n))++'
 _CELL = rf"\G((?:{_QUOTED})?+[^D]*+)[D]"
 
@@ -60,15 +61,15 @@ def csv_grid(files: DataFrame, *keep: str) -> DataFrame:
         F.split("text", F.concat(F.lit("\\"), delimiter))
     )
     slices = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The grid's readers share one shuffle as long as none of them can add a filter to it or prune a column.
     return (
-        # With this filter, which joins would add anyway, all readers of the grid share one shuffle.
         files.where("file_id IS NOT NULL")
         .select("file_id", *keep, "delimiter", F.posexplode(records).alias("index", "text"))
-        .repartition(slices, "file_id", F.expr(f"index div {_RECORDS_PER_SLICE}"))
+        .repartition(slices, "file_id", *keep, F.expr(f"index div {_RECORDS_PER_SLICE}"))
         .select("file_id", *keep, F.expr("index + 1 AS row_no"), "text", cells.alias("cells"))
     )
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+    bare = F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"', "$1")
+    return F.when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spinledger.runtime.frames import schema_of
 from spinledger.runtime.session import send_code_with_tasks
 
 _ROWS_PER_BATCH = 10_000
@@ -27,7 +28,7 @@ class FileParser:
 def parse_files(files: DataFrame, parser: FileParser, *keep: str) -> DataFrame:
     """Apply a parser to all files in parallel. Each row starts with the ``keep`` columns of its file."""
     send_code_with_tasks()
-    schema = StructType(files.select(*keep).schema.fields + StructType.fromDDL(parser.schema).fields)
+    schema = StructType(files.select(*keep).schema.fields + schema_of(parser.schema).fields)
     arrow_schema = to_arrow_schema(schema)
     parse = parser.parse
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from spinledger.runtime.frames import schema_of
 from spinledger.runtime.scratch import materialize
 from spinledger.runtime.session import send_code_with_tasks
 from spinledger.schemas import INPUTS
@@ -83,7 +83,7 @@ def fetch_pages(requests: DataFrame, service: PosService) -> DataFrame:
     The answers are written down at once, so the service is asked again only for a task that was lost.
     """
     send_code_with_tasks()
-    schema = StructType.fromDDL(INPUTS["api_pages"])
+    schema = schema_of(INPUTS["api_pages"])
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

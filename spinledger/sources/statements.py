@@ -50,8 +50,8 @@ def read_statements(files: DataFrame, marker: str = HEADER_MARKER) -> Statements
     places = F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1)
     accepted = headers.where("size(missing) = 0").select("file_id", "header_no", places.alias("places"))
     fitted = (
-        lookup(grid.drop("text"), accepted, ["file_id"], how="inner")
-        .where("row_no > header_no")
+        lookup(grid.drop("text"), accepted, ["file_id"])
+        .withColumn("places", F.expr("if(row_no > header_no, places, null)"))
         .select("file_id", "row_no", F.transform("places", lambda at: _tidy(F.get("cells", at))).alias("cells"))
     )
     typed = [_typed(name, F.col("cells")[at]).alias(name) for at, name in enumerate(COLUMNS)]

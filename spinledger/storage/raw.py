@@ -13,7 +13,6 @@ from spinledger.functions.content import content_hash
 from spinledger.functions.times import instant, utc_now
 from spinledger.operators.lookups import absent_from
 from spinledger.operators.versions import first_per_key
-from spinledger.runtime.frames import no_rows
 from spinledger.runtime.scratch import scratch_scope, write_measured
 from spinledger.storage.table import Table
 
@@ -65,29 +64,23 @@ class RawTable:
         order the records: the first copy of a content lands, and ids rise in that order, with gaps.
         A rerun finds every content known and appends nothing.
         """
-        spark = self.table.spark
         known = self.read()
-        last_id = known.agg(F.max("id")).first()[0] or 0
+        next_id = known.selectExpr("ifnull(max(id), 0) + 1").scalar()
         hashed = records.withColumn("hashid", content_hash(F.col("payload"))).select(*self.identity, *origin, "payload")
-        with scratch_scope(spark):
+        with scratch_scope(self.table.spark):
             offered = write_measured(first_per_key(hashed, self.identity, origin))
             # The sort is total, so a task that is run again gives its rows the same ids.
             fresh = absent_from(known, offered, self.identity).orderBy(*origin)
             envelope = {
-                "id": F.monotonically_increasing_id() + (last_id + 1),
+                "id": F.monotonically_increasing_id() + next_id,
                 "timestampextraction": instant(extracted_at or utc_now()),
                 "origin": F.to_json(F.struct(*origin)),
             }
-            staged = self.table.stage(fresh.withColumns(envelope))
-        count = staged.written.count
-        if count:
-            landed = staged.append().rows
-        else:
-            staged.discard()
-            landed = no_rows(spark, self.table.declared)
-        log.info("%s: appended %d of %d distinct records", self.table.folder.path, count, offered.count)
-        traced = landed.withColumn("origin", F.from_json("origin", records.select(*origin).schema))
-        return Landed(traced.select("*", "origin.*").drop("origin"), count, offered.count)
+            with self.table.stage(fresh.withColumns(envelope)) as staged:
+                landed = staged.append() if staged.written.count else staged.written
+        log.info("%s: appended %d of %d distinct records", self.table.folder.path, landed.count, offered.count)
+        traced = landed.rows.withColumn("origin", F.from_json("origin", records.select(*origin).schema))
+        return Landed(traced.select("*", "origin.*").drop("origin"), landed.count, offered.count)
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ never changed or removed, so a failed or stopped job leaves the old rows, and ru
 disturbed. This takes one writer per table, and a file system that renames folders atomically.
 """
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,27 @@ from pyspark.sql.types import StructType
 from spinledger.operators.lookups import among
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.folders import Folder, OwnFolder, literal_path
-from spinledger.runtime.frames import no_rows
+from spinledger.runtime.frames import no_rows, schema_of
 from spinledger.runtime.scratch import Written, write_measured
 
 LOAD = "load"
 MAX_LOADS = 64
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Select and cast the columns of a schema by name. A missing column is an error."""
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"missing columns: {', '.join(sorted(missing))}")
+    return rows.to(schema)
+
+
 class Table:
     """A table in a folder. Without a declared schema, that of its newest load applies."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.declared = StructType.fromDDL(schema) if schema else None
+        self.declared = schema_of(schema) if schema else None
         self.partition_by = partition_by
 
     def exists(self) -> bool:
@@ -40,7 +48,13 @@ class Table:
 
     def read(self, with_load: bool = False) -> DataFrame:
         """The current rows, optionally with the name of their load. A declared table that is missing is empty."""
-        return self._read(self.live_loads(), with_load)
+        schema = self.declared or self.stored_schema()
+        labelled = StructType(list(schema)).add(LOAD, "string")
+        wanted = labelled if with_load else schema
+        paths = [literal_path(self._path(load)) for load in self.live_loads()]
+        if not paths:
+            return no_rows(self.spark, wanted)
+        return self.spark.read.schema(labelled).option("basePath", self.folder.path).parquet(*paths).to(wanted)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table, as they are published."""
@@ -52,9 +66,9 @@ class Table:
     def stage(self, rows: DataFrame, range_of: str | None = None) -> "Staged":
         """Write rows beside the table, where they can be checked before readers see them."""
         folder = OwnFolder(self.spark, self.folder.path, "staging")
-        conformed = rows.select(*self.declared.names).to(self.declared) if self.declared else rows
+        rows = conform(rows, self.declared) if self.declared else rows
         try:
-            return Staged(self, folder, write_measured(conformed, folder.path, range_of, self.partition_by))
+            return Staged(self, folder, write_measured(rows, folder.path, range_of, self.partition_by))
         except Exception:
             folder.remove()
             raise
@@ -75,7 +89,7 @@ class Table:
         """The columns of the newest load."""
         if not self.exists():
             raise FileNotFoundError(f"no such table: {self.folder.path}")
-        return self.spark.read.parquet(literal_path(f"{self.folder.path}/{self._loads()[-1]}")).schema
+        return self.spark.read.parquet(literal_path(self._path(self._loads()[-1]))).schema
 
     def add_missing_columns(self) -> list[str]:
         """Bring the stored layout up to the declared one, and return the columns that were added.
@@ -90,35 +104,28 @@ class Table:
         return [field.name for field in absent]
 
     def live_loads(self) -> list[str]:
-        """The folders that make up the table now."""
+        """The names of the loads that make up the table now. Later loads have greater names."""
         loads = self._loads()
         return loads[max((place for place, load in enumerate(loads) if load.endswith(".full")), default=0) :]
 
     def superseded_loads(self) -> list[str]:
         """The paths of replaced rows, for a retention policy to clear once no reader needs them."""
         live = set(self.live_loads())
-        return [f"{self.folder.path}/{load}" for load in self._loads() if load not in live]
+        return [self._path(load) for load in self._loads() if load not in live]
 
-    def publish(self, folder: OwnFolder, kind: str) -> DataFrame:
-        """Make a staged folder the table's next load, and return its rows."""
+    def publish(self, folder: OwnFolder, kind: str) -> str:
+        """Make a staged folder the table's next load, and return its new path."""
         loads = self._loads()
-        number = int(loads[-1].removeprefix(f"{LOAD}=").partition(".")[0]) + 1 if loads else 1
-        load = f"{LOAD}={number:010d}.{kind}"
-        folder.move_to(f"{self.folder.path}/{load}")
-        return self._read([load])
+        number = int(loads[-1].partition(".")[0]) + 1 if loads else 1
+        path = self._path(f"{number:010d}.{kind}")
+        folder.move_to(path)
+        return path
 
     def _loads(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith(f"{LOAD}=")]
+        return [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{LOAD}=")]
 
-    def _read(self, loads: list[str], with_load: bool = False) -> DataFrame:
-        schema = self.declared or self.stored_schema()
-        labelled = StructType(list(schema)).add(LOAD, "string")
-        if loads:
-            paths = [literal_path(f"{self.folder.path}/{load}") for load in loads]
-            rows = self.spark.read.schema(labelled).option("basePath", self.folder.path).parquet(*paths)
-        else:
-            rows = no_rows(self.spark, labelled)
-        return rows.to(labelled if with_load else schema)
+    def _path(self, load: str) -> str:
+        return f"{self.folder.path}/{LOAD}={load}"
 
 
 class Staged:
@@ -147,7 +154,7 @@ class Staged:
         self._folder.remove()
 
     def _publish(self, kind: str) -> Written:
-        return Written(self._table.publish(self._folder, kind), self.written.count, self.written.ranges)
+        return dataclasses.replace(self.written, path=self._table.publish(self._folder, kind))
 
 
 class KeyedTable:

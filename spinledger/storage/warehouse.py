@@ -62,6 +62,10 @@ class Warehouse:
         """A table in which a job reports what it found wrong in its latest run."""
         return Table(self.spark, f"{self.root}/audit/{safe_name(name)}")
 
+    def live_folder(self, job: str) -> str:
+        """Where a job that updates its tables in place keeps them and its progress."""
+        return f"{self.root}/live/{safe_name(job)}"
+
     def report(self, name: str, findings: DataFrame) -> Written:
         """Replace an audit table by all of a job's findings, and log the first few."""
         report = self.audit(name).stage(findings).replace()
