@@ -52,7 +52,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    return materialize(edges.distinct().mapInArrow(_contract_lots, "node bigint, root bigint").distinct())
+    # Sorted, a task that is run again forms the same lots, and so gives edges that fit its first attempt's.
+    lots = edges.distinct().sortWithinPartitions("node", "root")
+    return materialize(lots.mapInArrow(_contract_lots, "node bigint, root bigint").distinct())
 
 
 def _contract_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,8 @@ from spinledger.runtime.frames import no_rows
 from spinledger.sources.documents import Decoded, decode_pdfs, decode_workbooks
 from spinledger.sources.exports import export_grid
 from spinledger.sources.inputs import read_for_parsing, read_input
-from spinledger.sources.landing import read_folders
+from spinledger.sources.landing import CSV, named_like, read_folders
+from spinledger.sources.large_files import read_csv_folder
 from spinledger.sources.pos_pages import REQUEST
 from spinledger.sources.pos_service import PosService, fetch_pages, plan_requests
 
@@ -36,8 +37,8 @@ class FeedInputs(Protocol):
     def bill_lines(self) -> Decoded:
         """The lines of the card bills."""
 
-    def files(self, folder: str) -> DataFrame:
-        """The files directly inside a landing folder."""
+    def csv_files(self, folder: str) -> DataFrame:
+        """The CSV files directly inside a landing folder."""
 
 
 @dataclass(frozen=True)
@@ -59,15 +60,15 @@ class LiveInputs:
         return fetch_pages(plan_requests(windows), self.service)
 
     def bank1_rows(self) -> Decoded:
-        files = self.files(BANK1_FOLDER)
-        workbooks = decode_workbooks(files)
-        return Decoded(workbooks.rows.unionByName(export_grid(files, "file_name").drop("file_id")), workbooks.problems)
+        workbooks = decode_workbooks(read_folders(self.spark, self.root, BANK1_FOLDER))
+        exports = export_grid(self.csv_files(BANK1_FOLDER), "file_name").drop("file_id")
+        return Decoded(workbooks.rows.unionByName(exports), workbooks.problems)
 
     def bill_lines(self) -> Decoded:
-        return decode_pdfs(self.files(BILLS_FOLDER))
+        return decode_pdfs(read_folders(self.spark, self.root, BILLS_FOLDER))
 
-    def files(self, folder: str) -> DataFrame:
-        return read_folders(self.spark, self.root, folder)
+    def csv_files(self, folder: str) -> DataFrame:
+        return read_csv_folder(self.spark, self.root, folder)
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,9 @@ class RecordedInputs:
     def bill_lines(self) -> Decoded:
         return self._decoded("bill_lines")
 
-    def files(self, folder: str) -> DataFrame:
+    def csv_files(self, folder: str) -> DataFrame:
         files = read_input(self.spark, self.data_dir, "landing_files")
-        return files.where(files["folder"] == folder)
+        return files.where((files["folder"] == folder) & named_like(CSV))
 
     def _decoded(self, name: str) -> Decoded:
         return Decoded(read_input(self.spark, self.data_dir, name), no_rows(self.spark, "file_name string, problem string"))

@@ -80,7 +80,7 @@ def land_bank1_statements(run: Landing) -> FeedResult:
 
 def land_settlement_reports(run: Landing) -> FeedResult:
     """Land the acquirer's reports. A settlement whose status has changed lands as a new version."""
-    return _result(land_exports(run.warehouse.raw("raw_bank2"), run.inputs.files(SETTLEMENTS_FOLDER), run.started_at))
+    return _result(land_exports(run.warehouse.raw("raw_bank2"), run.inputs.csv_files(SETTLEMENTS_FOLDER), run.started_at))
 
 
 def land_card_bills(run: Landing) -> FeedResult:
@@ -98,7 +98,7 @@ def land_card_bills(run: Landing) -> FeedResult:
 
 def land_bank3_statements(run: Landing) -> FeedResult:
     """Land the entries of the bank 3 statements. Amounts are stored as numbers, so their notation is lost."""
-    read = statements.read_statements(run.inputs.files(BANK3_FOLDER))
+    read = statements.read_statements(run.inputs.csv_files(BANK3_FOLDER))
     rejected = run.set_aside("rejected_statements", read.rejected)
     # Dates are written as in the rows that have already landed, or those would land again.
     dates = {name: F.expr(f"ifnull(string({name}) || ' 00:00:00', 'NaT')") for name in statements.DATES}

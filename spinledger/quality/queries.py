@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models.dimensions import PAYMENT_METHOD
 from spinledger.models.tables import Tables
-from spinledger.quality import gold, landed, overrides, rules
+from spinledger.quality import arrivals, gold, landed, overrides, rules
 from spinledger.runtime.frames import stacked
 from spinledger.schemas import TABLES, tables_of
 
@@ -70,3 +70,18 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions left for manual review, grouped by wording."""
     return Tables.open(spark, data_dir).apply(rules.review_queue)
+
+
+def rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New rules that would do what people keep doing by manual overrides."""
+    return Tables.open(spark, data_dir).apply(rules.candidates)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind the high-water mark each source's records land, for choosing its overlap."""
+    return Tables.open(spark, data_dir).apply(arrivals.late_arrivals)
+
+
+def sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of sales get corrected after they have landed, how often and how late."""
+    return Tables.open(spark, data_dir).apply(arrivals.sale_corrections)

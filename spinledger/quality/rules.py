@@ -58,3 +58,28 @@ def review_queue(transactions: DataFrame, *, review_label: str = REVIEW) -> Data
             F.min("cd_transacao").alias("example"),
         )
     )
+
+
+def candidates(transactions: DataFrame, *, min_overrides: int = 3, min_agreement: float = 0.8) -> DataFrame:
+    """Propose a rule for each word that people keep labelling by hand in the same way.
+
+    Only transactions that no rule matches count. ``overrides`` of them with the word were given the
+    label, which is the share ``agreement`` of those given any, and ``unlabelled`` more would get it.
+    """
+    words = F.array_distinct(F.regexp_extract_all("texto_busca", F.lit(r"\b[a-z]{3,}\b"), 0))
+    by_hand = "FILTER (WHERE override IS NOT NULL)"
+    return (
+        transactions.select("override", F.explode(F.when(F.isnull("rule"), words)).alias("word"))
+        .groupBy("word", "override")
+        .count()
+        .groupBy("word")
+        .agg(
+            F.expr(f"min_by(override, struct(-count, override)) {by_hand} AS ds_categoria"),
+            F.expr(f"max(count) {by_hand} AS overrides"),
+            F.expr(f"max(count) {by_hand} / sum(count) {by_hand} AS agreement"),
+            F.expr("sum(if(override IS NULL, count, 0)) AS unlabelled"),
+        )
+        .where((F.col("overrides") >= min_overrides) & (F.col("agreement") >= min_agreement))
+        .select(F.format_string(r"\b%s\b", "word").alias("ds_regex"), "*")
+        .drop("word")
+    )

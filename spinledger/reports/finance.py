@@ -7,6 +7,7 @@ from spinledger.functions.money import cents, total
 from spinledger.functions.times import month_of
 from spinledger.models.categories import by_source
 from spinledger.models.sales import SUCCEEDED
+from spinledger.models.settlements import PAID, PENDING
 from spinledger.operators.lookups import lookup
 from spinledger.runtime.frames import stacked
 
@@ -62,6 +63,46 @@ def cost_per_cycle(
     )
 
 
+def operating_result(
+    current_sales: DataFrame,
+    current_instalments: DataFrame,
+    fact_account: DataFrame,
+    fact_card: DataFrame,
+    category_catalog: DataFrame,
+    *,
+    spread_months: int = 12,
+) -> DataFrame:
+    """Each month's revenue less card fees and the fixed, variable and spread operating costs.
+
+    A cost that the catalog marks for spreading, such as equipment, is charged in equal parts to
+    ``spread_months`` months from its own on. Left-over cents go to the first of them.
+    """
+    revenue = current_sales.where(SUCCEEDED).select(month_of("data").alias("month"), F.col("valor").alias("revenue"))
+    fees = current_instalments.where(f"{PAID} OR {PENDING}").select(
+        month_of("datavenda").alias("month"), F.expr("gross - net AS card_fees")
+    )
+    costs = (
+        _monthly_spending(fact_account, fact_card, category_catalog)
+        .where("fl_operacional")
+        .selectExpr("*", f"if(fl_diluivel, {spread_months:d}, 1) AS parts")
+        .selectExpr("*", "(amount * 100 div parts) * 0.01 AS part", "explode(sequence(0, parts - 1)) AS later")
+        .selectExpr(
+            "add_months(month, later) AS month",
+            "if(fl_diluivel IS NOT TRUE AND fl_fixo, amount, null) AS fixed_costs",
+            "if(fl_diluivel OR fl_fixo, null, amount) AS variable_costs",
+            "if(fl_diluivel, if(later = 0, amount - (parts - 1) * part, part), null) AS spread_costs",
+        )
+    )
+    charges = ["card_fees", "fixed_costs", "variable_costs", "spread_costs"]
+    return (
+        stacked([revenue, fees, costs])
+        .where("month IS NOT NULL")
+        .groupBy("month")
+        .agg(*[total(name).alias(name) for name in ("revenue", *charges)])
+        .withColumn("result", cents(F.expr(" - ".join(["revenue", *charges]))))
+    )
+
+
 def amount_quantiles(fact_account: DataFrame, fact_card: DataFrame, *, accuracy: int = 2000) -> DataFrame:
     """Typical and extreme debits per category, each within ``1 / accuracy`` of its rank."""
     debits = by_source(*(fact.withColumn("amount", F.expr("double(vl_transacao)")) for fact in (fact_account, fact_card)))

@@ -21,6 +21,11 @@ def cost_per_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.open(spark, data_dir).apply(finance.cost_per_cycle)
 
 
+def operating_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue less card fees and operating costs, with large purchases spread over a year."""
+    return Tables.open(spark, data_dir).apply(finance.operating_result)
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme debits per category, for setting review thresholds."""
     return Tables.open(spark, data_dir).apply(finance.amount_quantiles)
@@ -61,6 +66,11 @@ def machine_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.open(spark, data_dir).apply(stores.machine_utilization)
 
 
+def machine_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's longest pause in a store that kept selling, and whether it suggests a breakdown."""
+    return Tables.open(spark, data_dir).apply(stores.machine_outages)
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's three busiest hours of the week."""
     return Tables.open(spark, data_dir).apply(stores.peak_hours)

@@ -11,6 +11,7 @@ from spinledger.functions.money import cents, total
 from spinledger.functions.times import day_of, time_slot
 from spinledger.models.sales import FAILED, SUCCEEDED
 from spinledger.operators.lookups import lookup
+from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize
 
@@ -61,6 +62,39 @@ def machine_utilization(dim_machines: DataFrame, fact_cycles: DataFrame) -> Data
     )
 
 
+def machine_outages(fact_cycles: DataFrame, *, min_missed_cycles: float = 8) -> DataFrame:
+    """Each used machine's worst pause: the one in which its store sold the most without it.
+
+    A pause lies between the days ``last_used`` and ``next_used``, which is null while it lasts.
+    ``missed_cycles`` is the machine's usual share of the ``store_cycles`` sold in between. A working
+    machine misses eight by chance about once in 3,000 pauses, so from there on it is ``likely_broken``.
+    """
+    machine = ["cd_lavanderia", "cd_maquina"]
+    used = fact_cycles.where("fl_status").dropna(subset=[*machine, "dh_ciclo"])
+    machine_days = materialize(used.groupBy(*machine, day_of("dh_ciclo").alias("day")).count())
+    store = Window.partitionBy("cd_lavanderia")
+    store_days = (
+        machine_days.groupBy("cd_lavanderia", "day")
+        .agg(F.sum("count").alias("that_day"))
+        .withColumns({"so_far": F.sum("that_day").over(store.orderBy("day")), "in_all": F.sum("that_day").over(store)})
+    )
+    own = Window.partitionBy(*machine)
+    before_next_use = F.ifnull(F.lead(F.col("so_far") - F.col("that_day")).over(own.orderBy("day")), "in_all")
+    pauses = (
+        lookup(machine_days, store_days, ["cd_lavanderia", "day"])
+        .withColumn("store_cycles", before_next_use - F.col("so_far"))
+        .select(
+            *machine,
+            F.col("day").alias("last_used"),
+            F.lead("day").over(own.orderBy("day")).alias("next_used"),
+            "store_cycles",
+            (F.col("store_cycles").cast("double") * F.sum("count").over(own) / F.col("in_all")).alias("missed_cycles"),
+        )
+    )
+    worst = latest_per_key(pauses, machine, ["store_cycles", "last_used"])
+    return worst.withColumn("likely_broken", F.col("missed_cycles") >= min_missed_cycles)
+
+
 def peak_hours(current_sales: DataFrame, *, places: int = 3) -> DataFrame:
     """Each store's busiest hours of the week by cycles sold. Weekday 1 is Monday."""
     slots = (

@@ -24,6 +24,10 @@ class Folder:
             raise FileNotFoundError(f"no such folder: {self.path}")
         return self
 
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self._system.makeQualified(self._location).toUri().getPath()
+
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside; none if the folder is missing."""
         if not self.exists():

@@ -26,7 +26,8 @@ def with_delimiter(files: DataFrame, sample_lines: int = SAMPLE_LINES) -> DataFr
 
     The winner is the candidate that the most of the first lines hold equally often, outside quotes.
     """
-    lines = F.split(F.substring_index("content", "\n", sample_lines), "\n")
+    start = "head" if "head" in files.columns else "content"
+    lines = F.split(F.substring_index(start, "\n", sample_lines), "\n")
     unquoted = F.transform(lines, lambda line: F.regexp_replace(line, r'"[^"]*+"?', ""))
 
     def best_agreement(candidate: Column, preference: Column) -> Column:
@@ -50,8 +51,9 @@ def with_delimiter(files: DataFrame, sample_lines: int = SAMPLE_LINES) -> DataFr
 def csv_grid(files: DataFrame, *keep: str) -> DataFrame:
     """Split files that have a ``delimiter`` into ``file_id``, ``row_no``, the record's ``text`` and its ``cells``.
 
-    Empty lines are skipped and not numbered. Only the cut into records happens where the file is
-    read; the records are then dealt out in slices, so one huge file still occupies the whole cluster.
+    Empty lines are skipped and not numbered. Only the cut into records happens where the content is
+    read; the records are then dealt out in slices, so one long file still occupies the whole cluster.
+    Files may come in parts, as ``read_csv_folder`` gives them, between which the numbers may have gaps.
     """
     delimiter = F.col("delimiter")
     content = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
@@ -61,12 +63,14 @@ def csv_grid(files: DataFrame, *keep: str) -> DataFrame:
         F.split("text", F.concat(F.lit("\\"), delimiter))
     )
     slices = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_row = "lines_before + 1" if "lines_before" in files.columns else "1"
     # The grid's readers share one shuffle as long as none of them can add a filter to it or prune a column.
     return (
         files.where("file_id IS NOT NULL")
-        .select("file_id", *keep, "delimiter", F.posexplode(records).alias("index", "text"))
-        .repartition(slices, "file_id", *keep, F.expr(f"index div {_RECORDS_PER_SLICE}"))
-        .select("file_id", *keep, F.expr("index + 1 AS row_no"), "text", cells.alias("cells"))
+        .select("*", F.posexplode(records).alias("index", "text"))
+        .selectExpr("file_id", *keep, "delimiter", f"index + {first_row} AS row_no", "text")
+        .repartition(slices, "file_id", *keep, F.expr(f"row_no div {_RECORDS_PER_SLICE}"))
+        .select("file_id", *keep, "row_no", "text", cells.alias("cells"))
     )
 
 

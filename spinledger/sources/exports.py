@@ -20,9 +20,10 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 MAX_COLUMNS = 2000
 
 
-def export_grid(files: DataFrame, *keep: str) -> DataFrame:
-    """The rows of the CSV files among ``files``, each split at its own delimiter, with null for "no value"."""
-    grid = csv_grid(with_delimiter(files.where(named_like(CSV))), *keep)
+def export_grid(files: DataFrame, *keep: str, delimiter: str | None = None) -> DataFrame:
+    """The rows of the CSV files among ``files``, with null for "no value". A delimiter is detected unless given."""
+    files = files.where(named_like(CSV))
+    grid = csv_grid(files.withColumn("delimiter", F.lit(delimiter)) if delimiter else with_delimiter(files), *keep)
     cells = F.transform("cells", lambda cell: F.when(~cell.isin(*NULL_TOKENS), cell))
     return grid.withColumn("cells", cells).drop("text")
 

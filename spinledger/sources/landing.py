@@ -1,15 +1,17 @@
 """The files in the landing folders, and the feed that each belongs to.
 
 Files are rows with ``file_id``, ``folder``, ``file_name`` and the text ``content``. They come from real
-folders, which adds their bytes as ``data``, or from the ``landing_files`` archive of a data folder.
+folders, which adds their ``file_size`` and their bytes as ``data``, or from the ``landing_files`` archive
+of a data folder.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spinledger.runtime.folders import Folder, literal_path
 from spinledger.runtime.frames import stacked
@@ -42,24 +44,35 @@ def read_folders(spark: SparkSession, root: str, *folders: str, encoding: str =
 
     A file's path serves as its ``file_id``, so files land in the order of their names.
     """
-
-    def read(folder: str) -> DataFrame:
-        path = Folder(spark, f"{root}/{folder}").require().path
-        return _as_files(spark.read.format("binaryFile").load(literal_path(path)), folder, encoding)
-
-    return stacked(map(read, folders))
+    return stacked(scan_folder(spark, spark.read.format("binaryFile"), root, folder, *_whole(encoding)) for folder in folders)
 
 
 def watch_folder(
     spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """The files of a folder as a stream, each once, as they arrive."""
-    path = Folder(spark, f"{root}/{folder}").require().path
     # By default Spark ignores a file dated a week before the newest one, as a copied file may be.
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.load(literal_path(path)), folder, encoding)
+    return scan_folder(spark, reader, root, folder, *_whole(encoding))
+
+
+def scan_folder(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, folder: str, *contents: Column
+) -> DataFrame:
+    """Read a folder without its subfolders, and name the file that each row comes from.
+
+    The names come from Spark's file metadata, so a file that a filter on them rejects is never opened.
+    """
+    location = Folder(spark, f"{root}/{folder}").require()
+    # Without a recursive lookup, one subfolder named like a partition would hide all other files.
+    scan = reader.option("recursiveFileLookup", True).load(literal_path(location.path))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    return scan.where(path.endswith(F.concat(F.lit(f"{location.absolute()}/"), name))).select(
+        path.alias("file_id"), F.lit(folder).alias("folder"), name.alias("file_name"), "_metadata.file_size", *contents
+    )
 
 
 def route(files: DataFrame, source_words: Mapping[str, Sequence[str]] = SOURCE_WORDS) -> DataFrame:
@@ -78,14 +91,11 @@ def route(files: DataFrame, source_words: Mapping[str, Sequence[str]] = SOURCE_W
     return files.withColumn("source", F.coalesce(*hits)).withColumn("decision", decision)
 
 
-def _as_files(binary_files: DataFrame, folder: str, encoding: str) -> DataFrame:
-    is_utf8 = encoding.upper() == "UTF-8"
-    text = F.make_valid_utf8(F.col("content").cast("string")) if is_utf8 else F.decode("content", encoding)
-    parent = F.split_part("path", F.lit("/"), F.lit(-2))
-    return binary_files.where(parent == folder.rpartition("/")[2]).select(
-        F.col("path").alias("file_id"),
-        F.lit(folder).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("data"),
-        text.alias("content"),
-    )
+def as_text(data: Column, encoding: str) -> Column:
+    """Decode bytes. In UTF-8, damaged bytes become the replacement character."""
+    return F.make_valid_utf8(data.cast("string")) if encoding.upper() == "UTF-8" else F.decode(data, encoding)
+
+
+def _whole(encoding: str) -> tuple[Column, Column]:
+    data = F.col("content")
+    return data.alias("data"), as_text(data, encoding).alias("content")

@@ -1,0 +1,65 @@
+"""Read CSV files of any size, in parts that each hold whole records."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spinledger.operators.running import row_block
+from spinledger.runtime.frames import stacked
+from spinledger.runtime.scratch import materialize
+from spinledger.sources.delimited import SAMPLE_LINES
+from spinledger.sources.landing import CSV, as_text, named_like, read_folders, scan_folder
+
+# A file up to this size is read by a single task.
+WHOLE_FILE_BYTES = 32 << 20
+
+_FILE = ("file_id", "folder", "file_name")
+
+
+def read_csv_folder(
+    spark: SparkSession, root: str, folder: str, encoding: str = "UTF-8", whole_up_to: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The CSV files directly inside a folder, in the form that ``csv_grid`` takes.
+
+    A large file is read by many tasks and gives many rows. Each has a part of it as ``content``, the
+    number of ``lines_before`` that part, and the file's first lines as ``head``.
+    """
+    files = read_folders(spark, root, folder, encoding=encoding).where(named_like(CSV)).drop("data")
+    large = F.col("file_size") > whole_up_to
+    if files.where(large).isEmpty():
+        return files
+    line = as_text(F.col("value").cast("binary"), encoding).alias("line")
+    reader = spark.read.format("text").option("lineSep", "\n")
+    lines = scan_folder(spark, reader, root, folder, F.col("_metadata.file_block_start"), line)
+    whole = files.where(~large).selectExpr(*_FILE, "content", "content AS head", "0L AS lines_before")
+    return stacked([whole, _parts(lines.where(large & named_like(CSV)))])
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """Join neighbouring lines into chunks, and attach a chunk that starts inside quotes to the one before."""
+    chunks = materialize(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*_FILE, F.struct("file_block_start", row_block("place").alias("block")).alias("chunk"))
+        .agg(F.count("*").alias("lines"), _joined("line", "place").alias("text"))
+    )
+    in_order = Window.partitionBy("file_id").orderBy("chunk")
+    outside_quotes = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
+    lines_before = F.sum("lines").over(in_order) - F.col("lines")
+    openings = F.concat_ws("\n", *[F.lead("opening", ahead).over(in_order) for ahead in range(SAMPLE_LINES)])
+    index = (
+        chunks.withColumns(
+            {"quotes": F.regexp_count("text", F.lit('"')), "opening": F.substring_index("text", "\n", SAMPLE_LINES)}
+        )
+        .withColumns({"starts_part": F.when(outside_quotes, lines_before), "openings": openings})
+        .select(
+            "file_id",
+            "chunk",
+            F.max("starts_part").over(in_order).alias("lines_before"),
+            F.first("openings").over(in_order).alias("head"),
+        )
+    )
+    parts = chunks.join(index, ["file_id", "chunk"]).groupBy(*_FILE, "head", "lines_before")
+    return parts.agg(F.concat(_joined("text", "chunk"), F.lit("\n")).alias("content"))
+
+
+def _joined(text: str, order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")

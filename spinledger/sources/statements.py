@@ -65,6 +65,7 @@ def read_statements(files: DataFrame, marker: str = HEADER_MARKER) -> Statements
         .join(headers, "file_id", "left")
         .where("missing IS NULL OR size(missing) > 0")
         .select("file_id", "file_name", problem.alias("problem"))
+        .distinct()
     )
     return Statements(entries, rejected)
 

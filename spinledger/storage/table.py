@@ -10,7 +10,7 @@ import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spinledger.operators.lookups import among
 from spinledger.operators.versions import latest_per_key
@@ -58,7 +58,11 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table, as they are published."""
-        reader = self.spark.readStream.schema(self.declared).option("basePath", self.folder.path)
+        # Columns from folder names come last, in this order, even if the table has no folders yet.
+        last = [self.declared[self.partition_by]] if self.partition_by else []
+        stored = [field for field in self.declared if field not in last]
+        layout = StructType([*stored, StructField(LOAD, StringType()), *last])
+        reader = self.spark.readStream.schema(layout).option("basePath", self.folder.path)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{literal_path(self.folder.path)}/{LOAD}=*").select(*self.declared.names)

@@ -74,10 +74,13 @@ class Warehouse:
         return report
 
     def stored(self, name: str) -> DataFrame | None:
-        """The rows of a declared table, which are none before its first load. None for any other name."""
+        """The rows of a table, or None if it has to be derived. Missing raw and rule tables are empty."""
         if name in tables_of("raw"):
             return self.raw(name).read()
-        return self.table(name).read() if name in TABLES else None
+        if name not in TABLES:
+            return None
+        table = self.table(name)
+        return table.read() if name in tables_of("rules") or table.exists() else None
 
     def create_missing(self, *layers: str) -> None:
         """Store, empty and with their declared schemas, the tables of some layers that do not exist."""

@@ -85,6 +85,20 @@ def test_arriving_reports_land_once(spark, tmp_path):
     assert list(map(json.loads, values(raw.read().orderBy("id"), "payload"))) == [{"a": "1", "b": "2"}, {"a": "3", "b": "4"}]
 
 
+def test_a_running_stream_picks_up_the_first_load_of_an_empty_table(spark, odd_dir, tmp_path):
+    raw = Warehouse(spark, tmp_path).raw("raw_pos")
+    raw.table.create()
+    revenue = HourlyRevenue(spark, str(tmp_path / "revenue"))
+    stream = revenue.start(raw.table.read_stream(), every="1 second")
+    try:
+        raw.import_rows(read_input(spark, odd_dir, "raw_pos"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    _, [(sales,)] = evaluate(odd_dir, "SELECT count(data) FROM current_sales WHERE idlavanderia IS NOT NULL")
+    assert sum(values(revenue.read(), "attempts")) == sales
+
+
 def test_merges_equal_a_rebuild_and_tell_what_changed(spark, odd_dir, tmp_path):
     target = SalesWithPayouts(spark, str(tmp_path))
 

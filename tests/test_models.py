@@ -1,12 +1,14 @@
 """Worked examples of the business rules. All people, cards and amounts are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from spinledger.models import categories, silver
 from spinledger.models.categories import REVIEW
 from spinledger.models.tables import Tables
 from spinledger.operators.running import ROWS_PER_BLOCK
+from spinledger.reports.stores import machine_outages
+from spinledger.runtime.frames import literal_rows
 from spinledger.schemas import INPUTS
 from tests.support.rows import assert_rows, landed, table, values
 
@@ -120,3 +122,11 @@ def test_status_periods_continue_across_blocks_of_one_load(spark):
         history.select("period_no", "ultimostatus", "versions", "datavencimento", "is_current"),
         [(*period, date(2025, 1, last), last == 8) for *period, last in periods],
     )
+
+
+def test_a_machine_that_stands_still_in_a_busy_store_is_flagged(spark):
+    days = {1: range(1, 31), 2: [*range(1, 11), *range(21, 31)]}
+    cycles = [(7, machine, True, datetime(2025, 1, day)) for machine in days for day in days[machine]] * 2
+    facts = literal_rows(spark, cycles, "cd_lavanderia int, cd_maquina int, fl_status boolean, dh_ciclo timestamp_ntz")
+    expected = [(7, 1, date(2025, 1, 30), None, 0, 0, False), (7, 2, date(2025, 1, 10), date(2025, 1, 21), 20, 8, True)]
+    assert_rows(machine_outages(facts), expected)

@@ -11,6 +11,7 @@ from spinledger.errors import FeedError
 from spinledger.plans.extraction import api_windows, statement_windows
 from spinledger.sources import bills, documents, exports, pos_pages, pos_service, statements
 from spinledger.sources.landing import BANK3_STATEMENTS, read_folders
+from spinledger.sources.large_files import read_csv_folder
 from spinledger.sources.parsers import FileParser
 from spinledger.sources.pdf import text_lines
 from tests.support.documents import page, pdf, workbook
@@ -98,6 +99,27 @@ def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
     assert records == [{"x": "1", "y": cell.replace('""', '"')}]
 
 
+def test_large_files_give_the_same_records_when_read_in_parts(spark, tmp_path, configure):
+    lines = "".join(f'{n};"a ""{n}""\r\n\n;b"\r\n' + "\r\n" * (n % 3) for n in range(300))
+    write_files(tmp_path / "in", {"large.csv": f"\ufeffn;text\r\n{lines};\r\nx,y,z", "small.csv": "n,text\n7,b"})
+    configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0})
+
+    def records(files):
+        return values(exports.export_records(files).orderBy("file_id", "row_no"), "record")
+
+    parts = read_csv_folder(spark, tmp_path, "in", whole_up_to=100)
+    assert 5 < parts.count() < 25
+    expected = [{"n": str(n), "text": f'a "{n}"\r\n\n;b'} for n in range(300)] + [{"n": "7", "text": "b"}]
+    assert records(parts) == records(read_csv_folder(spark, tmp_path, "in")) == expected
+
+
+def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path, configure):
+    write_files(tmp_path / "in", {"a.csv": "x|y\n1;2|3", "huge.csv.part": "x" * 1000, "a=b/c.csv": "x\n1"})
+    configure({"spark.sql.sources.binaryFile.maxLength": 100})
+    grid = exports.export_grid(read_folders(spark, tmp_path, "in"), delimiter=";")
+    assert_rows(grid.drop("file_id"), [(1, ["x|y"]), (2, ["1", "2|3"])])
+
+
 def test_purchases_are_found_across_the_pages_of_a_bill(spark, tmp_path):
     files = {"a.PDF": pdf(page(*BILL[:4]), "", page(*BILL[4:])), "scan.pdf": pdf(""), "broken.pdf": "x", "a.txt": "x"}
     write_files(tmp_path / "in", files)
