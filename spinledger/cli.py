@@ -85,7 +85,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the silver, rules and gold layers without landing anything."""
     rules = read_rules(spark, options.rules) if options.rules else None
-    loads = refresh.refresh(Warehouse(spark, options.warehouse), rules, strict=options.strict)
+    loads = refresh.refresh(Warehouse(spark, options.warehouse), rules, layers=options.layers, strict=options.strict)
     _print_loads(loads)
     return refresh.failed_load(loads) is not None
 
@@ -95,7 +95,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
 
     def copy(name: str) -> str:
-        return f"{name:<22}{warehouse.raw(name).import_rows(read_for_parsing(spark, options.data, name, 'id'))} rows"
+        return f"{name:<22}{warehouse.raw(name).import_rows(read_for_parsing(spark, options.data, name))} rows"
 
     print(*all_results(spark, copy, tables_of("raw")), sep="\n")
 
@@ -158,7 +158,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table up to date as rows land in the raw layer."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.create_missing("raw")
+    warehouse.create_missing(tables_of("raw"))
     job, followed, fixed = STREAMS[options.stream]
     inputs = [warehouse.table(name).read_stream() for name in followed] + [warehouse.stored(name) for name in fixed]
     _await(job(spark, warehouse.live_folder(options.stream)).start(*inputs, every=options.every))
@@ -205,7 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), help="by default all")
     run.add_argument("--service", help="the base URL of the point-of-sale service")
     run.add_argument("--companies", nargs="+", default=[], help="tax ids of companies that have no sales yet")
-    command(_refresh, "warehouse", "--rules", "--strict")
+    rebuild = command(_refresh, "warehouse", "--rules", "--strict")
+    rebuild.add_argument("--layers", nargs="*", choices=refresh.DERIVED, default=refresh.DERIVED)
     command(_import, "warehouse").add_argument("data", help="a data folder with raw tables")
     command(_migrate, "warehouse")
     command(_plan, "folder", "--mode", "--rows").add_argument("--now", type=datetime.fromisoformat, help="in UTC")

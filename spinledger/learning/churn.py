@@ -38,7 +38,8 @@ def predict_churn(purchases: DataFrame, *, horizon_days: int = 90, backtest: boo
         # Without both outcomes there is nothing to learn, and a longer absence is the only hint.
         risk = F.col("absence") / (F.col("absence") + horizon_days)
     churned = F.when(F.lit(backtest), F.col("churned"))
-    return _profiles(visits.rows, cutoff).select("cpf", "purchases_before", churned.alias("churned"), risk.alias("risk"))
+    customers = _profiles(visits.rows, cutoff)
+    return customers.select("cpf", "purchases_before", churned.alias("churned"), risk.alias("risk"))
 
 
 def _profiles(visits: DataFrame, cutoff: date) -> DataFrame:
@@ -61,6 +62,7 @@ def _profiles(visits: DataFrame, cutoff: date) -> DataFrame:
 
 def _fitted_risk(training: DataFrame) -> Column:
     """Fit a logistic regression, and return it as an expression over the ``features``."""
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.withColumn("features", array_to_vector("features")))
+    vectors = training.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
     terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -57,8 +57,9 @@ def forecast_demand(current_sales: DataFrame, *, horizon: int = 4, backtest: boo
 def _best_decay(known: DataFrame, horizon: int) -> float:
     """The decay with the least squared error over the last known weeks of all stores."""
     mean = _demand(-horizon, -1) / horizon
-    misses = known.groupBy("idlavanderia").agg(F.array(*[_level(decay, -horizon) - mean for decay in DECAYS]).alias("by"))
-    errors = misses.agg(*[F.sum(F.col("by")[at] ** 2) for at in range(len(DECAYS))]).first()
+    misses = F.array(*[_level(decay, -horizon) - mean for decay in DECAYS])
+    stores = known.groupBy("idlavanderia").agg(misses.alias("misses"))
+    errors = stores.selectExpr(*[f"sum(pow(misses[{at}], 2))" for at in range(len(DECAYS))]).first()
     if errors[0] is None:
         return DECAYS[len(DECAYS) // 2]
     return min(zip(errors, DECAYS, strict=True))[1]

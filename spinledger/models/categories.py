@@ -75,7 +75,9 @@ def final_label(policy: Policy) -> Column:
     return F.coalesce(*special, F.when(too_large, policy.review_label), picked, F.lit(policy.review_label))
 
 
-def categorize(ledger: DataFrame, category_rules: DataFrame, category_overrides: DataFrame, policy: Policy) -> DataFrame:
+def categorize(
+    ledger: DataFrame, category_rules: DataFrame, category_overrides: DataFrame, policy: Policy
+) -> DataFrame:
     """Add ``rule``, ``override`` and the final ``label``. The number of rows does not change."""
     return with_override(with_rule(ledger, category_rules), category_overrides).withColumn("label", final_label(policy))
 

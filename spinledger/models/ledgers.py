@@ -51,8 +51,9 @@ def bank3_entries(silver_bank3: DataFrame, *keep: str) -> DataFrame:
 def fingerprinted(entries: DataFrame) -> DataFrame:
     """Fold the texts of account entries, and add ``canonical_text`` and the fingerprint ``cd_transacao``."""
     parts = map(F.col, ("dt_transacao", "vl_transacao", "fl_debito", "canonical_text", "saldo"))
+    texts = ("ds_historico", "ds_descricao_origem", "texto_busca")
     return (
-        entries.withColumns({name: fold(F.col(name)) for name in ("ds_historico", "ds_descricao_origem", "texto_busca")})
+        entries.withColumns({name: fold(F.col(name)) for name in texts})
         .withColumn("canonical_text", only_words(F.col("texto_busca")))
         .withColumn("cd_transacao", account_fingerprint(*parts))
     )

@@ -81,7 +81,7 @@ class Tables:
 
         def stored(name: str) -> DataFrame | None:
             if name in tables_of("raw"):
-                return read_for_parsing(spark, folder, name, "id")
+                return read_for_parsing(spark, folder, name)
             return read_input(spark, folder, name) if name in INPUTS else None
 
         return cls(stored)

@@ -5,7 +5,7 @@ are cleaned at once. What is learned about a file is aggregated into one row and
 task ever needs all rows of a file.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.text import column_names, has_text, strip
@@ -92,10 +92,12 @@ def _layouts(grid: DataFrame, file: str, min_filled: int, cut_footer: bool, drop
         F.expr("collect_list(struct(place, first_use)) FILTER (WHERE header IS NULL) AS uses"),
     )
     if drop_ghost_columns:
-        used = F.expr("filter(kept, c -> exists(uses, use -> use.place = c.place AND use.first_use < footer_no)).header")
-        files = files.withColumn("used", used).withColumn(
-            "kept",
-            F.filter("kept", lambda c: F.array_contains("used", c.header) & ~F.lower(strip(c.header)).startswith("unnamed")),
-        )
+        in_use = "exists(uses, use -> use.place = col.place AND use.first_use < footer_no)"
+        files = files.withColumn("used", F.expr(f"filter(kept, col -> {in_use}).header"))
+        files = files.withColumn("kept", F.filter("kept", lambda column: _is_real(column["header"])))
     names = column_names(F.col("kept.header")).alias("names")
     return files.select(file, "header_no", "footer_no", F.col("kept.place").alias("places"), names)
+
+
+def _is_real(header: Column) -> Column:
+    return F.array_contains("used", header) & ~F.lower(strip(header)).startswith("unnamed")

@@ -17,8 +17,8 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     The rows are sorted across partitions and written with their place. A row's number is then its
     place plus the sizes of the earlier partitions, of which only the counts are collected.
     """
-    ascending = [F.asc_nulls_last(column) for column in order]
-    placed = write_measured(rows.orderBy(*ascending).withColumn("_slot", F.monotonically_increasing_id()), None, "_slot")
+    ordered = rows.orderBy(*[F.asc_nulls_last(column) for column in order])
+    placed = write_measured(ordered.withColumn("_slot", F.monotonically_increasing_id()), range_of="_slot")
     index = F.col("_slot")
     if placed.count and placed.ranges["_slot"][1] >= placed.count:
         partition = F.shiftright(index, _PLACE_BITS).cast("int")

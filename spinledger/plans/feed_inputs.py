@@ -15,7 +15,6 @@ from spinledger.sources.exports import export_grid
 from spinledger.sources.inputs import read_for_parsing, read_input
 from spinledger.sources.landing import CSV, named_like, read_folders
 from spinledger.sources.large_files import read_csv_folder
-from spinledger.sources.pos_pages import REQUEST
 from spinledger.sources.pos_service import PosService, fetch_pages, plan_requests
 
 # The landing folder of each file feed.
@@ -82,7 +81,7 @@ class RecordedInputs:
     data_dir: str
 
     def pos_pages(self, raw_pos: DataFrame, mode: str, now: datetime) -> DataFrame:
-        return read_for_parsing(self.spark, self.data_dir, "api_pages", *REQUEST, "page_no")
+        return read_for_parsing(self.spark, self.data_dir, "api_pages")
 
     def bank1_rows(self) -> Decoded:
         return self._decoded("sheet_rows")
@@ -95,4 +94,5 @@ class RecordedInputs:
         return files.where((files["folder"] == folder) & named_like(CSV))
 
     def _decoded(self, name: str) -> Decoded:
-        return Decoded(read_input(self.spark, self.data_dir, name), no_rows(self.spark, "file_name string, problem string"))
+        no_problems = no_rows(self.spark, "file_name string, problem string")
+        return Decoded(read_input(self.spark, self.data_dir, name), no_problems)

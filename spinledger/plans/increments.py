@@ -60,24 +60,28 @@ class SalesWithPayouts:
         Rows may come in any order and more than once, so a stopped merge is simply run again.
         """
         merged_at = utc_now()
+        versions = {
+            "idvenda": sale_versions(new_pos).where("idvenda IS NOT NULL").select("idvenda", *SALE, *ARRIVAL),
+            "stoneid": settlement_versions(new_bank2).select("stoneid", *PAYOUT, *ARRIVAL),
+        }
+
+        def newest(key: str) -> Written:
+            return write_measured(latest_per_key(versions[key], [key], ARRIVAL), range_of=key)
+
         with scratch_scope(self.spark):
-            versions = {
-                "idvenda": sale_versions(new_pos).where("idvenda IS NOT NULL").select("idvenda", *SALE, *ARRIVAL),
-                "stoneid": settlement_versions(new_bank2).select("stoneid", *PAYOUT, *ARRIVAL),
-            }
-            sales, settlements = all_results(
-                self.spark, lambda key: write_measured(latest_per_key(versions[key], [key], ARRIVAL), range_of=key), versions
-            )
+            sales, settlements = all_results(self.spark, newest, versions)
             offered = self.settlements.rows_for(settlements).unionByName(settlements.rows)
             self.settlements.upsert(latest_per_key(offered, ["stoneid"], ARRIVAL))
-            self.sales.upsert(self._changes(self._affected(sales, settlements)).withColumn("merged_at", instant(merged_at)))
+            changes = self._changes(self._affected(sales, settlements))
+            self.sales.upsert(changes.withColumn("merged_at", instant(merged_at)))
         return merged_at
 
     def _affected(self, sales: Written, settlements: Written) -> Written:
         """The newest version of each sale that the new rows touch, with its stored row as ``before``."""
         settled = among(self.sales.table.read(), settlements, ["stoneid"])
         touched = write_measured(settled.select("idvenda").union(sales.rows.select("idvenda")), range_of="idvenda")
-        stored = self.sales.rows_for(touched).withColumn("before", F.struct("raw_id", F.struct(*SALE, *PAYOUT).alias("row")))
+        before = F.struct("raw_id", F.struct(*SALE, *PAYOUT).alias("row"))
+        stored = self.sales.rows_for(touched).withColumn("before", before)
         newest = (
             stacked([stored, sales.rows])
             .groupBy("idvenda")

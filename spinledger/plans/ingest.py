@@ -80,7 +80,8 @@ def land_bank1_statements(run: Landing) -> FeedResult:
 
 def land_settlement_reports(run: Landing) -> FeedResult:
     """Land the acquirer's reports. A settlement whose status has changed lands as a new version."""
-    return _result(land_exports(run.warehouse.raw("raw_bank2"), run.inputs.csv_files(SETTLEMENTS_FOLDER), run.started_at))
+    reports = run.inputs.csv_files(SETTLEMENTS_FOLDER)
+    return _result(land_exports(run.warehouse.raw("raw_bank2"), reports, run.started_at))
 
 
 def land_card_bills(run: Landing) -> FeedResult:
@@ -109,7 +110,8 @@ def land_bank3_statements(run: Landing) -> FeedResult:
 
 def land_exports(raw: RawTable, files: DataFrame, extracted_at: datetime | None = None) -> Landed:
     """Land each data row of some CSV exports as an object of its named cells."""
-    return raw.land(export_records(files).withColumn("payload", F.to_json("record")), ["file_id", "row_no"], extracted_at)
+    records = export_records(files).withColumn("payload", F.to_json("record"))
+    return raw.land(records, ["file_id", "row_no"], extracted_at)
 
 
 @dataclass(frozen=True)

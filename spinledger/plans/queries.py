@@ -100,13 +100,14 @@ def ingest_bank3_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the rule tables, and return the rules in the order in which they are tried."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    refresh.raise_on_failure(refresh.load_rules(warehouse, read_rules(spark, data_dir)))
+    refresh.raise_on_failure(refresh.refresh(warehouse, read_rules(spark, data_dir), layers=()))
     return Tables(warehouse.stored).apply(rules.summary)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver, rules and gold layers, and return each table's size and violations."""
-    loads = refresh.raise_on_failure(refresh.refresh(Warehouse.working_copy(spark, data_dir), read_rules(spark, data_dir)))
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    loads = refresh.raise_on_failure(refresh.refresh(warehouse, read_rules(spark, data_dir)))
     rows = [(TABLES[load.table].layer, load.table, load.row_count, load.violations) for load in loads]
     return literal_rows(spark, rows, "layer string, table_name string, row_count bigint, violations bigint")
 
@@ -121,14 +122,16 @@ def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return "raw", name, warehouse.raw(name).read().count(), run.feeds[feed].appended
 
     rows = all_results(spark, raw_row, run.feeds)
-    rows += [(TABLES[load.table].layer, load.table, load.row_count, None) for load in refresh.raise_on_failure(run.loads)]
+    loads = refresh.raise_on_failure(run.loads)
+    rows += [(TABLES[load.table].layer, load.table, load.row_count, None) for load in loads]
     return literal_rows(spark, rows, "layer string, table_name string, row_count bigint, rows_added bigint")
 
 
 def custom_models(spark: SparkSession, data_dir: str, steps: tuple[Step, ...] = SALES_COUNTS) -> DataFrame:
     """Store tables of the caller's own, each a count per group, and return their rows together."""
     stored = run_steps(Warehouse.working_copy(spark, data_dir), steps, Tables.open(spark, data_dir))
-    return stacked(rows.select(F.lit(name), "*").toDF("model", "group_value", "row_count") for name, rows in stored.items())
+    named = (rows.select(F.lit(name), "*") for name, rows in stored.items())
+    return stacked(rows.toDF("model", "group_value", "row_count") for rows in named)
 
 
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

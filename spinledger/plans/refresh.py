@@ -4,7 +4,7 @@ Tables that do not depend on each other are staged and checked side by side, but
 by one in a fixed order. The first table that fails keeps its old rows, and so do all after it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum, auto
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.errors import DataQualityError, LoadError
-from spinledger.models.categories import RULE_ORDER
 from spinledger.models.tables import Model, Tables
 from spinledger.operators.patterns import is_usable
 from spinledger.quality.gold import table_violations
@@ -24,8 +23,24 @@ from spinledger.schemas import TABLES, tables_of
 from spinledger.storage.table import Staged
 from spinledger.storage.warehouse import Warehouse
 
+DERIVED = ("silver", "gold")
+
 # The gold tables in their order of loading. A table reads only those of earlier waves.
-GOLD_WAVES = (tables_of("gold")[:1], tables_of("gold")[1:-2], tables_of("gold")[-2:])
+GOLD_WAVES = (
+    ("dim_banks",),
+    (
+        "fact_account",
+        "fact_card",
+        "dim_stores",
+        "dim_customers",
+        "dim_machines",
+        "dim_payment_methods",
+        "dim_failures",
+        "dim_vouchers",
+        "dim_coupons",
+    ),
+    ("fact_sales", "fact_cycles"),
+)
 
 
 class LoadStatus(StrEnum):
@@ -49,70 +64,27 @@ def refresh(
     warehouse: Warehouse,
     rules: Mapping[str, DataFrame] | None = None,
     *,
+    layers: Collection[str] = DERIVED,
     strict: bool = False,
     models: Mapping[str, Model] | None = None,
 ) -> list[TableLoad]:
     """Replace the silver tables, the rule tables if ``rules`` are given, and the gold tables.
 
     Unreadable values become null and constraint violations are reported, unless ``strict`` makes
-    either fail the table. Tables that end up missing are created empty.
+    either fail the table. Rules with null or repeated keys always fail. Unusable patterns are reported
+    and stored, and never match. A table that is still missing afterwards is created empty.
     """
-    layers = {"silver": lambda: load_silver(warehouse, strict=strict, models=models)}
-    if rules is not None:
-        layers["rules"] = lambda: load_rules(warehouse, rules)
-    layers["gold"] = lambda: load_gold(warehouse, strict=strict, models=models)
+    if unknown := set(layers) - set(DERIVED):
+        raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
+    job = _Refresh(warehouse, Tables(warehouse.stored, models=models), rules or {}, strict)
+    inputs = (tables_of("silver") if "silver" in layers else []) + (tables_of("rules") if rules else [])
     loads: list[TableLoad] = []
-    for layer, load in layers.items():
-        loads += _not_run(tables_of(layer)) if failed_load(loads) else load()
-    warehouse.create_missing()
+    for wave in (inputs, *(GOLD_WAVES if "gold" in layers else ())):
+        loads += [TableLoad(name, LoadStatus.NOT_RUN) for name in wave] if failed_load(loads) else job.load(wave)
+    warehouse.create_missing(load.table for load in loads if load.status is not LoadStatus.PUBLISHED)
     return loads
 
 
-def load_silver(
-    warehouse: Warehouse, *, strict: bool = False, models: Mapping[str, Model] | None = None
-) -> list[TableLoad]:
-    """Replace the silver tables, stamping all rows with one load time."""
-    tables = Tables(warehouse.stored, models=models)
-    raw = tables.layer("raw")
-
-    def build(name: str) -> DataFrame:
-        if strict and name in RECORDS:
-            unreadable = warehouse.report(f"{name}_unreadable", unreadable_values(raw, name))
-            if unreadable.count:
-                raise DataQualityError(f"unreadable values: {examples(unreadable.rows)}", unreadable.count)
-        return tables.derive(name)
-
-    return _load(warehouse, [tables_of("silver")], build, strict)
-
-
-def load_rules(warehouse: Warehouse, rules: Mapping[str, DataFrame]) -> list[TableLoad]:
-    """Replace the overrides, rules and catalog.
-
-    Null or repeated keys are refused. Unusable patterns are reported and stored, and never match.
-    """
-
-    def build(name: str) -> DataFrame:
-        if name == "category_rules":
-            warehouse.report("unusable_rules", rules[name].where(~is_usable(F.col("ds_regex"))).select(*RULE_ORDER))
-        return rules[name]
-
-    return _load(warehouse, [tables_of("rules")], build, strict=True)
-
-
-def load_gold(
-    warehouse: Warehouse, *, strict: bool = False, check: bool = True, models: Mapping[str, Model] | None = None
-) -> list[TableLoad]:
-    """Replace the gold tables from the stored silver and rule tables, each dimension before its facts."""
-    tables = Tables(warehouse.stored, models=models)
-
-    def build(name: str) -> DataFrame:
-        rows = tables.derive(name)
-        # Dashboards ask for recent transactions, and sorted files let them skip the rest.
-        return rows.sortWithinPartitions(F.desc("dt_transacao")) if name == "fact_account" else rows
-
-    return _load(warehouse, GOLD_WAVES, build, strict, check)
-
-
 def failed_load(loads: Sequence[TableLoad]) -> TableLoad | None:
     """The load that stopped the others, if any."""
     return next((load for load in loads if load.status is LoadStatus.FAILED), None)
@@ -125,30 +97,19 @@ def raise_on_failure(loads: Sequence[TableLoad]) -> Sequence[TableLoad]:
     return loads
 
 
-def _load(
-    warehouse: Warehouse,
-    waves: Sequence[Sequence[str]],
-    build: Callable[[str], DataFrame],
-    strict: bool,
-    check: bool = True,
-) -> list[TableLoad]:
-    def prepare(name: str) -> tuple[Staged, int]:
-        with scratch_scope(warehouse.spark):
-            staged = warehouse.table(name).stage(build(name))
-        try:
-            return staged, _violations(warehouse, name, staged.written.rows, strict) if check else 0
-        except Exception:
-            staged.discard()
-            raise
-
-    loads: list[TableLoad] = []
-    for wave in waves:
-        if failed_load(loads):
-            loads += _not_run(wave)
-            continue
-        for name, prepared in zip(wave, side_by_side(warehouse.spark, prepare, wave), strict=True):
+@dataclass(frozen=True)
+class _Refresh:
+    warehouse: Warehouse
+    tables: Tables
+    rules: Mapping[str, DataFrame]
+    strict: bool
+
+    def load(self, wave: Sequence[str]) -> list[TableLoad]:
+        """Prepare some tables side by side, and publish them in order up to the first that fails."""
+        loads: list[TableLoad] = []
+        for name, prepared in zip(wave, side_by_side(self.warehouse.spark, self._prepare, wave), strict=True):
             if failed_load(loads):
-                loads += _not_run([name])
+                loads.append(TableLoad(name, LoadStatus.NOT_RUN))
                 if not prepared.exception():
                     prepared.result()[0].discard()
                 continue
@@ -158,17 +119,33 @@ def _load(
             except Exception as error:
                 findings = error.findings if isinstance(error, DataQualityError) else None
                 loads.append(TableLoad(name, LoadStatus.FAILED, violations=findings, error=error))
-    return loads
-
-
-def _violations(warehouse: Warehouse, name: str, rows: DataFrame, strict: bool) -> int:
-    if not TABLES[name].constrained:
-        return 0
-    found = warehouse.report(f"{name}_violations", table_violations(name, rows))
-    if found.count and strict:
-        raise DataQualityError(f"violated constraints: {examples(found.rows)}", found.count)
-    return found.count
-
+        return loads
+
+    def _prepare(self, name: str) -> tuple[Staged, int]:
+        """Stage a table's new rows and count their violations."""
+        spec = TABLES[name]
+        with scratch_scope(self.warehouse.spark):
+            staged = self.warehouse.table(name).stage(self._rows(name))
+        if not spec.constrained:
+            return staged, 0
+        try:
+            violations = table_violations(name, staged.written.rows)
+            return staged, self._check(f"{name}_violations", violations, self.strict or spec.layer == "rules")
+        except Exception:
+            staged.discard()
+            raise
 
-def _not_run(names: Sequence[str]) -> list[TableLoad]:
-    return [TableLoad(name, LoadStatus.NOT_RUN) for name in names]
+    def _rows(self, name: str) -> DataFrame:
+        if name == "category_rules":
+            self._check("unusable_rules", self.rules[name].where(~is_usable(F.col("ds_regex"))), fatal=False)
+        if name in RECORDS and self.strict:
+            self._check(f"{name}_unreadable", unreadable_values(self.tables.layer("raw"), name), fatal=True)
+        rows = self.rules[name] if TABLES[name].layer == "rules" else self.tables.derive(name)
+        newest_first = TABLES[name].newest_first
+        return rows.sortWithinPartitions(F.desc(newest_first)) if newest_first else rows
+
+    def _check(self, report: str, findings: DataFrame, fatal: bool) -> int:
+        found = self.warehouse.report(report, findings)
+        if found.count and fatal:
+            raise DataQualityError(f"{report}: {examples(found.rows)}", found.count)
+        return found.count

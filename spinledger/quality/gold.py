@@ -21,7 +21,9 @@ def ambiguous_lookups(
     """The lookup keys that several members answer to. Each fact row with such a key is repeated."""
     lookups = {
         "dim_coupons": dim_coupons.select(normalized("ds_cupom")),
-        "dim_payment_methods": dim_payment_methods.select(normalized("ds_tipo"), "ds_bandeiracartao", "ds_tipopagamento"),
+        "dim_payment_methods": dim_payment_methods.select(
+            normalized("ds_tipo"), "ds_bandeiracartao", "ds_tipopagamento"
+        ),
         "dim_machines": dim_machines.dropna(subset=["ds_maquina", "ds_servico"]).select(
             F.col("cd_lavanderia").cast("string"), normalized("ds_maquina"), normalized("ds_servico")
         ),

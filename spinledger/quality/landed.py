@@ -56,7 +56,8 @@ def status(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def content_hashes(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Each row's content hash, with the ``first_id`` and the number of ``copies`` of that content."""
-    hashed = materialize(_all_rows(raw).select("raw_table", "id", "basename", content_hash(F.col("payload")).alias("hashid")))
+    hashid = content_hash(F.col("payload")).alias("hashid")
+    hashed = materialize(_all_rows(raw).select("raw_table", "id", "basename", hashid))
     repeated = (
         hashed.groupBy("raw_table", "basename", "hashid")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))

@@ -24,9 +24,10 @@ def summary(rule_book: DataFrame, category_catalog: DataFrame, category_override
 def coverage(ledger: DataFrame, rule_book: DataFrame, category_overrides: DataFrame) -> DataFrame:
     """How often each rule matches and wins. It is dead if it never matches, and shadowed if it never wins."""
     patterns = rule_book.select("rule_no", "ds_regex")
-    tested = with_override(all_matches(ledger, "texto_busca", patterns, "ds_regex", ["rule_no"], "hits"), category_overrides)
+    tested = all_matches(ledger, "texto_busca", patterns, "ds_regex", ["rule_no"], "hits")
     counted = (
-        tested.select("override", F.posexplode_outer("hits.rule_no").alias("place", "rule_no"))
+        with_override(tested, category_overrides)
+        .select("override", F.posexplode_outer("hits.rule_no").alias("place", "rule_no"))
         .groupBy("rule_no")
         .agg(
             F.expr("count(*) AS matches"),

@@ -14,4 +14,6 @@ SELECT
     *,
     sum(records) OVER (PARTITION BY source ORDER BY days_behind) / sum(records) OVER (PARTITION BY source)
         AS share_caught
-FROM (SELECT source, if(day < mark, mark - day, 0)::INTEGER AS days_behind, count(*) AS records FROM marked GROUP BY 1, 2)
+FROM (
+    SELECT source, if(day < mark, mark - day, 0)::INTEGER AS days_behind, count(*) AS records FROM marked GROUP BY 1, 2
+)

@@ -3,7 +3,9 @@ WITH uses AS (
     FROM labelled_transactions
     WHERE rule_no IS NULL
 )
-SELECT '\b' || word || '\b' AS ds_regex, manual_label AS ds_categoria, overrides, overrides / labelled AS agreement, unlabelled
+SELECT
+    '\b' || word || '\b' AS ds_regex, manual_label AS ds_categoria,
+    overrides, overrides / labelled AS agreement, unlabelled
 FROM (SELECT word, manual_label, count(*) AS overrides FROM uses WHERE manual_label IS NOT NULL GROUP BY 1, 2)
 JOIN (SELECT word, count(manual_label) AS labelled, tally(manual_label IS NULL) AS unlabelled FROM uses GROUP BY 1)
     USING (word)

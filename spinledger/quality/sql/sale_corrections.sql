@@ -1,5 +1,7 @@
 WITH texts AS (
-    SELECT idvenda, raw_id, timestampextraction, COLUMNS(* EXCLUDE (idvenda, raw_id, timestampextraction, payload))::VARCHAR
+    SELECT
+        idvenda, raw_id, timestampextraction,
+        COLUMNS(* EXCLUDE (idvenda, raw_id, timestampextraction, payload))::VARCHAR
     FROM landed_sales
     WHERE idvenda IS NOT NULL
 ),

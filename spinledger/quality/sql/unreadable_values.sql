@@ -21,7 +21,7 @@ WITH checks (feed, kind, json_keys) AS (
         ('vendas', 'number', ['valor', 'valorSemDesconto'])
 ),
 texts AS (
-    SELECT raw_table, id, kind, json_key, field(payload, '$.' || json_key || if(kind = 'grouped', '[0]', '')) AS raw_value
+    SELECT *, field(payload, '$.' || json_key || if(kind = 'grouped', '[0]', '')) AS raw_value
     FROM all_raw_rows
     JOIN (SELECT feed, kind, unnest(json_keys) AS json_key FROM checks) ON feed = coalesce(basename, raw_table)
 )

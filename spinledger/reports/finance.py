@@ -29,7 +29,8 @@ def monthly_cash_flow(fact_account: DataFrame, category_catalog: DataFrame) -> D
         )
     )
     net = cents(F.col("money_in") - F.col("money_out")).alias("net")
-    return _described(flows, category_catalog).select(*groups, "descricao", "transactions", "money_in", "money_out", net)
+    described = _described(flows, category_catalog)
+    return described.select(*groups, "descricao", "transactions", "money_in", "money_out", net)
 
 
 def spending_rollup(fact_account: DataFrame, fact_card: DataFrame, category_catalog: DataFrame) -> DataFrame:
@@ -53,10 +54,10 @@ def cost_per_cycle(
     fact_account: DataFrame, fact_card: DataFrame, category_catalog: DataFrame, silver_cycles: DataFrame
 ) -> DataFrame:
     """Each month's cost of running the machines, divided by the cycles that were sold."""
-    costs = _monthly_spending(fact_account, fact_card, category_catalog).where("fl_custociclo").select("month", "amount")
+    costs = _monthly_spending(fact_account, fact_card, category_catalog).where("fl_custociclo")
     cycles = silver_cycles.where(SUCCEEDED).select(month_of("data").alias("month"), F.lit(1).alias("cycle")).dropna()
     return (
-        stacked([costs, cycles])
+        stacked([costs.select("month", "amount"), cycles])
         .groupBy("month")
         .agg(total("amount").alias("cost"), F.count("cycle").alias("cycles"))
         .withColumn("cost_per_cycle", F.expr("try_divide(double(cost), cycles)"))
@@ -105,10 +106,10 @@ def operating_result(
 
 def amount_quantiles(fact_account: DataFrame, fact_card: DataFrame, *, accuracy: int = 2000) -> DataFrame:
     """Typical and extreme debits per category, each within ``1 / accuracy`` of its rank."""
-    debits = by_source(*(fact.withColumn("amount", F.expr("double(vl_transacao)")) for fact in (fact_account, fact_card)))
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
+    estimates = F.percentile_approx(F.col("vl_transacao").cast("double"), list(QUANTILES.values()), accuracy)
     return (
-        debits.where("fl_debito AND amount IS NOT NULL")
+        by_source(fact_account, fact_card)
+        .where("fl_debito AND vl_transacao IS NOT NULL")
         .groupBy("source", "cd_detalhetransacao")
         .agg(F.count("*").alias("transactions"), *[estimates[at].alias(name) for at, name in enumerate(QUANTILES)])
     )
@@ -130,4 +131,5 @@ def _monthly_spending(fact_account: DataFrame, fact_card: DataFrame, category_ca
 
 
 def _described(rows: DataFrame, category_catalog: DataFrame) -> DataFrame:
-    return lookup(rows, category_catalog.withColumnRenamed("cd_descricao", "cd_detalhetransacao"), ["cd_detalhetransacao"])
+    categories = category_catalog.withColumnRenamed("cd_descricao", "cd_detalhetransacao")
+    return lookup(rows, categories, ["cd_detalhetransacao"])

@@ -17,6 +17,8 @@ class TableSpec:
     key: str | None = None
     required: tuple[str, ...] = ()
     partition_by: str | None = None
+    newest_first: str | None = None
+    """The date by which each file is sorted, so that a query for recent rows can skip the rest."""
 
     @property
     def constrained(self) -> bool:
@@ -116,6 +118,7 @@ TABLES = {
         """cd_transacao string, cd_banco int, dt_transacao date, fl_debito boolean, cd_detalhetransacao bigint,
         vl_transacao decimal(14,2)""",
         required=("cd_transacao", "cd_banco", "dt_transacao"),
+        newest_first="dt_transacao",
     ),
     "fact_card": TableSpec(
         "gold",

@@ -92,8 +92,8 @@ def purchase_records(lines: DataFrame, wording: BillFormat = BANK1_BILLS) -> Dat
 
     The description is what remains of the line without its date and amounts.
     """
-    captured = sections(lines.where(named_like(PDF)), wording).where(F.col("captured") & F.col("line").rlike(wording.date))
-    found = captured.withColumns(
+    captured = sections(lines.where(named_like(PDF)), wording).where("captured")
+    found = captured.where(F.col("line").rlike(wording.date)).withColumns(
         {
             "arquivo": F.col("file_name"),
             "linha_original": strip(F.col("line")),

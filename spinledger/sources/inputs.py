@@ -20,12 +20,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(literal_path(folder.path))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
-    """Like ``read_input``, but a table too small to give each core a split is spread out by its unique ``keys``."""
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON texts. If it is too small to give each core a split, its rows are dealt out."""
     rows = read_input(spark, data_dir, name)
     folder = Folder(spark, f"{data_dir}/{name}.parquet")
     size = folder.size() if folder.exists() else 0
     tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+    keys = ["id"] if "id" in rows.columns else ["run_id", "entity", "window_no", "page_no"]
     return rows.repartition(tasks, *keys) if tasks > 2 * (size // _SMALLEST_SPLIT) + 1 else rows
 
 

@@ -44,7 +44,8 @@ def read_folders(spark: SparkSession, root: str, *folders: str, encoding: str =
 
     A file's path serves as its ``file_id``, so files land in the order of their names.
     """
-    return stacked(scan_folder(spark, spark.read.format("binaryFile"), root, folder, *_whole(encoding)) for folder in folders)
+    reader = spark.read.format("binaryFile")
+    return stacked(scan_folder(spark, reader, root, folder, *_whole(encoding)) for folder in folders)
 
 
 def watch_folder(

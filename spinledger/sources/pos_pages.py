@@ -47,7 +47,8 @@ def read_pages(pages: DataFrame) -> Paged:
         .withColumn("size", F.array_size("payloads"))
     )
     requests = _stops(parsed)
-    failures = requests.where("http_status IS NOT NULL").selectExpr(*REQUEST, "int(stop_no - 1) AS page_no", "http_status")
+    failed = requests.where("http_status IS NOT NULL")
+    failures = failed.selectExpr(*REQUEST, "int(stop_no - 1) AS page_no", "http_status")
     sound = lookup(requests.drop("http_status"), failures.select("run_id").distinct(), ["run_id"], how="left_anti")
     read = F.posexplode(F.expr("if(page_no < stop_no, payloads, null)")).alias("pos", "payload")
     records = lookup(parsed, sound, REQUEST).select(*REQUEST, "page_no", read)

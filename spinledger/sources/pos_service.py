@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spinledger.runtime.frames import schema_of
+from spinledger.runtime.frames import schema_of, stacked
 from spinledger.runtime.scratch import materialize
 from spinledger.runtime.session import send_code_with_tasks
 from spinledger.schemas import INPUTS
@@ -56,13 +56,15 @@ class PosService:
     api_key_variable: str = "POS_API_KEY"
     timeout: float = 60
     connections: int = 16
+    lanes: int = 4
+    """How many tasks take turns at the pages of one request for sales or customers, which may be many."""
     transport: Transport = http_get
 
-    def pages(self, request: Mapping) -> Iterator[tuple[int, int, str | None]]:
-        """The number, status and body of a request's pages, up to the first that is empty or bad."""
+    def pages(self, request: Mapping, first: int = 0, step: int = 1) -> Iterator[tuple[int, int, str | None]]:
+        """The number, status and body of every ``step``-th page of a request, until one is empty or bad."""
         entity = request["entity"]
         headers = {"x-api-key": os.environ[self.api_key_variable]}
-        for page_no in count():
+        for page_no in count(first, step):
             query = urlencode({**_filters(request), "pagina": page_no, "quantidade": PAGE_SIZES[entity]})
             status, body = self.transport(f"{self.base_url}/{entity}?{query}", headers, self.timeout)
             yield page_no, status, body
@@ -71,10 +73,14 @@ class PosService:
 
 
 def plan_requests(windows: DataFrame) -> DataFrame:
-    """One run per company (``cnpj``): a request for each of its sales windows, and the three snapshots."""
-    runs = windows.select(F.xxhash64("cnpj").alias("run_id"), "cnpj", "window_no", "window_start", "window_end")
-    entities = F.when(F.col("window_no") == 0, F.lit(list(PAGE_SIZES))).otherwise(F.lit([SALES]))
-    return runs.withColumn("entity", F.explode(entities))
+    """One run per company (``cnpj``): a request for each of its sales windows, its machines and its stores.
+
+    Customers cannot be asked for by company, so they get a single run of their own. No windows, no runs.
+    """
+    entities = F.when(F.col("window_no") == 0, F.lit([SALES, MACHINES, STORES])).otherwise(F.lit([SALES]))
+    companies = windows.withColumn("run_id", F.xxhash64("cnpj")).withColumn("entity", F.explode(entities))
+    customers = windows.selectExpr("0L AS run_id", f"'{CUSTOMERS}' AS entity", "0 AS window_no").distinct()
+    return stacked([companies.select(*REQUEST, "cnpj", "window_start", "window_end"), customers])
 
 
 def fetch_pages(requests: DataFrame, service: PosService) -> DataFrame:
@@ -89,11 +95,13 @@ def fetch_pages(requests: DataFrame, service: PosService) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for request in batch.to_pylist():
-                for page in service.pages(request):
+                for page in service.pages(request, request["lane"], request["lanes"]):
                     row = (*(request[name] for name in REQUEST), *page)
                     yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
-    return materialize(requests.repartition(service.connections, *REQUEST).mapInArrow(fetch, schema))
+    lanes = F.when(F.col("entity").isin(SALES, CUSTOMERS), service.lanes).otherwise(1)
+    shared = requests.withColumn("lanes", lanes).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    return materialize(shared.repartition(service.connections, *REQUEST, "lane").mapInArrow(fetch, schema))
 
 
 def _filters(request: Mapping) -> dict[str, str]:

@@ -67,7 +67,7 @@ def extract_bill_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the point-of-sale service. Failed runs give none, and are logged with their status."""
-    paged = pos_pages.read_pages(read_for_parsing(spark, data_dir, "api_pages", *pos_pages.REQUEST, "page_no"))
+    paged = pos_pages.read_pages(read_for_parsing(spark, data_dir, "api_pages"))
     log_findings(log, "failed runs", paged.failures)
     return pos_pages.with_record_id(paged.records).select(*pos_pages.PLACE, "record_id", "payload")
 

@@ -2,12 +2,12 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.runtime.folders import Folder
-from spinledger.runtime.frames import examples
 from spinledger.runtime.scratch import Written, scratch_folder
 from spinledger.runtime.session import all_results
 from spinledger.schemas import TABLES, tables_of
@@ -17,8 +17,6 @@ from spinledger.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("raw", "silver", "rules", "gold")
-
 
 def safe_name(name: str) -> str:
     """Return a name that can stand in a path or in SQL as it is, and refuse any other."""
@@ -38,7 +36,7 @@ class Warehouse:
     @classmethod
     def working_copy(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
         """A warehouse in scratch space that starts from a data folder's raw tables and never changes them."""
-        return cls(spark, scratch_folder(spark, "warehouse"), lambda name: read_for_parsing(spark, data_dir, name, "id"))
+        return cls(spark, scratch_folder(spark, "warehouse"), partial(read_for_parsing, spark, data_dir))
 
     def exists(self) -> bool:
         return Folder(self.spark, f"{self.root}/raw").exists()
@@ -67,10 +65,10 @@ class Warehouse:
         return f"{self.root}/live/{safe_name(job)}"
 
     def report(self, name: str, findings: DataFrame) -> Written:
-        """Replace an audit table by all of a job's findings, and log the first few."""
+        """Replace an audit table by all of a job's findings, and warn if there are any."""
         report = self.audit(name).stage(findings).replace()
         if report.count:
-            log.warning("%s has %d findings: %s", name, report.count, examples(report.rows))
+            log.warning("%s: %d findings, listed in %s", name, report.count, report.path)
         return report
 
     def stored(self, name: str) -> DataFrame | None:
@@ -82,7 +80,6 @@ class Warehouse:
         table = self.table(name)
         return table.read() if name in tables_of("rules") or table.exists() else None
 
-    def create_missing(self, *layers: str) -> None:
-        """Store, empty and with their declared schemas, the tables of some layers that do not exist."""
-        tables = [self.table(name) for layer in layers or LAYERS for name in tables_of(layer)]
-        all_results(self.spark, Table.create, [table for table in tables if not table.exists()])
+    def create_missing(self, names: Iterable[str] = TABLES) -> None:
+        """Store, empty and with their declared schemas, those of some tables that do not exist."""
+        all_results(self.spark, Table.create, [table for table in map(self.table, names) if not table.exists()])

@@ -35,4 +35,5 @@ def land_arrivals(
 
     The raw table itself is the memory of what is known, so nothing is ever forgotten.
     """
-    return start_batches(files.where(names.matches()).drop("data"), folder, lambda batch, _: land_exports(raw, batch), every)
+    wanted = files.where(names.matches()).drop("data")
+    return start_batches(wanted, folder, lambda batch, _: land_exports(raw, batch), every)

@@ -46,7 +46,8 @@ class CategorizedLedger:
             bank1 = ledgers.bank1_entries(_hashed(silver.bank1(batch.where(bank == silver.BANK1))), "line_hash")
             bank3 = ledgers.bank3_entries(_hashed(silver.bank3(batch.where(bank == silver.BANK3))), "line_hash")
             fresh = absent_from(self.ledger.read(), write_measured(bank1.unionByName(bank3)), ["line_hash"])
-            self.ledger.append(categorize(ledgers.fingerprinted(fresh), category_rules, category_overrides, self.policy), tag)
+            labelled = categorize(ledgers.fingerprinted(fresh), category_rules, category_overrides, self.policy)
+            self.ledger.append(labelled, tag)
 
         streams = {silver.BANK1: raw_bank1, silver.BANK3: raw_bank3}
         lines = stacked(raw.select(F.lit(bank).alias("bank"), "payload") for bank, raw in streams.items())

@@ -18,7 +18,8 @@ COUNTS = ("attempts", "successes", "failures")
 
 _HOUR = "idlavanderia bigint, hour_start timestamp_ntz"
 _TOTALS = f"{_HOUR}, attempts bigint, successes bigint, failures bigint, revenue decimal(18,2)"
-_SALES = f"idvenda bigint, {_HOUR}, status string, valor decimal(18,2), timestampextraction timestamp_ntz, raw_id bigint"
+_SALES = f"""idvenda bigint, {_HOUR}, status string, valor decimal(18,2), timestampextraction timestamp_ntz,
+    raw_id bigint"""
 
 
 class HourlyRevenue:
@@ -58,9 +59,10 @@ class HourlyRevenue:
 def _movements(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     """By how much each hour's totals move when the newer of the arrived versions replace the counted ones."""
     version = F.struct(*ARRIVAL, *HOUR, "status", "valor")
-    pairs = arrived.select("idvenda", version.alias("new")).join(counted.select("idvenda", version.alias("old")), "idvenda", "left")
     return (
-        pairs.where("old IS NULL OR new > old")
+        arrived.select("idvenda", version.alias("new"))
+        .join(counted.select("idvenda", version.alias("old")), "idvenda", "left")
+        .where("old IS NULL OR new > old")
         .selectExpr("stack(2, 1, new, -1, old) AS (sign, sale)")
         .select("sign", "sale.*")
         .dropna(subset=list(HOUR))

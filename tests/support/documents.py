@@ -44,6 +44,7 @@ def pdf(*pages):
     objects = {1: b"<< /Type /Catalog /Pages 2 0 R >>", 2: f"<< /Type /Pages /Kids [{kids}] >>".encode()}
     for at, instructions in enumerate(pages):
         objects[100 + at] = b"<< /Type /Page /Contents %d 0 R >>" % (200 + at)
-        objects[200 + at] = b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % zlib.compress(instructions.encode("cp1252"))
+        packed = zlib.compress(instructions.encode("cp1252"))
+        objects[200 + at] = b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % packed
     body = b"".join(b"%d 0 obj\n%b\nendobj\n" % item for item in reversed(objects.items()))
     return b"%PDF-1.4\n" + body + b"trailer << /Root 1 0 R >>"

@@ -58,7 +58,9 @@ def odd_tables(seed):
         "api_pages": list(maker.pages([payload for payload, _ in pos if payload not in NO_OBJECTS])),
         "landing_files": [maker.landing_file(file_id) for file_id in range(90)],
         "sheet_rows": [row for n in range(40) for row in maker.numbered(f"sheet {n}.xls", maker.grid())],
-        "bill_lines": [row for n in range(20) for row in maker.numbered(f"{n}.{maker.one('pdf', 'PDF', 'txt')}", maker.bill())],
+        "bill_lines": [
+            row for n in range(20) for row in maker.numbered(f"{n}.{maker.one('pdf', 'PDF', 'txt')}", maker.bill())
+        ],
         "category_rules": RULES,
         "category_overrides": maker.overrides(),
         "category_catalog": [
@@ -90,7 +92,7 @@ class _Maker(Random):
         return self.mostly([value, str(value)], [f" 0{value} ", f"{value}.0", "1E3", 2**63, "x"])
 
     def moment(self):
-        start = self.one(datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 2), datetime(2025, 3, 1, 2), datetime(2024, 12, 31))
+        start = datetime(*self.one((2025, 3, 9, 2), (2025, 3, 9, 2), (2025, 3, 1, 2), (2024, 12, 31)))
         minutes = self.one(0, 1, 15, 16, 30, 105, 196, 200, 9000, self.randrange(90_000))
         written = (start + timedelta(minutes=minutes)).isoformat() + self.one("Z", "Z", "", "-03:00", ".250Z")
         return self.mostly([written], ["2025-03-05", "2025-02-30T10:00:00Z", "2025-03-05T10:00", "05/03/2025"])
@@ -155,7 +157,11 @@ class _Maker(Random):
         return {"id": self.key(12), "idLavanderia": self.key(3), "nome": self.mostly(["L1", "S1", "S2"]), "tipo": kind}
 
     def store(self):
-        address = {"logradouro": self.one("Rua A", None), "numero": self.one(7, "", None), "cidade": self.one({"uf": "XA"}, "B")}
+        address = {
+            "logradouro": self.one("Rua A", None),
+            "numero": self.one(7, "", None),
+            "cidade": self.one({"uf": "XA"}, "B"),
+        }
         return {"id": self.key(4), "endereco": self.mostly([address]), "nome": self.text(), "Nome": "other case"}
 
     def bank1_line(self):
@@ -203,13 +209,17 @@ class _Maker(Random):
             "data_transacao": self.mostly(DAYS[:2], BAD_DAYS),
             "dt_vencimento_fatura": self.day(),
             "descricao": self.mostly([self.choice(TEXTS) + ending], ["Pag de Fatura Via Deb Aut", *RARE_TEXTS]),
-            "valores_extraidos": self.mostly([[self.choice(AMOUNTS)], ["1.234,56", "1,00"]], [[], [None], ["9" * 11], ["x"]]),
+            "valores_extraidos": self.mostly(
+                [[self.choice(AMOUNTS)], ["1.234,56", "1,00"]], [[], [None], ["9" * 11], ["x"]]
+            ),
         }
 
     def copied_bills(self):
         lines = {"x": "ab", "y": "bab", "z": "a", "w": "ba"}
         record = {"portador": None, "valores_extraidos": ["2,50"]}
-        return [json.dumps({"arquivo": name, "linha_original": line, **record}) for name in lines for line in lines[name]]
+        return [
+            json.dumps({"arquivo": name, "linha_original": line, **record}) for name in lines for line in lines[name]
+        ]
 
     def overrides(self):
         accounts = [
@@ -222,43 +232,49 @@ class _Maker(Random):
 
     def pages(self, known):
         def body():
-            records = [self.one(json.dumps(self.machine(), default=lambda _: None), self.choice(known)) for _ in range(4)]
+            new = (json.dumps(self.machine(), default=lambda _: None) for _ in range(4))
+            records = [self.one(record, self.choice(known)) for record in new]
             return f"[{', '.join([*records, *self.one([], [], ['null', '7', '"x"'])])}]"
 
         for run_id in range(14):
             for entity, window_no in (("vendas", 0), ("vendas", 1), ("lavanderias", 0), ("clientes", 0)):
                 for page_no in self.sample(range(-1, 4), 4):
-                    text = self.one(None, "{}", "[1,", "") if self.random() < 0.04 else self.one(body(), body(), " [ ] ")
+                    damaged = self.random() < 0.04
+                    text = self.one(None, "{}", "[1,", "") if damaged else self.one(body(), body(), " [ ] ")
                     yield run_id, entity, window_no, page_no, 500 if self.random() < 0.03 else 200, text
 
     def grid(self):
-        titles = ["Data", "Valor", "Valor", "valor_2", "Nº - Lote", "Hist\ufffdrico", "Débito", " UNNAMED: 3", None, " ", "ﬁm ½™"]
+        titles = ["Data", "Valor", "Valor", "valor_2", "Nº - Lote", "Hist�rico", "Débito"]
+        titles += [" UNNAMED: 3", None, " ", "ﬁm ½™"]
         cells = ["1", "1", "2,5", " x ", 'a "b"', "l1\nl2", "a;b|c", "N/A", " ", None]
-        above = self.choices([["Título"], [None, None], ["a", "b", "c", "d"], ["a", "b", "c", "\u00a0"]], k=self.randrange(3))
+        above = self.choices([["Título"], [None, None], list("abcd"), list("abc ")], k=self.randrange(3))
         rows = [self.choices(cells, k=self.one(0, 2, 6, 6, 7, 7, 7, 9)) for _ in range(self.randrange(8))]
         return [*above, ["Stone ID", *self.sample(titles, 7)], *rows, *rows[:1]]
 
     def statement(self):
-        header = ["Data Lançamento", " Data Contábil", "Título", "Descrição", "Entrada(R$)", "Saída (R$)", "Saldo do Dia"]
+        header = "Data Lançamento, Data Contábil,Título,Descrição,Entrada(R$),Saída (R$),Saldo do Dia".split(",")
         amounts = ["1.234,56", "1234.56", "1,234.56", "0,00", "", "nan", " 5 ", '"7"', "12345678,9", "1.234"]
         rows = [
             [*self.choices(DAYS[:2] * 4 + DAYS + BAD_DAYS, k=2), *self.choices([*RARE_TEXTS, '" q"', '""'], k=2)]
             + self.choices(amounts, k=self.one(1, 3, 3, 4))
             for _ in range(8)
         ]
-        return [["EXTRATO "], [], ["Conta", " 1"], self.one(header, header, header, header[:-1], header[1:]), *rows, rows[0]]
+        header = self.one(header, header, header, header[:-1], header[1:])
+        return [["EXTRATO "], [], ["Conta", " 1"], header, *rows, rows[0]]
 
     def landing_file(self, file_id):
         folder = self.one("bank2", "bank2", "bank2", "bank3", "bank3", "bank2/antigos", "downloads")
         stem = self.mostly([f"{folder[:5]}_recebimentos"], ["Recebimentos", "ContaCorrente", "notas", "bank1_bank3"])
-        name = f"{stem if isinstance(stem, str) else 'x'}{self.one('.csv', '.csv', '.csv', '.CSV', '.csv.part', '.xls')}"
+        ending = self.one(".csv", ".csv", ".csv", ".CSV", ".csv.part", ".xls")
+        name = (stem if isinstance(stem, str) else "x") + ending
         out = io.StringIO()
         delimiter = "," if folder == "bank3" else self.choice(";,\t|")
         quoting = self.one(csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
         writer = csv.writer(out, delimiter=delimiter, lineterminator=self.one("\n", "\r\n"), quoting=quoting)
         writer.writerows(self.statement() if folder == "bank3" else self.grid())
         whole = self.one("", "\ufeff") + out.getvalue()
-        return file_id, folder, name, datetime(2026, 1, 1), self.choices([whole, whole.rstrip("\r\n"), "", None], [9, 4, 1, 1])[0]
+        (content,) = self.choices([whole, whole.rstrip("\r\n"), "", None], [9, 4, 1, 1])
+        return file_id, folder, name, datetime(2026, 1, 1), content
 
     def bill(self):
         holders = ["ANA | Sisprime Master - 0123", " RUI-LIMA SISPRIME MASTERCARD", "|sisprime master -\u00a07 - 8"]
@@ -269,5 +285,6 @@ class _Maker(Random):
             "06/03/2025 Sem valor",
             "06/03/2025 saldo total 1,00",
         ]
-        others = ["Vencimento", "VENCE 10/04/2025", "venc 11/04/2025 12/04/2025", "07/03/2025 Posto Total 9,00", "*Valor", "", None]
+        others = ["Vencimento", "VENCE 10/04/2025", "venc 11/04/2025 12/04/2025"]
+        others += ["07/03/2025 Posto Total 9,00", "*Valor", "", None]
         return self.choices([*holders, *["DATA Descrição"] * 5, *purchases * 3, *others], k=self.randrange(1, 40))

@@ -52,7 +52,9 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     groups = exact(
         data_dir,
         """SELECT source, cd_detalhetransacao, list(vl_transacao ORDER BY vl_transacao)
-        FROM (SELECT 'account' AS source, * FROM fact_account UNION ALL BY NAME SELECT 'card' AS source, * FROM fact_card)
+        FROM (
+            SELECT 'account' AS source, * FROM fact_account UNION ALL BY NAME SELECT 'card' AS source, * FROM fact_card
+        )
         WHERE fl_debito AND vl_transacao IS NOT NULL GROUP BY ALL""",
         2,
     )
@@ -66,11 +68,12 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_suggestions_beat_the_commonest_label_on_held_out_overrides(spark, large_dir):
-    known = exact(large_dir, "SELECT cd_transacao, max(manual_label), max(picked) FROM labelled_transactions GROUP BY 1", 1)
-    labels = {key: label for (key,), (label, _) in known.items() if label}
+    known = exact(large_dir, "SELECT DISTINCT cd_transacao, manual_label, picked FROM labelled_transactions", 3)
+    labels = {key: label for key, label, _ in known if label}
+    unlabelled = {key for key, *_ in known} - {key for key, _, picked in known if picked}
     held_out = {key for key in labels if key[0] in "012"}
     found = {row.cd_transacao: row for row in learning.suggest_categories(spark, large_dir).collect()}
-    roles = dict.fromkeys(held_out, "holdout") | {key: "unlabelled" for (key,), (_, picked) in known.items() if not picked}
+    roles = dict.fromkeys(held_out, "holdout") | dict.fromkeys(unlabelled, "unlabelled")
     assert {key: row.role for key, row in found.items()} == roles
     taught = Counter(label for key, label in labels.items() if key not in held_out)
     assert all(row.suggested in taught and 0 <= row.confidence <= 1 for row in found.values())
@@ -79,9 +82,11 @@ def test_suggestions_beat_the_commonest_label_on_held_out_overrides(spark, large
 
 
 def test_held_out_labels_teach_nothing(spark):
-    layout = "cd_transacao string, override string, rule struct<ds_categoria:string>, texto_busca string, vl_transacao double"
+    layout = """cd_transacao string, override string, rule struct<ds_categoria:string>, texto_busca string,
+        vl_transacao double"""
     asked = [("0", "Held out", None, "soap", 1.0), ("f", None, None, "", None)]
-    assert_rows(suggest_categories(literal_rows(spark, asked, layout)), [("0", "holdout", None, None), ("f", "unlabelled", None, None)])
+    untaught = suggest_categories(literal_rows(spark, asked, layout))
+    assert_rows(untaught, [("0", "holdout", None, None), ("f", "unlabelled", None, None)])
     taught = suggest_categories(literal_rows(spark, [*asked, ("a", "Rent", None, "rent", -5.0)], layout))
     assert values(taught, "suggested") == ["Rent", "Rent"]
 
@@ -101,7 +106,8 @@ def test_forecasts_beat_repeating_the_last_week(spark, large_dir):
         for store in stores
         for week in tested
     )
-    assert fmean((row.forecast - row.actual) ** 2 for row in rows) < fmean((row.baseline - row.actual) ** 2 for row in rows)
+    model, baseline = (fmean((row[name] - row.actual) ** 2 for row in rows) for name in ("forecast", "baseline"))
+    assert model < baseline
 
 
 def test_tested_weeks_do_not_influence_the_forecast(spark):
@@ -136,6 +142,7 @@ def test_purchases_after_the_cutoff_do_not_influence_the_risk(spark, history_day
 
     def risks(returning):
         later = [(cpf, MONDAY + timedelta(days=days)) for cpf in returning for days in (0, 90)]
-        return dict(predict_churn(literal_rows(spark, past + later, "cpf bigint, data timestamp_ntz")).select("cpf", "risk").collect())
+        purchases = literal_rows(spark, past + later, "cpf bigint, data timestamp_ntz")
+        return dict(predict_churn(purchases).select("cpf", "risk").collect())
 
     assert risks([0]) == pytest.approx(risks(range(30, 90)))

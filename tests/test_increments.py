@@ -54,7 +54,7 @@ def deliver(spark, odd_dir, folder, name, half):
         (CategorizedLedger, ["raw_bank1", "raw_bank3"], ["category_rules", "category_overrides"], ["ledger"]),
     ],
 )
-def test_batches_and_crashes_do_not_change_what_a_stream_stores(spark, odd_dir, tmp_path, job, followed, fixed, crashes):
+def test_batches_and_crashes_do_not_change_the_result(spark, odd_dir, tmp_path, job, followed, fixed, crashes):
     def run(folder, streams):
         target = job(spark, str(tmp_path / folder))
         target.start(*streams, *(read_input(spark, odd_dir, name) for name in fixed)).awaitTermination()
@@ -77,12 +77,13 @@ def test_arriving_reports_land_once(spark, tmp_path):
         write_files(tmp_path / "in", files)
         land_arrivals(watch_folder(spark, tmp_path, "in"), raw, str(tmp_path)).awaitTermination()
 
-    ignored = dict.fromkeys(["bank2_recebimentos.csv.part", "BANK2_recebimentos.csv", "old/bank2_recebimentos.csv"], "a\n9")
-    run({"bank2_recebimentos (1).CSV": "A;B\n1;2\n1;2\n"} | ignored)
+    ignored = ["bank2_recebimentos.csv.part", "BANK2_recebimentos.csv", "old/bank2_recebimentos.csv"]
+    run({"bank2_recebimentos (1).CSV": "A;B\n1;2\n1;2\n"} | dict.fromkeys(ignored, "a\n9"))
     with crash_after_publishing("bank2"):
         run({"bank2_recebimentos_2.csv": "b,a\r\n2,1\r\n4,3\r\n"})
     run({})
-    assert list(map(json.loads, values(raw.read().orderBy("id"), "payload"))) == [{"a": "1", "b": "2"}, {"a": "3", "b": "4"}]
+    payloads = values(raw.read().orderBy("id"), "payload")
+    assert list(map(json.loads, payloads)) == [{"a": "1", "b": "2"}, {"a": "3", "b": "4"}]
 
 
 def test_a_running_stream_picks_up_the_first_load_of_an_empty_table(spark, odd_dir, tmp_path):
@@ -112,7 +113,7 @@ def test_merges_equal_a_rebuild_and_tell_what_changed(spark, odd_dir, tmp_path):
         FROM current_sales LEFT JOIN silver_settlements USING (stoneid)""",
     )
     before = {row.idvenda: row[:-1] for row in merge("id % 3 > 0").collect()}
-    changes = ["inserted" if row[0] not in before else "unchanged" if before[row[0]] == row else "updated" for row in rebuilt]
+    changes = [{None: "inserted", row: "unchanged"}.get(before.get(row[0]), "updated") for row in rebuilt]
     assert len(set(changes)) == 3
     with crash_after_publishing("settlements"):
         merge("id % 3 < 2")

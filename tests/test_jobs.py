@@ -55,7 +55,8 @@ def command(*arguments):
 
 
 def land(warehouse, name, record, basename=None):
-    rows = literal_rows(warehouse.spark, [(0, basename, json.dumps(record))], "place int, basename string, payload string")
+    layout = "place int, basename string, payload string"
+    rows = literal_rows(warehouse.spark, [(0, basename, json.dumps(record))], layout)
     warehouse.raw(name).land(rows, ["place"])
 
 
@@ -163,8 +164,9 @@ def test_an_unreadable_value_fails_a_strict_silver_load(warehouse, capsys):
 
 @pytest.mark.parametrize("overrides", [[("a", "x"), ("a", "y")], [(None, "x")]])
 def test_overrides_with_bad_keys_are_refused(spark, warehouse, overrides):
-    rules = Tables(warehouse.stored).layer("rules") | {"category_overrides": table(spark, "category_overrides", overrides)}
-    assert refresh.failed_load(refresh.load_rules(warehouse, rules)).table == "category_overrides"
+    rules = Tables(warehouse.stored).layer("rules")
+    rules["category_overrides"] = table(spark, "category_overrides", overrides)
+    assert refresh.failed_load(refresh.refresh(warehouse, rules, layers=())).table == "category_overrides"
     assert values(warehouse.stored("category_overrides"), "texto_busca") == ["Pix", "Pix"]
 
 

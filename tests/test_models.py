@@ -69,7 +69,8 @@ def test_another_policy_can_be_plugged_in(spark):
     policy = categories.Policy((categories.SpecialCase("Refund", "vl_transacao < 0"),), review_label="Unknown")
     purchases = landed(*({"descricao": "Loja", "valores_extraidos": [amount]} for amount in ("-1,00", "1,00")))
     models = {"card_transactions": partial(categories.card_transactions, policy=policy)}
-    assert values(tables(spark, models, raw_bank1_cartao=purchases)["card_transactions"], "label") == ["Refund", "Unknown"]
+    labelled = tables(spark, models, raw_bank1_cartao=purchases)["card_transactions"]
+    assert values(labelled, "label") == ["Refund", "Unknown"]
 
 
 def test_cards_have_no_bank_key_while_bank1_has_no_statement(spark):
@@ -106,15 +107,16 @@ def test_two_spellings_of_a_coupon_repeat_its_sales(spark):
 
 
 def test_a_snapshot_without_purchase_wins_unless_told_otherwise(spark):
-    snapshots = landed({"id": 1, "nome": "new"}, {"id": 1, "nome": "regular", "ultimaCompra": "2025-03-05"}, basename="clientes")
-    raw = table(spark, "raw_pos", snapshots)
+    snapshots = [{"id": 1, "nome": "new"}, {"id": 1, "nome": "regular", "ultimaCompra": "2025-03-05"}]
+    raw = table(spark, "raw_pos", landed(*snapshots, basename="clientes"))
     assert values(silver.customers(raw), "nome") == ["new"]
     assert values(silver.customers(raw, no_purchase_wins=False), "nome") == ["regular"]
 
 
 def test_status_periods_continue_across_blocks_of_one_load(spark):
     statuses = ["A", "A", "A", None, None, "A", "B", "B"]
-    versions = landed(*({"stone_id": "1", "ultimo_status": s, "data_de_vencimento": f"{n}/1/2025"} for n, s in enumerate(statuses, 1)))
+    due = [{"ultimo_status": status, "data_de_vencimento": f"{day}/1/2025"} for day, status in enumerate(statuses, 1)]
+    versions = landed(*(version | {"stone_id": "1"} for version in due))
     one_load = [((raw_id - 1) * ROWS_PER_BLOCK // 2, versions[0][1], payload) for raw_id, _, payload in versions]
     history = tables(spark, raw_bank2=one_load)["settlement_status_history"]
     periods = [(1, "A", 3, 3), (2, None, 2, 5), (3, "A", 1, 6), (4, "B", 2, 8)]

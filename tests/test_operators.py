@@ -56,7 +56,8 @@ def test_scans_carry_over_block_borders(spark):
 def test_lookup_treats_nulls_as_told(spark, configure, broadcast_up_to):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
     rows = literal_rows(spark, [(1, "a", None), (2, None, None), (3, "a", "x")], "id int, kind string, brand string")
-    members = literal_rows(spark, [("a", None, 10), ("a", None, 11), (None, None, 12)], "kind string, brand string, no int")
+    kinds = [("a", None, 10), ("a", None, 11), (None, None, 12)]
+    members = literal_rows(spark, kinds, "kind string, brand string, no int")
     found = lookups.lookup(rows, members, ["kind"], null_safe=["brand"], spread_by=["id"])
     assert_rows(found.select("id", "no"), [(1, 10), (1, 11), (2, None), (3, None)])
 
@@ -87,7 +88,10 @@ def test_patterns_are_tried_in_order_over_any_number_of_passes(spark, monkeypatc
 expressions = st.recursive(
     st.sampled_from(["a", "b", "ab", "ba ", ".", r"\b", r"\.", r"\|", r"\\", "[a|]", "[^]a]", r"\x61", "^", "$", "]"]),
     lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "{}|{}", "({}){}", "({})?{}", "{}a*{}", "{}b{{0,2}}{}", "{}a+?{}"]), inner, inner
+        str.format,
+        st.sampled_from(["{}{}", "{}|{}", "({}){}", "({})?{}", "{}a*{}", "{}b{{0,2}}{}", "{}a+?{}"]),
+        inner,
+        inner,
     ),
     max_leaves=6,
 )

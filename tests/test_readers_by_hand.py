@@ -74,7 +74,8 @@ def test_scan_marker_csv(spark, data_dir):
 
 
 def test_scan_api_pages(spark, data_dir):
-    found = [(row[:5], row.record_id, json.loads(row.payload)) for row in sources.scan_api_pages(spark, data_dir).collect()]
+    rows = sources.scan_api_pages(spark, data_dir).collect()
+    found = [(row[:5], row.record_id, json.loads(row.payload)) for row in rows]
     assert sorted(found) == sorted(by_hand.service_records(read_dicts(data_dir, "api_pages")))
 
 
@@ -103,9 +104,10 @@ def test_ingest_pos_api(spark, data_dir):
 
 def test_ingest_bank1_statements(spark, data_dir):
     records = sheet_records(data_dir)
-    keys = ["data", "documento", "histrico historico", "dbito debito", "crdito credito", "saldo", "descrio descricao"]
+    damaged = {"historico": "histrico", "debito": "dbito", "credito": "crdito", "descricao": "descrio"}
+    keys = ["data", "documento", "historico", "debito", "credito", "saldo", "descricao"]
     expected = [
-        (*origin, *(next((records[origin][key] for key in both.split() if key in records[origin]), None) for both in keys))
+        (*origin, *(records[origin].get(damaged.get(key), records[origin].get(key)) for key in keys))
         for origin in new_origins(data_dir, "raw_bank1", records)
     ]
     assert_rows(plans.ingest_bank1_statements(spark, data_dir).drop("hashid"), expected)

@@ -117,8 +117,8 @@ def test_a_database_table_is_replaced_whole_or_not_at_all(spark, pairs):
 
 
 def test_rows_that_a_repeated_task_staged_twice_are_not_published(spark, pairs, monkeypatch):
-    stage, repeats = Database._staged, [True]
-    monkeypatch.setattr(Database, "_staged", lambda db, rows: stage(db, rows.union(rows) if repeats and repeats.pop() else rows))
+    stage, attempts = Database._staged, iter([pairs((1, "a"), (1, "a")), pairs((1, "a"))])
+    monkeypatch.setattr(Database, "_staged", lambda database, _: stage(database, next(attempts)))
     with configured_database(spark) as database:
         database.replace("people", pairs((1, "a")))
         assert_rows(database.read(spark, "people"), [(1, "a")])
