@@ -21,6 +21,7 @@ from spinledger.plans.full_run import run_etl
 from spinledger.plans.increments import SalesWithPayouts
 from spinledger.plans.ingest import FEEDS
 from spinledger.plans.publish import publish_gold
+from spinledger.plans.reporting import refresh_reports
 from spinledger.quality import overrides
 from spinledger.quality import queries as quality
 from spinledger.quality.landed import run_mode
@@ -85,19 +86,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the silver, rules and gold layers without landing anything."""
     rules = read_rules(spark, options.rules) if options.rules else None
-    loads = refresh.refresh(Warehouse(spark, options.warehouse), rules, layers=options.layers, strict=options.strict)
+    loads = refresh.refresh(Warehouse(spark, options.warehouse), rules, only=options.only, strict=options.strict)
     _print_loads(loads)
     return refresh.failed_load(loads) is not None
 
 
+def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store all reports in the warehouse."""
+    _print_sizes(refresh_reports(Warehouse(spark, options.warehouse)))
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a warehouse from the raw tables of a data folder."""
     warehouse = Warehouse(spark, options.warehouse)
 
-    def copy(name: str) -> str:
-        return f"{name:<22}{warehouse.raw(name).import_rows(read_for_parsing(spark, options.data, name))} rows"
+    def copy(name: str) -> tuple[str, int]:
+        return name, warehouse.raw(name).import_rows(read_for_parsing(spark, options.data, name))
 
-    print(*all_results(spark, copy, tables_of("raw")), sep="\n")
+    _print_sizes(dict(all_results(spark, copy, tables_of("raw"))))
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,8 +142,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the gold tables in the dashboards' database."""
     login = {"user": options.user, "password": os.environ[PASSWORD_VARIABLE]} if options.user else {}
-    sizes = publish_gold(Warehouse(spark, options.warehouse), Database(options.url, options.schema, login))
-    print(*(f"{name:<22}{size} rows" for name, size in sizes.items()), sep="\n")
+    _print_sizes(publish_gold(Warehouse(spark, options.warehouse), Database(options.url, options.schema, login)))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -171,6 +176,11 @@ def _await(stream: StreamingQuery) -> None:
         stream.stop()
 
 
+def _print_sizes(sizes: dict[str, int]) -> None:
+    for name, size in sizes.items():
+        print(f"{name:<28}{size} rows")
+
+
 def _print_loads(loads: Sequence[refresh.TableLoad]) -> None:
     for load in loads:
         size = "" if load.row_count is None else f"{load.row_count} rows, {load.violations} violations"
@@ -206,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--service", help="the base URL of the point-of-sale service")
     run.add_argument("--companies", nargs="+", default=[], help="tax ids of companies that have no sales yet")
     rebuild = command(_refresh, "warehouse", "--rules", "--strict")
-    rebuild.add_argument("--layers", nargs="*", choices=refresh.DERIVED, default=refresh.DERIVED)
+    rebuild.add_argument("--only", nargs="*", default=refresh.DERIVED, help="silver, gold, or names of their tables")
+    command(_reports, "warehouse")
     command(_import, "warehouse").add_argument("data", help="a data folder with raw tables")
     command(_migrate, "warehouse")
     command(_plan, "folder", "--mode", "--rows").add_argument("--now", type=datetime.fromisoformat, help="in UTC")

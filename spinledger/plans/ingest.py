@@ -53,7 +53,7 @@ class Landing:
 
     def set_aside(self, name: str, unusable: DataFrame) -> int:
         """Report unusable input in the audit table ``name``, and return how much there is."""
-        report = self.warehouse.report(name, unusable)
+        report = self.warehouse.record_findings(name, unusable)
         if report.count and self.strict:
             raise FeedError(f"{name}: {examples(report.rows)}")
         return report.count

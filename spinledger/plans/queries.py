@@ -100,7 +100,7 @@ def ingest_bank3_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the rule tables, and return the rules in the order in which they are tried."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    refresh.raise_on_failure(refresh.refresh(warehouse, read_rules(spark, data_dir), layers=()))
+    refresh.raise_on_failure(refresh.refresh(warehouse, read_rules(spark, data_dir), only=()))
     return Tables(warehouse.stored).apply(rules.summary)
 
 

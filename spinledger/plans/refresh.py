@@ -64,22 +64,26 @@ def refresh(
     warehouse: Warehouse,
     rules: Mapping[str, DataFrame] | None = None,
     *,
-    layers: Collection[str] = DERIVED,
+    only: Collection[str] = DERIVED,
     strict: bool = False,
     models: Mapping[str, Model] | None = None,
 ) -> list[TableLoad]:
     """Replace the silver tables, the rule tables if ``rules`` are given, and the gold tables.
 
+    ``only`` narrows the silver and gold tables to some layers or single tables.
+
     Unreadable values become null and constraint violations are reported, unless ``strict`` makes
     either fail the table. Rules with null or repeated keys always fail. Unusable patterns are reported
     and stored, and never match. A table that is still missing afterwards is created empty.
     """
-    if unknown := set(layers) - set(DERIVED):
-        raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
+    derived = {name: spec.layer for name, spec in TABLES.items() if spec.layer in DERIVED}
+    if unknown := set(only) - {*DERIVED, *derived}:
+        raise ValueError(f"unknown layers or tables: {', '.join(sorted(unknown))}")
+    wanted = {name for name, layer in derived.items() if name in only or layer in only} | set(rules or ())
     job = _Refresh(warehouse, Tables(warehouse.stored, models=models), rules or {}, strict)
-    inputs = (tables_of("silver") if "silver" in layers else []) + (tables_of("rules") if rules else [])
     loads: list[TableLoad] = []
-    for wave in (inputs, *(GOLD_WAVES if "gold" in layers else ())):
+    for names in (tables_of("silver") + tables_of("rules"), *GOLD_WAVES):
+        wave = [name for name in names if name in wanted]
         loads += [TableLoad(name, LoadStatus.NOT_RUN) for name in wave] if failed_load(loads) else job.load(wave)
     warehouse.create_missing(load.table for load in loads if load.status is not LoadStatus.PUBLISHED)
     return loads
@@ -145,7 +149,7 @@ class _Refresh:
         return rows.sortWithinPartitions(F.desc(newest_first)) if newest_first else rows
 
     def _check(self, report: str, findings: DataFrame, fatal: bool) -> int:
-        found = self.warehouse.report(report, findings)
+        found = self.warehouse.record_findings(report, findings)
         if found.count and fatal:
             raise DataQualityError(f"{report}: {examples(found.rows)}", found.count)
         return found.count

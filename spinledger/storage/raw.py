@@ -64,6 +64,7 @@ class RawTable:
         order the records: the first copy of a content lands, and ids rise in that order, with gaps.
         A rerun finds every content known and appends nothing.
         """
+        loads = self.table.live_loads()
         known = self.read()
         next_id = known.selectExpr("ifnull(max(id), 0) + 1").scalar()
         hashed = records.withColumn("hashid", content_hash(F.col("payload"))).select(*self.identity, *origin, "payload")
@@ -77,6 +78,8 @@ class RawTable:
                 "origin": F.to_json(F.struct(*origin)),
             }
             with self.table.stage(fresh.withColumns(envelope)) as staged:
+                if self.table.live_loads() != loads:
+                    raise RuntimeError(f"another job has landed rows in {self.table.folder.path} meanwhile; run again")
                 landed = staged.append() if staged.written.count else staged.written
         log.info("%s: appended %d of %d distinct records", self.table.folder.path, landed.count, offered.count)
         traced = landed.rows.withColumn("origin", F.from_json("origin", records.select(*origin).schema))

@@ -54,22 +54,22 @@ class Warehouse:
         """A gold table of the user's own."""
         if any(name.lower() in (declared, spec.stored_as) for declared, spec in TABLES.items()):
             raise ValueError(f"{name} is the name of a built-in table")
-        return Table(self.spark, f"{self.root}/gold/{safe_name(name)}")
+        return self.result("gold", name)
 
-    def audit(self, name: str) -> Table:
-        """A table in which a job reports what it found wrong in its latest run."""
-        return Table(self.spark, f"{self.root}/audit/{safe_name(name)}")
+    def result(self, area: str, name: str) -> Table:
+        """A table whose columns are those of the query that last filled it."""
+        return Table(self.spark, f"{self.root}/{safe_name(area)}/{safe_name(name)}")
 
     def live_folder(self, job: str) -> str:
         """Where a job that updates its tables in place keeps them and its progress."""
         return f"{self.root}/live/{safe_name(job)}"
 
-    def report(self, name: str, findings: DataFrame) -> Written:
-        """Replace an audit table by all of a job's findings, and warn if there are any."""
-        report = self.audit(name).stage(findings).replace()
-        if report.count:
-            log.warning("%s: %d findings, listed in %s", name, report.count, report.path)
-        return report
+    def record_findings(self, name: str, findings: DataFrame) -> Written:
+        """Replace a table of the ``audit`` area by all that a job found wrong, and warn if there is anything."""
+        found = self.result("audit", name).stage(findings).replace()
+        if found.count:
+            log.warning("%s: %d findings, listed in %s", name, found.count, found.path)
+        return found
 
     def stored(self, name: str) -> DataFrame | None:
         """The rows of a table, or None if it has to be derived. Missing raw and rule tables are empty."""

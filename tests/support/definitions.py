@@ -3,6 +3,7 @@
 import re
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 
@@ -12,6 +13,8 @@ from tests.support.rows import assert_rows
 
 SQL = {path.stem: path.read_text("utf-8") for path in Path(spinledger.__file__).parent.glob("*/sql/*.sql")}
 
+_one_at_a_time = Lock()
+
 
 @cache
 def database(data_dir):
@@ -24,9 +27,10 @@ def database(data_dir):
 
 def evaluate(data_dir, sql):
     """The column names and rows of a query that may read any of the definitions."""
-    _define_inputs(data_dir, sql)
-    cursor = database(data_dir).execute(sql)
-    return [column[0] for column in cursor.description], cursor.fetchall()
+    with _one_at_a_time:
+        _define_inputs(data_dir, sql)
+        cursor = database(data_dir).execute(sql)
+        return [column[0] for column in cursor.description], cursor.fetchall()
 
 
 def assert_defined_by(frame, data_dir, name):

@@ -1,8 +1,16 @@
-"""Each query returns the rows of its SQL definition, on the sample tables and on odd ones."""
+"""Queries and stored tables hold the rows of their SQL definitions, on the sample tables and on odd ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spinledger.cli import QUERIES
+from spinledger.plans.refresh import raise_on_failure, refresh
+from spinledger.plans.reporting import refresh_reports
+from spinledger.runtime.session import all_results
+from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME, tables_of
+from spinledger.sources.inputs import read_rules
+from spinledger.storage.warehouse import Warehouse
 from tests.support.definitions import SQL, assert_defined_by
 
 DEFINITIONS = {name: name for name in QUERIES if name in SQL} | {
@@ -13,6 +21,32 @@ DEFINITIONS = {name: name for name in QUERIES if name in SQL} | {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time, because one small query leaves most cores idle."""
+
+    def compare(query):
+        assert_defined_by(QUERIES[query](spark, data_dir), data_dir, DEFINITIONS[query])
+
+    selected = [test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_equals_its_definition(spark, data_dir, query):
-    assert_defined_by(QUERIES[query](spark, data_dir), data_dir, DEFINITIONS[query])
+def test_query_equals_its_definition(comparisons, query):
+    comparisons[query].result()
+
+
+def test_stored_tables_and_reports_equal_their_definitions(spark, odd_dir):
+    warehouse = Warehouse.working_copy(spark, odd_dir)
+    raise_on_failure(refresh(warehouse, read_rules(spark, odd_dir)))
+    reports = {name: warehouse.result("reports", name) for name in refresh_reports(warehouse)}
+    assert set(reports) == {name for name, query in QUERIES.items() if ".reports." in query.__module__}
+    stored = reports | {name: warehouse.table(name) for name in tables_of("silver") + tables_of("gold")}
+
+    def compare(name):
+        assert_defined_by(stored[name].read().drop(LOAD_TIME, SALES_LOAD_TIME), odd_dir, name)
+
+    all_results(spark, compare, stored.keys() & SQL.keys())

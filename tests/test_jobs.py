@@ -91,8 +91,8 @@ def test_files_reach_the_gold_layer(warehouse):
     assert sorted(values(warehouse.stored("fact_card"), "vl_transacao")) == [-20, 10, 1234.56]
     assert values(warehouse.stored("fact_sales"), "ds_statuspagamento") == ["Pendente"]
     assert values(warehouse.stored("fact_cycles"), "cd_maquina") == [5]
-    assert values(warehouse.audit("bills_without_records").read(), "file_name") == ["carta.pdf"]
-    assert values(warehouse.audit("unusable_rules").read(), "ds_regex") == ["("]
+    assert values(warehouse.result("audit", "bills_without_records").read(), "file_name") == ["carta.pdf"]
+    assert values(warehouse.result("audit", "unusable_rules").read(), "ds_regex") == ["("]
 
 
 def test_stored_tables_have_their_schema_and_one_load_time(warehouse):
@@ -166,7 +166,7 @@ def test_an_unreadable_value_fails_a_strict_silver_load(warehouse, capsys):
 def test_overrides_with_bad_keys_are_refused(spark, warehouse, overrides):
     rules = Tables(warehouse.stored).layer("rules")
     rules["category_overrides"] = table(spark, "category_overrides", overrides)
-    assert refresh.failed_load(refresh.refresh(warehouse, rules, layers=())).table == "category_overrides"
+    assert refresh.failed_load(refresh.refresh(warehouse, rules, only=())).table == "category_overrides"
     assert values(warehouse.stored("category_overrides"), "texto_busca") == ["Pix", "Pix"]
 
 

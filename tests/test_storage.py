@@ -92,6 +92,15 @@ def test_ids_rise_in_the_order_of_origin_above_all_old_ones(spark, tmp_path, con
         raw.import_rows(earlier)
 
 
+def test_a_landing_that_another_has_overtaken_appends_nothing(spark, tmp_path, monkeypatch):
+    slow, fast = (Warehouse(spark, tmp_path).raw("raw_bank1") for _ in range(2))
+    stage = slow.table.stage
+    monkeypatch.setattr(slow.table, "stage", lambda rows: fast.land(offer(spark, "{}"), ["place"]) and stage(rows))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.land(offer(spark, "{}"), ["place"])
+    assert values(slow.read(), "payload") == ["{}"]
+
+
 def test_payloads_hold_null_for_nan(spark):
     rows = spark.sql("SELECT double('nan') AS a, 'nan' AS b, string(null) AS c")
     assert values(rows, as_payload(rows, "abc")) == ['{"a":null,"b":"nan","c":null}']
