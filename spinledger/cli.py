@@ -16,7 +16,6 @@ from spinledger.models import queries as models
 from spinledger.models.tables import Tables
 from spinledger.plans import extraction, refresh
 from spinledger.plans import queries as plans
-from spinledger.plans.feed_inputs import SETTLEMENTS_FOLDER, LiveInputs, RecordedInputs
 from spinledger.plans.full_run import run_etl
 from spinledger.plans.increments import SalesWithPayouts
 from spinledger.plans.ingest import FEEDS
@@ -29,6 +28,7 @@ from spinledger.reports import queries as reports
 from spinledger.runtime.session import all_results, build_session
 from spinledger.schemas import tables_of
 from spinledger.sources import queries as sources
+from spinledger.sources.feeds import SETTLEMENTS_FOLDER, FeedInputs
 from spinledger.sources.inputs import read_for_parsing, read_rules
 from spinledger.sources.landing import watch_folder
 from spinledger.sources.pos_service import PosService
@@ -68,14 +68,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Land the feeds, then rebuild the silver, rules and gold layers."""
-    if options.recorded:
-        inputs = RecordedInputs(spark, options.recorded)
-    else:
-        service = PosService(options.service) if options.service else None
-        inputs = LiveInputs(spark, options.landing, service, options.companies)
-    rules = read_rules(spark, options.rules) if options.rules else None
-    warehouse = Warehouse(spark, options.warehouse)
-    summary = run_etl(warehouse, inputs, rules, mode=options.mode, feeds=options.feeds, strict=options.strict)
+    summary = run_etl(
+        Warehouse(spark, options.warehouse),
+        FeedInputs(spark, options.landing),
+        read_rules(spark, options.rules) if options.rules else None,
+        service=PosService(options.service, options.companies) if options.service else None,
+        mode=options.mode,
+        feeds=options.feeds,
+        strict=options.strict,
+    )
     print(f"{summary.mode} run")
     for name, feed in summary.feeds.items():
         print(f"{name:<22}{feed.status:<14}{feed.detail}")
@@ -142,7 +143,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the gold tables in the dashboards' database."""
     login = {"user": options.user, "password": os.environ[PASSWORD_VARIABLE]} if options.user else {}
-    _print_sizes(publish_gold(Warehouse(spark, options.warehouse), Database(options.url, options.schema, login)))
+    database = Database(options.url, options.schema, dict(each.split("=", 1) for each in options.options) | login)
+    _print_sizes(publish_gold(Warehouse(spark, options.warehouse), database))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -193,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     shared = {
         "warehouse": {"help": "the warehouse's folder"},
+        "landing": {"help": "the folder that holds the landing folders or recorded input"},
         "folder": {"help": "a warehouse, or a data folder of <name>.parquet tables"},
         "--rules": {"help": "a folder with the three rule tables; without it the stored ones stay"},
         "--strict": {"action": "store_true", "help": "fail on unusable input, unreadable values and violations"},
@@ -208,12 +211,9 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, **shared[name])
         return own
 
-    run = command(_run, "warehouse", "--rules", "--mode", "--strict")
-    origin = run.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--landing", help="the parent of the landing folders")
-    origin.add_argument("--recorded", help="a data folder with recorded input")
+    run = command(_run, "warehouse", "landing", "--rules", "--mode", "--strict")
     run.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), help="by default all")
-    run.add_argument("--service", help="the base URL of the point-of-sale service")
+    run.add_argument("--service", help="the base URL of the point-of-sale service, in place of recorded pages")
     run.add_argument("--companies", nargs="+", default=[], help="tax ids of companies that have no sales yet")
     rebuild = command(_refresh, "warehouse", "--rules", "--strict")
     rebuild.add_argument("--only", nargs="*", default=refresh.DERIVED, help="silver, gold, or names of their tables")
@@ -229,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("url", help="the JDBC URL")
     publish.add_argument("--schema", help="an existing schema of the database")
     publish.add_argument("--user", help=f"whose password is in the environment variable {PASSWORD_VARIABLE}")
+    publish.add_argument("--options", nargs="+", default=[], metavar="KEY=VALUE", help="Spark's JDBC options")
     command(_merge, "warehouse")
-    command(_watch, "warehouse", "--every").add_argument("landing", help="the parent of the landing folders")
+    command(_watch, "warehouse", "landing", "--every")
     command(_follow, "warehouse", "--every").add_argument("stream", choices=STREAMS)
     return parser

@@ -1,76 +1,81 @@
 """The silver and gold tables and their views, as queries over a data folder or a warehouse.
 
-These return a table's rows without its load time. ``plans.refresh`` stores the same rows.
+A silver or gold query on a data folder loads its table into a working copy, just as a refresh does: the
+table is stamped, checked and replaced whole, and ``strict`` makes unreadable values or violations fail the
+load. The stored rows are returned without their load time. A warehouse is only read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models import sales
 from spinledger.models.categories import with_rule
-from spinledger.models.dimensions import PAYMENT_METHOD
 from spinledger.models.tables import Tables
+from spinledger.plans.refresh import raise_on_failure, refresh
 from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME
+from spinledger.storage.warehouse import Warehouse
 
 
-def silver_bank1(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_bank1(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Bank 1 statement lines, typed, trimmed and without repeats."""
-    return _rows(spark, data_dir, "silver_bank1")
+    return _loaded(spark, data_dir, "silver_bank1", strict)
 
 
-def silver_bank3(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_bank3(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Bank 3 statement lines, typed, with one row for a line that landed in both formats."""
-    return _rows(spark, data_dir, "silver_bank3")
+    return _loaded(spark, data_dir, "silver_bank3", strict)
 
 
-def silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cards(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Card bill records, typed."""
-    return _rows(spark, data_dir, "silver_cards")
+    return _loaded(spark, data_dir, "silver_cards", strict)
 
 
-def silver_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_settlements(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The newest version of each card settlement."""
-    return _rows(spark, data_dir, "silver_settlements")
+    return _loaded(spark, data_dir, "silver_settlements", strict)
 
 
-def silver_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_stores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The newest version of each store."""
-    return _rows(spark, data_dir, "silver_stores")
+    return _loaded(spark, data_dir, "silver_stores", strict)
 
 
-def silver_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_machines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The distinct machine records."""
-    return _rows(spark, data_dir, "silver_machines")
+    return _loaded(spark, data_dir, "silver_machines", strict)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One snapshot per customer account."""
-    return _rows(spark, data_dir, "silver_customers")
+    return _loaded(spark, data_dir, "silver_customers", strict)
 
 
-def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sales(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every landed version of every sale, flat and in local time."""
-    return _rows(spark, data_dir, "silver_sales")
+    return _loaded(spark, data_dir, "silver_sales", strict)
 
 
-def silver_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cycles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One row per machine cycle of each sale's first version."""
-    return _rows(spark, data_dir, "silver_cycles")
+    return _loaded(spark, data_dir, "silver_cycles", strict)
 
 
 def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both banks' lines in one layout, with amount, debit flag and folded search text."""
-    return _rows(spark, data_dir, "account_ledger").drop("canonical_text", "cd_transacao")
+    return _view(spark, data_dir, "account_ledger").drop("canonical_text", "cd_transacao")
 
 
 def account_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key under which each account transaction can be given a manual override."""
-    ledger = _rows(spark, data_dir, "account_ledger")
+    ledger = _view(spark, data_dir, "account_ledger")
     return ledger.select("ds_banco", "dt_transacao", "vl_transacao", "canonical_text", "cd_transacao")
 
 
 def card_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card purchases with their instalment numbers and fingerprint."""
-    return _rows(spark, data_dir, "card_ledger").drop("ds_banco")
+    return _view(spark, data_dir, "card_ledger").drop("ds_banco")
 
 
 def first_matching_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,77 +93,82 @@ def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each settlement instalment had each status."""
-    return _rows(spark, data_dir, "settlement_status_history")
+    return _view(spark, data_dir, "settlement_status_history")
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer accounts, grouped by shared tax ids, e-mails and phones."""
-    return _rows(spark, data_dir, "customer_identity_groups")
+    return _view(spark, data_dir, "customer_identity_groups")
 
 
-def dim_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_banks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The banks that have statement lines."""
-    return _rows(spark, data_dir, "dim_banks")
+    return _loaded(spark, data_dir, "dim_banks", strict)
 
 
-def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_stores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The stores."""
-    return _rows(spark, data_dir, "dim_stores")
+    return _loaded(spark, data_dir, "dim_stores", strict)
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The customers, by tax id."""
-    return _rows(spark, data_dir, "dim_customers")
+    return _loaded(spark, data_dir, "dim_customers", strict)
 
 
-def dim_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_machines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The machines, under every name they have had."""
-    return _rows(spark, data_dir, "dim_machines")
+    return _loaded(spark, data_dir, "dim_machines", strict)
 
 
-def dim_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_payment_methods(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The payment methods, numbered by first use."""
-    return _rows(spark, data_dir, "dim_payment_methods")
+    return _loaded(spark, data_dir, "dim_payment_methods", strict)
 
 
-def dim_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_failures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The error codes and messages of failed sales."""
-    return _rows(spark, data_dir, "dim_failures")
+    return _loaded(spark, data_dir, "dim_failures", strict)
 
 
-def dim_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_vouchers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The vouchers that were used."""
-    return _rows(spark, data_dir, "dim_vouchers")
+    return _loaded(spark, data_dir, "dim_vouchers", strict)
 
 
-def dim_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_coupons(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The coupon codes, numbered alphabetically."""
-    return _rows(spark, data_dir, "dim_coupons")
+    return _loaded(spark, data_dir, "dim_coupons", strict)
 
 
-def fact_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_account(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The checking accounts' transactions, fingerprinted and categorized."""
-    return _rows(spark, data_dir, "fact_account")
+    return _loaded(spark, data_dir, "fact_account", strict)
 
 
-def fact_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_card(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Card purchases, fingerprinted and categorized."""
-    return _rows(spark, data_dir, "fact_card")
+    return _loaded(spark, data_dir, "fact_card", strict)
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Sales with their dimension keys and their card settlement."""
-    # Two dimensions are derived from the sales too, so the payloads are parsed once for all three.
-    sale = ("idvenda", "idlavanderia", "data", "status", "coderro", "cpfcliente", "valor", "valorsemdesconto")
-    payment = ("cupom", "voucher", "requisicao", *PAYMENT_METHOD)
-    tables = Tables.open(spark, data_dir).keep("silver_sales", *sale, *payment, LOAD_TIME)
-    return tables["fact_sales"].drop(SALES_LOAD_TIME)
+    # Two dimensions are derived from the sales too, so these are stored first and parsed once for all three.
+    return _loaded(spark, data_dir, "fact_sales", strict, first=["silver_sales"])
 
 
-def fact_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_cycles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Machine cycles with their sale, store, machine, payment method and customer."""
-    return _rows(spark, data_dir, "fact_cycles")
+    return _loaded(spark, data_dir, "fact_cycles", strict)
+
+
+def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Tables.open(spark, data_dir)[name]
 
 
-def _rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Tables.open(spark, data_dir)[name].drop(LOAD_TIME)
+def _loaded(spark: SparkSession, data_dir: str, name: str, strict: bool, first: Sequence[str] = ()) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.exists():
+        warehouse = Warehouse.working_copy(spark, data_dir)
+        raise_on_failure(refresh(warehouse, only=[*first, name], strict=strict))
+    return Tables(warehouse.stored)[name].drop(LOAD_TIME, SALES_LOAD_TIME)

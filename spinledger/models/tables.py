@@ -10,7 +10,7 @@ from spinledger.functions.times import instant, utc_now
 from spinledger.models import categories, dimensions, facts, identity, ledgers, sales, settlements, silver
 from spinledger.runtime.scratch import materialize
 from spinledger.schemas import INPUTS, LOAD_TIME, tables_of
-from spinledger.sources.inputs import read_for_parsing, read_input
+from spinledger.sources.inputs import read_for_parsing
 from spinledger.storage.warehouse import Warehouse
 
 Model = Callable[..., DataFrame]
@@ -78,13 +78,7 @@ class Tables:
         warehouse = Warehouse(spark, folder)
         if warehouse.exists():
             return cls(warehouse.stored)
-
-        def stored(name: str) -> DataFrame | None:
-            if name in tables_of("raw"):
-                return read_for_parsing(spark, folder, name)
-            return read_input(spark, folder, name) if name in INPUTS else None
-
-        return cls(stored)
+        return cls(lambda name: read_for_parsing(spark, folder, name) if name in INPUTS else None)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:

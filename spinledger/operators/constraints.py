@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ def violations(rows: DataFrame, key: str | None = None, required: Sequence[str]
     if required:
         gaps = F.array(*[F.when(F.isnull(name), name) for name in required])
         findings.append(
-            rows.select(F.explode(gaps).alias("column_name"))
+            # Spark pushes this filter below the joins of a derived table, so sound rows skip them.
+            rows.where(reduce(or_, map(F.isnull, required)))
+            .select(F.explode(gaps).alias("column_name"))
             .where("column_name IS NOT NULL")
             .groupBy("column_name")
             .count()

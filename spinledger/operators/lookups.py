@@ -39,7 +39,9 @@ def lookup(
         *(f"`{name}` <=> `{theirs[name]}`" for name in null_safe),
         "_lane = _member_lane",
     ]
-    offered = members.selectExpr("*", f"hash({_listed(keys)}) AS _member_lane").withColumnsRenamed(theirs)
+    # Equal values hash alike only if they have the same type.
+    alike = ", ".join(f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in keys)
+    offered = members.selectExpr("*", f"hash({alike}) AS _member_lane").withColumnsRenamed(theirs)
     joined = rows.selectExpr("*", f"{lane} AS _lane").join(offered, F.expr(" AND ".join(conditions)), how)
     return joined.drop("_lane", "_member_lane", *theirs.values())
 

@@ -43,7 +43,7 @@ def telltale_words(pattern: str) -> list[str]:
         plain = re.sub(r"\([^()]*\)", ".", plain)
     plain = re.sub(r"[^|]?(?:[?*+]|\{[\d,]*\})+", ".", plain)
     words = [max(re.split(r"[.^$]", branch), key=len) for branch in plain.split("|")]
-    return words if all(words) else []
+    return words if all(words) and "{" not in plain else []
 
 
 def first_match(

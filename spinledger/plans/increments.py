@@ -14,7 +14,7 @@ from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.scratch import Written, scratch_scope, write_measured
 from spinledger.runtime.session import all_results
-from spinledger.storage.table import LOAD, KeyedTable, Table
+from spinledger.storage.table import KeyedTable, Table
 
 SALE = ("idlavanderia", "data", "status", "valor", "stoneid")
 PAYOUT = ("ultimostatus", "datavencimento")
@@ -45,13 +45,12 @@ class SalesWithPayouts:
 
     def catch_up(self, raw_pos: Table, raw_bank2: Table) -> datetime:
         """Merge the loads that two raw tables have gained since the last call. Older loads are not read."""
-        tables = (raw_pos, raw_bank2)
-        done = self.progress.read().first() or ("", "")
-        newest = tuple(max(table.live_loads(), default="") for table in tables)
-        merged_at = self.merge(
-            *(table.read(with_load=True).where(F.col(LOAD) > load) for table, load in zip(tables, done, strict=True))
-        )
-        self.progress.replace(literal_rows(self.spark, [newest], _PROGRESS))
+        pos_done, bank2_done = self.progress.read().first() or ("", "")
+        pos = [load for load in raw_pos.live_loads() if load > pos_done]
+        bank2 = [load for load in raw_bank2.live_loads() if load > bank2_done]
+        merged_at = self.merge(raw_pos.read_loads(pos), raw_bank2.read_loads(bank2))
+        done = (max(pos, default=pos_done), max(bank2, default=bank2_done))
+        self.progress.replace(literal_rows(self.spark, [done], _PROGRESS))
         return merged_at
 
     def merge(self, new_pos: DataFrame, new_bank2: DataFrame) -> datetime:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from spinledger.errors import FeedError
 from spinledger.functions.times import utc_now
 from spinledger.operators.grids import table_records
-from spinledger.plans.feed_inputs import BANK3_FOLDER, SETTLEMENTS_FOLDER, FeedInputs
+from spinledger.plans.extraction import api_windows
 from spinledger.quality.landed import INCREMENTAL
 from spinledger.runtime.frames import examples
 from spinledger.runtime.scratch import materialize
 from spinledger.sources import bills, pos_pages, statements
 from spinledger.sources.exports import export_records
+from spinledger.sources.feeds import BANK3_FOLDER, SETTLEMENTS_FOLDER, FeedInputs
+from spinledger.sources.pos_service import PosService, fetch_pages, plan_requests
 from spinledger.storage.raw import Landed, RawTable, as_payload
 from spinledger.storage.warehouse import Warehouse
 
@@ -47,6 +49,7 @@ class Landing:
 
     warehouse: Warehouse
     inputs: FeedInputs
+    service: PosService | None = None
     mode: str = INCREMENTAL
     strict: bool = False
     started_at: datetime = field(default_factory=utc_now)
@@ -60,9 +63,18 @@ class Landing:
 
 
 def land_pos(run: Landing) -> FeedResult:
-    """Land the sales, machines, stores and customers of the service's successful runs."""
+    """Land the sales, machines, stores and customers of the service's successful runs.
+
+    A live service is asked for the windows that the run's mode calls for. Without one, the recorded
+    pages stand in for it.
+    """
     raw = run.warehouse.raw("raw_pos")
-    paged = pos_pages.read_pages(run.inputs.pos_pages(raw.read(), run.mode, run.started_at))
+    if run.service:
+        windows = api_windows(raw.read(), now=run.started_at, modes=[run.mode], companies=run.service.companies)
+        pages = fetch_pages(plan_requests(windows), run.service)
+    else:
+        pages = run.inputs.recorded_pages()
+    paged = pos_pages.read_pages(pages)
     failures = run.set_aside("failed_requests", paged.failures)
     landed = raw.land(paged.records.withColumn("basename", F.col("entity")), pos_pages.PLACE, run.started_at)
     if failures and not landed.offered:

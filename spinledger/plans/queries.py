@@ -16,7 +16,6 @@ from spinledger.models.tables import Tables
 from spinledger.operators.payloads import Field, read_fields
 from spinledger.plans import extraction, ingest, refresh
 from spinledger.plans.custom import Step, run_steps
-from spinledger.plans.feed_inputs import RecordedInputs
 from spinledger.plans.full_run import run_etl
 from spinledger.plans.publish import configured_database, publish_gold
 from spinledger.quality import rules
@@ -24,6 +23,7 @@ from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.session import all_results
 from spinledger.schemas import TABLES
 from spinledger.sources import bills, pos_pages, statements
+from spinledger.sources.feeds import FeedInputs
 from spinledger.sources.inputs import read_rules
 from spinledger.storage.warehouse import Warehouse
 
@@ -115,7 +115,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all five feeds and rebuild the warehouse, and return each table's size and the rows that landed."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    run = run_etl(warehouse, RecordedInputs(spark, data_dir), read_rules(spark, data_dir))
+    run = run_etl(warehouse, FeedInputs(spark, data_dir), read_rules(spark, data_dir))
 
     def raw_row(feed: str) -> tuple:
         name = ingest.FEEDS[feed].raw_table
@@ -150,4 +150,4 @@ def show_landed(landed: DataFrame, fields: dict[str, Field], *origin: str) -> Da
 
 
 def _land(spark: SparkSession, data_dir: str, feed: Callable[[ingest.Landing], ingest.FeedResult]) -> DataFrame:
-    return feed(ingest.Landing(Warehouse.working_copy(spark, data_dir), RecordedInputs(spark, data_dir))).landed.rows
+    return feed(ingest.Landing(Warehouse.working_copy(spark, data_dir), FeedInputs(spark, data_dir))).landed.rows

@@ -15,7 +15,7 @@ from spinledger.errors import DataQualityError, LoadError
 from spinledger.models.tables import Model, Tables
 from spinledger.operators.patterns import is_usable
 from spinledger.quality.gold import table_violations
-from spinledger.quality.landed import RECORDS, unreadable_values
+from spinledger.quality.landed import unreadable_values
 from spinledger.runtime.frames import examples
 from spinledger.runtime.scratch import scratch_scope
 from spinledger.runtime.session import side_by_side
@@ -142,7 +142,7 @@ class _Refresh:
     def _rows(self, name: str) -> DataFrame:
         if name == "category_rules":
             self._check("unusable_rules", self.rules[name].where(~is_usable(F.col("ds_regex"))), fatal=False)
-        if name in RECORDS and self.strict:
+        if self.strict and TABLES[name].layer == "silver":
             self._check(f"{name}_unreadable", unreadable_values(self.tables.layer("raw"), name), fatal=True)
         rows = self.rules[name] if TABLES[name].layer == "rules" else self.tables.derive(name)
         newest_first = TABLES[name].newest_first

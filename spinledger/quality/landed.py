@@ -102,7 +102,7 @@ def unreadable_values(raw: Mapping[str, DataFrame], *silver_tables: str) -> Data
     """The numbers and dates that cannot be read, in the records behind some silver tables or all of them."""
     findings = []
     for name in silver_tables or RECORDS:
-        raw_table, basename, layout = RECORDS[name]
+        raw_table, basename, layout = RECORDS["silver_sales" if name == "silver_cycles" else name]
         rows = entity(raw[raw_table], basename) if basename else raw[raw_table]
         findings.append(unreadable_fields(rows, layout, F.lit(raw_table).alias("raw_table"), "id"))
     return stacked(findings)

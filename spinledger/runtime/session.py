@@ -42,6 +42,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread work that is heavy for its size: the cores of one machine, or a whole shuffle."""
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side[K, R](spark: SparkSession, job: Callable[[K], R], items: Iterable[K]) -> list[Future[R]]:
     """Run ``job`` for all items at once, so that their Spark jobs share the cluster.
 

@@ -7,6 +7,8 @@ exports differ from file to file and hide their header below a preamble, so they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.runtime.session import task_count
+
 # The possible delimiters, most preferred first. The first is also the fallback.
 DELIMITERS = (";", ",", "\t", "|")
 SAMPLE_LINES = 5
@@ -62,14 +64,13 @@ def csv_grid(files: DataFrame, *keep: str) -> DataFrame:
     cells = F.when(F.col("text").contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(
         F.split("text", F.concat(F.lit("\\"), delimiter))
     )
-    slices = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_row = "lines_before + 1" if "lines_before" in files.columns else "1"
     # The grid's readers share one shuffle as long as none of them can add a filter to it or prune a column.
     return (
         files.where("file_id IS NOT NULL")
         .select("*", F.posexplode(records).alias("index", "text"))
         .selectExpr("file_id", *keep, "delimiter", f"index + {first_row} AS row_no", "text")
-        .repartition(slices, "file_id", *keep, F.expr(f"row_no div {_RECORDS_PER_SLICE}"))
+        .repartition(task_count(files.sparkSession), "file_id", *keep, F.expr(f"row_no div {_RECORDS_PER_SLICE}"))
         .select("file_id", *keep, "row_no", "text", cells.alias("cells"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinledger.errors import FeedError
 from spinledger.operators.grids import table_records
 from spinledger.runtime.scratch import materialize
-from spinledger.sources.delimited import csv_grid, with_delimiter
+from spinledger.sources.delimited import DELIMITERS, csv_grid, with_delimiter
 from spinledger.sources.documents import decode_workbooks
 from spinledger.sources.landing import CSV, SOURCE_WORDS, named_like, route
 from spinledger.sources.parsers import FileParser, parse_files
@@ -22,6 +22,8 @@ MAX_COLUMNS = 2000
 
 def export_grid(files: DataFrame, *keep: str, delimiter: str | None = None) -> DataFrame:
     """The rows of the CSV files among ``files``, with null for "no value". A delimiter is detected unless given."""
+    if delimiter not in (None, *DELIMITERS):
+        raise ValueError(f"unsupported delimiter {delimiter!r}")
     files = files.where(named_like(CSV))
     grid = csv_grid(files.withColumn("delimiter", F.lit(delimiter)) if delimiter else with_delimiter(files), *keep)
     cells = F.transform("cells", lambda cell: F.when(~cell.isin(*NULL_TOKENS), cell))
@@ -42,7 +44,7 @@ def read_sources(
     """Route files by name and return one table for each of ``sources``, by default all that have files.
 
     A source with a parser is read by that parser alone. Any other is cleaned in the default way, and
-    has the columns of all its files, null where a file lacks one.
+    has ``_file_id``, ``_row_no`` and the columns of all its files, null where a file lacks one.
     """
     parsers = parsers or {}
     readable = route(files, source_words).where("decision = 'read'")
@@ -66,4 +68,5 @@ def _cleaned(files: DataFrame) -> DataFrame:
     if len(names) > MAX_COLUMNS:
         raise FeedError(f"the files have more than {MAX_COLUMNS} different columns; read them with export_records")
     record = F.col("record")
-    return records.select("file_id", "row_no", *[record[name].alias(name) for (name,) in sorted(names)])
+    origin = [F.col(name).alias(f"_{name}") for name in ("file_id", "row_no")]
+    return records.select(*origin, *[record[name].alias(name) for (name,) in sorted(names)])

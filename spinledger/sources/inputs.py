@@ -10,6 +10,8 @@ from spinledger.schemas import INPUTS, tables_of
 _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 96 << 10
 
+_JSON_ROW_KEYS = {"api_pages": ("run_id", "entity", "window_no", "page_no")} | dict.fromkeys(tables_of("raw"), ("id",))
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema. A missing raw table is empty; any other is an error."""
@@ -21,13 +23,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON texts. If it is too small to give each core a split, its rows are dealt out."""
+    """Like ``read_input``, but a table of JSON that is too small to give each core a split is dealt out."""
     rows = read_input(spark, data_dir, name)
     folder = Folder(spark, f"{data_dir}/{name}.parquet")
-    size = folder.size() if folder.exists() else 0
+    if name not in _JSON_ROW_KEYS or not folder.exists():
+        return rows
+    size = folder.size()
     tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    keys = ["id"] if "id" in rows.columns else ["run_id", "entity", "window_no", "page_no"]
-    return rows.repartition(tasks, *keys) if tasks > 2 * (size // _SMALLEST_SPLIT) + 1 else rows
+    return rows.repartition(tasks, *_JSON_ROW_KEYS[name]) if tasks > 2 * (size // _SMALLEST_SPLIT) + 1 else rows
 
 
 def read_rules(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
@@ -53,6 +53,8 @@ class PosService:
     """
 
     base_url: str
+    companies: Sequence[str] = ()
+    """The tax ids to ask for, besides those of the companies that have landed sales already."""
     api_key_variable: str = "POS_API_KEY"
     timeout: float = 60
     connections: int = 16

@@ -1,4 +1,4 @@
-"""What the readers make of the recorded input in a data folder, without landing anything."""
+"""What the readers make of the landing folders or recorded input in a folder, without landing anything."""
 
 import logging
 
@@ -10,7 +10,7 @@ from spinledger.runtime.frames import log_findings
 from spinledger.sources import bills, pos_pages, statements
 from spinledger.sources.delimited import with_delimiter
 from spinledger.sources.exports import export_records, read_sources
-from spinledger.sources.inputs import read_for_parsing, read_input
+from spinledger.sources.feeds import BANK3_FOLDER, FeedInputs
 from spinledger.sources.landing import BANK3_STATEMENTS, CSV, named_like, route
 
 log = logging.getLogger(__name__)
@@ -34,17 +34,17 @@ def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named cells of the table inside each workbook."""
-    return _named_cells(table_records(read_input(spark, data_dir, "sheet_rows"), "file_name"), "file_name")
+    return _named_cells(table_records(FeedInputs(spark, data_dir).bank1_rows().rows, "file_name"), "file_name")
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique, plain column name of each workbook's header cells."""
-    return header_names(read_input(spark, data_dir, "sheet_rows"), "file_name")
+    return header_names(FeedInputs(spark, data_dir).bank1_rows().rows, "file_name")
 
 
 def scan_marker_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed entries of the bank 3 statements. Rejected files are logged with what they lack."""
-    read = statements.read_statements(_files(spark, data_dir).where("folder = 'bank3'"))
+    read = statements.read_statements(FeedInputs(spark, data_dir).csv_files(BANK3_FOLDER))
     log_findings(log, "rejected statements", read.rejected)
     return statements.numbered(read.entries)
 
@@ -57,23 +57,23 @@ def parse_files_with(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind, cardholder, card and due date of every line of the card bills."""
-    return bills.sections(read_input(spark, data_dir, "bill_lines")).drop("line")
+    return bills.sections(FeedInputs(spark, data_dir).bill_lines().rows).drop("line")
 
 
 def extract_bill_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, description and amounts of the purchase lines of the card bills."""
-    return bills.purchase_records(read_input(spark, data_dir, "bill_lines"))
+    return bills.purchase_records(FeedInputs(spark, data_dir).bill_lines().rows)
 
 
 def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the point-of-sale service. Failed runs give none, and are logged with their status."""
-    paged = pos_pages.read_pages(read_for_parsing(spark, data_dir, "api_pages"))
+    paged = pos_pages.read_pages(FeedInputs(spark, data_dir).recorded_pages())
     log_findings(log, "failed runs", paged.failures)
     return pos_pages.with_record_id(paged.records).select(*pos_pages.PLACE, "record_id", "payload")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "landing_files")
+    return FeedInputs(spark, data_dir).all_files()
 
 
 def _named_cells(records: DataFrame, *labels: str) -> DataFrame:

@@ -21,6 +21,8 @@ from spinledger.runtime.scratch import Written, write_measured
 LOAD = "load"
 MAX_LOADS = 64
 
+_LOAD_FIELD = StructField(LOAD, StringType())
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of a schema by name. A missing column is an error."""
@@ -46,22 +48,24 @@ class Table:
         if not self.exists():
             self.replace(no_rows(self.spark, self.declared))
 
-    def read(self, with_load: bool = False) -> DataFrame:
-        """The current rows, optionally with the name of their load. A declared table that is missing is empty."""
-        schema = self.declared or self.stored_schema()
-        labelled = StructType(list(schema)).add(LOAD, "string")
-        wanted = labelled if with_load else schema
-        paths = [literal_path(self._path(load)) for load in self.live_loads()]
-        if not paths:
-            return no_rows(self.spark, wanted)
-        return self.spark.read.schema(labelled).option("basePath", self.folder.path).parquet(*paths).to(wanted)
+    def read(self) -> DataFrame:
+        """The current rows. A declared table that is missing is empty."""
+        return self.read_loads(self.live_loads()).drop(LOAD)
+
+    def read_loads(self, loads: Sequence[str]) -> DataFrame:
+        """The rows of some loads, each with the name of its ``load``."""
+        schema = StructType([*(self.declared or self.stored_schema()), _LOAD_FIELD])
+        if not loads:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*[literal_path(self._path(load)) for load in loads])
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table, as they are published."""
         # Columns from folder names come last, in this order, even if the table has no folders yet.
         last = [self.declared[self.partition_by]] if self.partition_by else []
         stored = [field for field in self.declared if field not in last]
-        layout = StructType([*stored, StructField(LOAD, StringType()), *last])
+        layout = StructType([*stored, _LOAD_FIELD, *last])
         reader = self.spark.readStream.schema(layout).option("basePath", self.folder.path)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -171,16 +175,24 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = (LOAD,)
     ):
         self.table = Table(spark, path, schema)
-        self.keys = keys
+        self.keys = list(keys)
         self.newest_by = newest_by
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self.table.read(with_load=True))
+        """The current row of every key. Of the oldest load, which holds the bulk, only changed keys are compared."""
+        loads = self.table.live_loads()
+        oldest = self.table.read_loads(loads[:1])
+        if len(loads) < 2:
+            return oldest.drop(LOAD)
+        later = self.table.read_loads(loads[1:])
+        changed = later.select(*self.keys)
+        contested = oldest.join(changed, self.keys, "left_semi").unionByName(later)
+        rows = oldest.join(changed, self.keys, "left_anti").drop(LOAD).unionByName(self._newest(contested))
+        return rows.to(self.table.declared)
 
     def rows_for(self, batch: Written) -> DataFrame:
         """The current rows of the keys in a batch. Other rows are dropped before any shuffle."""
-        return self._newest(among(self.table.read(with_load=True), batch, self.keys))
+        return self._newest(among(self.table.read_loads(self.table.live_loads()), batch, self.keys))
 
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
         """Insert or update rows with distinct keys, once per tag, and return how many."""
@@ -194,5 +206,4 @@ class KeyedTable:
             self.table.replace(self.read())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        several = len(self.table.live_loads()) > 1
-        return (latest_per_key(rows, self.keys, self.newest_by) if several else rows).drop(LOAD)
+        return latest_per_key(rows, self.keys, self.newest_by).drop(LOAD)

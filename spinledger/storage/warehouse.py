@@ -21,12 +21,16 @@ log = logging.getLogger(__name__)
 def safe_name(name: str) -> str:
     """Return a name that can stand in a path or in SQL as it is, and refuse any other."""
     if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"unsafe table name: {name!r}")
+        raise ValueError(f"unsafe name: {name!r}")
     return name
 
 
 class Warehouse:
-    """A warehouse folder. ``history`` may give, for each raw table, rows that were landed elsewhere before."""
+    """A warehouse folder.
+
+    ``history`` may give tables that are kept elsewhere: for a raw table the rows that were landed
+    before, and for a rule table the rows that apply until it is loaded.
+    """
 
     def __init__(self, spark: SparkSession, root: str, history: Callable[[str], DataFrame] | None = None):
         self.spark = spark
@@ -35,7 +39,7 @@ class Warehouse:
 
     @classmethod
     def working_copy(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """A warehouse in scratch space that starts from a data folder's raw tables and never changes them."""
+        """A warehouse in scratch space that starts from a data folder's tables and never changes them."""
         return cls(spark, scratch_folder(spark, "warehouse"), partial(read_for_parsing, spark, data_dir))
 
     def exists(self) -> bool:
@@ -78,7 +82,11 @@ class Warehouse:
         if name not in TABLES:
             return None
         table = self.table(name)
-        return table.read() if name in tables_of("rules") or table.exists() else None
+        if table.exists():
+            return table.read()
+        if name in tables_of("rules"):
+            return self.history(name) if self.history else table.read()
+        return None
 
     def create_missing(self, names: Iterable[str] = TABLES) -> None:
         """Store, empty and with their declared schemas, those of some tables that do not exist."""

@@ -62,6 +62,12 @@ def read_dicts(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def read_rows(data_dir, name):
+    """A table's rows in the order of columns that ``write_data_folder`` takes."""
+    columns = [column.split()[0] for column in INPUTS[name].split(",")]
+    return [tuple(map(row.get, columns)) for row in read_dicts(data_dir, name)]
+
+
 def values(frame, column):
     return [row[0] for row in frame.select(column).collect()]
 

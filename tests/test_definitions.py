@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spinledger.cli import QUERIES
+from spinledger.errors import LoadError
 from spinledger.plans.refresh import raise_on_failure, refresh
 from spinledger.plans.reporting import refresh_reports
 from spinledger.runtime.session import all_results
@@ -39,6 +40,12 @@ def test_query_equals_its_definition(comparisons, query):
     comparisons[query].result()
 
 
+@pytest.mark.parametrize("query", ["silver_cycles", "dim_customers"])
+def test_odd_rows_fail_a_strict_load(spark, odd_dir, query):
+    with pytest.raises(LoadError, match=query):
+        QUERIES[query](spark, odd_dir, strict=True)
+
+
 def test_stored_tables_and_reports_equal_their_definitions(spark, odd_dir):
     warehouse = Warehouse.working_copy(spark, odd_dir)
     raise_on_failure(refresh(warehouse, read_rules(spark, odd_dir)))

@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -12,17 +12,18 @@ from spinledger.errors import FeedError, LoadError
 from spinledger.models.tables import Tables
 from spinledger.plans import ingest, refresh
 from spinledger.plans.custom import Step, run_steps
-from spinledger.plans.feed_inputs import LiveInputs, RecordedInputs
 from spinledger.plans.full_run import run_etl
 from spinledger.plans.increments import SalesWithPayouts
 from spinledger.plans.publish import configured_database
 from spinledger.runtime.frames import literal_rows, schema_of
 from spinledger.schemas import TABLES, tables_of
+from spinledger.sources.feeds import FeedInputs
+from spinledger.sources.pos_service import PosService
 from spinledger.storage.warehouse import Warehouse
 from spinledger.streaming.revenue import HourlyRevenue
 from tests.support.documents import page, pdf, workbook
 from tests.support.rows import assert_rows, landed, table, values, write_data_folder, write_files
-from tests.test_sources import BILL, EXPORT, STATEMENT
+from tests.support.samples import BILL, EXPORT, STATEMENT, echoing_service
 
 SALE = {
     "idVenda": 1,
@@ -67,7 +68,7 @@ def site(spark, tmp_path_factory):
     write_files(root, FILES)
     write_data_folder(root, raw_pos=landed(SALE, basename="vendas") + landed(MACHINE, basename="maquinas", first_id=2))
     assert command("import", root / "warehouse", root) == 0
-    sources = ["--landing", root / "landing", "--rules", root / "rules"]
+    sources = [root / "landing", "--rules", root / "rules"]
     assert command("run", root / "warehouse", *sources, "--feeds", *FILE_FEEDS) == 0
     return root
 
@@ -104,7 +105,7 @@ def test_stored_tables_have_their_schema_and_one_load_time(warehouse):
 
 def test_a_rerun_adds_nothing_and_a_failed_feed_stops_nothing(site, warehouse, capsys):
     before = {name: warehouse.stored(name).count() for name in TABLES}
-    assert command("run", warehouse.root, "--landing", site / "landing", "--feeds", "pos", *FILE_FEEDS[:-1]) == 1
+    assert command("run", warehouse.root, site / "landing", "--feeds", "pos", *FILE_FEEDS[:-1]) == 1
     statuses = dict(line.split()[:2] for line in capsys.readouterr().out.splitlines())
     assert statuses.pop("incremental") == "run"
     assert [statuses.pop(feed) for feed in ingest.FEEDS] == ["failed", "success", "success", "success", "not_selected"]
@@ -115,11 +116,11 @@ def test_a_rerun_adds_nothing_and_a_failed_feed_stops_nothing(site, warehouse, c
 @pytest.mark.parametrize("choice", [{"mode": "full"}, {"feeds": ["bank9"]}])
 def test_unknown_modes_and_feeds_are_refused(spark, tmp_path, choice):
     with pytest.raises(ValueError, match="unknown"):
-        run_etl(Warehouse(spark, tmp_path), LiveInputs(spark, tmp_path), **choice)
+        run_etl(Warehouse(spark, tmp_path), FeedInputs(spark, tmp_path), **choice)
 
 
 def test_card_bills_are_skipped_without_files_and_fail_without_records(spark, tmp_path):
-    landing = ingest.Landing(Warehouse(spark, tmp_path), LiveInputs(spark, tmp_path))
+    landing = ingest.Landing(Warehouse(spark, tmp_path), FeedInputs(spark, tmp_path))
     write_files(tmp_path / "bank1_cartao", {"notes.txt": "x"})
     assert ingest.land_card_bills(landing).status == "skipped"
     write_files(tmp_path / "bank1_cartao", {"carta.pdf": FILES["landing/bank1_cartao/carta.pdf"]})
@@ -131,16 +132,25 @@ def test_a_rejected_statement_fails_a_strict_feed(spark, tmp_path):
     write_files(tmp_path / "bank3", {"good.csv": STATEMENT, "other.csv": "x"})
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(FeedError, match="other.csv"):
-        ingest.land_bank3_statements(ingest.Landing(warehouse, LiveInputs(spark, tmp_path), strict=True))
+        ingest.land_bank3_statements(ingest.Landing(warehouse, FeedInputs(spark, tmp_path), strict=True))
     assert warehouse.stored("raw_bank3").isEmpty()
 
 
 def test_the_service_feed_fails_if_all_its_runs_do(spark, tmp_path):
     write_data_folder(tmp_path, api_pages=[(1, "vendas", 0, 0, 200, "[{}]"), (1, "vendas", 0, 1, 429, "")])
-    result = ingest.land_pos(ingest.Landing(Warehouse(spark, tmp_path), RecordedInputs(spark, tmp_path)))
+    result = ingest.land_pos(ingest.Landing(Warehouse(spark, tmp_path), FeedInputs(spark, tmp_path)))
     assert (result.status, result.appended) == ("failed", 0)
 
 
+def test_an_incremental_run_asks_the_service_from_the_high_water_mark(spark, site, warehouse, monkeypatch):
+    monkeypatch.setitem(spark.sparkContext.environment, "POS_API_KEY", "made-up-key")
+    land(warehouse, "raw_pos", SALE | {"documentoEmpresa": {"identificador": "A"}}, "vendas")
+    service = PosService("https://pos.example.test", connections=2, transport=echoing_service)
+    run = ingest.Landing(warehouse, FeedInputs(spark, site), service, started_at=datetime(2025, 3, 6))
+    sales = ingest.land_pos(run).landed.rows.where("basename = 'vendas'")
+    assert {json.loads(payload)["dataInicio"] for payload in values(sales, "payload")} == {"2025-03-05T11:59:55Z"}
+
+
 def test_the_first_violating_gold_table_keeps_its_rows_and_stops_the_rest(warehouse):
     land(warehouse, "raw_pos", MACHINE | {"nome": "renamed"}, "maquinas")
     land(warehouse, "raw_pos", SALE | {"idVenda": 2}, "vendas")

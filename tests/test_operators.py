@@ -62,6 +62,11 @@ def test_lookup_treats_nulls_as_told(spark, configure, broadcast_up_to):
     assert_rows(found.select("id", "no"), [(1, 10), (1, 11), (2, None), (3, None)])
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    members = spark.sql("VALUES (1L, 'found'), (3000000000L, 'too wide') AS members (id, name)")
+    assert_rows(lookups.lookup(spark.sql("SELECT 1 AS id"), members, ["id"]), [(1, "found")])
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_a_batch_finds_its_stored_rows_whatever_its_size(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(lookups, "BROADCAST_KEYS", broadcast_keys)
@@ -106,7 +111,7 @@ def test_telltale_words_never_rule_out_a_match(pattern, texts):
 
 def test_telltale_words_of_usual_patterns():
     assert patterns.telltale_words(r"\baguas?\b|pro-?labore|guia [0-9]{2}") == ["agua", "labore", "guia "]
-    assert patterns.telltale_words("(?i)luz") == patterns.telltale_words(r"\Qa|b\E") == []
+    assert not any(map(patterns.telltale_words, ["(?i)luz", r"\Qa|b\E", r"\b{g}a", r"\p{L}+", "[a-z&&[^e]]x"]))
 
 
 def test_components_of_chains_and_hubs(spark, configure, monkeypatch):

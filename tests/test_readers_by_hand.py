@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from datetime import datetime
 
 from spinledger.plans import queries as plans
 from spinledger.quality import queries as quality
@@ -10,7 +11,7 @@ from spinledger.schemas import tables_of
 from spinledger.sources import queries as sources
 from tests.support import by_hand
 from tests.support.definitions import evaluate
-from tests.support.rows import assert_rows, read_dicts
+from tests.support.rows import assert_rows, read_dicts, read_rows, write_data_folder
 
 
 def csv_files(data_dir, folder):
@@ -31,11 +32,47 @@ def statement_entries(data_dir):
     }
 
 
-def new_origins(data_dir, raw_table, records):
-    offered = [(origin, None, json.dumps(record)) for origin, record in records.items()]
-    origins = [origin for origin, _ in by_hand.new_records(read_dicts(data_dir, raw_table), offered)]
-    assert 0 < len(origins) < len(offered)
-    return origins
+def report_records(data_dir):
+    return {
+        (file["file_id"], row_no): record
+        for file in csv_files(data_dir, "bank2")
+        for row_no, record in by_hand.export_records(file["content"])
+    }
+
+
+def bill_records(data_dir):
+    columns, rows = evaluate(data_dir, "SELECT * FROM extract_bill_records")
+    return {row[:2]: dict(zip(columns, row, strict=True)) | {"line_no": None} for row in rows}
+
+
+def statement_records(data_dir):
+    def stored(posted, booked, *others):
+        dates = (f"{day} 00:00:00" if day else "NaT" for day in (posted, booked))
+        return dict(zip(by_hand.STATEMENT_COLUMNS, (*dates, *others), strict=True))
+
+    return {origin: stored(*entry) for origin, entry in statement_entries(data_dir).items()}
+
+
+def service_records(data_dir):
+    return {place: record for place, _, record in by_hand.service_records(read_dicts(data_dir, "api_pages"))}
+
+
+OFFERED = {
+    "raw_pos": service_records,
+    "raw_bank1": sheet_records,
+    "raw_bank1_cartao": bill_records,
+    "raw_bank2": report_records,
+    "raw_bank3": statement_records,
+}
+
+
+def new_records(data_dir, raw_table):
+    """The records that should land, by origin and in order."""
+    records = OFFERED[raw_table](data_dir)
+    offered = [(at, at[1] if raw_table == "raw_pos" else None, json.dumps(record)) for at, record in records.items()]
+    new = {origin: records[origin] for origin, _ in by_hand.new_records(read_dicts(data_dir, raw_table), offered)}
+    assert 0 < len(new) < len(offered)
+    return new
 
 
 def test_clean_sheets(spark, data_dir):
@@ -94,49 +131,50 @@ def test_content_hashes_are_equal_exactly_when_content_is(spark, data_dir):
 
 
 def test_ingest_pos_api(spark, data_dir):
+    new = new_records(data_dir, "raw_pos")
     records = by_hand.service_records(read_dicts(data_dir, "api_pages"))
-    offered = [(place, place[1], json.dumps(record)) for place, _, record in records]
-    new = dict(by_hand.new_records(read_dicts(data_dir, "raw_pos"), offered))
     expected = [(place[1], place[0], *place[2:], record_id) for place, record_id, _ in records if place in new]
-    assert 0 < len(expected) < len(records)
     assert_rows(plans.ingest_pos_api(spark, data_dir).drop("hashid"), expected)
 
 
 def test_ingest_bank1_statements(spark, data_dir):
-    records = sheet_records(data_dir)
     damaged = {"historico": "histrico", "debito": "dbito", "credito": "crdito", "descricao": "descrio"}
     keys = ["data", "documento", "historico", "debito", "credito", "saldo", "descricao"]
     expected = [
-        (*origin, *(records[origin].get(damaged.get(key), records[origin].get(key)) for key in keys))
-        for origin in new_origins(data_dir, "raw_bank1", records)
+        (*origin, *(record.get(damaged.get(key), record.get(key)) for key in keys))
+        for origin, record in new_records(data_dir, "raw_bank1").items()
     ]
     assert_rows(plans.ingest_bank1_statements(spark, data_dir).drop("hashid"), expected)
 
 
 def test_ingest_settlement_reports(spark, data_dir):
-    records = {
-        (file["file_id"], row_no): record
-        for file in csv_files(data_dir, "bank2")
-        for row_no, record in by_hand.export_records(file["content"])
-    }
-    origins = new_origins(data_dir, "raw_bank2", records)
-    expected = [(*origin, *map(records[origin].get, plans.SETTLEMENT_DIGEST)) for origin in origins]
+    new = new_records(data_dir, "raw_bank2")
+    expected = [(*origin, *map(record.get, plans.SETTLEMENT_DIGEST)) for origin, record in new.items()]
     assert_rows(plans.ingest_settlement_reports(spark, data_dir).drop("hashid"), expected)
 
 
 def test_ingest_card_bills(spark, data_dir):
-    columns, rows = evaluate(data_dir, "SELECT * FROM extract_bill_records")
-    records = {row[:2]: dict(zip(columns, row, strict=True)) | {"line_no": None} for row in rows}
-    origins = set(new_origins(data_dir, "raw_bank1_cartao", records))
-    assert_rows(plans.ingest_card_bills(spark, data_dir).drop("hashid"), [row for row in rows if row[:2] in origins])
+    new = new_records(data_dir, "raw_bank1_cartao")
+    expected = [(*origin, *list(record.values())[2:]) for origin, record in new.items()]
+    assert_rows(plans.ingest_card_bills(spark, data_dir).drop("hashid"), expected)
 
 
 def test_ingest_bank3_statements(spark, data_dir):
-    def stored(posted, booked, *others):
-        dates = (f"{day} 00:00:00" if day else "NaT" for day in (posted, booked))
-        return dict(zip(by_hand.STATEMENT_COLUMNS, (*dates, *others), strict=True))
-
     entries = statement_entries(data_dir)
-    origins = new_origins(data_dir, "raw_bank3", {origin: stored(*entry) for origin, entry in entries.items()})
-    expected = [(*origin, *entries[origin]) for origin in origins]
+    expected = [(*origin, *entries[origin]) for origin in new_records(data_dir, "raw_bank3")]
     assert_rows(plans.ingest_bank3_statements(spark, data_dir).drop("hashid"), expected)
+
+
+def test_full_etl_run(spark, sample_dir, tmp_path):
+    tables = {name: read_rows(sample_dir, name) for name in tables_of("raw") + tables_of("rules")}
+    expected = []
+    for name in tables_of("raw"):
+        new = new_records(sample_dir, name)
+        tables[name] += [
+            (raw_id, datetime.max, json.dumps(record), *(origin[1:2] if name == "raw_pos" else ()))
+            for raw_id, (origin, record) in enumerate(new.items(), 2**60)
+        ]
+        expected.append(("raw", name, len(tables[name]), len(new)))
+    enlarged = write_data_folder(tmp_path, **tables)
+    expected += evaluate(enlarged, "SELECT layer, table_name, row_count, NULL FROM warehouse_sizes")[1]
+    assert_rows(plans.full_etl_run(spark, sample_dir), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinledger.cli import QUERIES
 from spinledger.models import silver
 from spinledger.models.categories import with_rule
+from spinledger.models.tables import Tables
 from spinledger.operators.lookups import absent_from, among, lookup
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.scratch import materialize, write_measured
@@ -30,14 +31,14 @@ def plan_of(capsys, configure):
     return run
 
 
-@pytest.mark.parametrize("query", ["fact_account", "fact_card", "fact_sales", "fact_cycles", "extract_bill_records"])
-def test_models_stay_in_the_jvm_and_never_pair_all_rows(spark, odd_dir, plan_of, query):
-    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(QUERIES[query](spark, odd_dir)))
+@pytest.mark.parametrize("model", ["fact_account", "fact_card", "fact_sales", "fact_cycles", "transactions"])
+def test_models_stay_in_the_jvm_and_never_pair_all_rows(spark, odd_dir, plan_of, model):
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(Tables.open(spark, odd_dir)[model]))
 
 
-@pytest.mark.parametrize("query", ["silver_bank1", "silver_settlements", "current_sales"])
-def test_a_payload_is_parsed_once(spark, odd_dir, plan_of, query):
-    assert plan_of(QUERIES[query](spark, odd_dir)).count("from_json(") == 1
+@pytest.mark.parametrize("model", ["silver_bank1", "silver_settlements", "current_sales"])
+def test_a_payload_is_parsed_once(spark, odd_dir, plan_of, model):
+    assert plan_of(Tables.open(spark, odd_dir)[model]).count("from_json(") == 1
 
 
 def test_csv_files_are_split_once_for_all_cleaning_steps(spark, odd_dir, plan_of):

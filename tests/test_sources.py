@@ -3,7 +3,6 @@
 import json
 from datetime import date, datetime
 from urllib.error import HTTPError
-from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
@@ -16,36 +15,7 @@ from spinledger.sources.parsers import FileParser
 from spinledger.sources.pdf import text_lines
 from tests.support.documents import page, pdf, workbook
 from tests.support.rows import assert_rows, table, values, write_files
-
-EXPORT = """Extrato;;;;;;;
-Conta 0001;;;;;;;
-Data;Documento;Histórico;Débito;Crédito;Saldo;Descrição;Unnamed: 7
-05/03/2025;123;DOC/TEDInternet;8,00;;1492,50;Tarifa;x
-06/03/2025;124;Crédito PIX;N/A;35,80;1528,30;João;
-;;;;;;;
-Ouvidoria;;;;;;;
-"""
-
-STATEMENT = """EXTRATO DE CONTA CORRENTE
-
-Data Lançamento,Data Contábil,Título,Descrição,Entrada(R$),Saída(R$),Saldo do Dia(R$)
-07/03/2025,07/03/2025,Boleto,NET Serviços,0.00,"99,90","1.234,56",extra
-08/03/2025,,Pix recebido,Tela 5" Maria,50.00
-Total,,,,50.00,"99.90",
-"""
-
-BILL = [
-    "Vencimento 10/04/2025",
-    "ANA LIMA | SISPRIME MASTERCARD - 0123",
-    "Data Descrição Valor",
-    "05/03/2025 Sabão & Cia - 2/10 1.234,56",
-    "07/03/2025 Cloud US 10,00 58,30",
-    "08/03/2025 Posto Total 90,00",
-    "09/03/2025 Padaria 12,00",
-    "RUI DIAS | SISPRIME MASTERCARD",
-    "Data Descrição Valor",
-    "11/03/2025 Estorno -20,00",
-]
+from tests.support.samples import BILL, EXPORT, STATEMENT, echoing_service
 
 
 def test_folders_are_read_without_their_subfolders(spark, tmp_path):
@@ -73,7 +43,7 @@ def test_each_source_gets_one_table_from_its_parser_or_the_default_cleaning(spar
     read = exports.read_sources(read_folders(spark, tmp_path, "in"), {BANK3_STATEMENTS: letters})
     assert list(read) == ["bank1_contacorrente", BANK3_STATEMENTS]
     assert_rows(read[BANK3_STATEMENTS].drop("file_id"), [(0, "a"), (1, "b")])
-    lines = read["bank1_contacorrente"].drop("file_id", "row_no")
+    lines = read["bank1_contacorrente"].drop("_file_id", "_row_no")
     assert lines.columns == ["agencia", "credito", "data", "debito", "descricao", "documento", "historico", "saldo"]
     expected = [(None, "05/03/2025", "8,00"), (None, "06/03/2025", None), ("7", "07/03/2025", None)]
     assert_rows(lines.select("agencia", "data", "debito"), expected)
@@ -149,14 +119,6 @@ def test_a_workbook_keeps_its_empty_rows_and_cells(spark, tmp_path):
         decoded.raise_if_damaged()
 
 
-def echoing_service(url, headers, timeout):
-    """Answers two pages per request with the request itself, and fails company B's machines."""
-    query = dict(parse_qsl(urlsplit(url).query))
-    if query.get("cnpj") == "B" and "/maquinas" in url:
-        return 500, "busy"
-    return 200, json.dumps([query | headers] if int(query["pagina"]) < 2 else [])
-
-
 def test_the_live_service_is_read_like_recorded_pages(spark, monkeypatch):
     monkeypatch.setitem(spark.sparkContext.environment, "POS_API_KEY", "made-up-key")
     no_sales = table(spark, "raw_pos", [])
