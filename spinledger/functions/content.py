@@ -29,6 +29,11 @@ def content_hash(payload: Column) -> Column:
     return F.coalesce(digest, F.lit(""))
 
 
+def cells_hash(cells: Column) -> Column:
+    """The ``content_hash`` of a map of non-null texts written as JSON. It needs no parsing, so it is much cheaper."""
+    return F.sha2(F.to_json(F.map_from_entries(F.sort_array(F.map_entries(cells)))), 256)
+
+
 def _without_exponents(text: Column) -> Column:
     def respell(token: Column) -> Column:
         is_double = token.rlike(rf"^-?\d+{_DOUBLE_ENDING}\z")

@@ -11,10 +11,24 @@ from pyspark.sql import functions as F
 from spinledger.functions.text import column_names, has_text, strip
 from spinledger.operators.lookups import lookup
 from spinledger.operators.running import row_block
+from spinledger.runtime.session import task_count
 
 # A header, and the row after it, have at least this many cells with text.
 MIN_FILLED_CELLS = 4
 
+_ROWS_PER_SLICE = 512
+
+
+def dealt_out(rows: DataFrame, file: str, *labels: str) -> DataFrame:
+    """Spread the rows of files over the cluster in slices, so that one long file occupies all of it.
+
+    The cleaning steps read the result several times. They share this one shuffle as long as none can
+    push a filter into it or prune a column from it, which is why it names the file's ``labels`` too.
+    """
+    placed = rows.where(F.isnotnull(file) & F.isnotnull("row_no"))
+    slices = F.expr(f"row_no div {_ROWS_PER_SLICE}")
+    return placed.repartition(task_count(rows.sparkSession), file, *labels, slices)
+
 
 def header_rows(grid: DataFrame, file: str, min_filled: int = MIN_FILLED_CELLS) -> DataFrame:
     """Each file's ``header_no``: the first of two well-filled rows in succession, or else its first row."""

@@ -70,7 +70,7 @@ def land_pos(run: Landing) -> FeedResult:
     """
     raw = run.warehouse.raw("raw_pos")
     if run.service:
-        windows = api_windows(raw.read(), now=run.started_at, modes=[run.mode], companies=run.service.companies)
+        windows = api_windows(raw.records(), now=run.started_at, modes=[run.mode], companies=run.service.companies)
         pages = fetch_pages(plan_requests(windows), run.service)
     else:
         pages = run.inputs.recorded_pages()
@@ -86,8 +86,8 @@ def land_bank1_statements(run: Landing) -> FeedResult:
     """Land the data rows of the bank 1 statements, with whatever columns each file has."""
     decoded = run.inputs.bank1_rows()
     unread = run.set_aside("unread_workbooks", decoded.problems)
-    records = table_records(decoded.rows, "file_name").withColumn("payload", F.to_json("record"))
-    return _result(run.warehouse.raw("raw_bank1").land(records, ["file_name", "row_no"], run.started_at), unread)
+    records = table_records(decoded.rows, "file_name")
+    return _result(run.warehouse.raw("raw_bank1").land_cells(records, ["file_name", "row_no"], run.started_at), unread)
 
 
 def land_settlement_reports(run: Landing) -> FeedResult:
@@ -122,8 +122,7 @@ def land_bank3_statements(run: Landing) -> FeedResult:
 
 def land_exports(raw: RawTable, files: DataFrame, extracted_at: datetime | None = None) -> Landed:
     """Land each data row of some CSV exports as an object of its named cells."""
-    records = export_records(files).withColumn("payload", F.to_json("record"))
-    return raw.land(records, ["file_id", "row_no"], extracted_at)
+    return raw.land_cells(export_records(files), ["file_id", "row_no"], extracted_at)
 
 
 @dataclass(frozen=True)

@@ -119,7 +119,7 @@ def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def raw_row(feed: str) -> tuple:
         name = ingest.FEEDS[feed].raw_table
-        return "raw", name, warehouse.raw(name).read().count(), run.feeds[feed].appended
+        return "raw", name, warehouse.stored(name).count(), run.feeds[feed].appended
 
     rows = all_results(spark, raw_row, run.feeds)
     loads = refresh.raise_on_failure(run.loads)

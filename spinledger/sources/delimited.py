@@ -7,7 +7,7 @@ exports differ from file to file and hide their header below a preamble, so they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.runtime.session import task_count
+from spinledger.operators.grids import dealt_out
 
 # The possible delimiters, most preferred first. The first is also the fallback.
 DELIMITERS = (";", ",", "\t", "|")
@@ -20,8 +20,6 @@ _QUOTED = f'"{_INSIDE_QUOTES}"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^D\n]){_QUOTED}|"|\r(?!\n))++'
 _CELL = rf"\G((?:{_QUOTED})?+[^D]*+)[D]"
 
-_RECORDS_PER_SLICE = 512
-
 
 def with_delimiter(files: DataFrame, sample_lines: int = SAMPLE_LINES) -> DataFrame:
     """Add each file's ``delimiter``, and ``fallback``, which tells that none was found.
@@ -65,14 +63,10 @@ def csv_grid(files: DataFrame, *keep: str) -> DataFrame:
         F.split("text", F.concat(F.lit("\\"), delimiter))
     )
     first_row = "lines_before + 1" if "lines_before" in files.columns else "1"
-    # The grid's readers share one shuffle as long as none of them can add a filter to it or prune a column.
-    return (
-        files.where("file_id IS NOT NULL")
-        .select("*", F.posexplode(records).alias("index", "text"))
-        .selectExpr("file_id", *keep, "delimiter", f"index + {first_row} AS row_no", "text")
-        .repartition(task_count(files.sparkSession), "file_id", *keep, F.expr(f"row_no div {_RECORDS_PER_SLICE}"))
-        .select("file_id", *keep, "row_no", "text", cells.alias("cells"))
+    rows = files.select("*", F.posexplode(records).alias("index", "text")).selectExpr(
+        "file_id", *keep, "delimiter", f"index + {first_row} AS row_no", "text"
     )
+    return dealt_out(rows, "file_id", *keep).select("file_id", *keep, "row_no", "text", cells.alias("cells"))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.operators.grids import dealt_out
 from spinledger.runtime.folders import Folder
-from spinledger.runtime.frames import no_rows
+from spinledger.runtime.frames import no_rows, stacked
 from spinledger.sources.documents import Decoded, decode_pdfs, decode_workbooks
 from spinledger.sources.exports import export_grid
 from spinledger.sources.inputs import read_for_parsing, read_input
@@ -46,10 +47,11 @@ class FeedInputs:
     def bank1_rows(self) -> Decoded:
         """The rows of the bank 1 statements, whether they were exported as workbooks or as CSV."""
         if self._is_recorded("sheet_rows"):
-            return self._already_decoded("sheet_rows")
-        workbooks = decode_workbooks(read_folders(self.spark, self.root, BANK1_FOLDER))
-        exports = export_grid(self.csv_files(BANK1_FOLDER), "file_name").drop("file_id")
-        return Decoded(workbooks.rows.unionByName(exports), workbooks.problems)
+            workbooks, exports = self._already_decoded("sheet_rows"), []
+        else:
+            workbooks = decode_workbooks(read_folders(self.spark, self.root, BANK1_FOLDER))
+            exports = [export_grid(self.csv_files(BANK1_FOLDER), "file_name").drop("file_id")]
+        return Decoded(stacked([dealt_out(workbooks.rows, "file_name"), *exports]), workbooks.problems)
 
     def bill_lines(self) -> Decoded:
         """The lines of the card bills."""

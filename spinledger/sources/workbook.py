@@ -10,6 +10,7 @@ from zipfile import ZipFile
 Cells = list[str | None]
 
 _ZIP_SIGNATURE = b"PK"
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def first_sheet(data: bytes) -> Iterator[Cells]:
@@ -31,34 +32,41 @@ def _binary_sheet(data: bytes) -> Iterator[Cells]:
 def _zipped_sheet(data: bytes) -> Iterator[Cells]:
     with ZipFile(BytesIO(data)) as book:
 
-        def part(target: str) -> ElementTree.Element:
-            return ElementTree.fromstring(book.read(posixpath.join("xl", target).lstrip("/")))
-
-        links = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
-        tab = part("workbook.xml").find("{*}sheets/{*}sheet")
-        sheet = part(links[next(value for name, value in tab.items() if name.endswith("}id"))])
-        shared = [_text(item) for target in links.values() if "sharedStrings" in target for item in part(target)]
-
-    rows_given = 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        row_no = int(row.get("r", rows_given + 1))
-        yield from ([] for _ in range(rows_given + 1, row_no))
-        rows_given = row_no
-        cells: Cells = []
-        for cell in row.iterfind("{*}c"):
-            cells += [None] * (_column_no(cell.get("r", "")) - 1 - len(cells))
-            stored = _text(cell.find("{*}is")) if cell.get("t") == "inlineStr" else cell.findtext("{*}v")
-            cells.append((shared[int(stored)] if cell.get("t") == "s" else stored) or None)
-        yield cells
+        def elements(part: str, tag: str) -> Iterator[ElementTree.Element]:
+            """Stream a part's elements of one kind. Namespaces differ between writers and are dropped."""
+            with book.open(posixpath.join("xl", part).lstrip("/")) as xml:
+                for _, element in ElementTree.iterparse(xml):
+                    element.tag = element.tag.rpartition("}")[2]
+                    if element.tag == tag:
+                        yield element
+                        element.clear()
+
+        links = {link.get("Id"): link.get("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
+        tabs = [link for tab in elements("workbook.xml", "sheet") for name, link in tab.items() if name.endswith("}id")]
+        shared = [_text(item) for part in links.values() if "sharedStrings" in part for item in elements(part, "si")]
+        rows_given = 0
+        for row in elements(links[tabs[0]], "row"):
+            row_no = int(row.get("r", rows_given + 1))
+            yield from ([] for _ in range(rows_given + 1, row_no))
+            yield _cells(row, shared)
+            rows_given = row_no
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
+    cells: Cells = []
+    for cell in row.findall("c"):
+        cells += [None] * (_column_no(cell.get("r", "").rstrip("0123456789")) - 1 - len(cells))
+        stored = _text(cell.find("is")) if cell.get("t") == "inlineStr" else cell.findtext("v")
+        cells.append((shared[int(stored)] if stored and cell.get("t") == "s" else stored) or None)
+    return cells
 
 
 def _text(item: ElementTree.Element) -> str:
     """Join a string's runs, and restore the characters that the format writes as ``_x000D_``."""
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    text = "".join([run.findtext("t", "") for run in (item, *item.findall("r"))])
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _column_no(address: str) -> int:
-    """1 for ``A7``, 27 for ``AA7``."""
-    letters = reversed(address.rstrip("0123456789"))
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters))
+def _column_no(letters: str) -> int:
+    """1 for ``A``, 27 for ``AA``."""
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from spinledger.functions.content import content_hash
+from spinledger.functions.content import cells_hash, content_hash
 from spinledger.functions.times import instant, utc_now
 from spinledger.operators.lookups import absent_from
 from spinledger.operators.versions import first_per_key
@@ -48,9 +48,16 @@ class RawTable:
         self.identity = [name for name in ("basename", "hashid") if name in table.declared.names]
 
     def read(self) -> DataFrame:
+        """All rows, with their content hash and origin."""
         stored = self.table.read()
         return stored if self.history is None else stored.unionByName(_hashed(self.history))
 
+    def records(self) -> DataFrame:
+        """All rows, with only the columns that models read."""
+        if self.history is not None and not self.table.exists():
+            return self.history
+        return self.read().drop("hashid", "origin")
+
     def import_rows(self, rows: DataFrame) -> int:
         """Start the table from rows landed elsewhere, keeping their ids, times and repeats."""
         if not self.table.read().isEmpty():
@@ -64,10 +71,19 @@ class RawTable:
         order the records: the first copy of a content lands, and ids rise in that order, with gaps.
         A rerun finds every content known and appends nothing.
         """
+        return self._land(records.withColumn("hashid", content_hash(F.col("payload"))), origin, extracted_at)
+
+    def land_cells(self, rows: DataFrame, origin: Sequence[str], extracted_at: datetime | None = None) -> Landed:
+        """Like ``land``, for the rows of exports, whose payload is their ``record`` of named cells."""
+        record = F.col("record")
+        hashed = rows.withColumns({"payload": F.to_json(record), "hashid": cells_hash(record)})
+        return self._land(hashed, origin, extracted_at)
+
+    def _land(self, records: DataFrame, origin: Sequence[str], extracted_at: datetime | None) -> Landed:
         loads = self.table.live_loads()
         known = self.read()
         next_id = known.selectExpr("ifnull(max(id), 0) + 1").scalar()
-        hashed = records.withColumn("hashid", content_hash(F.col("payload"))).select(*self.identity, *origin, "payload")
+        hashed = records.select(*self.identity, *origin, "payload")
         with scratch_scope(self.table.spark):
             offered = write_measured(first_per_key(hashed, self.identity, origin))
             # The sort is total, so a task that is run again gives its rows the same ids.

@@ -78,7 +78,7 @@ class Warehouse:
     def stored(self, name: str) -> DataFrame | None:
         """The rows of a table, or None if it has to be derived. Missing raw and rule tables are empty."""
         if name in tables_of("raw"):
-            return self.raw(name).read()
+            return self.raw(name).records()
         if name not in TABLES:
             return None
         table = self.table(name)

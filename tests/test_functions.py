@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spinledger.functions import parsing, text, times
-from spinledger.functions.content import canonical_json, content_hash
+from spinledger.functions.content import canonical_json, cells_hash, content_hash
 from spinledger.functions.money import cents, plain_number, total
 from spinledger.runtime.frames import literal_rows
 from tests.support import by_hand
@@ -95,3 +95,11 @@ def test_hashes_are_equal_exactly_when_content_is(spark, records):
     payloads = [json.dumps(record, **style) for record in records for style in ({}, {"sort_keys": True, "indent": 2})]
     contents, hashes = list(map(by_hand.content, payloads)), apply(spark, content_hash, payloads)
     assert len(set(zip(contents, hashes, strict=True))) == len(set(contents)) == len(set(hashes))
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(records=st.lists(st.dictionaries(st.text("ab_2", max_size=3), st.text()), min_size=20, max_size=20))
+def test_named_cells_hash_like_their_json(spark, records):
+    records = [*records, {"b": "".join(map(chr, range(300))), "a": '1.0,"🙂\u2028'}]
+    direct = apply(spark, cells_hash, records, "map<string,string>")
+    assert direct == apply(spark, content_hash, map(json.dumps, records))
