@@ -65,8 +65,9 @@ class Landing:
 def land_pos(run: Landing) -> FeedResult:
     """Land the sales, machines, stores and customers of the service's successful runs.
 
-    A live service is asked for the windows that the run's mode calls for. Without one, the recorded
-    pages stand in for it.
+    A live service is asked for the windows that the run's mode calls for, and any request that fails
+    marks the feed as failed. Without one, recorded pages stand in for it. Their failed runs are history,
+    and fail the feed only if nothing else came.
     """
     raw = run.warehouse.raw("raw_pos")
     if run.service:
@@ -77,8 +78,8 @@ def land_pos(run: Landing) -> FeedResult:
     paged = pos_pages.read_pages(pages)
     failures = run.set_aside("failed_requests", paged.failures)
     landed = raw.land(paged.records.withColumn("basename", F.col("entity")), pos_pages.PLACE, run.started_at)
-    if failures and not landed.offered:
-        return FeedResult(FeedStatus.FAILED, f"{failures} requests failed and no run gave records", landed)
+    if failures and (run.service or not landed.offered):
+        return FeedResult(FeedStatus.FAILED, f"{failures} requests failed; {landed.appended} records landed", landed)
     return _result(landed, failures)
 
 
@@ -87,7 +88,10 @@ def land_bank1_statements(run: Landing) -> FeedResult:
     decoded = run.inputs.bank1_rows()
     unread = run.set_aside("unread_workbooks", decoded.problems)
     records = table_records(decoded.rows, "file_name")
-    return _result(run.warehouse.raw("raw_bank1").land_cells(records, ["file_name", "row_no"], run.started_at), unread)
+    landed = run.warehouse.raw("raw_bank1").land_cells(records, ["file_name", "row_no"], run.started_at)
+    if not landed.offered:
+        decoded.raise_if_damaged()
+    return _result(landed, unread)
 
 
 def land_settlement_reports(run: Landing) -> FeedResult:

@@ -1,11 +1,15 @@
 """Read the tables of a data folder, each stored as ``<name>.parquet``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.runtime.folders import Folder, literal_path
 from spinledger.runtime.frames import no_rows
 from spinledger.schemas import INPUTS, tables_of
 
+log = logging.getLogger(__name__)
+
 # Spark gives a scan task at least 4 MB of file. Compressed JSON of that size takes a second to parse.
 _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 96 << 10
@@ -18,6 +22,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = Folder(spark, f"{data_dir}/{name}.parquet")
     if name in tables_of("raw") and not folder.exists():
         Folder(spark, data_dir).require()
+        log.warning("%s is missing and counts as empty", folder.path)
         return no_rows(spark, INPUTS[name])
     return spark.read.schema(INPUTS[name]).parquet(literal_path(folder.path))
 

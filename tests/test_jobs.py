@@ -128,6 +128,12 @@ def test_card_bills_are_skipped_without_files_and_fail_without_records(spark, tm
         ingest.land_card_bills(landing)
 
 
+def test_bank1_fails_if_its_only_workbook_is_damaged(spark, tmp_path):
+    write_files(tmp_path / "bank1", {"extrato.xlsx": "PK cut short"})
+    with pytest.raises(FeedError, match="could not decode extrato.xlsx"):
+        ingest.land_bank1_statements(ingest.Landing(Warehouse(spark, tmp_path), FeedInputs(spark, tmp_path)))
+
+
 def test_a_rejected_statement_fails_a_strict_feed(spark, tmp_path):
     write_files(tmp_path / "bank3", {"good.csv": STATEMENT, "other.csv": "x"})
     warehouse = Warehouse(spark, tmp_path)
