@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.text import column_names, has_text, strip
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import lookup_span
 from spinledger.operators.running import row_block
 from spinledger.runtime.session import task_count
 
@@ -31,7 +31,10 @@ def dealt_out(rows: DataFrame, file: str, *labels: str) -> DataFrame:
 
 
 def header_rows(grid: DataFrame, file: str, min_filled: int = MIN_FILLED_CELLS) -> DataFrame:
-    """Each file's ``header_no``: the first of two well-filled rows in succession, or else its first row."""
+    """Each file's ``header_no`` and the number of its last row, ``last_no``.
+
+    The header is the first of two well-filled rows in succession, or else the first row.
+    """
     filled = F.size(F.filter("cells", has_text)) >= min_filled
     rows = grid.select(file, row_block("row_no").alias("block"), "row_no", filled.alias("filled"))
     blocks = (
@@ -49,7 +52,7 @@ def header_rows(grid: DataFrame, file: str, min_filled: int = MIN_FILLED_CELLS)
     return (
         blocks.withColumn("pair_no", F.coalesce("pair_no", F.when(straddles, F.col("last_no"))))
         .groupBy(file)
-        .agg(F.expr("coalesce(min(pair_no), min(first_no)) AS header_no"))
+        .agg(F.expr("coalesce(min(pair_no), min(first_no)) AS header_no"), F.expr("max(last_no) AS last_no"))
     )
 
 
@@ -79,28 +82,30 @@ def table_records(
     """
     layouts = _layouts(grid, file, min_filled, cut_footer, drop_ghost_columns)
     named = "map_from_arrays(names, transform(places, place -> get(cells, place)))"
-    record = f"if(row_no > header_no AND row_no < footer_no, map_filter({named}, (_, cell) -> cell IS NOT NULL), null)"
+    record = f"map_filter({named}, (_, cell) -> cell IS NOT NULL)"
     # Dropping rows by a generator, not a filter, builds each record once and keeps the grid from being broadcast.
     return (
-        lookup(grid, layouts, [file])
+        lookup_span(grid, layouts, [file], "row_no", "first_no", "last_no")
         .withColumn("record", F.expr(f"explode(filter(array({record}), record -> size(record) > 0))"))
-        .drop("cells", "header_no", "footer_no", "names", "places")
+        .drop("cells", "first_no", "last_no", "names", "places")
     )
 
 
 def _layouts(grid: DataFrame, file: str, min_filled: int, cut_footer: bool, drop_ghost_columns: bool) -> DataFrame:
-    """One row per file: the rows between which its data lies, and the places and names of its columns."""
-    body = lookup(grid, header_rows(grid, file, min_filled), [file], how="inner").where("row_no >= header_no")
+    """One row per file: its first and last data row, and the places and names of its columns."""
+    body = lookup_span(grid, header_rows(grid, file, min_filled), [file], "row_no", "header_no", "last_no")
+    span = [file, "header_no", "last_no"]
     # A row without any cell gives a null place, so the first use of that place is the footer.
     cells = F.posexplode_outer(F.expr("if(exists(cells, cell -> cell IS NOT NULL), cells, null)"))
     columns = (
-        body.select(file, "header_no", "row_no", cells.alias("place", "cell"))
+        body.where("header_no IS NOT NULL")
+        .select(*span, "row_no", cells.alias("place", "cell"))
         .where("place IS NULL OR cell IS NOT NULL")
-        .groupBy(file, "header_no", "place", F.expr("if(row_no = header_no, cell, null) AS header"))
+        .groupBy(*span, "place", F.expr("if(row_no = header_no, cell, null) AS header"))
         .agg(F.expr("min(row_no) FILTER (WHERE row_no > header_no) AS first_use"))
     )
     footer = F.min(F.when(F.isnull("place") & F.lit(cut_footer), F.col("first_use")))
-    files = columns.groupBy(file, "header_no").agg(
+    files = columns.groupBy(*span).agg(
         F.ifnull(footer, F.lit(2**62)).alias("footer_no"),
         F.expr("sort_array(collect_list(struct(place, header)) FILTER (WHERE header IS NOT NULL)) AS kept"),
         F.expr("collect_list(struct(place, first_use)) FILTER (WHERE header IS NULL) AS uses"),
@@ -110,7 +115,8 @@ def _layouts(grid: DataFrame, file: str, min_filled: int, cut_footer: bool, drop
         files = files.withColumn("used", F.expr(f"filter(kept, col -> {in_use}).header"))
         files = files.withColumn("kept", F.filter("kept", lambda column: _is_real(column["header"])))
     names = column_names(F.col("kept.header")).alias("names")
-    return files.select(file, "header_no", "footer_no", F.col("kept.place").alias("places"), names)
+    data_rows = [F.expr("header_no + 1L AS first_no"), F.expr("least(footer_no - 1, last_no) AS last_no")]
+    return files.select(file, *data_rows, F.col("kept.place").alias("places"), names)
 
 
 def _is_real(header: Column) -> Column:

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import instant
+from spinledger.operators.running import row_block
 from spinledger.runtime.scratch import Written
 
 # The most keys of a batch that are broadcast. They are ids or hashes, so about 100 MB at most.
 BROADCAST_KEYS = 1_000_000
 
+SALTS = 4096
+
 
 def lookup(
     rows: DataFrame,
@@ -46,6 +49,26 @@ def lookup(
     return joined.drop("_lane", "_member_lane", *theirs.values())
 
 
+def lookup_span(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], position: str, first: str, last: str
+) -> DataFrame:
+    """Add a group's summary to its rows whose ``position`` lies from ``first`` to ``last``. Other rows get nulls.
+
+    The join is salted by position. A summary is copied once for each block of its span, so a short file
+    needs one copy, and a long one is shared among up to ``SALTS`` tasks.
+    """
+    start = row_block(first)
+    blocks = F.when(F.col(first) <= F.col(last), F.sequence(start, F.least(row_block(last), start + (SALTS - 1))))
+    theirs = {name: f"_summary_{name}" for name in keys}
+    copies = summaries.withColumn("_block", F.explode(blocks)).withColumnsRenamed(theirs)
+    conditions = [
+        *(F.col(name) == F.col(theirs[name]) for name in keys),
+        F.pmod(row_block(position), SALTS) == F.pmod("_block", SALTS),
+        F.col(position).between(F.col(first), F.col(last)),
+    ]
+    return rows.join(copies, conditions, "left").drop("_block", *theirs.values())
+
+
 def among(stored: DataFrame, batch: Written, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose keys occur in a batch.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.text import strip, unless_empty
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import lookup_span
 from spinledger.operators.running import carry_forward, row_block
 from spinledger.sources.landing import PDF, named_like
 
@@ -71,12 +71,18 @@ def sections(lines: DataFrame, wording: BillFormat = BANK1_BILLS) -> DataFrame:
         holder=F.when(F.col("kind") == "holder", holder),
         in_table=F.expr("if(kind = 'text', null, kind = 'header')"),
     )
+    names_due_date = lowered.contains(wording.due_word) & line.rlike(wording.date)
+    due = F.when(names_due_date, F.struct("line_no", F.regexp_extract(line, wording.date, 0).alias("date")))
     due_dates = (
-        lines.where(lowered.contains(wording.due_word) & line.rlike(wording.date))
+        lines.select("file_name", "line_no", due.alias("due"))
         .groupBy("file_name")
-        .agg(F.min_by(F.regexp_extract(line, wording.date, 0), "line_no").alias("dt_vencimento_fatura"))
+        .agg(
+            F.expr("min(due).date AS dt_vencimento_fatura"),
+            F.expr("min(line_no) AS first_no"),
+            F.expr("max(line_no) AS last_no"),
+        )
     )
-    return lookup(scanned, due_dates, ["file_name"]).selectExpr(
+    return lookup_span(scanned, due_dates, ["file_name"], "line_no", "first_no", "last_no").selectExpr(
         "file_name",
         "line_no",
         "line",

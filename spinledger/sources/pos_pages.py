@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.parsing import long_integer
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import lookup, lookup_span
 from spinledger.operators.payloads import STRICT_JSON, Field, read_fields
 from spinledger.runtime.scratch import materialize
 
@@ -50,8 +50,9 @@ def read_pages(pages: DataFrame) -> Paged:
     failed = requests.where("http_status IS NOT NULL")
     failures = failed.selectExpr(*REQUEST, "int(stop_no - 1) AS page_no", "http_status")
     sound = lookup(requests.drop("http_status"), failures.select("run_id").distinct(), ["run_id"], how="left_anti")
-    read = F.posexplode(F.expr("if(page_no < stop_no, payloads, null)")).alias("pos", "payload")
-    records = lookup(parsed, sound, REQUEST).select(*REQUEST, "page_no", read)
+    spans = sound.selectExpr(*REQUEST, "0 AS first_no", "stop_no - 1 AS last_no")
+    read = F.posexplode(F.expr("if(last_no IS NULL, null, payloads)")).alias("pos", "payload")
+    records = lookup_span(parsed, spans, REQUEST, "page_no", "first_no", "last_no").select(*REQUEST, "page_no", read)
     return Paged(records, failures)
 
 

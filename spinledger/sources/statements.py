@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.parsing import bare_day_first_date, lenient_money
 from spinledger.functions.text import WHITE_SPACE, column_names, has_text, strip
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import lookup_span
 from spinledger.operators.running import row_block, running_total
 from spinledger.sources.delimited import BYTE_ORDER_MARK, csv_grid
 from spinledger.sources.landing import CSV, named_like
@@ -38,22 +38,20 @@ def read_statements(files: DataFrame, marker: str = HEADER_MARKER) -> Statements
     files = files.where(named_like(CSV))
     grid = csv_grid(files.withColumn("delimiter", F.lit(",")))
     required = F.lit(list(COLUMNS))
-    without_units = F.transform("header", lambda cell: F.regexp_replace(cell, r"\([^)]*\)", ""))
+    without_units = F.transform("header.cells", lambda cell: F.regexp_replace(cell, r"\([^)]*\)", ""))
+    candidate = F.when(F.col("text").contains(marker), F.struct("row_no", "cells"))
     headers = (
-        grid.where(F.col("text").contains(marker))
+        grid.select("file_id", "row_no", candidate.alias("candidate"))
         .groupBy("file_id")
-        .agg(F.min("row_no").alias("header_no"), F.min_by("cells", "row_no").alias("header"))
-        .select("file_id", "header_no", column_names(without_units).alias("names"))
+        .agg(F.min("candidate").alias("header"), F.max("row_no").alias("last_no"))
+        .withColumns({"first_no": F.col("header.row_no") + 1, "names": column_names(without_units)})
         .withColumn("missing", F.array_except(required, "names"))
     )
 
     places = F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1)
-    accepted = headers.where("size(missing) = 0").select("file_id", "header_no", places.alias("places"))
-    fitted = (
-        lookup(grid.drop("text"), accepted, ["file_id"])
-        .withColumn("places", F.expr("if(row_no > header_no, places, null)"))
-        .select("file_id", "row_no", F.transform("places", lambda at: _tidy(F.get("cells", at))).alias("cells"))
-    )
+    accepted = headers.where("size(missing) = 0").select("file_id", "first_no", "last_no", places.alias("places"))
+    below = lookup_span(grid.drop("text"), accepted, ["file_id"], "row_no", "first_no", "last_no")
+    fitted = below.withColumn("cells", F.transform("places", lambda at: _tidy(F.get("cells", at))))
     typed = [_typed(name, F.col("cells")[at]).alias(name) for at, name in enumerate(COLUMNS)]
     entries = fitted.select("file_id", "row_no", F.inline(F.array(F.struct(*typed)))).where(
         "data_lancamento IS NOT NULL AND coalesce(entrada, saida) IS NOT NULL"

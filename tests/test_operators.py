@@ -67,6 +67,18 @@ def test_lookup_matches_keys_of_different_widths(spark):
     assert_rows(lookups.lookup(spark.sql("SELECT 1 AS id"), members, ["id"]), [(1, "found")])
 
 
+@pytest.mark.parametrize("salts", [2, 4096])
+def test_a_summary_reaches_each_row_of_its_span_once(spark, monkeypatch, salts):
+    monkeypatch.setattr(lookups, "SALTS", salts)
+    spans = {"long": (-ROWS_PER_BLOCK, 5 * ROWS_PER_BLOCK), "short": (0, 0), "none": (9, -9)}
+    places = [(file, at * ROWS_PER_BLOCK // 2) for file in spans for at in range(-4, 14)]
+    summaries = literal_rows(spark, [(file, *span) for file, span in spans.items()], "file string, low int, high int")
+    rows = literal_rows(spark, places, "file string, at int")
+    found = lookups.lookup_span(rows, summaries, ["file"], "at", "low", "high")
+    inside = [(file, at, spans[file][0] <= at <= spans[file][1]) for file, at in places]
+    assert_rows(found.select("file", "at", F.isnotnull("low")), inside)
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_a_batch_finds_its_stored_rows_whatever_its_size(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(lookups, "BROADCAST_KEYS", broadcast_keys)
@@ -151,7 +163,7 @@ def test_timestamp_windows_overlap_until_the_end_of_a_day(spark):
 
 def test_a_header_at_the_end_of_a_block_is_found(spark):
     rows = [("f", 1, ["title"]), ("f", ROWS_PER_BLOCK - 1, list("abcd")), ("f", 5 * ROWS_PER_BLOCK, list("1234"))]
-    assert_rows(grids.header_rows(table(spark, "sheet_rows", rows), "file_name"), [("f", ROWS_PER_BLOCK - 1)])
+    assert values(grids.header_rows(table(spark, "sheet_rows", rows), "file_name"), "header_no") == [ROWS_PER_BLOCK - 1]
 
 
 def test_each_cleaning_step_can_be_turned_off(spark):

@@ -9,6 +9,7 @@ from spinledger.cli import QUERIES
 from spinledger.models import silver
 from spinledger.models.categories import with_rule
 from spinledger.models.tables import Tables
+from spinledger.operators.grids import table_records
 from spinledger.operators.lookups import absent_from, among, lookup
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.scratch import materialize, write_measured
@@ -75,6 +76,13 @@ def test_rows_without_a_key_are_spread_evenly(spark, configure):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1200
 
 
+def test_one_long_file_is_cleaned_by_many_tasks(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    grid = spark.range(100_000).selectExpr("string(id < 0) AS file", "id AS row_no", "array('a') AS cells")
+    sizes = [size for _, size in table_records(grid, "file").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 99_999 and max(sizes) < 30_000
+
+
 def test_a_small_batch_does_not_shuffle_the_stored_table(spark, configure, plan_of):
     configure(NO_BROADCAST)
     stored, batch = materialize(spark.range(1000)), write_measured(spark.range(990, 1010), range_of="id")
