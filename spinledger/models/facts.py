@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.parsing import integer, long_integer
 from spinledger.functions.text import normalized, unless_empty
 from spinledger.models.sales import SUCCEEDED, settlement_id
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import hot_keys, lookup
 from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME
 
 # Most sales have no coupon and many no card. Their rows are spread over a shuffle by these columns.
@@ -58,8 +58,10 @@ def sales(
     payouts = silver_settlements.selectExpr(
         "string(stoneid) AS settlement", "datavencimento", "ultimostatus", "descontomdr", "valorliquido"
     )
-    keyed = lookup(_with_sale_keys(keyed, dim_payment_methods), coupons, ["coupon"], spread_by=_SALE)
-    return lookup(keyed, payouts, ["settlement"], spread_by=_SALE).selectExpr(
+    facts = _with_sale_keys(keyed, dim_payment_methods)
+    for key, members in {"coupon": coupons, "settlement": payouts}.items():
+        facts = lookup(facts, members, [key], spread_by=_SALE, hot=hot_keys(keyed, key))
+    return facts.selectExpr(
         "data AS dh_venda",
         "datavencimento AS dt_compensacaopagamento",
         "ultimostatus AS ds_statuspagamento",

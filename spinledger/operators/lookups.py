@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from spinledger.functions.times import instant
 from spinledger.operators.running import row_block
 from spinledger.runtime.scratch import Written
+from spinledger.runtime.session import task_count
 
 # The most keys of a batch that are broadcast. They are ids or hashes, so about 100 MB at most.
 BROADCAST_KEYS = 1_000_000
 
+HOT_SHARE = 0.02
 SALTS = 4096
 
 
@@ -23,32 +25,49 @@ def lookup(
     null_safe: Sequence[str] = (),
     how: str = "left",
     spread_by: Sequence[str] = (),
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Add the columns of the matching ``members`` to each row. Several matches repeat the row.
 
     Both sides have the ``keys``, in which null matches nothing, and the ``null_safe`` keys, in which
     it matches null. Spark broadcasts the members if it finds them small enough. Otherwise both sides
-    are shuffled by the keys and a lane number, which guards against skew in two ways. Rows without a
-    key take their lane from ``spread_by``, so that they do not meet in one task. And neither side can
-    reuse an earlier partitioning, which would keep adaptive execution from splitting a hot key.
+    are shuffled by the keys and a lane number, which guards against skew in three ways:
+
+    - Rows without a key take their lane from ``spread_by``, so they do not meet in one task.
+    - The rows of ``hot`` keys are salted by ``spread_by`` too, and their members copied to each lane.
+    - Neither side can reuse an earlier partitioning, so adaptive execution is free to split any other.
     """
-    theirs = {name: f"_member_{name}" for name in (*keys, *null_safe)}
     lane = f"hash({_listed(keys)})"
+    # Equal values hash alike only if they have the same type.
+    alike = ", ".join(f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in keys)
+    member_lane = f"hash({alike})"
+    if hot:
+        lanes, hashes = task_count(rows.sparkSession), ", ".join(map(str, hot))
+        lane = f"if({lane} IN ({hashes}), pmod(hash({_listed(spread_by)}), {lanes}), {lane})"
+        member_lane = f"explode(if({member_lane} IN ({hashes}), sequence(0, {lanes - 1}), array({member_lane})))"
     if spread_by:
         keyless = " OR ".join(f"`{name}` IS NULL" for name in keys)
         lane = f"if({keyless}, hash({_listed(spread_by)}), {lane})"
+
+    theirs = {name: f"_member_{name}" for name in (*keys, *null_safe)}
     conditions = [
         *(f"`{name}` = `{theirs[name]}`" for name in keys),
         *(f"`{name}` <=> `{theirs[name]}`" for name in null_safe),
         "_lane = _member_lane",
     ]
-    # Equal values hash alike only if they have the same type.
-    alike = ", ".join(f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in keys)
-    offered = members.selectExpr("*", f"hash({alike}) AS _member_lane").withColumnsRenamed(theirs)
+    offered = members.selectExpr("*", f"{member_lane} AS _member_lane").withColumnsRenamed(theirs)
     joined = rows.selectExpr("*", f"{lane} AS _lane").join(offered, F.expr(" AND ".join(conditions)), how)
     return joined.drop("_lane", "_member_lane", *theirs.values())
 
 
+def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
+    """For ``lookup``, the hashes of all keys that hold over ``HOT_SHARE`` of the rows, and perhaps of some others.
+
+    There are ``1 / HOT_SHARE`` at most. Finding them takes a scan of the keys, so the rows should be stored.
+    """
+    return rows.select(F.hash(*keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+
+
 def lookup_span(
     rows: DataFrame, summaries: DataFrame, keys: Sequence[str], position: str, first: str, last: str
 ) -> DataFrame:

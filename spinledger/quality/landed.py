@@ -9,7 +9,7 @@ from spinledger.functions.content import content_hash
 from spinledger.functions.money import total
 from spinledger.models import layouts
 from spinledger.models.silver import entity
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import hot_keys, lookup
 from spinledger.operators.payloads import STRICT_JSON, Field, pick, read_fields, unreadable_fields
 from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.scratch import materialize
@@ -63,7 +63,8 @@ def content_hashes(raw: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    joined = lookup(hashed, repeated, ["raw_table", "hashid"], null_safe=["basename"])
+    content = ["raw_table", "hashid"]
+    joined = lookup(hashed, repeated, content, ["basename"], spread_by=["id"], hot=hot_keys(hashed, *content))
     return joined.withColumn("first_id", F.ifnull("first_id", "id")).fillna({"copies": 1})
 
 
@@ -131,8 +132,8 @@ def duplicate_bills(raw_bank1_cartao: DataFrame) -> DataFrame:
         )
     )
     originals = bills.groupBy("signature").agg(F.min_by("arquivo", "id").alias("original"))
-    copies = lookup(bills, originals, ["signature"]).where("arquivo != original")
-    return copies.select("arquivo", "original", "records", "amount")
+    copies = lookup(bills, originals, ["signature"], spread_by=["id"], hot=hot_keys(bills, "signature"))
+    return copies.where("arquivo != original").select("arquivo", "original", "records", "amount")
 
 
 def _all_rows(raw: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from spinledger.functions.money import cents, total
 from spinledger.functions.times import day_of, month_of
 from spinledger.models.sales import SUCCEEDED
 from spinledger.models.settlements import PAID, PENDING
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import hot_keys, lookup
 from spinledger.operators.running import running_total
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.frames import stacked
@@ -30,7 +30,8 @@ def settlement_reconciliation(current_sales: DataFrame, current_instalments: Dat
         ),
     ]
     sales, settlements = all_results(current_sales.sparkSession, materialize, sides)
-    # Spark cannot split a hot key in a full outer join, but it can in each of its two halves.
+    # A hot key cannot be split in a full outer join, so that is made of two halves.
+    settled = lookup(sales, settlements, ["stoneid"], spread_by=["idvenda"], hot=hot_keys(sales, "stoneid"))
     unexplained = settlements.join(sales.select("stoneid").distinct(), "stoneid", "left_anti")
     outcome = (
         F.when(F.isnull("instalments"), "no_settlement")
@@ -38,7 +39,7 @@ def settlement_reconciliation(current_sales: DataFrame, current_instalments: Dat
         .when(F.col("settled") == F.col("sold"), "matched")
         .otherwise("amount_differs")
     )
-    return stacked([lookup(sales, settlements, ["stoneid"]), unexplained]).select(
+    return stacked([settled, unexplained]).select(
         "stoneid",
         "idvenda",
         "idlavanderia",

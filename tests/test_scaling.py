@@ -10,11 +10,12 @@ from spinledger.models import silver
 from spinledger.models.categories import with_rule
 from spinledger.models.tables import Tables
 from spinledger.operators.grids import table_records
-from spinledger.operators.lookups import absent_from, among, lookup
+from spinledger.operators.lookups import absent_from, among, hot_keys, lookup
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.scratch import materialize, write_measured
 from spinledger.sources.inputs import read_input
 from spinledger.storage.warehouse import Warehouse
+from tests.support.rows import assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -76,6 +77,17 @@ def test_rows_without_a_key_are_spread_evenly(spark, configure):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1200
 
 
+def test_hot_keys_are_salted_without_changing_the_result(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 64})
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    members = spark.range(6000).selectExpr("id div 2 AS key", "id AS member")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("spinledger.operators.lookups.task_count", lambda _: 16)
+        salted = lookup(rows, members, ["key"], spread_by=["id"], hot=hot_keys(rows, "key"))
+    assert_rows(salted, lookup(rows, members, ["key"]).collect())
+    assert max(size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()) < 600
+
+
 def test_one_long_file_is_cleaned_by_many_tasks(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     grid = spark.range(100_000).selectExpr("string(id < 0) AS file", "id AS row_no", "array('a') AS cells")
