@@ -1,20 +1,21 @@
 """Connected components of a graph of any size and shape.
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). A chain shrinks by a constant factor in each pass, and a node's neighbours
-are only ever aggregated, never gathered. Between passes every task also contracts the edges it happens
-to hold, which finishes most small components early.
+MapReduce and Beyond" (2014). A chain shrinks by a constant factor in each pass, a node's neighbours
+are only ever aggregated, never gathered, and the edges of hubs are salted. Between passes every task
+also contracts the edges it happens to hold, which finishes most small components early.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.lookups import lookup
-from spinledger.runtime.scratch import materialize
+from spinledger.operators.lookups import salted_lookup
+from spinledger.runtime.scratch import materialize, write_measured
 from spinledger.runtime.session import send_code_with_tasks
 
 # A task contracts its edges in lots of about this many, which bounds its memory.
@@ -29,20 +30,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     send_code_with_tasks()
     edges = _contracted(links.toDF("node", "root").where("node != root"))
     while not _are_stars(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
+        edges = _contracted(small_star(materialize(large_star(edges))))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Hang every node from the lowest neighbour of each of its lower neighbours."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return lookup(edges, lowest, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
+    return salted_lookup(edges, lowest, ["root"], ["node"]).selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lower neighbours from the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(edges, lowest, ["node"]).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    joined = salted_lookup(edges, lowest, ["node"], ["root"])
+    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+
+
+def lowest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """Within one task: for nodes 0 to ``count - 1``, the lowest node that the edges from left to right lead to."""
+    roots = np.arange(count)
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return roots
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -52,9 +65,10 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    # Sorted, a task that is run again forms the same lots, and so gives edges that fit its first attempt's.
-    lots = edges.distinct().sortWithinPartitions("node", "root")
-    return materialize(lots.mapInArrow(_contract_lots, "node bigint, root bigint").distinct())
+    # Only written edges are contracted, and straight into files, so a task that is run again replaces all its output.
+    distinct = write_measured(edges.distinct())
+    full_lots = distinct.rows.coalesce(max(ceil(distinct.count / EDGES_PER_LOT), 1))
+    return materialize(full_lots.mapInArrow(_contract_lots, "node bigint, root bigint"))
 
 
 def _contract_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +86,6 @@ def _contract(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Replace some edges by stars that connect the same nodes."""
     ends = np.concatenate([batch[side].to_numpy() for side in (0, 1) for batch in lot])
     nodes, places = np.unique(ends, return_inverse=True)
-    left, right = places.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        left, right = roots[left], roots[right]
+    roots = lowest_reachable(*places.reshape(2, -1), len(nodes))
     hangs = roots != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[hangs], "root": nodes[roots[hangs]]})

@@ -68,6 +68,13 @@ def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     return rows.select(F.hash(*keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
 
 
+def salted_lookup(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` that first finds the hot keys of the stored ``rows``, and salts them."""
+    return lookup(rows, members, keys, how=how, spread_by=spread_by, hot=hot_keys(rows, *keys))
+
+
 def lookup_span(
     rows: DataFrame, summaries: DataFrame, keys: Sequence[str], position: str, first: str, last: str
 ) -> DataFrame:
