@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts, with a published tokenizer's vocabulary and merges.
 
-Both are single passes without a shuffle. Each distinct word of a lot of texts is merged once (see ``merges``).
+Both are single passes without a shuffle. A task merges each distinct word about once (see ``merges``).
 """
 
 import unicodedata
@@ -19,7 +19,7 @@ from spinledger.llm.batches import as_lists, by_lots, flat_values, offsets_of, r
 from spinledger.llm.columns import readable
 from spinledger.llm.merges import MergeTable
 from spinledger.llm.vocabularies import BYTE_ALPHABET, read_tokenizer, token_bytes
-from spinledger.llm.words import Words
+from spinledger.llm.words import WordMemo, Words
 
 # How a byte-level tokenizer cuts text into words, unless its file gives a pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -52,13 +52,14 @@ class Tokenizer:
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         tokens = {number: token for token, number in (ids | self._special).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.string())
+        self._word_ids = WordMemo(lambda words: as_lists(*self._encode(words)), pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._drops_space:
             return as_lists(*self._encode(texts))
         words = Words(texts)
         distinct, places = words.distinct()
-        return as_lists(*_expand(*self._encode(distinct), places, words.offsets))
+        return as_lists(*_expand(*flat_values(self._word_ids(distinct)), places, words.offsets))
 
     def decoder(self, spelled_out: bool) -> Callable[[pa.Array], pa.Array]:
         if spelled_out:

@@ -1,6 +1,7 @@
 """Read the tables of a corpus folder, each stored as ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinledger.runtime.folders import literal_path
 
@@ -10,3 +11,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Each may have further columns.
     """
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+
+
+def is_held_out(key: str) -> Column:
+    """Whether a document is in the quarter whose labels are kept for evaluation. One without a key is not."""
+    return (F.crc32(F.col(key).cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that are labelled good and not held out."""
+    return read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out("doc_id")).select("doc_id")

@@ -1,12 +1,19 @@
 """The corpus operators with their production settings, each applied to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.llm import bpe
-from spinledger.llm.inputs import read_table
+from spinledger.llm.embeddings import embedding_classes
+from spinledger.llm.inputs import is_held_out, read_table, trusted_documents
 from spinledger.llm.jaccard import jaccard_classes
+from spinledger.llm.licenses import UNKNOWN, scan_licenses
 from spinledger.llm.packing import pack
+from spinledger.llm.pii import find_pii, fit_pii
+from spinledger.llm.pii_examples import seed_examples
+from spinledger.llm.quality import fit_quality
 from spinledger.llm.substrings import remove_repeats
 from spinledger.llm.token_counts import PieceAutomaton, count_tokens
 from spinledger.llm.vocabularies import tokenizer_path
@@ -15,6 +22,21 @@ from spinledger.llm.vocabularies import tokenizer_path
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 
+# The least quality score at which a document is accepted.
+GOOD_SCORE = 0.7
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and how many of its legal sentences were not recognized."""
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "license",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_category",
+        F.array_join("license_sentences", ",").alias("sentences"),
+        _count(F.col("license_sentences"), lambda name: name == UNKNOWN).alias("n_unknown"),
+    )
+
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many words and greedy word pieces each document has."""
@@ -44,6 +66,38 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the good ones outside the held-out quarter and from no bad label."""
+    documents = _texts(spark, data_dir)
+    scored = fit_quality(documents, trusted_documents(spark, data_dir)).score(documents)
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near duplicates within its label, at a cosine of 0.98."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a checksum of the proven spans, and a list of all."""
+    found = find_pii(_texts(spark, data_dir), fit_pii(seed_examples(spark)))
+    found = found.select("doc_id", "pii_spans", F.filter("pii_spans", lambda span: span["base"]).alias("base"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def proven(kind: str) -> Column:
+        return _count(F.col("base"), lambda span: span["kind"] == kind).alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(proven, ("email", "ip", "card", "phone")),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of twenty words or more, with a checksum of the rest."""
     cleaned = remove_repeats(_texts(spark, data_dir), window=20)
@@ -51,5 +105,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def _count(values: Column, test: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter(values, test)).cast("bigint")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

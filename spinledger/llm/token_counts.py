@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spinledger.llm.batches import as_structs, by_lots, part_sums
 from spinledger.llm.columns import with_fields
 from spinledger.llm.vocabularies import read_tokenizer, token_bytes
-from spinledger.llm.words import Words
+from spinledger.llm.words import WordMemo, Words
 
 _ROOT, _DEAD = 0, -1
 _SPACE = b" "
@@ -39,6 +39,7 @@ class PieceAutomaton:
         self._children = children
         self._failure = [_DEAD] * len(children)
         self._popped = [0] * len(children)
+        self._word_counts = WordMemo(self._count_words, pa.int64())
 
         parents = deque([_ROOT])
         while parents:
@@ -76,10 +77,13 @@ class PieceAutomaton:
     def count_texts(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
         distinct, places = words.distinct()
-        pieces = np.fromiter(map(self.count, distinct.cast(pa.binary()).to_numpy(False)), np.int64)[places]
+        pieces = self._word_counts(distinct).to_numpy()[places]
         unknown = part_sums(pieces == 0, words.offsets)
         return as_structs(n_words=words.counts, n_tokens=part_sums(pieces, words.offsets) + unknown, n_unknown=unknown)
 
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(np.fromiter(map(self.count, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64))
+
     def _fall(self, parent: int, byte: int) -> tuple[int, int]:
         """The failure link and popped count of a child that is no piece, from those of shallower nodes."""
         node, total = self._failure[parent], self._popped[parent]

@@ -1,12 +1,17 @@
 """The words of many texts at once, as byte ranges and as hashes."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from spinledger.llm.batches import as_texts, offsets_of, part_sums, ranges, raw_bytes
 
+# How many different words a task remembers its results for.
+REMEMBERED_WORDS = 500_000
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -69,3 +74,20 @@ class Words:
         powers, inverses = (np.cumprod(np.full(len(self), each, np.uint64)) for each in (base, pow(base, -1, 1 << 64)))
         sums = offsets_of((self.hashes * powers).view(np.int64)).view(np.uint64)
         return scramble((sums[firsts + width] - sums[firsts]) * inverses[firsts])
+
+
+class WordMemo:
+    """Remembers a function's results for the first words it meets, which soon include all the frequent ones."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], result_type: pa.DataType):
+        self._function = function
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        results = pa.concat_arrays([self._results, self._function(unseen)])
+        if len(results) <= REMEMBERED_WORDS:
+            self._words, self._results = pa.concat_arrays([self._words, unseen]), results
+        return results.take(places)
