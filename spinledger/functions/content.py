@@ -1,8 +1,9 @@
 """Identify a JSON record by what it says rather than by how it is written."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.json_text import accept_repeated_keys, read_variant
 from spinledger.functions.money import plain_number
 
 # Numbers written with an exponent are parsed as doubles, which print as 100.0 or 1.0E10.
@@ -16,7 +17,7 @@ def canonical_json(payload: Column) -> Column:
     Keys are sorted at every depth, spacing and escapes are made uniform, numbers are written by
     value, and top-level null fields are dropped.
     """
-    fields = F.try_parse_json(payload).try_cast("map<string,variant>")
+    fields = read_variant(payload).try_cast("map<string,variant>")
     text = F.to_json(F.map_filter(fields, lambda _, value: ~F.is_variant_null(value)))
     # Going through a one-element array evaluates the text once, however often it is used.
     return F.transform(F.array(text), _without_exponents)[0]
@@ -29,6 +30,12 @@ def content_hash(payload: Column) -> Column:
     return F.coalesce(digest, F.lit(""))
 
 
+def with_content_hash(rows: DataFrame) -> DataFrame:
+    """Add the ``content_hash`` of the ``payload`` as ``hashid``. Of repeated keys the last counts, in any session."""
+    accept_repeated_keys(rows.sparkSession)
+    return rows.withColumn("hashid", content_hash(F.col("payload")))
+
+
 def cells_hash(cells: Column) -> Column:
     """The ``content_hash`` of a map of non-null texts written as JSON. It needs no parsing, so it is much cheaper."""
     return F.sha2(F.to_json(F.map_from_entries(F.sort_array(F.map_entries(cells)))), 256)

@@ -7,10 +7,9 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.json_text import read_json
 from spinledger.functions.text import has_text, unless_empty
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 @dataclass(frozen=True)
 class Field:
@@ -71,7 +70,7 @@ def _with_document(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
             branch = reduce(lambda node, key: node.setdefault(key, {}), parents, tree)
             branch[leaf] = "array<string>" if field.array else "string"
     # Filters cannot be pushed below a generator, where each would parse the payload again.
-    return rows.select("*", F.explode(F.array(F.from_json("payload", _ddl(tree), STRICT_JSON))).alias("_document"))
+    return rows.select("*", F.explode(F.array(read_json(F.col("payload"), _ddl(tree)))).alias("_document"))
 
 
 def _ddl(node: dict | str) -> str:

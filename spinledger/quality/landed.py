@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.content import content_hash
+from spinledger.functions.content import with_content_hash
+from spinledger.functions.json_text import read_json
 from spinledger.functions.money import total
 from spinledger.models import layouts
 from spinledger.models.silver import entity
 from spinledger.operators.lookups import hot_keys, lookup
-from spinledger.operators.payloads import STRICT_JSON, Field, pick, read_fields, unreadable_fields
+from spinledger.operators.payloads import Field, pick, read_fields, unreadable_fields
 from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.scratch import materialize
 from spinledger.sources.pos_pages import CUSTOMERS, MACHINES, SALES, STORES
@@ -56,8 +57,7 @@ def status(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def content_hashes(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Each row's content hash, with the ``first_id`` and the number of ``copies`` of that content."""
-    hashid = content_hash(F.col("payload")).alias("hashid")
-    hashed = materialize(_all_rows(raw).select("raw_table", "id", "basename", hashid))
+    hashed = materialize(with_content_hash(_all_rows(raw)).select("raw_table", "id", "basename", "hashid"))
     repeated = (
         hashed.groupBy("raw_table", "basename", "hashid")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
@@ -71,7 +71,7 @@ def content_hashes(raw: Mapping[str, DataFrame]) -> DataFrame:
 def key_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
     """How often and when each top-level payload key occurs, to spot new, misspelled and vanished fields."""
     feed = ["raw_table", "basename"]
-    fields = F.from_json("payload", "map<string,string>", STRICT_JSON)
+    fields = read_json(F.col("payload"), "map<string,string>")
     # Rows are first counted by the keys they have and fill, since few such shapes cover most rows.
     shapes = materialize(
         _all_rows(raw)
@@ -88,7 +88,7 @@ def key_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*feed, "field")
         .agg(
             F.sum("rows").alias("rows_with_key"),
-            F.expr("sum(if(exists(shape, entry -> entry.key = field AND entry.value), rows, 0)) AS rows_filled"),
+            F.expr("sum(if(element_at(filter(shape, entry -> entry.key = field), -1).value, rows, 0)) AS rows_filled"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )

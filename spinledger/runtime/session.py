@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 import spinledger
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_KEYS: "true",
     # Lookups count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.json_text import accept_repeated_keys, read_json
 from spinledger.functions.parsing import long_integer
 from spinledger.operators.lookups import lookup, lookup_span
-from spinledger.operators.payloads import STRICT_JSON, Field, read_fields
+from spinledger.operators.payloads import Field, read_fields
 from spinledger.runtime.scratch import materialize
 
 SALES = "vendas"
@@ -30,7 +31,7 @@ class Paged:
     records: DataFrame
     """The ``PLACE`` and ``payload`` of each record of the runs that succeeded."""
     failures: DataFrame
-    """The request, ``page_no`` and ``http_status`` of each page that made its run fail."""
+    """The request, ``page_no``, ``http_status`` and text of the ``answer`` of each page that made its run fail."""
 
 
 def read_pages(pages: DataFrame) -> Paged:
@@ -39,12 +40,13 @@ def read_pages(pages: DataFrame) -> Paged:
     A page on the way that has an error status, or no JSON array, fails its whole run: landing the
     rest would move the high-water mark past records that never came.
     """
-    elements = F.when(F.col("http_status") == 200, F.from_json("body", "array<variant>", STRICT_JSON))
+    accept_repeated_keys(pages.sparkSession)
+    elements = F.when(F.col("http_status") == 200, read_json(F.col("body"), "array<variant>"))
     payloads = F.transform(elements, lambda element: F.ifnull(F.to_json(element), F.lit("null")))
     parsed = materialize(
         pages.where(f"page_no = 0 OR page_no > 0 AND entity != '{STORES}'")
-        .select(*REQUEST, "page_no", "http_status", payloads.alias("payloads"))
-        .withColumn("size", F.array_size("payloads"))
+        .select(*REQUEST, "page_no", "http_status", "body", payloads.alias("payloads"))
+        .withColumns({"size": F.array_size("payloads"), "body": F.when(F.isnull("payloads"), F.col("body"))})
     )
     requests = _stops(parsed)
     failed = requests.where("http_status IS NOT NULL")
@@ -53,7 +55,8 @@ def read_pages(pages: DataFrame) -> Paged:
     spans = sound.selectExpr(*REQUEST, "0 AS first_no", "stop_no - 1 AS last_no")
     read = F.posexplode(F.expr("if(last_no IS NULL, null, payloads)")).alias("pos", "payload")
     records = lookup_span(parsed, spans, REQUEST, "page_no", "first_no", "last_no").select(*REQUEST, "page_no", read)
-    return Paged(records, failures)
+    answers = parsed.where("body IS NOT NULL").groupBy(*REQUEST, "page_no").agg(F.max("body").alias("answer"))
+    return Paged(records, failures.join(answers, [*REQUEST, "page_no"], "left"))
 
 
 def with_record_id(records: DataFrame) -> DataFrame:

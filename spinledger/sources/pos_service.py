@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
@@ -40,6 +41,8 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
         with urlopen(request, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", "replace")
     except HTTPError as error:
+        with suppress(OSError, HTTPException):
+            return error.code, error.read().decode("utf-8", "replace") or None
         return error.code, None
     except (OSError, HTTPException):
         return NO_ANSWER, None

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from spinledger.functions.content import cells_hash, content_hash
+from spinledger.functions.content import cells_hash, with_content_hash
 from spinledger.functions.times import instant, utc_now
 from spinledger.operators.lookups import absent_from
 from spinledger.operators.versions import first_per_key
@@ -71,7 +71,7 @@ class RawTable:
         order the records: the first copy of a content lands, and ids rise in that order, with gaps.
         A rerun finds every content known and appends nothing.
         """
-        return self._land(records.withColumn("hashid", content_hash(F.col("payload"))), origin, extracted_at)
+        return self._land(with_content_hash(records), origin, extracted_at)
 
     def land_cells(self, rows: DataFrame, origin: Sequence[str], extracted_at: datetime | None = None) -> Landed:
         """Like ``land``, for the rows of exports, whose payload is their ``record`` of named cells."""
@@ -103,4 +103,4 @@ class RawTable:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"hashid": content_hash(F.col("payload")), "origin": F.lit(None).cast("string")})
+    return with_content_hash(rows).withColumn("origin", F.lit(None).cast("string"))
