@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +31,7 @@ from spinledger.schemas import tables_of
 from spinledger.sources import queries as sources
 from spinledger.sources.feeds import SETTLEMENTS_FOLDER, FeedInputs
 from spinledger.sources.inputs import read_for_parsing, read_rules
-from spinledger.sources.landing import watch_folder
+from spinledger.sources.large_files import watch_folder
 from spinledger.sources.pos_service import PosService
 from spinledger.storage.database import Database
 from spinledger.storage.warehouse import Warehouse
@@ -70,7 +71,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Land the feeds, then rebuild the silver, rules and gold layers."""
     summary = run_etl(
         Warehouse(spark, options.warehouse),
-        FeedInputs(spark, options.landing),
+        FeedInputs(spark, options.landing, _pairs(options.folders)),
         read_rules(spark, options.rules) if options.rules else None,
         service=PosService(options.service, options.companies) if options.service else None,
         mode=options.mode,
@@ -120,15 +121,15 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables.open(spark, options.folder)
     modes = [options.mode or run_mode(tables.layer("raw"))]
     now = options.now or utc_now()
-    tables.apply(extraction.statement_windows, today=now.date(), modes=modes).show(options.rows, truncate=False)
-    tables.apply(extraction.api_windows, now=now, modes=modes).show(options.rows, truncate=False)
+    _list(tables.apply(extraction.statement_windows, today=now.date(), modes=modes), options, "statement_windows")
+    _list(tables.apply(extraction.api_windows, now=now, modes=modes), options, "api_windows")
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the manual overrides that still match a transaction, and list the others."""
     tables = Tables.open(spark, options.folder).keep("ledger", "cd_transacao")
     tables.apply(overrides.audit).show()
-    tables.apply(overrides.orphans).show(options.rows, truncate=False)
+    _list(tables.apply(overrides.orphans), options, "orphan_overrides")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,7 +144,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the gold tables in the dashboards' database."""
     login = {"user": options.user, "password": os.environ[PASSWORD_VARIABLE]} if options.user else {}
-    database = Database(options.url, options.schema, dict(each.split("=", 1) for each in options.options) | login)
+    database = Database(options.url, options.schema, _pairs(options.options) | login)
     _print_sizes(publish_gold(Warehouse(spark, options.warehouse), database))
 
 
@@ -158,8 +159,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land settlement reports as they arrive in their landing folder."""
     warehouse = Warehouse(spark, options.warehouse)
-    files = watch_folder(spark, options.landing, SETTLEMENTS_FOLDER)
-    _await(land_arrivals(files, warehouse.raw("raw_bank2"), warehouse.live_folder("arrivals"), every=options.every))
+    lines = watch_folder(spark, options.landing, _pairs(options.folders).get(SETTLEMENTS_FOLDER, SETTLEMENTS_FOLDER))
+    _await(land_arrivals(lines, warehouse.raw("raw_bank2"), warehouse.live_folder("arrivals"), every=options.every))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,6 +179,19 @@ def _await(stream: StreamingQuery) -> None:
         stream.stop()
 
 
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return dict(each.split("=", 1) for each in settings)
+
+
+def _list(rows: DataFrame, options: argparse.Namespace, name: str) -> None:
+    """Save all rows under their name in the output folder, or else print them all, a partition at a time."""
+    if options.output:
+        rows.write.parquet(f"{options.output}/{name}")
+        return
+    for row in chain([rows.columns], rows.toLocalIterator()):
+        print(*row, sep="\t")
+
+
 def _print_sizes(sizes: dict[str, int]) -> None:
     for name, size in sizes.items():
         print(f"{name:<28}{size} rows")
@@ -201,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "fail on unusable input, unreadable values and violations"},
         "--mode": {"choices": extraction.MODES, "help": "by default incremental once every raw table has rows"},
         "--rows": {"type": int, "default": 100, "help": "how many rows to show"},
+        "--output": {"help": "a new folder for the whole result, as Parquet"},
+        "--folders": {"nargs": "+", "default": [], "metavar": "NAME=PATH", "help": "landing folders kept elsewhere"},
         "--every": {"help": "keep running at an interval such as '1 minute', instead of ending when caught up"},
     }
 
@@ -211,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, **shared[name])
         return own
 
-    run = command(_run, "warehouse", "landing", "--rules", "--mode", "--strict")
+    run = command(_run, "warehouse", "landing", "--folders", "--rules", "--mode", "--strict")
     run.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), help="by default all")
     run.add_argument("--service", help="the base URL of the point-of-sale service, in place of recorded pages")
     run.add_argument("--companies", nargs="+", default=[], help="tax ids of companies that have no sales yet")
@@ -220,17 +236,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_reports, "warehouse")
     command(_import, "warehouse").add_argument("data", help="a data folder with raw tables")
     command(_migrate, "warehouse")
-    command(_plan, "folder", "--mode", "--rows").add_argument("--now", type=datetime.fromisoformat, help="in UTC")
-    command(_audit, "folder", "--rows")
-    query = command(_query, "folder", "--rows")
+    command(_plan, "folder", "--mode", "--output").add_argument("--now", type=datetime.fromisoformat, help="in UTC")
+    command(_audit, "folder", "--output")
+    query = command(_query, "folder", "--rows", "--output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     publish = command(_publish, "warehouse")
     publish.add_argument("url", help="the JDBC URL")
     publish.add_argument("--schema", help="an existing schema of the database")
     publish.add_argument("--user", help=f"whose password is in the environment variable {PASSWORD_VARIABLE}")
     publish.add_argument("--options", nargs="+", default=[], metavar="KEY=VALUE", help="Spark's JDBC options")
     command(_merge, "warehouse")
-    command(_watch, "warehouse", "landing", "--every")
+    command(_watch, "warehouse", "landing", "--folders", "--every")
     command(_follow, "warehouse", "--every").add_argument("stream", choices=STREAMS)
     return parser

@@ -1,17 +1,14 @@
 """The checks and audits, as queries over a data folder or a warehouse."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models.dimensions import PAYMENT_METHOD
 from spinledger.models.tables import Tables
 from spinledger.quality import arrivals, gold, landed, overrides, rules
-from spinledger.runtime.frames import log_findings, stacked
+from spinledger.runtime.findings import report_findings
+from spinledger.runtime.frames import stacked
 from spinledger.schemas import TABLES, tables_of
 
-log = logging.getLogger(__name__)
-
 
 def raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each raw table, and whether the next run is a foundation or an incremental one."""
@@ -52,9 +49,9 @@ def ambiguous_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many manual overrides still match a transaction. The others are logged with their labels."""
+    """How many manual overrides still match a transaction. The others are reported with their labels."""
     tables = Tables.open(spark, data_dir).keep("ledger", "cd_transacao")
-    log_findings(log, "orphaned overrides", tables.apply(overrides.orphans))
+    report_findings("orphan_overrides", tables.apply(overrides.orphans))
     return tables.apply(overrides.audit)
 
 

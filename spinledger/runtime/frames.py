@@ -1,6 +1,5 @@
 """Small conveniences for making and combining DataFrames."""
 
-import logging
 from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 
@@ -34,17 +33,11 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def examples(findings: DataFrame) -> str:
-    """Some rows as one line of text, for a message. It is empty if there are none."""
+    """Some rows of a stored report as one line of text, for an error message."""
     rows = [str(tuple(row)) for row in findings.take(EXAMPLES + 1)]
     return ", ".join(rows[:EXAMPLES]) + (" and more" if len(rows) > EXAMPLES else "")
 
 
-def log_findings(log: logging.Logger, title: str, findings: DataFrame) -> None:
-    """Warn with examples if there are any findings."""
-    if found := examples(findings):
-        log.warning("%s (%s): %s", title, ", ".join(findings.columns), found)
-
-
 @cache
 def schema_of(ddl: str) -> StructType:
     """Parse a schema such as ``id bigint, name string``. The result is shared and must not be changed."""

@@ -41,14 +41,14 @@ class Written:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    parent = _scope.get() or _application_folder(spark, _checkpoint_root(spark))
+    parent = _scope.get() or _application_folder(spark, checkpoint_root(spark))
     return OwnFolder(spark, parent.path, purpose).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends, as long-running jobs must."""
-    folder = OwnFolder(spark, _application_folder(spark, _checkpoint_root(spark)).path, "scope")
+    folder = OwnFolder(spark, _application_folder(spark, checkpoint_root(spark)).path, "scope")
     token = _scope.set(folder)
     try:
         yield
@@ -92,7 +92,8 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).load(literal_path(path), "parquet")
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the cluster names. Only a local master gets a temporary one if none is set."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:

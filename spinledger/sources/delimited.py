@@ -4,10 +4,11 @@ Spark's CSV reader needs one delimiter and header for all files, and forgets the
 exports differ from file to file and hide their header below a preamble, so they are split by expression.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.operators.grids import dealt_out
+from spinledger.runtime.scratch import materialize
 
 # The possible delimiters, most preferred first. The first is also the fallback.
 DELIMITERS = (";", ",", "\t", "|")
@@ -19,6 +20,9 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^D\n]){_QUOTED}|"|\r(?!\n))++'
 _CELL = rf"\G((?:{_QUOTED})?+[^D]*+)[D]"
+_CLOSED_OR_TEXT = rf'(?<![^D\n]){_QUOTED}|(?<=[^D\n])"'
+_ALL_CLOSED = rf'^(?:[^"]++|{_CLOSED_OR_TEXT})*+\z'
+_FIRST_RECORD = rf'^(?:[^"\n]++|{_CLOSED_OR_TEXT})*+\n'
 
 
 def with_delimiter(files: DataFrame, sample_lines: int = SAMPLE_LINES) -> DataFrame:
@@ -53,22 +57,95 @@ def csv_grid(files: DataFrame, *keep: str) -> DataFrame:
 
     Empty lines are skipped and not numbered. Only the cut into records happens where the content is
     read; the records are then dealt out in slices, so one long file still occupies the whole cluster.
-    Files may come in parts, as ``read_csv_folder`` gives them, between which the numbers may have gaps.
+    A file gives the same rows whether it comes whole or as chunks of lines, wherever those are cut.
     """
     delimiter = F.col("delimiter")
-    content = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
-    records = F.regexp_extract_all(content, F.replace(F.lit(_RECORD), F.lit("D"), delimiter), 0)
-    quoted_cells = F.regexp_extract_all(F.concat("text", delimiter), F.replace(F.lit(_CELL), F.lit("D"), delimiter))
+    if "chunk" in files.columns:
+        parts = _whole_records(files, ["file_id", *keep, "delimiter"])
+    else:
+        content = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
+        parts = files.withColumns({"content": content, "rows_before": F.lit(0)})
+    quoted_cells = F.regexp_extract_all(F.concat("text", delimiter), _with_delimiter(_CELL))
     cells = F.when(F.col("text").contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(
         F.split("text", F.concat(F.lit("\\"), delimiter))
     )
-    first_row = "lines_before + 1" if "lines_before" in files.columns else "1"
-    rows = files.select("*", F.posexplode(records).alias("index", "text")).selectExpr(
-        "file_id", *keep, "delimiter", f"index + {first_row} AS row_no", "text"
+    records = F.regexp_extract_all("content", _with_delimiter(_RECORD), 0)
+    rows = parts.select("*", F.posexplode(records).alias("index", "text")).selectExpr(
+        "file_id", *keep, "delimiter", "rows_before + index + 1 AS row_no", "text"
     )
     return dealt_out(rows, "file_id", *keep).select("file_id", *keep, "row_no", "text", cells.alias("cells"))
 
 
+def joined_in_order(text: Column, order: str) -> Column:
+    """Aggregate pieces of text into one."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+
+
+def _whole_records(chunks: DataFrame, labels: list[str]) -> DataFrame:
+    """Move the borders of chunks to the next end of a record, and count the ``rows_before`` each resulting part.
+
+    Only the rest of a record that began earlier changes parts, so no part outgrows a chunk and one record.
+    """
+    content = F.col("content")
+    pieces = F.array(
+        F.struct(F.col("open_part").alias("part"), F.left(content, "lead_in").alias("piece")),
+        F.struct(F.col("chunk").alias("part"), F.substr(content, F.col("lead_in") + 1).alias("piece")),
+    )
+    parts = materialize(
+        chunks.join(_lead_ins(chunks), ["file_id", "chunk"])
+        .select(*labels, "chunk", F.inline(pieces))
+        .groupBy(*labels, "part")
+        .agg(joined_in_order(F.col("piece"), "chunk").alias("content"))
+        .withColumn("rows", F.regexp_count("content", _with_delimiter(_RECORD)))
+    )
+    rows_before = F.sum("rows").over(Window.partitionBy("file_id").orderBy("part")) - F.col("rows")
+    index = parts.select("file_id", "part", rows_before.cast("int").alias("rows_before"))
+    return parts.join(index, ["file_id", "part"])
+
+
+def _lead_ins(chunks: DataFrame) -> DataFrame:
+    """For each chunk, how many of its characters finish a record, and the chunk in which that one began.
+
+    A chunk starts outside or inside a quoted cell. It is scanned for both cases, which shows whether it sets the
+    state, keeps it or flips it. Those effects are then composed along the file, on one small row per chunk.
+    """
+    fresh, resumed = F.col("content"), F.concat(F.lit('"'), "content")
+    first_record = F.length(F.regexp_substr(resumed, _with_delimiter(_FIRST_RECORD))) - 1
+    effects = chunks.select(
+        "file_id",
+        "chunk",
+        (~F.regexp_like(fresh, _with_delimiter(_ALL_CLOSED))).alias("opens"),
+        (~F.regexp_like(resumed, _with_delimiter(_ALL_CLOSED))).alias("stays_open"),
+        resumed.rlike(f"^{_QUOTED}").alias("closes"),
+        first_record.alias("first_record"),
+        F.length(fresh).alias("length"),
+    )
+    file = Window.partitionBy("file_id")
+    so_far = file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    before = file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.expr("count_if(opens AND NOT stays_open)")
+    # The state that the last setting chunk left, less the flips up to there. Adding all flips gives the present one.
+    setting = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") - flips.over(so_far))
+    odd = (F.ifnull(F.last("setting", True).over(before), F.lit(0)) + flips.over(before)) % 2 == 1
+    # A quote that nothing closes in the rest of the file is plain text.
+    inside = odd & (F.col("chunk") <= F.max(F.when(F.col("closes"), F.col("chunk")).otherwise(0)).over(file))
+    starts_record = F.expr("if(NOT inside OR first_record IS NOT NULL, chunk, null)")
+    return (
+        effects.withColumn("setting", setting)
+        .withColumn("inside", inside)
+        .select(
+            "file_id",
+            "chunk",
+            F.expr("if(inside, ifnull(first_record, length), 0) AS lead_in"),
+            F.ifnull(F.max(starts_record).over(before), "chunk").alias("open_part"),
+        )
+    )
+
+
+def _with_delimiter(pattern: str) -> Column:
+    return F.replace(F.lit(pattern), F.lit("D"), "delimiter")
+
+
 def _unquoted(cell: Column) -> Column:
     bare = F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"', "$1")
     return F.when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -44,9 +44,9 @@ def decode_pdfs(files: DataFrame, file: str = "file_name", decoder: Decoder = te
 
 
 def _decode(files: DataFrame, file: str, decoder: Decoder, schema: str) -> Decoded:
-    def numbered(data: bytes) -> Iterator[tuple]:
+    def numbered(data: bytes | None) -> Iterator[tuple]:
         try:
-            items = list(decoder(data))
+            items = list(decoder(data)) if data else []
         except Exception as error:
             yield None, None, f"{type(error).__name__}: {error}"
             return

@@ -2,22 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.errors import FeedError
 from spinledger.operators.grids import table_records
+from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize
+from spinledger.runtime.session import all_results
 from spinledger.sources.delimited import DELIMITERS, csv_grid, with_delimiter
 from spinledger.sources.documents import decode_workbooks
-from spinledger.sources.landing import CSV, SOURCE_WORDS, named_like, route
+from spinledger.sources.landing import CSV, SOURCE_WORDS, WORKBOOKS, LandingFolder, named_like, route
+from spinledger.sources.large_files import read_csv_folders
 from spinledger.sources.parsers import FileParser, parse_files
 
 # The cell texts by which exports mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-# Beyond this many column names, data rows were surely taken for headers.
-MAX_COLUMNS = 2000
+# Files without a header add names without end, and Spark plans slowly over very wide tables.
+NAMED_COLUMNS = 500
 
 
 def export_grid(files: DataFrame, *keep: str, delimiter: str | None = None) -> DataFrame:
@@ -35,38 +37,62 @@ def export_records(files: DataFrame, *keep: str) -> DataFrame:
     return table_records(export_grid(files, *keep), "file_id")
 
 
+def scan_folders(
+    spark: SparkSession, root: str, *folders: str, encoding: str = "UTF-8", **options: object
+) -> dict[str, DataFrame]:
+    """``read_sources`` over the files directly inside some folders. A missing folder is an error."""
+    found = [LandingFolder(spark, root, folder) for folder in folders]
+    files = stacked(each.whole_files(encoding=encoding) for each in found)
+    return read_sources(files, csv_files=read_csv_folders(found, encoding), **options)
+
+
 def read_sources(
     files: DataFrame,
     parsers: Mapping[str, FileParser] | None = None,
     sources: Sequence[str] | None = None,
     source_words: Mapping[str, Sequence[str]] = SOURCE_WORDS,
+    extensions: Sequence[str] = CSV + WORKBOOKS,
+    csv_files: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Route files by name and return one table for each of ``sources``, by default all that have files.
 
-    A source with a parser is read by that parser alone. Any other is cleaned in the default way, and
-    has ``_file_id``, ``_row_no`` and the columns of all its files, null where a file lacks one.
+    A source with a parser is read by that parser alone, which gets its files with any of the ``extensions``.
+    The CSV files and workbooks of any other are cleaned in the default way, the former from ``csv_files`` if
+    those are given. Its table has ``_file_id``, ``_row_no`` and the columns of all its files, null where a
+    file lacks one. Cells whose name is not among the ``NAMED_COLUMNS`` commonest are in the map ``_other_cells``.
     """
     parsers = parsers or {}
-    readable = route(files, source_words).where("decision = 'read'")
+
+    def readable(rows: DataFrame) -> DataFrame:
+        return route(rows, source_words, extensions).where("decision = 'read'")
+
+    def read(source: str) -> DataFrame:
+        own, texts = (readable(rows).where(F.col("source") == source) for rows in (files, csv_files or files))
+        return parse_files(own, parsers[source], "file_id") if source in parsers else _cleaned(own, texts)
+
     if sources is None:
-        sources = sorted(row.source for row in readable.select("source").distinct().collect())
-    tables = {}
-    for source in sources:
-        own = readable.where(F.col("source") == source)
-        tables[source] = parse_files(own, parsers[source], "file_id") if source in parsers else _cleaned(own)
-    return tables
+        sources = sorted(row.source for row in readable(files).select("source").distinct().collect())
+    return dict(zip(sources, all_results(files.sparkSession, read, sources), strict=True))
+
+
+def all_cells(table: DataFrame) -> DataFrame:
+    """A cleaned source's table as ``file_id``, ``row_no`` and the ``record`` of its non-null cells."""
+    names = [name for name in table.columns if name not in ("_file_id", "_row_no", "_other_cells")]
+    cells = F.map_concat("_other_cells", *[F.create_map(F.lit(name), table[name]) for name in names])
+    record = F.map_filter(cells, lambda _, cell: cell.isNotNull())
+    return table.select(F.col("_file_id").alias("file_id"), F.col("_row_no").alias("row_no"), record.alias("record"))
 
 
-def _cleaned(files: DataFrame) -> DataFrame:
-    grid = export_grid(files)
+def _cleaned(files: DataFrame, csv_files: DataFrame) -> DataFrame:
+    grid = export_grid(csv_files)
     if "data" in files.columns:
         workbooks = decode_workbooks(files, "file_id")
         workbooks.raise_if_damaged()
         grid = grid.unionByName(workbooks.rows)
     records = materialize(table_records(grid, "file_id"))
-    names = records.select(F.explode(F.map_keys("record"))).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise FeedError(f"the files have more than {MAX_COLUMNS} different columns; read them with export_records")
+    uses = records.select(F.explode(F.map_keys("record")).alias("name")).groupBy("name").count()
+    names = sorted(row.name for row in uses.where("name != ''").orderBy(F.desc("count"), "name").take(NAMED_COLUMNS))
     record = F.col("record")
     origin = [F.col(name).alias(f"_{name}") for name in ("file_id", "row_no")]
-    return records.select(*origin, *[record[name].alias(name) for (name,) in sorted(names)])
+    others = F.map_filter(record, lambda name, _: ~name.isin(names)).alias("_other_cells")
+    return records.select(*origin, *[record[name].alias(name) for name in names], others)

@@ -1,6 +1,7 @@
 """Where the feeds find their input."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,60 +12,89 @@ from spinledger.runtime.frames import no_rows, stacked
 from spinledger.sources.documents import Decoded, decode_pdfs, decode_workbooks
 from spinledger.sources.exports import export_grid
 from spinledger.sources.inputs import read_for_parsing, read_input
-from spinledger.sources.landing import CSV, named_like, read_folders
-from spinledger.sources.large_files import read_csv_folder
+from spinledger.sources.landing import CSV, PDF, WORKBOOKS, LandingFolder, named_like
+from spinledger.sources.large_files import read_csv_folders
 
 # The landing folder of each file feed.
 BANK1_FOLDER = "bank1"
 BILLS_FOLDER = "bank1_cartao"
 SETTLEMENTS_FOLDER = "bank2"
 BANK3_FOLDER = "bank3"
+FEED_FOLDERS = (BANK1_FOLDER, BILLS_FOLDER, SETTLEMENTS_FOLDER, BANK3_FOLDER)
+
+# An optional folder of mixed files, which are told apart by their names.
+DOWNLOADS_FOLDER = "downloads"
 
 
 @dataclass(frozen=True)
 class FeedInputs:
     """The input below ``root``: real files in the landing folders, of which a missing one is an error.
 
+    ``folders`` moves some of them elsewhere, such as ``{"bank2": "hdfs:///acquirer/reports"}``.
+
     Input may also have been recorded in the tables ``landing_files``, ``sheet_rows``, ``bill_lines`` and
-    ``api_pages``. Where ``root`` has such a table, it takes the place of the files.
+    ``api_pages``. Where ``root`` has such a table, it takes the place of the folders that were not moved.
     """
 
     spark: SparkSession
     root: str
+    folders: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.folders) - {*FEED_FOLDERS, DOWNLOADS_FOLDER}:
+            raise ValueError(f"unknown landing folders: {', '.join(sorted(unknown))}")
+
+    def listing(self) -> DataFrame:
+        """Every file of all landing folders and their subfolders. No file is opened."""
+        return self._everywhere(lambda folders: stacked(map(LandingFolder.listing, folders)))
 
     def all_files(self) -> DataFrame:
-        """The files of all landing folders."""
-        if self._is_recorded("landing_files"):
-            return read_input(self.spark, self.root, "landing_files")
-        return read_folders(self.spark, self.root, BANK1_FOLDER, BILLS_FOLDER, SETTLEMENTS_FOLDER, BANK3_FOLDER)
+        """The same files, each whole in one row."""
+        return self._everywhere(lambda folders: stacked(map(LandingFolder.whole_files, folders)))
+
+    def all_csv_files(self) -> DataFrame:
+        """The CSV files among them, in the form that ``csv_grid`` takes."""
+        return self._everywhere(read_csv_folders).where(named_like(CSV))
 
     def csv_files(self, folder: str) -> DataFrame:
         """The CSV files directly inside one landing folder."""
-        if self._is_recorded("landing_files"):
-            return self.all_files().where((F.col("folder") == folder) & named_like(CSV))
-        return read_csv_folder(self.spark, self.root, folder)
+        if self._is_recorded("landing_files", folder):
+            files = read_input(self.spark, self.root, "landing_files")
+            return files.where((F.col("folder") == folder) & named_like(CSV))
+        return read_csv_folders([self._folder(folder)])
 
     def bank1_rows(self) -> Decoded:
         """The rows of the bank 1 statements, whether they were exported as workbooks or as CSV."""
-        if self._is_recorded("sheet_rows"):
+        if self._is_recorded("sheet_rows", BANK1_FOLDER):
             workbooks, exports = self._already_decoded("sheet_rows"), []
         else:
-            workbooks = decode_workbooks(read_folders(self.spark, self.root, BANK1_FOLDER))
+            workbooks = decode_workbooks(self._folder(BANK1_FOLDER).whole_files(WORKBOOKS))
             exports = [export_grid(self.csv_files(BANK1_FOLDER), "file_name").drop("file_id")]
         return Decoded(stacked([dealt_out(workbooks.rows, "file_name"), *exports]), workbooks.problems)
 
     def bill_lines(self) -> Decoded:
         """The lines of the card bills."""
-        if self._is_recorded("bill_lines"):
+        if self._is_recorded("bill_lines", BILLS_FOLDER):
             return self._already_decoded("bill_lines")
-        return decode_pdfs(read_folders(self.spark, self.root, BILLS_FOLDER))
+        return decode_pdfs(self._folder(BILLS_FOLDER).whole_files(PDF))
 
     def recorded_pages(self) -> DataFrame:
         """The recorded answers of the point-of-sale service."""
         return read_for_parsing(self.spark, self.root, "api_pages")
 
-    def _is_recorded(self, name: str) -> bool:
-        return Folder(self.spark, f"{self.root}/{name}.parquet").exists()
+    def _everywhere(self, read: Callable[[list[LandingFolder]], DataFrame]) -> DataFrame:
+        if self._is_recorded("landing_files", *self.folders):
+            return read_input(self.spark, self.root, "landing_files")
+        names = list(FEED_FOLDERS)
+        if DOWNLOADS_FOLDER in self.folders or Folder(self.spark, self.root).resolve(DOWNLOADS_FOLDER).exists():
+            names.append(DOWNLOADS_FOLDER)
+        return read([folder for name in names for folder in self._folder(name).with_subfolders()])
+
+    def _folder(self, name: str) -> LandingFolder:
+        return LandingFolder(self.spark, self.root, self.folders.get(name, name), name)
+
+    def _is_recorded(self, name: str, *folders: str) -> bool:
+        return self.folders.keys().isdisjoint(folders) and Folder(self.spark, f"{self.root}/{name}.parquet").exists()
 
     def _already_decoded(self, name: str) -> Decoded:
         no_problems = no_rows(self.spark, "file_name string, problem string")

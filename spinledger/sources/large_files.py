@@ -1,4 +1,9 @@
-"""Read CSV files of any size, in parts that each hold whole records."""
+"""Read CSV files of any size in chunks of whole lines, which is the form that ``csv_grid`` takes.
+
+Every file goes this one way, so its records never depend on its size or on where Spark splits it.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,60 +11,60 @@ from pyspark.sql import functions as F
 from spinledger.operators.running import row_block
 from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize
-from spinledger.sources.delimited import SAMPLE_LINES
-from spinledger.sources.landing import CSV, as_text, named_like, read_folders, scan_folder
-
-# A file up to this size is read by a single task.
-WHOLE_FILE_BYTES = 32 << 20
+from spinledger.sources.delimited import SAMPLE_LINES, joined_in_order
+from spinledger.sources.landing import CSV, LandingFolder, as_text
 
 _FILE = ("file_id", "folder", "file_name")
 
 
-def read_csv_folder(
-    spark: SparkSession, root: str, folder: str, encoding: str = "UTF-8", whole_up_to: int = WHOLE_FILE_BYTES
+def read_csv_folders(folders: Iterable[LandingFolder], encoding: str = "UTF-8") -> DataFrame:
+    """The CSV files directly inside some folders, as ``in_chunks`` gives them."""
+
+    def lines(folder: LandingFolder) -> DataFrame:
+        return folder.read(folder.spark.read.format("text").option("lineSep", "\n"), CSV, *_line(encoding))
+
+    return in_chunks(stacked(map(lines, folders)))
+
+
+def read_csv_folder(spark: SparkSession, root: str, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """Like ``read_csv_folders``, for one folder. If it is missing, that is an error."""
+    return read_csv_folders([LandingFolder(spark, root, folder)], encoding)
+
+
+def watch_folder(
+    spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """The CSV files directly inside a folder, in the form that ``csv_grid`` takes.
+    """The lines of a folder's files as a stream, each file once and in one batch, for ``in_chunks``.
+
+    A file counts as arrived once its name does not start with a dot or an underscore.
+    """
+    # By default Spark ignores a file dated a week before the newest one, as a copied file may be.
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return LandingFolder(spark, root, folder).scan(reader, *_line(encoding))
+
+
+def in_chunks(lines: DataFrame) -> DataFrame:
+    """Join neighbouring lines. A file gives one row per ``chunk``, numbered from 1, or one without content if empty.
 
-    A large file is read by many tasks and gives many rows. Each has a part of it as ``content``, the
-    number of ``lines_before`` that part, and the file's first lines as ``head``.
+    Each row has its lines as ``content``, and the first lines of its file as ``head``.
     """
-    files = read_folders(spark, root, folder, encoding=encoding).where(named_like(CSV)).drop("data")
-    large = F.col("file_size") > whole_up_to
-    if files.where(large).isEmpty():
-        return files
-    line = as_text(F.col("value").cast("binary"), encoding).alias("line")
-    reader = spark.read.format("text").option("lineSep", "\n")
-    lines = scan_folder(spark, reader, root, folder, F.col("_metadata.file_block_start"), line)
-    whole = files.where(~large).selectExpr(*_FILE, "content", "content AS head", "0L AS lines_before")
-    return stacked([whole, _parts(lines.where(large & named_like(CSV)))])
-
-
-def _parts(lines: DataFrame) -> DataFrame:
-    """Join neighbouring lines into chunks, and attach a chunk that starts inside quotes to the one before."""
     chunks = materialize(
         lines.withColumn("place", F.monotonically_increasing_id())
-        .groupBy(*_FILE, F.struct("file_block_start", row_block("place").alias("block")).alias("chunk"))
-        .agg(F.count("*").alias("lines"), _joined("line", "place").alias("text"))
+        .groupBy(*_FILE, F.struct("file_block_start", row_block("place").alias("block")).alias("position"))
+        .agg(joined_in_order(F.concat("line", F.lit("\n")), "place").alias("content"))
     )
-    in_order = Window.partitionBy("file_id").orderBy("chunk")
-    outside_quotes = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
-    lines_before = F.sum("lines").over(in_order) - F.col("lines")
-    openings = F.concat_ws("\n", *[F.lead("opening", ahead).over(in_order) for ahead in range(SAMPLE_LINES)])
+    in_order = Window.partitionBy("file_id").orderBy("position")
+    opening = F.regexp_extract("content", rf"^(?:[^\n]*+\n){{0,{SAMPLE_LINES}}}", 0)
+    openings = F.concat_ws("", *[F.lead("opening", ahead).over(in_order) for ahead in range(SAMPLE_LINES)])
     index = (
-        chunks.withColumns(
-            {"quotes": F.regexp_count("text", F.lit('"')), "opening": F.substring_index("text", "\n", SAMPLE_LINES)}
-        )
-        .withColumns({"starts_part": F.when(outside_quotes, lines_before), "openings": openings})
-        .select(
-            "file_id",
-            "chunk",
-            F.max("starts_part").over(in_order).alias("lines_before"),
-            F.first("openings").over(in_order).alias("head"),
-        )
+        chunks.select("file_id", "position", opening.alias("opening"))
+        .withColumns({"chunk": F.row_number().over(in_order), "openings": openings})
+        .select("file_id", "position", "chunk", F.first("openings").over(in_order).alias("head"))
     )
-    parts = chunks.join(index, ["file_id", "chunk"]).groupBy(*_FILE, "head", "lines_before")
-    return parts.agg(F.concat(_joined("text", "chunk"), F.lit("\n")).alias("content"))
+    return chunks.join(index, ["file_id", "position"]).drop("position")
 
 
-def _joined(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+def _line(encoding: str) -> tuple[Column, Column]:
+    return F.col("_metadata.file_block_start"), as_text(F.col("value").cast("binary"), encoding).alias("line")

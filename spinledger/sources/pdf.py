@@ -7,11 +7,16 @@ from collections.abc import Iterator
 from io import BytesIO
 
 _LINK = rb"(\d+)\s+\d+\s+R"
-_TOKEN = re.compile(rb"\((?:\\.|\([^()]*\)|[^\\()])*\)|<[\da-fA-F\s]*>|/[^\s/\[(<]*|[-+.\d]+|[A-Za-z'*]+", re.DOTALL)
+_TOKEN = re.compile(rb"\((?:\\.|\([^()]*\)|[^\\()])*\)|<[\da-fA-F\s]*>|/[^\s/\[(<]*|[-+.\d]+|[A-Za-z'\"*]+", re.DOTALL)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 
 # Features that change what the bytes of a string mean, or where objects are found.
-_NOT_PLAIN = re.compile(rb"/(?:Encrypt|ObjStm|Type0|ToUnicode|Differences)\b")
+_NOT_PLAIN = re.compile(rb"/(?:Encrypt|ObjStm|Type0|ToUnicode|Differences)\b|/Rotate\s+-?[1-9]")
+
+# Text is placed only while these matrices start so: nothing scales, flips or turns it, or moves the page under it.
+_UPRIGHT = {b"Tm": [1, 0, 0, 1], b"cm": [1, 0, 0, 1, 0, 0]}
+_NOT_PLACEABLE = (b"Do", b'"')
+_NEEDS_LIBRARY = "this PDF needs pdfplumber on the executors"
 
 # A gap between pieces of text, in thousandths of the font size, that counts as a space.
 _WORD_GAP = 200
@@ -21,7 +26,7 @@ def text_lines(data: bytes) -> list[str]:
     """The non-blank lines of all pages, top to bottom.
 
     ``pdfplumber`` is used where it is installed. Without it only plain PDFs can be read, those with
-    upright text in standard fonts; others raise rather than give garbled text.
+    untransformed text in standard fonts; others raise rather than give garbled text.
     """
     try:
         import pdfplumber
@@ -38,7 +43,7 @@ def _plain_pages(data: bytes) -> Iterator[bytes]:
     if not data.startswith(b"%PDF-"):
         raise ValueError("not a PDF")
     if _NOT_PLAIN.search(data):
-        raise ValueError("this PDF needs pdfplumber on the executors")
+        raise ValueError(_NEEDS_LIBRARY)
     objects = dict(re.findall(rb"(\d+)\s+\d+\s+obj\b(.*?)endobj", data, re.DOTALL))
 
     def linked(source: bytes, key: bytes) -> list[bytes]:
@@ -70,6 +75,8 @@ def _page_lines(instructions: bytes) -> list[str]:
         elif token[0] in b"-+.0123456789":
             operands.append(float(token))
         elif not token.startswith(b"/"):
+            if token in _NOT_PLACEABLE or token in _UPRIGHT and operands[: len(_UPRIGHT[token])] != _UPRIGHT[token]:
+                raise ValueError(_NEEDS_LIBRARY)
             if token == b"BT":
                 x = y = 0.0
             elif token == b"Tm":
@@ -79,7 +86,7 @@ def _page_lines(instructions: bytes) -> list[str]:
             elif token in (b"T*", b"'"):
                 y -= leading
             if token in (b"TL", b"TD"):
-                leading = abs(operands[-1])
+                leading = operands[-1] if token == b"TL" else -operands[-1]
             if token in (b"Tj", b"TJ", b"'"):
                 shown = [piece if isinstance(piece, str) else " " * (-piece > _WORD_GAP) for piece in operands]
                 lines[-round(y)][x] += "".join(shown)

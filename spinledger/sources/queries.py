@@ -1,35 +1,36 @@
 """What the readers make of the landing folders or recorded input in a folder, without landing anything."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.grids import header_names, table_records
-from spinledger.runtime.frames import log_findings
+from spinledger.runtime.findings import report_findings
+from spinledger.runtime.frames import stacked
 from spinledger.sources import bills, pos_pages, statements
 from spinledger.sources.delimited import with_delimiter
-from spinledger.sources.exports import export_records, read_sources
+from spinledger.sources.exports import all_cells, read_sources
 from spinledger.sources.feeds import BANK3_FOLDER, FeedInputs
-from spinledger.sources.landing import BANK3_STATEMENTS, CSV, named_like, route
-
-log = logging.getLogger(__name__)
+from spinledger.sources.landing import BANK3_STATEMENTS, SOURCE_WORDS, route
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source each file of the landing folders belongs to, and whether it is read."""
-    return route(_files(spark, data_dir)).select("file_id", "file_name", "source", "decision")
+    return route(FeedInputs(spark, data_dir).listing()).select("file_id", "file_name", "source", "decision")
 
 
 def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delimiter of every CSV file."""
-    return with_delimiter(_files(spark, data_dir).where(named_like(CSV))).select("file_id", "delimiter", "fallback")
+    files = FeedInputs(spark, data_dir).all_csv_files()
+    openings = files.where("chunk = 1") if "chunk" in files.columns else files
+    return with_delimiter(openings).select("file_id", "delimiter", "fallback")
 
 
 def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named cells of the CSV exports of every source that has no reader of its own."""
-    files = route(_files(spark, data_dir)).where(f"decision = 'read' AND source != '{BANK3_STATEMENTS}'")
-    return _named_cells(export_records(files, "source"), "source", "file_id")
+    """Combine the CSV exports of each source that has no reader of its own into one table, and list all cells."""
+    sources = [source for source in SOURCE_WORDS if source != BANK3_STATEMENTS]
+    tables = read_sources(FeedInputs(spark, data_dir).all_csv_files(), sources=sources)
+    records = stacked(all_cells(table).withColumn("source", F.lit(source)) for source, table in tables.items())
+    return _named_cells(records, "source", "file_id")
 
 
 def clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +44,16 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_marker_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed entries of the bank 3 statements. Rejected files are logged with what they lack."""
+    """The typed entries of the bank 3 statements. Rejected files are reported with what they lack."""
     read = statements.read_statements(FeedInputs(spark, data_dir).csv_files(BANK3_FOLDER))
-    log_findings(log, "rejected statements", read.rejected)
+    report_findings("rejected_statements", read.rejected)
     return statements.numbered(read.entries)
 
 
 def parse_files_with(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preambles of the bank 3 statements, read by a parser registered for that source."""
     parsers = {BANK3_STATEMENTS: statements.PREAMBLE_PARSER}
-    return read_sources(_files(spark, data_dir), parsers, sources=list(parsers))[BANK3_STATEMENTS]
+    return read_sources(FeedInputs(spark, data_dir).all_files(), parsers, sources=list(parsers))[BANK3_STATEMENTS]
 
 
 def bill_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +67,11 @@ def extract_bill_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the point-of-sale service. Failed runs give none, and are logged with their status."""
+    """The records of the point-of-sale service. Failed runs give none, and are reported with their status."""
     paged = pos_pages.read_pages(FeedInputs(spark, data_dir).recorded_pages())
-    log_findings(log, "failed runs", paged.failures)
+    report_findings("failed_requests", paged.failures)
     return pos_pages.with_record_id(paged.records).select(*pos_pages.PLACE, "record_id", "payload")
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FeedInputs(spark, data_dir).all_files()
-
-
 def _named_cells(records: DataFrame, *labels: str) -> DataFrame:
     return records.select(*labels, "row_no", F.explode("record").alias("column_name", "cell"))

@@ -12,12 +12,16 @@ Cells = list[str | None]
 _ZIP_SIGNATURE = b"PK"
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
+# The ids of the built-in formats for dates and times, and what gives away a custom one outside its literal parts.
+_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
+_DATE_CODE = re.compile(r'(?:"[^"]*"|\[[^]]*]|\\.|[^"[\\])*?[dmyhs]', re.IGNORECASE)
+
 
 def first_sheet(data: bytes) -> Iterator[Cells]:
     """The rows of the first sheet from row 1, empty rows included. An empty cell is None.
 
     The format is told by the content. The zipped format is read here and gives each cell's stored
-    text, so a cell typed as a date gives its day number. The older binary format needs ``xlrd``.
+    text. A cell typed as a date stores only a day number, so it raises. The older binary format needs ``xlrd``.
     """
     return _zipped_sheet(data) if data.startswith(_ZIP_SIGNATURE) else _binary_sheet(data)
 
@@ -44,19 +48,26 @@ def _zipped_sheet(data: bytes) -> Iterator[Cells]:
         links = {link.get("Id"): link.get("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
         tabs = [link for tab in elements("workbook.xml", "sheet") for name, link in tab.items() if name.endswith("}id")]
         shared = [_text(item) for part in links.values() if "sharedStrings" in part for item in elements(part, "si")]
+        styles = [part for part in links.values() if "styles" in part]
+        codes = {each.get("numFmtId"): each.get("formatCode") for part in styles for each in elements(part, "numFmt")}
+        dated = _DATE_FORMATS | {number for number, code in codes.items() if _DATE_CODE.match(code)}
+        formats = [style.get("numFmtId") for part in styles for table in elements(part, "cellXfs") for style in table]
+        date_styles = {str(style) for style, number in enumerate(formats) if number in dated}
         rows_given = 0
         for row in elements(links[tabs[0]], "row"):
             row_no = int(row.get("r", rows_given + 1))
             yield from ([] for _ in range(rows_given + 1, row_no))
-            yield _cells(row, shared)
+            yield _cells(row, shared, date_styles)
             rows_given = row_no
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
+def _cells(row: ElementTree.Element, shared: list[str], date_styles: set[str]) -> Cells:
     cells: Cells = []
     for cell in row.findall("c"):
         cells += [None] * (_column_no(cell.get("r", "").rstrip("0123456789")) - 1 - len(cells))
         stored = _text(cell.find("is")) if cell.get("t") == "inlineStr" else cell.findtext("v")
+        if stored and (cell.get("t") == "d" or cell.get("t", "n") == "n" and cell.get("s", "0") in date_styles):
+            raise ValueError(f"cell {cell.get('r', '')} is typed as a date; export dates as text")
         cells.append((shared[int(stored)] if stored and cell.get("t") == "s" else stored) or None)
     return cells
 

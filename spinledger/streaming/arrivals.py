@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.plans.ingest import land_exports
 from spinledger.sources.landing import CSV, named_like
+from spinledger.sources.large_files import in_chunks
 from spinledger.storage.raw import RawTable
 from spinledger.streaming.batches import start_batches
 
@@ -29,11 +30,11 @@ SETTLEMENT_REPORTS = NamePattern("bank2", "recebimentos")
 
 
 def land_arrivals(
-    files: DataFrame, raw: RawTable, folder: str, names: NamePattern = SETTLEMENT_REPORTS, every: str | None = None
+    lines: DataFrame, raw: RawTable, folder: str, names: NamePattern = SETTLEMENT_REPORTS, every: str | None = None
 ) -> StreamingQuery:
-    """Append the new content of a stream of files to a raw table, keeping the stream's progress in ``folder``.
+    """Append the new content of a watched folder to a raw table, keeping the stream's progress in ``folder``.
 
     The raw table itself is the memory of what is known, so nothing is ever forgotten.
     """
-    wanted = files.where(names.matches()).drop("data")
-    return start_batches(wanted, folder, lambda batch, _: land_exports(raw, batch), every)
+    wanted = lines.where(names.matches())
+    return start_batches(wanted, folder, lambda batch, _: land_exports(raw, in_chunks(batch)), every)

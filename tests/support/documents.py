@@ -5,23 +5,26 @@ from io import BytesIO
 from zipfile import ZipFile
 
 
-def workbook(rows):
+def workbook(rows, number_format="General"):
     """A zipped workbook whose first tab holds the rows as shared strings, leaving out empty cells and rows."""
-    strings = list(dict.fromkeys(cell for row in rows for cell in row if cell))
+    strings = list(dict.fromkeys(cell for row in rows for cell in row if isinstance(cell, str)))
+
+    def cell_xml(name, cell):
+        kind, stored = ('t="s"', strings.index(cell)) if isinstance(cell, str) else ('s="1"', cell)
+        return f'<c r="{name}" {kind}><v>{stored}</v></c>'
 
     def row_xml(row_no, row):
-        cells = (
-            f'<c r="{"ABCDEFGHIJ"[at]}{row_no}" t="s"><v>{strings.index(cell)}</v></c>'
-            for at, cell in enumerate(row)
-            if cell
-        )
+        cells = (cell_xml(f"{'ABCDEFGHIJ'[at]}{row_no}", cell) for at, cell in enumerate(row) if cell)
         return f'<row r="{row_no}">{"".join(cells)}</row>' if any(row) else ""
 
     targets = {"a": "worksheets/sheet1.xml", "b": "/xl/worksheets/sheet2.xml", "s": "sharedStrings.xml"}
+    targets["t"] = "styles.xml"
+    styles = '<cellXfs><xf/><xf numFmtId="164"/></cellXfs>'
     parts = {
         "workbook.xml": '<sheets xmlns:r="links"><sheet r:id="b"/><sheet r:id="a"/></sheets>',
         "_rels/workbook.xml.rels": "".join(f'<Relationship Id="{key}" Target="{to}"/>' for key, to in targets.items()),
         "sharedStrings.xml": "".join(f"<si><r><t>{text[:1]}</t></r><r><t>{text[1:]}</t></r></si>" for text in strings),
+        "styles.xml": f'<numFmt numFmtId="164" formatCode="{number_format}"/>{styles}',
         "worksheets/sheet1.xml": "<sheetData/>",
         "worksheets/sheet2.xml": f"<sheetData>{''.join(row_xml(*row) for row in enumerate(rows, 1))}</sheetData>",
     }

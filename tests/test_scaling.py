@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.cli import QUERIES
 from spinledger.models import silver
 from spinledger.models.categories import with_rule
 from spinledger.models.tables import Tables
@@ -13,6 +12,7 @@ from spinledger.operators.grids import table_records
 from spinledger.operators.lookups import absent_from, among, hot_keys, lookup
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.scratch import materialize, write_measured
+from spinledger.sources.exports import export_records
 from spinledger.sources.inputs import read_input
 from spinledger.storage.warehouse import Warehouse
 from tests.support.rows import assert_rows
@@ -44,7 +44,7 @@ def test_a_payload_is_parsed_once(spark, odd_dir, plan_of, model):
 
 
 def test_csv_files_are_split_once_for_all_cleaning_steps(spark, odd_dir, plan_of):
-    assert plan_of(QUERIES["scan_csv_exports"](spark, odd_dir)).count("FileScan") == 1
+    assert plan_of(export_records(read_input(spark, odd_dir, "landing_files"))).count("FileScan") == 1
 
 
 def test_matching_rules_does_not_shuffle(spark, odd_dir, plan_of):

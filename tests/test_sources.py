@@ -1,7 +1,9 @@
 """Reading real folders, binary documents and the service. All contents, and the API key, are made up for the tests."""
 
 import json
+import sys
 from datetime import date, datetime
+from io import BytesIO
 from urllib.error import HTTPError
 
 import pytest
@@ -13,6 +15,7 @@ from spinledger.sources.landing import BANK3_STATEMENTS, read_folders
 from spinledger.sources.large_files import read_csv_folder
 from spinledger.sources.parsers import FileParser
 from spinledger.sources.pdf import text_lines
+from spinledger.sources.workbook import first_sheet
 from tests.support.documents import page, pdf, workbook
 from tests.support.rows import assert_rows, table, values, write_files
 from tests.support.samples import BILL, EXPORT, STATEMENT, echoing_service
@@ -43,7 +46,7 @@ def test_each_source_gets_one_table_from_its_parser_or_the_default_cleaning(spar
     read = exports.read_sources(read_folders(spark, tmp_path, "in"), {BANK3_STATEMENTS: letters})
     assert list(read) == ["bank1_contacorrente", BANK3_STATEMENTS]
     assert_rows(read[BANK3_STATEMENTS].drop("file_id"), [(0, "a"), (1, "b")])
-    lines = read["bank1_contacorrente"].drop("_file_id", "_row_no")
+    lines = read["bank1_contacorrente"].drop("_file_id", "_row_no", "_other_cells")
     assert lines.columns == ["agencia", "credito", "data", "debito", "descricao", "documento", "historico", "saldo"]
     expected = [(None, "05/03/2025", "8,00"), (None, "06/03/2025", None), ("7", "07/03/2025", None)]
     assert_rows(lines.select("agencia", "data", "debito"), expected)
@@ -77,10 +80,10 @@ def test_large_files_give_the_same_records_when_read_in_parts(spark, tmp_path, c
     def records(files):
         return values(exports.export_records(files).orderBy("file_id", "row_no"), "record")
 
-    parts = read_csv_folder(spark, tmp_path, "in", whole_up_to=100)
-    assert 5 < parts.count() < 25
+    parts = read_csv_folder(spark, tmp_path, "in")
+    assert parts.count() > 20
     expected = [{"n": str(n), "text": f'a "{n}"\r\n\n;b'} for n in range(300)] + [{"n": "7", "text": "b"}]
-    assert records(parts) == records(read_csv_folder(spark, tmp_path, "in")) == expected
+    assert records(parts) == records(read_folders(spark, tmp_path, "in")) == expected
 
 
 def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path, configure):
@@ -111,6 +114,26 @@ def test_pieces_of_a_pdf_line_are_joined_from_left_to_right():
     assert text_lines(pdf(drawn)) == ["Sabão (1) 9,90", "a (b)", "ok"]
 
 
+@pytest.mark.parametrize(
+    "drawn",
+    [
+        "q 1 0 0 1 40 700 cm BT (first line) Tj ET Q q 1 0 0 1 40 680 cm BT (second line) Tj ET Q",
+        "1 0 0 -1 0 842 cm BT 40 20 Td (top) Tj 0 20 Td (bottom) Tj ET",
+        "BT 40 0 0 40 40 700 Tm (first line) Tj 0 -0.4 Td (second line) Tj ET",
+    ],
+)
+def test_pdf_text_that_cannot_be_placed_is_refused(monkeypatch, drawn):
+    monkeypatch.setitem(sys.modules, "pdfplumber", None)
+    with pytest.raises(ValueError, match="needs pdfplumber"):
+        text_lines(pdf(drawn))
+
+
+def test_a_cell_typed_as_a_date_is_refused_and_a_number_is_not():
+    assert list(first_sheet(workbook([["a", 45721]], number_format="[Red]0.00"))) == [["a", "45721"]]
+    with pytest.raises(ValueError, match="B1 is typed as a date"):
+        list(first_sheet(workbook([["a", 45721]], number_format="dd/mm/yyyy")))
+
+
 def test_a_workbook_keeps_its_empty_rows_and_cells(spark, tmp_path):
     write_files(tmp_path / "in", {"a.xls": workbook([[], ["a_x000D_", None, "é"], [], ["é"]]), "b.xlsx": "PK broken"})
     decoded = documents.decode_workbooks(read_folders(spark, tmp_path, "in"))
@@ -125,7 +148,7 @@ def test_the_live_service_is_read_like_recorded_pages(spark, monkeypatch):
     windows = api_windows(no_sales, now=datetime(2024, 7, 1), modes=["incremental"], companies=["A", "B"])
     service = pos_service.PosService("https://pos.example.test", connections=2, transport=echoing_service)
     paged = pos_pages.read_pages(pos_service.fetch_pages(pos_service.plan_requests(windows), service))
-    assert_rows(paged.failures.drop("run_id"), [("maquinas", 0, 0, 500)])
+    assert_rows(paged.failures.drop("run_id"), [("maquinas", 0, 0, 500, "busy")])
     asked = {(row.entity, row.window_no, row.page_no): json.loads(row.payload) for row in paged.records.collect()}
     paged_requests = [("vendas", 0), ("vendas", 1), ("maquinas", 0), ("clientes", 0)]
     assert set(asked) == {("lavanderias", 0, 0), *((*request, n) for request in paged_requests for n in (0, 1))}
@@ -142,14 +165,19 @@ def test_the_live_service_is_read_like_recorded_pages(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("error", "status"), [(HTTPError("", 429, "", None, None), 429), (TimeoutError(), pos_service.NO_ANSWER)]
+    ("error", "answer"),
+    [
+        (HTTPError("", 429, "", None, None), (429, None)),
+        (HTTPError("", 403, "", None, BytesIO(b"key expired")), (403, "key expired")),
+        (TimeoutError(), (pos_service.NO_ANSWER, None)),
+    ],
 )
-def test_a_request_that_fails_gives_a_status(monkeypatch, error, status):
+def test_a_request_that_fails_gives_a_status_and_the_reason(monkeypatch, error, answer):
     def refuse(request, timeout):
         raise error
 
     monkeypatch.setattr(pos_service, "urlopen", refuse)
-    assert pos_service.http_get("https://pos.example.test", {}, 1) == (status, None)
+    assert pos_service.http_get("https://pos.example.test", {}, 1) == answer
 
 
 def test_without_a_mark_an_incremental_run_starts_at_the_beginning(spark):
