@@ -115,4 +115,5 @@ def _packets(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     table = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     starts = np.flatnonzero(run_starts(buckets[order]))
     packets = [table[start:end].T.copy().tobytes() for start, end in pairwise([*starts, len(table)])]
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), "packet": pa.array(packets, pa.binary())})
+    layout = pa.schema({"bucket": pa.int32(), "packet": pa.binary()})
+    return pa.record_batch([buckets[order[starts]], packets], schema=layout)

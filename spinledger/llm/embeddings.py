@@ -98,7 +98,8 @@ def _leaves(items: DataFrame, threshold: float, forest: Forest) -> DataFrame:
         "*", f"explode(sequence(0, {forest.trees - 1})) AS tree"
     )
     heights = f"slice(all_heights, tree * {passes * levels} + 1, {passes * levels}) AS heights"
-    places = materialize(places.selectExpr("item", "size(vector) AS weight", "xxhash64(family, tree) AS block", heights))
+    root = "xxhash64(family, tree) AS block"
+    places = materialize(places.selectExpr("item", "size(vector) AS weight", root, heights))
     for _ in range(passes):
         places = materialize(_descend(places, forest.spill * sqrt(2 - 2 * threshold), forest))
     return places.drop("heights")
@@ -109,7 +110,7 @@ def _descend(places: DataFrame, overlap: float, forest: Forest) -> DataFrame:
     hot = hot_keys(places, "block")
     large = places.groupBy("block").count().where(F.col("count") > forest.leaf_size)
     sample = lookup(places, large, ["block"], how="inner", spread_by=["item"], hot=hot).where(
-        F.pmod(F.xxhash64("heights"), F.col("count")) < forest.sample
+        F.pmod(F.xxhash64("item", "block"), F.col("count")) < forest.sample
     )
     subtrees = sample.groupBy("block").applyInArrow(
         lambda node: _fit_subtree(node, overlap, forest), "block bigint, cuts array<double>"

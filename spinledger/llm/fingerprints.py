@@ -67,7 +67,8 @@ def locate_edits(before: DataFrame, after: DataFrame, key: str = "doc_id", tree:
     with several earlier trees is compared with them all.
     """
     old, new = (
-        rows.select(F.col(key).alias("id"), F.col(tree).alias("node")).where("id IS NOT NULL") for rows in (before, after)
+        rows.select(F.col(key).alias("id"), F.col(tree).alias("node")).where("id IS NOT NULL")
+        for rows in (before, after)
     )
     new = _unmatched(new, old).select("id", F.posexplode("node.sections").alias("section_no", "node"))
     old = old.select("id", F.explode("node.sections").alias("node"))

@@ -20,4 +20,5 @@ def is_held_out(key: str) -> Column:
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` of the documents that are labelled good and not held out."""
-    return read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out("doc_id")).select("doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~is_held_out("doc_id")).select("doc_id")

@@ -5,6 +5,7 @@ always personal data. Boosted trees judge the others by format and context, and
 probability reaches the threshold of its kind.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,6 @@ from spinledger.llm.boosting import BoostedTrees, fit_boosted_trees
 from spinledger.llm.columns import let, readable, running, with_fields
 from spinledger.llm.pii_candidates import KINDS, candidates, features
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 @dataclass(frozen=True)
 class PiiModel:
@@ -118,7 +117,9 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def rewrite(wide: Column, reach: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            # The decoder swallows one leading mark, which must not be a character of the text.
+            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))

@@ -73,10 +73,10 @@ GENERATORS = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
     Generator("email", rf"(?<!{_WIDE_LOCAL}){_WIDE_LOCAL}++{_AT}[\p{{L}}0-9-]++(?:{_DOT}[\p{{L}}0-9-]++)++"),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])"),
-    Generator("card", r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5})(?!\w)"),
+    Generator("card", r"(?<!\w)(?:\d{13,19}+|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5})(?!\w)"),
     Generator("phone", r"(?<![\w+])\+?(?:[0-9]{1,3} ?)?\([0-9]{2,5}\) ?[0-9]{3,5}[ .-]?[0-9]{3,5}(?!\w)"),
     Generator("phone", r"(?<![\w+.-])(?=[0-9 .+-]{8})\+?[0-9]{1,13}+(?:[ .-][0-9]{2,8}+(?!\w)){0,5}(?!\w|[.-][0-9])"),
-    Generator("national_id", r"(?<![\w.-])[0-9]{3}(?:[ -]?[0-9]{2}[ -]?[0-9]{4}|\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2})(?![\w-])"),
+    Generator("national_id", r"(?<![\w.-])\d{3}(?:[ -]?\d{2}[ -]?\d{4}|\.?\d{3}\.?\d{3}-?\d{2})(?![\w-])"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])(?=[0-9_+-]*+[A-Za-z])[\w+-]{20,}+={0,2}"),
     Generator("secret", r"""(?<=(?i:password|passwd|pwd)["']? ?[:=] ?["']?)[^\s"']{6,}+"""),

@@ -36,7 +36,8 @@ _PHONE = ("phone: ", "Tel. ", "call ", "mobile ", "fax ", "WhatsApp ", "telefone
 _CARD = ("card number ", "Visa ", "credit card: ", "cartão ", "paid by debit card ")
 _PERSON = ("SSN ", "social security number: ", "CPF ", "tax id ")
 _SECRET = ('token = "', "API_KEY=", "secret: ", "Bearer ", "access key ", 'TOKEN = "', "credentials '")
-_GOODS = ("order ", "order #", "invoice no. ", "tracking number ", "serial ", "SKU ", "ticket ", "ref: ", "item ", "EAN ")
+_ORDERS = ("order ", "order #", "invoice no. ", "tracking number ")
+_GOODS = (*_ORDERS, "serial ", "SKU ", "ticket ", "ref: ", "item ", "EAN ")
 _DIGEST = ("commit ", "sha256: ", "md5 ", 'checksum = "', "revision ", "file hash ", "build ")
 _NUMBER = ("total ", "price: ", "population of ", "amount ", "$", "score ")
 _TIME = ("date: ", "timestamp ", "at time ", "updated ")
@@ -44,24 +45,27 @@ _TIME = ("date: ", "timestamp ", "at time ", "updated ")
 _CARDS = ("#" * 16, "#" * 16, "4" + "#" * 15, "37" + "#" * 13, "#### #### #### ####", "####-####-####-####")
 _BARE_NUMBERS = ("#" * 8, "#" * 9, "#" * 10, "#" * 11, "#" * 12)
 _HASHES = ("~" * 32, "~" * 40, "~" * 64)
+_IDENTIFIERS = ("~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "?????_??????_20##_?????", "???-????-#-???????-?????")
+_LONG_ADDRESSES = ("2001:db8:~~~~:~~~~:~~~:~~~~:~~:~~~~", "2a0~:~~~~:~~~::~~~~", "fe80::~~~~:~~~~:~~~~")
+_ACCOUNTS = ("DE" + "#" * 20, "GB## ^^^^ #### #### #### ##", "ES## #### #### #### #### ####")
 
 _FORMS = (
     _Form("email", ("????? [at] ?????? [dot] com", "???.????(at)?????.org", "????## @ ?????.net"), _MAIL),
     _Form("email", ("???é?@?????.fr", "??ü???.##@????#.???????.com", "?????@??????.com", "?.????@??ö??.de"), _MAIL),
-    _Form("ip", ("2001:db8:~~~~:~~~~:~~~:~~~~:~~:~~~~", "2a0~:~~~~:~~~::~~~~", "fe80::~~~~:~~~~:~~~~"), ("IP ", "host ")),
+    _Form("ip", _LONG_ADDRESSES, ("IP ", "host ")),
     _Form("card", (*_CARDS, "####.####.####.####", "3### ###### #####"), _CARD),
     _Form("phone", ("(###) ###-####", "+# (###) ###-####", "(##) #####-####", "###-###-####", "###.###.####"), _PHONE),
     _Form("phone", ("0## #### ####", "0# ## ## ## ##", "+## ## ########", "+###########", "0### #######"), _PHONE),
     _Form("phone", ("##########", "0##########", "### ### ###", "####-####", "###-####"), _PHONE, needs_cue=True),
     _Form("national_id", ("###-##-####", "###.###.###-##"), _PERSON),
     _Form("national_id", ("#" * 9, "#" * 11, "### ## ####"), _PERSON, needs_cue=True),
-    _Form("iban", ("DE" + "#" * 20, "GB## ^^^^ #### #### #### ##", "ES## #### #### #### #### ####"), ("IBAN ", "account ")),
+    _Form("iban", _ACCOUNTS, ("IBAN ", "account ")),
     _Form("secret", ("AKIA^^#^^^^#^^^#^^^^", "???_#" + "*" * 35, "??-#" + "*" * 31, "??_live_#" + "*" * 23), _SECRET),
     _Form("secret", (*_HASHES, "#" + "*" * 31, "#" + "*" * 42 + "=", "#^" * 20), _SECRET, needs_cue=True),
     _Form("secret", ("*" * 8, "^?????##!", "??????####"), ("password: ", 'password = "', "PWD="), needs_cue=True),
     _Form(None, (*_CARDS, *_BARE_NUMBERS, "###-###-####", "###-##-####", "#^" * 10), _GOODS, needs_cue=True),
     _Form(None, (*_BARE_NUMBERS, "978#" + "#" * 9, "978-#-###-#####-#", "^^" + "#" * 14, "#####-####"), _GOODS),
-    _Form(None, (*_HASHES, "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "?????_??????_20##_?????", "???-????-#-???????-?????"), _DIGEST),
+    _Form(None, (*_HASHES, *_IDENTIFIERS), _DIGEST),
     _Form(None, ("## ### ###", "#.###.###", "### ### ###", "######.##", "#.########", "## ## ## ##"), _NUMBER),
     _Form(None, ("20##-0#-1#", "1#.0#.20##", "19##-20##", "1#:##:##", "16" + "#" * 8, "17" + "#" * 11), _TIME),
     _Form(None, ("?????@#.##.#", "## @ #.##", "##.##.####.##", "1##.##.1##.##", "~~:~~:~~:~~:~~:~~"), ("version ",)),

@@ -30,7 +30,7 @@ _FEW_WORDS = 100
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``weights`` are for each measure's excess and then its shortfall. ``prior`` is the estimated share of good texts."""
+    """Each measure has a weight for its excess and one for its shortfall. ``prior`` is the share of good texts."""
 
     centres: tuple[float, ...] = (0.0,) * len(FEATURES)
     spreads: tuple[float, ...] = (1.0,) * len(FEATURES)
@@ -62,7 +62,8 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     any text, and the model accepts all that have words.
     """
     spark = documents.sparkSession
-    measured = documents.select(F.col(key).alias("id"), by_lots(measure, "array<double>", F.col(text)).alias("measures"))
+    measures = by_lots(measure, "array<double>", F.col(text))
+    measured = documents.select(F.col(key).alias("id"), measures.alias("measures"))
     marks = trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct()
     with scratch_scope(spark):
         worded = materialize(measured).where(F.col("measures")[len(FEATURES)] > 0)
