@@ -8,7 +8,7 @@ a table with one row per clue, so it is learned and applied by aggregation and a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import salted_lookup
 from spinledger.runtime.scratch import materialize
 
 # Labelled fingerprints that start with these digits are kept from training, to measure the model on.
@@ -39,12 +39,16 @@ def suggest_categories(transactions: DataFrame, *, holdout: str = HOLDOUT) -> Da
         .where("role IS NOT NULL")
     )
     clues = _clues(examples)
-    model = _decision_list(clues.where("role = 'training'"))
-    asked = clues.where("role != 'training'").select("cd_transacao", "role", "clue")
+    model = materialize(_decision_list(clues.where("role = 'training'")))
+    best = F.max(F.struct("confidence", "suggested"))
+    # The clue that all rows have is applied as a single value, not through the join.
+    last_resort = model.where(F.col("clue") == _ANY).agg(best).scalar()
+    asked = clues.where("role != 'training'").selectExpr("cd_transacao", "role", f"nullif(clue, '{_ANY}') AS clue")
     return (
-        lookup(asked, model, ["clue"])
+        salted_lookup(asked, model, ["clue"], ["cd_transacao"])
         .groupBy("cd_transacao", "role")
-        .agg(F.max(F.struct("confidence", "suggested")).alias("best"))
+        .agg(best.alias("best"))
+        .withColumn("best", F.greatest("best", last_resort))
         .select("cd_transacao", "role", "best.suggested", "best.confidence")
     )
 

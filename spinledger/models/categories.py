@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import salted_lookup
 from spinledger.operators.numbering import number_rows
 from spinledger.operators.patterns import first_match, is_usable
 from spinledger.runtime.frames import stacked
@@ -60,7 +60,8 @@ def with_rule(ledger: DataFrame, category_rules: DataFrame) -> DataFrame:
 
 def with_override(ledger: DataFrame, category_overrides: DataFrame) -> DataFrame:
     """Add as ``override`` the label set by hand for the fingerprint, which the table calls ``texto_busca``."""
-    return lookup(ledger, category_overrides.selectExpr("cd_transacao", "texto_busca AS override"), ["cd_transacao"])
+    overrides = category_overrides.selectExpr("cd_transacao", "texto_busca AS override")
+    return salted_lookup(ledger, overrides, ["cd_transacao"])
 
 
 def final_label(policy: Policy) -> Column:

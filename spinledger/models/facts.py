@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.parsing import integer, long_integer
 from spinledger.functions.text import normalized, unless_empty
 from spinledger.models.sales import SUCCEEDED, settlement_id
-from spinledger.operators.lookups import hot_keys, lookup
+from spinledger.operators.lookups import lookup, salted_lookup
 from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME
 
 # Most sales have no coupon and many no card. Their rows are spread over a shuffle by these columns.
@@ -58,10 +58,9 @@ def sales(
     payouts = silver_settlements.selectExpr(
         "string(stoneid) AS settlement", "datavencimento", "ultimostatus", "descontomdr", "valorliquido"
     )
-    facts = _with_sale_keys(keyed, dim_payment_methods)
     for key, members in {"coupon": coupons, "settlement": payouts}.items():
-        facts = lookup(facts, members, [key], spread_by=_SALE, hot=hot_keys(keyed, key))
-    return facts.selectExpr(
+        keyed = salted_lookup(keyed, members, [key], _SALE)
+    return _with_sale_keys(keyed, dim_payment_methods).selectExpr(
         "data AS dh_venda",
         "datavencimento AS dt_compensacaopagamento",
         "ultimostatus AS ds_statuspagamento",
@@ -86,7 +85,7 @@ def cycles(silver_cycles: DataFrame, dim_machines: DataFrame, dim_payment_method
     keyed = silver_cycles.withColumns({"machine": normalized("maquina"), "service": normalized("tiposervico")})
     machine_key = ["idlavanderia", "machine", "service"]
     machines = dim_machines.select("cd_lavanderia", normalized("ds_maquina"), normalized("ds_servico"), "cd_maquina")
-    keyed = lookup(keyed, machines.toDF(*machine_key, "cd_maquina"), machine_key, spread_by=_SALE)
+    keyed = salted_lookup(keyed, machines.toDF(*machine_key, "cd_maquina"), machine_key, _SALE)
     return _with_sale_keys(keyed, dim_payment_methods).selectExpr(
         "data AS dh_ciclo",
         "idvenda AS cd_venda",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.text import strip
 from spinledger.operators.components import connected_components
-from spinledger.operators.lookups import hot_keys, lookup
+from spinledger.operators.lookups import salted_lookup
 from spinledger.runtime.scratch import materialize
 
 
@@ -25,10 +25,9 @@ def identity_groups(silver_customers: DataFrame) -> DataFrame:
     )
     contacts = accounts.select("id", F.posexplode("contacts").alias("kind", "value")).where("value != ''")
     shared = contacts.groupBy("kind", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("holders"))
-    placeholders = hot_keys(contacts, "kind", "value")
-    links = lookup(contacts, shared.where("holders > 1"), ["kind", "value"], spread_by=["id"], hot=placeholders)
+    links = salted_lookup(contacts, shared.where("holders > 1"), ["kind", "value"], ["id"])
 
     joined = connected_components(links.select("id", "lowest")).toDF("id", "group_id")
     sizes = joined.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = accounts.join(joined, "id", "left").selectExpr("id", "coalesce(group_id, id) AS group_id")
-    return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+    return salted_lookup(grouped, sizes, ["group_id"], ["id"]).fillna({"group_size": 1})

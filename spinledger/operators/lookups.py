@@ -35,6 +35,7 @@ def lookup(
 
     - Rows without a key take their lane from ``spread_by``, so they do not meet in one task.
     - The rows of ``hot`` keys are salted by ``spread_by`` too, and their members copied to each lane.
+      Without ``spread_by`` the salt is the partition they come from, which also parts rows that are equal.
     - Neither side can reuse an earlier partitioning, so adaptive execution is free to split any other.
     """
     lane = f"hash({_listed(keys)})"
@@ -43,7 +44,8 @@ def lookup(
     member_lane = f"hash({alike})"
     if hot:
         lanes, hashes = task_count(rows.sparkSession), ", ".join(map(str, hot))
-        lane = f"if({lane} IN ({hashes}), pmod(hash({_listed(spread_by)}), {lanes}), {lane})"
+        salt = f"hash({_listed(spread_by)})" if spread_by else "spark_partition_id()"
+        lane = f"if({lane} IN ({hashes}), pmod({salt}, {lanes}), {lane})"
         member_lane = f"explode(if({member_lane} IN ({hashes}), sequence(0, {lanes - 1}), array({member_lane})))"
     if spread_by:
         keyless = " OR ".join(f"`{name}` IS NULL" for name in keys)
@@ -69,10 +71,19 @@ def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
 
 
 def salted_lookup(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: str = "left",
+    null_safe: Sequence[str] = (),
 ) -> DataFrame:
-    """A ``lookup`` that first finds the hot keys of the stored ``rows``, and salts them."""
-    return lookup(rows, members, keys, how=how, spread_by=spread_by, hot=hot_keys(rows, *keys))
+    """A ``lookup`` that first finds the hot keys of ``rows``, and salts them.
+
+    That scan is saved where the members are measured so small that Spark broadcasts them, and shuffles no row.
+    """
+    hot = [] if _is_broadcast(members) else hot_keys(rows, *keys)
+    return lookup(rows, members, keys, null_safe, how, spread_by, hot)
 
 
 def lookup_span(
@@ -117,5 +128,11 @@ def absent_from(stored: DataFrame, batch: Written, keys: Sequence[str]) -> DataF
     return batch.rows.join(known.distinct(), list(keys), "left_anti")
 
 
+def _is_broadcast(members: DataFrame) -> bool:
+    limit = members.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    # The lane that a lookup adds makes the rows wider, so half the limit is left for it.
+    return 2 * members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _listed(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)

@@ -9,7 +9,7 @@ from spinledger.functions.times import instant, utc_now
 from spinledger.models.sales import sale_versions
 from spinledger.models.settlements import settlement_versions
 from spinledger.models.silver import ARRIVAL
-from spinledger.operators.lookups import among, lookup
+from spinledger.operators.lookups import among, salted_lookup
 from spinledger.operators.versions import latest_per_key
 from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.scratch import Written, scratch_scope, write_measured
@@ -96,5 +96,5 @@ class SalesWithPayouts:
             .otherwise("unchanged")
         )
         # A new version that says the same is stored too, so that an older one arriving late cannot win.
-        rows = lookup(affected.rows, payouts, ["stoneid"], spread_by=["idvenda"]).withColumn("change", change)
+        rows = salted_lookup(affected.rows, payouts, ["stoneid"], ["idvenda"]).withColumn("change", change)
         return rows.where("change != 'unchanged' OR raw_id != before.raw_id")

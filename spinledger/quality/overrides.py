@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.models import categories
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import lookup, salted_lookup
 
 
 def audit(ledger: DataFrame, category_overrides: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def matched(
 
 
 def _overridden(ledger: DataFrame, category_overrides: DataFrame) -> DataFrame:
-    return lookup(ledger, category_overrides.select("cd_transacao"), ["cd_transacao"], how="inner")
+    return salted_lookup(ledger, category_overrides.select("cd_transacao"), ["cd_transacao"], how="inner")
