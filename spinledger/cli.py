@@ -116,6 +116,12 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name:<22}added {', '.join(warehouse.table(name).add_missing_columns()) or 'nothing'}")
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of replaced rows, which can be cleared once no reader needs them."""
+    for path in Warehouse(spark, options.warehouse).superseded_loads():
+        print(path)
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show which periods to request from the banks and the point-of-sale service."""
     tables = Tables.open(spark, options.folder)
@@ -236,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_reports, "warehouse")
     command(_import, "warehouse").add_argument("data", help="a data folder with raw tables")
     command(_migrate, "warehouse")
+    command(_superseded, "warehouse")
     command(_plan, "folder", "--mode", "--output").add_argument("--now", type=datetime.fromisoformat, help="in UTC")
     command(_audit, "folder", "--output")
     query = command(_query, "folder", "--rows", "--output")

@@ -1,6 +1,7 @@
 """Folder operations on whichever file system the cluster's Hadoop configuration names."""
 
 import re
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -76,6 +77,13 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
 
+    def moved_to(self, path: str) -> "OwnFolder":
+        """Rename the folder, and return it under its new name."""
+        self.move_to(path)
+        moved = copy(self)
+        Folder.__init__(moved, self._spark, path)
+        return moved
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

@@ -63,6 +63,14 @@ def side_by_side[K, R](spark: SparkSession, job: Callable[[K], R], items: Iterab
         return [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
 
 
+def in_background[R](spark: SparkSession, job: Callable[[], R]) -> Future[R]:
+    """Start ``job`` beside the caller's own work."""
+    pool = ThreadPoolExecutor(1)
+    started = pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+    pool.shutdown(wait=False)
+    return started
+
+
 def all_results[K, R](spark: SparkSession, job: Callable[[K], R], items: Iterable[K]) -> list[R]:
     """Run ``job`` for all items side by side, and return the results in order or raise the first error."""
     return [future.result() for future in side_by_side(spark, job, items)]

@@ -18,7 +18,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     partition_by: str | None = None
     newest_first: str | None = None
-    """The date by which each file is sorted, so that a query for recent rows can skip the rest."""
+    """The date by which the rows are sorted across all files, so that a query for recent rows can skip the rest."""
 
     @property
     def constrained(self) -> bool:
@@ -28,6 +28,9 @@ class TableSpec:
 LOAD_TIME = "datepartition"
 SALES_LOAD_TIME = "dt_partition"
 
+# A working table between raw and silver: the parsed sales, from which all tables and reports about sales derive.
+SALE_RECORDS = "sale_records"
+
 _LANDED = "id bigint, timestampextraction timestamp_ntz, payload string"
 _RAW = f"{_LANDED}, hashid string, origin string"
 _STAMP = f"{LOAD_TIME} timestamp_ntz"

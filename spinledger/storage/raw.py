@@ -18,6 +18,8 @@ from spinledger.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_UP_TO = "up_to_"
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -82,7 +84,9 @@ class RawTable:
     def _land(self, records: DataFrame, origin: Sequence[str], extracted_at: datetime | None) -> Landed:
         loads = self.table.live_loads()
         known = self.read()
-        next_id = known.selectExpr("ifnull(max(id), 0) + 1").scalar()
+        # Each landing notes its greatest id in its load's name. Only imported rows have to be scanned for theirs.
+        noted = loads and loads[-1].partition(_UP_TO)[2]
+        next_id = F.lit(int(noted) + 1) if noted else known.selectExpr("ifnull(max(id), 0) + 1").scalar()
         hashed = records.select(*self.identity, *origin, "payload")
         with scratch_scope(self.table.spark):
             offered = write_measured(first_per_key(hashed, self.identity, origin))
@@ -93,10 +97,11 @@ class RawTable:
                 "timestampextraction": instant(extracted_at or utc_now()),
                 "origin": F.to_json(F.struct(*origin)),
             }
-            with self.table.stage(fresh.withColumns(envelope)) as staged:
+            with self.table.stage(fresh.withColumns(envelope), range_of="id") as staged:
                 if self.table.live_loads() != loads:
                     raise RuntimeError(f"another job has landed rows in {self.table.folder.path} meanwhile; run again")
-                landed = staged.append() if staged.written.count else staged.written
+                _, last_id = staged.written.ranges["id"]
+                landed = staged.append(f"{_UP_TO}{last_id}") if staged.written.count else staged.written
         log.info("%s: appended %d of %d distinct records", self.table.folder.path, landed.count, offered.count)
         traced = landed.rows.withColumn("origin", F.from_json("origin", records.select(*origin).schema))
         return Landed(traced.select("*", "origin.*").drop("origin"), landed.count, offered.count)

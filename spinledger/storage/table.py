@@ -1,13 +1,15 @@
 """Parquet tables that change all at once or not at all.
 
 Rows are written to a staging folder, which is then renamed to ``load=<number>.full`` or
-``load=<number>.add``. A table is its newest full load and the additions after it. Published files are
-never changed or removed, so a failed or stopped job leaves the old rows, and running readers are not
-disturbed. This takes one writer per table, and a file system that renames folders atomically.
+``load=<number>.add``. A table is its newest full load and the additions after it. Compaction publishes
+``load=<number>.merged.<first>`` in place of the loads from that first number on. Published files are
+never changed, so a failed or stopped job leaves the old rows, and running readers are not disturbed.
+This takes one writer per table, and a file system that renames folders atomically.
 """
 
 import dataclasses
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,6 +23,13 @@ from spinledger.runtime.scratch import Written, write_measured
 LOAD = "load"
 MAX_LOADS = 64
 
+# If set, a job removes the loads that it has published itself once they have been replaced for this many seconds.
+RETENTION_SETTING = "spark.spinledger.retention.seconds"
+
+# By path: the loads that this process has published under a retention, and when it first found them replaced.
+_own_loads: dict[str, OwnFolder] = {}
+_replaced_at: dict[str, float] = {}
+
 _LOAD_FIELD = StructField(LOAD, StringType())
 
 
@@ -113,8 +122,27 @@ class Table:
 
     def live_loads(self) -> list[str]:
         """The names of the loads that make up the table now. Later loads have greater names."""
-        loads = self._loads()
-        return loads[max((place for place, load in enumerate(loads) if load.endswith(".full")), default=0) :]
+        live: list[str] = []
+        for load in self._loads():
+            match load.split("."):
+                case [_, "full"]:
+                    live = []
+                case [_, "merged", first]:
+                    live = [earlier for earlier in live if earlier < first]
+            live.append(load)
+        return live
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once there are more than ``MAX_LOADS``, merge the newest loads into the rows that ``fold`` makes of theirs.
+
+        A load is left alone while it is larger than all later ones together. So the bulk of a table is rewritten
+        only when the table has doubled. Do not compact a table that is read as a stream.
+        """
+        loads = self.live_loads()
+        if len(loads) > MAX_LOADS:
+            sizes = [Folder(self.spark, self._path(load)).size() for load in loads]
+            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(loads) - 2)
+            self.stage(fold(self.read_loads(loads[first:])).drop(LOAD)).replace_from(loads[first])
 
     def superseded_loads(self) -> list[str]:
         """The paths of replaced rows, for a retention policy to clear once no reader needs them."""
@@ -126,9 +154,21 @@ class Table:
         loads = self._loads()
         number = int(loads[-1].partition(".")[0]) + 1 if loads else 1
         path = self._path(f"{number:010d}.{kind}")
-        folder.move_to(path)
+        published = folder.moved_to(path)
+        if retention := self.spark.conf.get(RETENTION_SETTING, None):
+            _own_loads[path] = published
+            self._expire(float(retention))
         return path
 
+    def _expire(self, seconds: float) -> None:
+        # The newest tag stays, because it is how a replayed batch knows that it was stored.
+        newest_tag = [self._path(load) for load in self._loads() if ".add." in load][-1:]
+        now = time.monotonic()
+        for path in _own_loads.keys() & set(self.superseded_loads()).difference(newest_tag):
+            if now - _replaced_at.setdefault(path, now) >= seconds:
+                _own_loads.pop(path).remove()
+                del _replaced_at[path]
+
     def _loads(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{LOAD}=")]
 
@@ -154,6 +194,10 @@ class Staged:
         """Publish the rows in place of the table's."""
         return self._publish("full")
 
+    def replace_from(self, load: str) -> Written:
+        """Publish the rows in place of one load and all after it."""
+        return self._publish(f"merged.{load.partition('.')[0]}")
+
     def append(self, tag: str = "") -> Written:
         """Publish the rows in addition to the table's."""
         return self._publish(f"add.{tag}" if tag else "add")
@@ -201,9 +245,8 @@ class KeyedTable:
         return changed
 
     def compact(self) -> None:
-        """Fold the loads into one, once there are more than ``MAX_LOADS``."""
-        if len(self.table.live_loads()) > MAX_LOADS:
-            self.table.replace(self.read())
+        """Merge the newest loads once there are many, keeping one row per key of them."""
+        self.table.compact(self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.newest_by).drop(LOAD)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.runtime.folders import Folder
 from spinledger.runtime.scratch import Written, scratch_folder
 from spinledger.runtime.session import all_results
-from spinledger.schemas import TABLES, tables_of
+from spinledger.schemas import SALE_RECORDS, TABLES, tables_of
 from spinledger.sources.inputs import read_for_parsing
 from spinledger.storage.raw import RawTable
 from spinledger.storage.table import Table
@@ -54,6 +54,10 @@ class Warehouse:
         """One of the five raw tables."""
         return RawTable(self.table(name), self.history(name) if self.history else None)
 
+    def sale_records(self) -> Table:
+        """The typed fields of every landed sale, as of the last refresh of the sales."""
+        return self.result("parsed", SALE_RECORDS)
+
     def custom(self, name: str) -> Table:
         """A gold table of the user's own."""
         if any(name.lower() in (declared, spec.stored_as) for declared, spec in TABLES.items()):
@@ -79,15 +83,21 @@ class Warehouse:
         """The rows of a table, or None if it has to be derived. Missing raw and rule tables are empty."""
         if name in tables_of("raw"):
             return self.raw(name).records()
-        if name not in TABLES:
+        if name not in TABLES and name != SALE_RECORDS:
             return None
-        table = self.table(name)
+        table = self.sale_records() if name == SALE_RECORDS else self.table(name)
         if table.exists():
             return table.read()
         if name in tables_of("rules"):
             return self.history(name) if self.history else table.read()
         return None
 
+    def superseded_loads(self) -> list[str]:
+        """The paths of all replaced loads of the batch jobs' tables."""
+        areas = [area for area in Folder(self.spark, self.root).require().subfolders() if area != "live"]
+        tables = [f"{area}/{name}" for area in areas for name in Folder(self.spark, f"{self.root}/{area}").subfolders()]
+        return [path for table in tables for path in Table(self.spark, f"{self.root}/{table}").superseded_loads()]
+
     def create_missing(self, names: Iterable[str] = TABLES) -> None:
         """Store, empty and with their declared schemas, those of some tables that do not exist."""
         all_results(self.spark, Table.create, [table for table in map(self.table, names) if not table.exists()])

@@ -45,9 +45,14 @@ class CategorizedLedger:
             bank = F.col("bank")
             bank1 = ledgers.bank1_entries(_hashed(silver.bank1(batch.where(bank == silver.BANK1))), "line_hash")
             bank3 = ledgers.bank3_entries(_hashed(silver.bank3(batch.where(bank == silver.BANK3))), "line_hash")
-            fresh = absent_from(self.ledger.read(), write_measured(bank1.unionByName(bank3)), ["line_hash"])
+            arrived = write_measured(bank1.unionByName(bank3), range_of="dt_transacao")
+            # A line's date is part of its hash, so files of other dates need not be read.
+            day = F.col("dt_transacao")
+            same_days = self.ledger.read().where(day.between(*arrived.ranges["dt_transacao"]) | day.isNull())
+            fresh = absent_from(same_days, arrived, ["line_hash"])
             labelled = categorize(ledgers.fingerprinted(fresh), category_rules, category_overrides, self.policy)
             self.ledger.append(labelled, tag)
+            self.ledger.compact(lambda lines: lines.orderBy("dt_transacao"))
 
         streams = {silver.BANK1: raw_bank1, silver.BANK3: raw_bank3}
         lines = stacked(raw.select(F.lit(bank).alias("bank"), "payload") for bank, raw in streams.items())

@@ -1,13 +1,15 @@
 """Pair sales with their paid settlements, whichever arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.functions.times import day_of
 from spinledger.models.sales import SUCCEEDED, sale_versions
 from spinledger.models.settlements import PAID, settlement_versions
-from spinledger.operators.lookups import among, lookup
+from spinledger.operators.lookups import among, salted_lookup
 from spinledger.runtime.frames import stacked
+from spinledger.runtime.scratch import materialize
 from spinledger.storage.table import Table
 from spinledger.streaming.batches import start_batches
 
@@ -54,10 +56,38 @@ class SalePayouts:
         with self.seen.stage(batch, range_of="stoneid") as arrived:
             earlier = among(self.seen.read(), arrived.written, ["stoneid"])
             halves = stacked([earlier, arrived.written.rows.withColumn("new", F.lit(True))])
-            sales = halves.selectExpr("stoneid", "sale_raw_id", "idvenda", "sold_at", "new AS new_sale")
-            payouts = halves.drop("sale_raw_id", "idvenda", "sold_at")
-            pairs = lookup(sales, payouts, ["stoneid"], how="inner").where(
-                f"(new OR new_sale) AND paid_at BETWEEN sold_at AND sold_at + INTERVAL {self.days:d} DAYS"
-            )
-            self.pairs.append(pairs, tag)
+            self.pairs.append(new_pairs(materialize(halves), self.days), tag)
             arrived.append(tag)
+        self.pairs.compact()
+        self.seen.compact()
+
+
+def new_pairs(halves: DataFrame, days: int) -> DataFrame:
+    """Pair the sales among ``halves`` with its payouts, wherever at least one of the two is ``new``.
+
+    Time is cut into periods of ``days``, so a sale's payouts lie in its own period or the next. It is joined to one
+    only if that period's first and last payout show that it has a partner there. An id with very many rows that
+    do not pair therefore costs no more than reading them.
+    """
+    keys = ["stoneid", "period", "for_new_sales"]
+
+    def period(time: str) -> Column:
+        return F.floor(F.unix_date(day_of(time)) / max(days, 1))
+
+    # New sales meet all payouts, and old sales only a second copy of the new ones.
+    payouts = (
+        halves.where("paid_at IS NOT NULL")
+        .withColumn("for_new_sales", F.expr("explode(if(new, array(true, false), array(true)))"))
+        .withColumn("period", period("paid_at"))
+        .select(*keys, "payout_raw_id", "paid_at", "noparcela", "valorliquido")
+    )
+    sales = (
+        halves.where("sold_at IS NOT NULL")
+        .withColumn("period", F.explode(F.array(period("sold_at"), period("sold_at") + 1)))
+        .withColumns({"for_new_sales": F.expr("new IS TRUE"), "due": F.expr(f"sold_at + INTERVAL {days:d} DAYS")})
+        .select(*keys, "sale_raw_id", "idvenda", "sold_at", "due")
+    )
+    spans = payouts.groupBy(*keys).agg(F.min("paid_at").alias("first_paid"), F.max("paid_at").alias("last_paid"))
+    spanned = salted_lookup(sales, spans, keys, ["sale_raw_id"], "inner")
+    hopeful = spanned.where("first_paid <= due AND last_paid >= sold_at")
+    return salted_lookup(hopeful, payouts, keys, ["sale_raw_id"], "inner").where("paid_at BETWEEN sold_at AND due")

@@ -66,6 +66,34 @@ def test_upserts_and_their_tags_survive_compaction(spark, tmp_path, pairs, monke
     assert_rows(names.read(), [(0, "c"), (97, None), (98, None), (99, None)])
 
 
+def test_compaction_leaves_a_large_old_load_alone(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LOADS", 2)
+    names = KeyedTable(spark, tmp_path, PAIRS, ["id"])
+    names.upsert(pairs(*((n, str(n * n)) for n in range(2000))))
+    bulk = names.table.live_loads()
+    for name in "abc":
+        names.upsert(pairs((0, name)))
+    assert names.table.live_loads()[:-1] == bulk
+    assert_rows(names.read().where("id < 2"), [(0, "c"), (1, "1")])
+
+
+def test_a_retention_bounds_the_loads_of_a_run_and_spares_those_of_others(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LOADS", 2)
+    batches, refreshed = (Table(spark, tmp_path / name, PAIRS) for name in ("batches", "refreshed"))
+    refreshed.replace(pairs((0, "from before")))
+    spark.conf.set(storage.RETENTION_SETTING, "0")
+    try:
+        for n in range(7):
+            refreshed.replace(pairs((n, "new")))
+            batches.append(pairs((n, "new")), f"batch{n}")
+            batches.compact()
+    finally:
+        spark.conf.unset(storage.RETENTION_SETTING)
+    assert refreshed.folder.names() == ["load=0000000001.full", "load=0000000008.full"]
+    assert len(batches.folder.names()) == 2 and batches.has("batch6")
+    assert_rows(batches.read(), [(n, "new") for n in range(7)])
+
+
 def offer(spark, *payloads):
     return literal_rows(spark, list(enumerate(payloads)), "place int, payload string")
 
@@ -95,7 +123,12 @@ def test_ids_rise_in_the_order_of_origin_above_all_old_ones(spark, tmp_path, con
 def test_a_landing_that_another_has_overtaken_appends_nothing(spark, tmp_path, monkeypatch):
     slow, fast = (Warehouse(spark, tmp_path).raw("raw_bank1") for _ in range(2))
     stage = slow.table.stage
-    monkeypatch.setattr(slow.table, "stage", lambda rows: fast.land(offer(spark, "{}"), ["place"]) and stage(rows))
+
+    def overtaken(rows, **options):
+        fast.land(offer(spark, "{}"), ["place"])
+        return stage(rows, **options)
+
+    monkeypatch.setattr(slow.table, "stage", overtaken)
     with pytest.raises(RuntimeError, match="another job"):
         slow.land(offer(spark, "{}"), ["place"])
     assert values(slow.read(), "payload") == ["{}"]
