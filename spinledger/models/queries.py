@@ -13,7 +13,7 @@ from spinledger.models import sales
 from spinledger.models.categories import with_rule
 from spinledger.models.tables import Tables
 from spinledger.plans.refresh import raise_on_failure, refresh
-from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME
+from spinledger.schemas import LOAD_TIME, SALE_RECORDS, SALES_LOAD_TIME
 from spinledger.storage.warehouse import Warehouse
 
 
@@ -159,7 +159,7 @@ def fact_sales(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 def fact_cycles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Machine cycles with their sale, store, machine, payment method and customer."""
-    return _loaded(spark, data_dir, "fact_cycles", strict)
+    return _loaded(spark, data_dir, "fact_cycles", strict, first=[SALE_RECORDS, "silver_machines"])
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

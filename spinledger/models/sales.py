@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.money import cents
 from spinledger.functions.parsing import long_integer
-from spinledger.models import layouts
-from spinledger.models.silver import ARRIVAL, entity, versions
-from spinledger.operators.payloads import pick
+from spinledger.models.silver import ARRIVAL, sale_fields
 from spinledger.operators.versions import latest_per_key, latest_with_count
-from spinledger.sources.pos_pages import SALES
 
 SUCCEEDED = "status = 'SUCESSO'"
 FAILED = "status = 'FALHA'"
@@ -22,14 +19,9 @@ def settlement_id(request: Column | str) -> Column:
     return F.regexp_replace(F.trim(request), r"\.\d+\z", "")
 
 
-def sale_versions(raw_pos: DataFrame) -> DataFrame:
+def sale_versions(sale_records: DataFrame) -> DataFrame:
     """Every version of every sale, with exact amounts, customer (``cpf``), settlement and number of cycles."""
-    layout = (
-        pick(layouts.SALE, *_UNCHANGED, "valor", "valorsemdesconto", "requisicao")
-        | pick(layouts.SALE_CODES, "cpf")
-        | layouts.SALE_ITEMS
-    )
-    return versions(entity(raw_pos, SALES), layout).select(
+    return sale_fields(sale_records, *_UNCHANGED, "valor", "valorsemdesconto", "requisicao", "cpf", "items").select(
         *ARRIVAL,
         *_UNCHANGED,
         cents("valor").alias("valor"),

@@ -1,10 +1,10 @@
 """The silver layer: landed JSON records as flat, typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.models import layouts
-from spinledger.operators.payloads import Field, Layout, pick, read_fields
+from spinledger.operators.payloads import Field, Layout, pick, read_fields, unreadable
 from spinledger.operators.versions import first_per_key, latest_per_key
 from spinledger.sources.pos_pages import CUSTOMERS, MACHINES, SALES, STORES
 
@@ -15,7 +15,9 @@ BANK3 = "bank3"
 ARRIVAL = ("timestampextraction", "raw_id")
 
 # Versions of a sale that agree in the text of these keys ran the same machine cycles.
-_CYCLE_KEYS = ("idVenda", "data", "requisicao", "idLavanderia", "valor")
+_CYCLE_KEYS = {f"_{key}": Field(key, digits=True) for key in ("idVenda", "data", "requisicao", "idLavanderia", "valor")}
+
+_SALE_RECORD = layouts.SALE | layouts.SALE_CODES | layouts.SALE_ITEMS | _CYCLE_KEYS
 
 _SALE_COLUMNS = (
     "idlavanderia",
@@ -41,9 +43,9 @@ def entity(raw_pos: DataFrame, name: str) -> DataFrame:
     return raw_pos.where(F.col("basename") == name)
 
 
-def versions(raw: DataFrame, layout: Layout) -> DataFrame:
+def versions(raw: DataFrame, layout: Layout, *keep: Column) -> DataFrame:
     """Every raw row's fields, after its ``ARRIVAL`` columns."""
-    return read_fields(raw, layout, "timestampextraction", F.col("id").alias("raw_id"))
+    return read_fields(raw, layout, "timestampextraction", F.col("id").alias("raw_id"), *keep)
 
 
 def bank1(raw_bank1: DataFrame) -> DataFrame:
@@ -87,16 +89,33 @@ def customers(raw_pos: DataFrame, *, no_purchase_wins: bool = True) -> DataFrame
     return latest_per_key(snapshots, ["id"], ["ultimacompra", "raw_id"], nulls_win=no_purchase_wins).drop(*ARRIVAL)
 
 
-def sales(raw_pos: DataFrame) -> DataFrame:
+def parse_sales(raw_pos: DataFrame, *, checked: bool = False) -> DataFrame:
+    """All that any model reads of each landed sale. ``checked`` adds its ``unreadable`` values."""
+    findings = [unreadable(_SALE_RECORD).alias("unreadable")] if checked else []
+    return versions(entity(raw_pos, SALES), _SALE_RECORD, *findings)
+
+
+def unparsed_sales(raw_pos: DataFrame) -> DataFrame:
+    """What stands in for the stored ``sale_records`` where there are none."""
+    return raw_pos
+
+
+def sale_fields(sale_records: DataFrame, *names: str) -> DataFrame:
+    """``ARRIVAL`` and some fields of every version, from parsed sales or else by parsing just these from raw rows."""
+    if "payload" in sale_records.columns:
+        return versions(entity(sale_records, SALES), pick(_SALE_RECORD, *names))
+    return sale_records.select(*ARRIVAL, *names)
+
+
+def sales(sale_records: DataFrame) -> DataFrame:
     """Every landed version of every sale, in local time. For counting and summing, use ``current_sales``."""
-    return read_fields(entity(raw_pos, SALES), layouts.SALE)
+    return sale_fields(sale_records, *layouts.SALE).drop(*ARRIVAL)
 
 
-def cycles(raw_pos: DataFrame) -> DataFrame:
+def cycles(sale_records: DataFrame) -> DataFrame:
     """One row per item of each sale's first version. Every item repeats the sale's whole amount."""
-    identity = {f"_{key}": Field(key, digits=True) for key in _CYCLE_KEYS}
-    layout = pick(layouts.SALE, *_SALE_COLUMNS, *_CUSTOMER_COLUMNS) | layouts.SALE_ITEMS | identity
-    first = first_per_key(versions(entity(raw_pos, SALES), layout), list(identity), ["raw_id"])
+    fields = sale_fields(sale_records, *_SALE_COLUMNS, *_CUSTOMER_COLUMNS, "items", *_CYCLE_KEYS)
+    first = first_per_key(fields, list(_CYCLE_KEYS), ["raw_id"])
     items = first.withColumn("payload", F.explode("items"))
     flat = read_fields(items, layouts.ITEM, *_SALE_COLUMNS, *_CUSTOMER_COLUMNS)
     return flat.select(*_SALE_COLUMNS, *layouts.ITEM, *_CUSTOMER_COLUMNS)

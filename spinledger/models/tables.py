@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.functions.times import instant, utc_now
 from spinledger.models import categories, dimensions, facts, identity, ledgers, sales, settlements, silver
 from spinledger.runtime.scratch import materialize
-from spinledger.schemas import INPUTS, LOAD_TIME, tables_of
+from spinledger.schemas import INPUTS, LOAD_TIME, SALE_RECORDS, tables_of
 from spinledger.sources.inputs import read_for_parsing
 from spinledger.storage.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ MODELS: dict[str, Model] = {
     "silver_stores": silver.stores,
     "silver_machines": silver.machines,
     "silver_customers": silver.customers,
+    SALE_RECORDS: silver.unparsed_sales,
     "silver_sales": silver.sales,
     "silver_cycles": silver.cycles,
     "account_ledger": ledgers.account_ledger,

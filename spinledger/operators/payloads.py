@@ -53,13 +53,18 @@ def read_fields(rows: DataFrame, layout: Layout, *keep: Column | str) -> DataFra
 def unreadable_fields(rows: DataFrame, layout: Layout, *keep: Column | str) -> DataFrame:
     """List as ``field`` and ``raw_value`` each checked value that has text but cannot be read."""
     checked = [field for field in layout.values() if field.parse and field.checked]
+    return _with_document(rows, checked).select(*keep, F.inline(unreadable(layout)))
+
+
+def unreadable(layout: Layout) -> Column:
+    """Those findings as an array, which ``read_fields`` can keep beside the fields without parsing again."""
     findings = []
-    for field in checked:
-        for path in field.spellings:
+    for field in layout.values():
+        for path in field.spellings if field.parse and field.checked else ():
             text = _text(field, path)
-            findings += [F.lit(path), F.when(field.parse(text).isNull() & has_text(text), text)]
-    listed = F.stack(F.lit(len(findings) // 2), *findings).alias("field", "raw_value")
-    return _with_document(rows, checked).select(*keep, listed).where("raw_value IS NOT NULL")
+            finding = F.struct(F.lit(path).alias("field"), text.alias("raw_value"))
+            findings.append(F.when(field.parse(text).isNull() & has_text(text), finding))
+    return F.array_compact(F.array(*findings))
 
 
 def _with_document(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:

@@ -5,6 +5,7 @@ by one in a fixed order. The first table that fails keeps its old rows, and so d
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from enum import StrEnum, auto
 
@@ -12,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.errors import DataQualityError, LoadError
+from spinledger.models import silver
 from spinledger.models.tables import Model, Tables
 from spinledger.operators.patterns import is_usable
 from spinledger.quality.gold import table_violations
 from spinledger.quality.landed import unreadable_values
 from spinledger.runtime.frames import examples
-from spinledger.runtime.scratch import scratch_scope
-from spinledger.runtime.session import side_by_side
-from spinledger.schemas import TABLES, tables_of
+from spinledger.runtime.scratch import materialize, scratch_scope
+from spinledger.runtime.session import in_background, side_by_side
+from spinledger.schemas import SALE_RECORDS, TABLES, tables_of
 from spinledger.storage.table import Staged
 from spinledger.storage.warehouse import Warehouse
 
 DERIVED = ("silver", "gold")
 
+SALES_TABLES = ("silver_sales", "silver_cycles")
+
 # The gold tables in their order of loading. A table reads only those of earlier waves.
 GOLD_WAVES = (
     ("dim_banks",),
@@ -70,21 +74,27 @@ def refresh(
 ) -> list[TableLoad]:
     """Replace the silver tables, the rule tables if ``rules`` are given, and the gold tables.
 
-    ``only`` narrows the silver and gold tables to some layers or single tables.
+    ``only`` narrows the silver and gold tables to some layers or single tables. The JSON of the sales is
+    parsed once, into ``SALE_RECORDS``, which ``only`` may name too.
 
     Unreadable values become null and constraint violations are reported, unless ``strict`` makes
     either fail the table. Rules with null or repeated keys always fail. Unusable patterns are reported
     and stored, and never match. A table that is still missing afterwards is created empty.
     """
     derived = {name: spec.layer for name, spec in TABLES.items() if spec.layer in DERIVED}
-    if unknown := set(only) - {*DERIVED, *derived}:
+    if unknown := set(only) - {*DERIVED, *derived, SALE_RECORDS}:
         raise ValueError(f"unknown layers or tables: {', '.join(sorted(unknown))}")
     wanted = {name for name, layer in derived.items() if name in only or layer in only} | set(rules or ())
     job = _Refresh(warehouse, Tables(warehouse.stored, models=models), rules or {}, strict)
+    readers = wanted.intersection(SALES_TABLES)
+    if SALE_RECORDS in only or len(readers) > 1 or readers and warehouse.sale_records().exists():
+        job.parsing = in_background(warehouse.spark, job.parse_sales)
     loads: list[TableLoad] = []
     for names in (tables_of("silver") + tables_of("rules"), *GOLD_WAVES):
         wave = [name for name in names if name in wanted]
         loads += [TableLoad(name, LoadStatus.NOT_RUN) for name in wave] if failed_load(loads) else job.load(wave)
+        if job.parsing and job.parsing.exception() and not readers:
+            raise LoadError(SALE_RECORDS, job.parsing.exception())
     warehouse.create_missing(load.table for load in loads if load.status is not LoadStatus.PUBLISHED)
     return loads
 
@@ -101,12 +111,22 @@ def raise_on_failure(loads: Sequence[TableLoad]) -> Sequence[TableLoad]:
     return loads
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Refresh:
     warehouse: Warehouse
     tables: Tables
     rules: Mapping[str, DataFrame]
     strict: bool
+    parsing: Future[DataFrame] | None = None
+
+    def parse_sales(self) -> DataFrame:
+        """Store the parsed sales. In a strict load they are published only if all their values can be read."""
+        rows = silver.parse_sales(self.tables["raw_pos"], checked=self.strict)
+        with self.warehouse.sale_records().stage(rows) as staged:
+            if self.strict:
+                findings = ["'raw_pos' AS raw_table", "raw_id AS id", "inline(unreadable)"]
+                self._check("silver_sales_unreadable", staged.written.rows.selectExpr(*findings), fatal=True)
+            return staged.replace().rows
 
     def load(self, wave: Sequence[str]) -> list[TableLoad]:
         """Prepare some tables side by side, and publish them in order up to the first that fails."""
@@ -142,11 +162,14 @@ class _Refresh:
     def _rows(self, name: str) -> DataFrame:
         if name == "category_rules":
             self._check("unusable_rules", self.rules[name].where(~is_usable(F.col("ds_regex"))), fatal=False)
-        if self.strict and TABLES[name].layer == "silver":
+        if self.parsing and name in SALES_TABLES:
+            self.tables[SALE_RECORDS] = self.parsing.result()
+        elif self.strict and TABLES[name].layer == "silver":
             self._check(f"{name}_unreadable", unreadable_values(self.tables.layer("raw"), name), fatal=True)
         rows = self.rules[name] if TABLES[name].layer == "rules" else self.tables.derive(name)
         newest_first = TABLES[name].newest_first
-        return rows.sortWithinPartitions(F.desc(newest_first)) if newest_first else rows
+        # A sort across files samples its input first, so the rows are written down rather than computed twice.
+        return materialize(rows).orderBy(F.desc(newest_first)) if newest_first else rows
 
     def _check(self, report: str, findings: DataFrame, fatal: bool) -> int:
         found = self.warehouse.record_findings(report, findings)

@@ -27,7 +27,7 @@ FILES = {
     "bank2/antigos/bank2_old.csv": "a|b\n3|4",
     "bank3/bank3.csv": STATEMENT,
     "bank3/bank3_empty.csv": "",
-    "downloads/contacorrente.csv": "﻿a\tb\r\n5\t6\r\n",
+    "downloads/contacorrente.csv": "\ufeffa\tb\r\n5\t6\r\n",
 }
 
 
@@ -58,7 +58,7 @@ def test_records_do_not_depend_on_where_a_file_is_cut(spark):
 @pytest.mark.parametrize("split_bytes", [397, 2000])
 def test_row_numbers_and_cells_do_not_depend_on_the_split_size(spark, tmp_path, configure, split_bytes):
     records = [f'{n};Tela 5" Maria' if n == 3 else f'{n};"aaaa\r\n\nb""b"' for n in range(300)]
-    write_files(tmp_path / "in", {"a.csv": "﻿" + "\r\n\n".join(records)})
+    write_files(tmp_path / "in", {"a.csv": "\ufeff" + "\r\n\n".join(records)})
     configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0})
     expected = [(n + 1, [str(n), 'Tela 5" Maria' if n == 3 else 'aaaa\r\n\nb"b']) for n in range(300)]
     assert_rows(grid_of(read_csv_folder(spark, tmp_path, "in")).select("row_no", "cells"), expected)

@@ -1,20 +1,29 @@
 """The properties of the physical plans on which large runs depend."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from spinledger.functions.json_text import read_json
+from spinledger.learning import suggestions
 from spinledger.models import silver
-from spinledger.models.categories import with_rule
+from spinledger.models.categories import with_override, with_rule
+from spinledger.models.identity import identity_groups
 from spinledger.models.tables import Tables
+from spinledger.operators import payloads
+from spinledger.operators.components import large_star, small_star
 from spinledger.operators.grids import table_records
-from spinledger.operators.lookups import absent_from, among, hot_keys, lookup
+from spinledger.operators.lookups import absent_from, among, hot_keys, lookup, salted_lookup
 from spinledger.operators.versions import latest_per_key
+from spinledger.plans.refresh import raise_on_failure, refresh
+from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize, write_measured
 from spinledger.sources.exports import export_records
 from spinledger.sources.inputs import read_input
 from spinledger.storage.warehouse import Warehouse
+from spinledger.streaming.payouts import new_pairs
 from tests.support.rows import assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -106,3 +115,74 @@ def test_an_entity_reads_only_its_own_files(spark, odd_dir, tmp_path, plan_of):
     raw = Warehouse(spark, tmp_path).raw("raw_pos")
     raw.import_rows(read_input(spark, odd_dir, "raw_pos"))
     assert re.search(r"PartitionFilters: \[[^]]*maquinas.*struct<payload:string>", plan_of(silver.machines(raw.read())))
+
+
+@pytest.fixture
+def hot_rows(spark, configure, monkeypatch):
+    """6,000 rows, of which a third have the key 0, in a session that neither broadcasts nor splits partitions."""
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    monkeypatch.setattr("spinledger.operators.lookups.task_count", lambda _: 16)
+    return spark.range(1, 6001, 1, 16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+
+def largest_partition(rows):
+    return max(row.size for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size")).collect())
+
+
+def test_equal_lines_with_one_override_are_spread(hot_rows):
+    ledger = hot_rows.selectExpr("string(key) AS cd_transacao")
+    overrides = hot_rows.selectExpr("string(id - 1) AS cd_transacao", "'label' AS texto_busca")
+    assert largest_partition(with_override(ledger, overrides).where("override = 'label'")) < 800
+
+
+@pytest.mark.parametrize(("step", "edge"), [(large_star, ("id + 1", "key")), (small_star, ("9000 - key", "-id"))])
+def test_the_edges_of_a_hub_are_spread(hot_rows, step, edge):
+    assert largest_partition(step(hot_rows.selectExpr(*edge).toDF("node", "root"))) < 800
+
+
+def test_a_giant_group_of_accounts_is_spread(hot_rows):
+    groups = identity_groups(hot_rows.selectExpr("id", "key AS cpf", "'' AS email", "'' AS telefone"))
+    assert largest_partition(groups) < 800
+    assert groups.where("group_id = 3 AND group_size = 2000").count() == 2000
+
+
+def test_a_clue_that_most_transactions_have_is_spread(hot_rows, monkeypatch):
+    joins = []
+    monkeypatch.setattr(suggestions, "salted_lookup", lambda *given: joins.append(salted_lookup(*given)) or joins[0])
+    transactions = hot_rows.selectExpr(
+        "md5(string(id)) AS cd_transacao",
+        "if(id < 100, 'label', null) AS override",
+        "named_struct('ds_categoria', string(null)) AS rule",
+        "translate(string(key), '0123456789', 'abcdefghij') AS texto_busca",
+        "1.0 AS vl_transacao",
+    )
+    suggestions.suggest_categories(transactions)
+    assert largest_partition(joins[0]) < 2000
+
+
+def test_an_id_with_very_many_sales_and_payouts_is_not_squared(spark):
+    def half(name, time, days):
+        moment = f"TIMESTAMP_NTZ '2025-01-01 12:00:00' + make_dt_interval(int({days})) AS {time}"
+        return spark.range(100_000).selectExpr("7L AS stoneid", f"id AS {name}_raw_id", moment, "true AS new")
+
+    sales = half("sale", "sold_at", "if(id = 0, 1000, 0)").withColumn("idvenda", F.lit(1))
+    payouts = half("payout", "paid_at", "if(id < 4, array(999, 1000, 1090, 1091)[int(id)], if(id % 2 = 0, -1, 91))")
+    halves = stacked([sales, payouts.withColumns({"noparcela": F.lit(1), "valorliquido": F.lit(1.0)})])
+    started = time.monotonic()
+    assert_rows(new_pairs(materialize(halves), 90).select("sale_raw_id", "payout_raw_id"), [(0, 1), (0, 2)])
+    assert time.monotonic() - started < 60
+
+
+def test_a_refresh_parses_sales_once_and_stores_the_ledger_newest_first(spark, sample_dir, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    layouts = []
+    monkeypatch.setattr(payloads, "read_json", lambda text, layout: layouts.append(layout) or read_json(text, layout))
+    warehouse = Warehouse.working_copy(spark, sample_dir)
+    raise_on_failure(refresh(warehouse, only=["silver_sales", "silver_cycles", "fact_cycles", "fact_account"]))
+    assert Tables(warehouse.stored)["current_sales"].count() > 0
+    assert sum("idVenda" in layout for layout in layouts) == 1
+
+    by_file = warehouse.table("fact_account").read().groupBy(F.input_file_name())
+    spans = sorted(by_file.agg(F.max("dt_transacao"), F.min("dt_transacao")).collect())
+    days = [day for _, *ends in spans for day in ends]
+    assert len(spans) > 1 and days == sorted(days, reverse=True)
