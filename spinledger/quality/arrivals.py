@@ -5,43 +5,46 @@ from pyspark.sql import functions as F
 
 from spinledger.models import layouts
 from spinledger.models.silver import ARRIVAL, entity, versions
+from spinledger.operators.lookups import salted_lookup
 from spinledger.operators.payloads import read_fields
 from spinledger.runtime.frames import stacked
+from spinledger.runtime.scratch import materialize
 from spinledger.sources.pos_pages import SALES
 
+_ALMOST_A_DAY = "INTERVAL '23:59:59.999999' HOUR TO SECOND"
+
 
 def late_arrivals(raw_pos: DataFrame, raw_bank1: DataFrame, raw_bank2: DataFrame) -> DataFrame:
     """How many of each source's records were dated how many days before the high-water mark when they landed.
 
-    ``share_caught`` is the share of records that an incremental run finds if it starts ``days_behind``
-    days before the mark, so it shows what overlap the source needs. Sales have a mark per company.
+    ``share_caught`` is the share of records that an incremental run finds if it starts ``days_behind`` days before
+    the mark, so it shows what overlap the source needs. Part of a day counts as a whole one. Sales have a mark per
+    company. A first load has no mark to be behind, and is left out.
     """
-    sale = {"company": layouts.SALE["documentoempresa"], "day": layouts.SALE["data"]}
+    sale = {"company": layouts.SALE["documentoempresa"], "dated": layouts.SALE["data"]}
     dated = {
         "pos": read_fields(entity(raw_pos, SALES), sale, "timestampextraction"),
-        "bank1": read_fields(raw_bank1, {"day": layouts.BANK1_LINE["datatransacao"]}, "timestampextraction"),
-        "bank2": read_fields(raw_bank2, {"day": layouts.SETTLEMENT["datavencimento"]}, "timestampextraction"),
+        "bank1": read_fields(raw_bank1, {"dated": layouts.BANK1_LINE["datatransacao"]}, "timestampextraction"),
+        "bank2": read_fields(raw_bank2, {"dated": layouts.SETTLEMENT["datavencimento"]}, "timestampextraction"),
     }
-    records = stacked(
-        rows.withColumns({"source": F.lit(source), "day": F.col("day").cast("date")}) for source, rows in dated.items()
-    )
-    # A load becomes one row, with its records counted per day, before any window sees it.
-    load = ["source", "company", "timestampextraction"]
-    loads = (
-        records.groupBy(*load, "day")
-        .count()
-        .where("day IS NOT NULL")
-        .groupBy(*load)
-        .agg(F.max("day").alias("newest"), F.collect_list(F.struct("day", "count")).alias("days"))
-    )
+    moment = F.col("dated").cast("timestamp_ntz")
+    records = materialize(
+        stacked(rows.withColumns({"source": F.lit(source), "dated": moment}) for source, rows in dated.items())
+    ).where("dated IS NOT NULL")
+    # A load becomes one row before any window sees it.
     earlier = Window.partitionBy("source", "company").orderBy("timestampextraction")
+    marks = (
+        records.groupBy("source", "company", "timestampextraction")
+        .agg(F.max("dated").alias("newest"))
+        .withColumn("mark", F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("mark IS NOT NULL")
+    )
     by_delay = Window.partitionBy("source").orderBy("days_behind")
     caught = F.sum("records").over(by_delay) / F.sum("records").over(Window.partitionBy("source"))
     return (
-        loads.withColumn("mark", F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("source", "mark", F.inline("days"))
-        .groupBy("source", F.expr("greatest(datediff(mark, day), 0) AS days_behind"))
-        .agg(F.sum("count").alias("records"))
+        salted_lookup(records, marks, ["source", "timestampextraction"], ["dated"], "inner", ["company"])
+        .groupBy("source", F.expr(f"greatest(extract(DAY FROM mark - dated + {_ALMOST_A_DAY}), 0) AS days_behind"))
+        .agg(F.count("*").alias("records"))
         .withColumn("share_caught", caught)
     )
 

@@ -1,5 +1,5 @@
 WITH dated (source, company, landed_at, day) AS (
-    SELECT 'pos', documentoempresa, timestampextraction, data::DATE FROM landed_sales
+    SELECT 'pos', documentoempresa, timestampextraction, data FROM landed_sales
     UNION ALL SELECT 'bank1', NULL, timestampextraction, day_first(field(payload, '$.data'))::DATE FROM raw_bank1
     UNION ALL SELECT 'bank2', NULL, timestampextraction, datavencimento FROM landed_settlements
 ),
@@ -15,5 +15,8 @@ SELECT
     sum(records) OVER (PARTITION BY source ORDER BY days_behind) / sum(records) OVER (PARTITION BY source)
         AS share_caught
 FROM (
-    SELECT source, if(day < mark, mark - day, 0)::INTEGER AS days_behind, count(*) AS records FROM marked GROUP BY 1, 2
+    SELECT source, greatest(ceil(epoch(mark - day) / 86400), 0)::INTEGER AS days_behind, count(*) AS records
+    FROM marked
+    WHERE mark IS NOT NULL
+    GROUP BY 1, 2
 )

@@ -76,7 +76,8 @@ def operating_result(
     """Each month's revenue less card fees and the fixed, variable and spread operating costs.
 
     A cost that the catalog marks for spreading, such as equipment, is charged in equal parts to
-    ``spread_months`` months from its own on. Left-over cents go to the first of them.
+    ``spread_months`` months from its own on. Left-over cents go to the first of them. A month
+    that holds nothing but such parts is marked ``spread_only``: it has no books yet, and its result is no real loss.
     """
     revenue = current_sales.where(SUCCEEDED).select(month_of("data").alias("month"), F.col("valor").alias("revenue"))
     fees = current_instalments.where(f"{PAID} OR {PENDING}").select(
@@ -89,18 +90,19 @@ def operating_result(
         .selectExpr("*", "(amount * 100 div parts) * 0.01 AS part", "explode(sequence(0, parts - 1)) AS later")
         .selectExpr(
             "add_months(month, later) AS month",
+            "later",
             "if(fl_diluivel IS NOT TRUE AND fl_fixo, amount, null) AS fixed_costs",
             "if(fl_diluivel OR fl_fixo, null, amount) AS variable_costs",
             "if(fl_diluivel, if(later = 0, amount - (parts - 1) * part, part), null) AS spread_costs",
         )
     )
-    charges = ["card_fees", "fixed_costs", "variable_costs", "spread_costs"]
+    amounts = ["revenue", "card_fees", "fixed_costs", "variable_costs", "spread_costs"]
     return (
         stacked([revenue, fees, costs])
         .where("month IS NOT NULL")
         .groupBy("month")
-        .agg(*[total(name).alias(name) for name in ("revenue", *charges)])
-        .withColumn("result", cents(F.expr(" - ".join(["revenue", *charges]))))
+        .agg(*[total(name).alias(name) for name in amounts], F.expr("every(ifnull(later, 0) > 0) AS spread_only"))
+        .select("month", *amounts, cents(F.expr(" - ".join(amounts))).alias("result"), "spread_only")
     )
 
 

@@ -14,7 +14,7 @@ pauses AS (
 )
 SELECT
     cd_lavanderia, cd_maquina, last_used, next_used, store_cycles,
-    store_cycles * machine_sold / store_sold AS missed_cycles,
+    store_cycles * machine_sold / (store_sold - store_cycles) AS missed_cycles,
     missed_cycles >= 8 AS likely_broken
 FROM (
     SELECT *, (

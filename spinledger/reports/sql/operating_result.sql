@@ -9,7 +9,8 @@ WITH entries (month, kind, amount) AS (
     FROM categorized_debits
     WHERE fl_operacional AND fl_diluivel IS NOT TRUE
     UNION ALL
-    SELECT month_of(month + to_months(later::INTEGER)), 'spread', (whole // 12 + if(later = 0, whole % 12, 0)) * 0.01
+    SELECT month_of(month + to_months(later::INTEGER)), if(later = 0, 'spread', 'carried'),
+        (whole // 12 + if(later = 0, whole % 12, 0)) * 0.01
     FROM (
         SELECT month, (total(amount) * 100)::BIGINT AS whole, unnest(range(12)) AS later
         FROM categorized_debits
@@ -23,8 +24,9 @@ SELECT
     total(if(kind = 'fee', amount, 0)) AS card_fees,
     total(if(kind = 'fixed', amount, 0)) AS fixed_costs,
     total(if(kind = 'variable', amount, 0)) AS variable_costs,
-    total(if(kind = 'spread', amount, 0)) AS spread_costs,
-    total(if(kind = 'revenue', amount, -amount)) AS result
+    total(if(kind IN ('spread', 'carried'), amount, 0)) AS spread_costs,
+    total(if(kind = 'revenue', amount, -amount)) AS result,
+    bool_and(kind = 'carried') AS spread_only
 FROM entries
 WHERE month IS NOT NULL
 GROUP BY month

@@ -66,8 +66,9 @@ def machine_outages(fact_cycles: DataFrame, *, min_missed_cycles: float = 8) ->
     """Each used machine's worst pause: the one in which its store sold the most without it.
 
     A pause lies between the days ``last_used`` and ``next_used``, which is null while it lasts.
-    ``missed_cycles`` is the machine's usual share of the ``store_cycles`` sold in between. A working
-    machine misses eight by chance about once in 3,000 pauses, so from there on it is ``likely_broken``.
+    ``missed_cycles`` is the share of the ``store_cycles`` sold in between that the machine has outside
+    the pause. A working machine misses eight by chance about once in 3,000 pauses, so from there on it
+    is ``likely_broken``.
     """
     machine = ["cd_lavanderia", "cd_maquina"]
     used = fact_cycles.where("fl_status").dropna(subset=[*machine, "dh_ciclo"])
@@ -80,6 +81,7 @@ def machine_outages(fact_cycles: DataFrame, *, min_missed_cycles: float = 8) ->
     )
     own = Window.partitionBy(*machine)
     before_next_use = F.ifnull(F.lead(F.col("so_far") - F.col("that_day")).over(own.orderBy("day")), "in_all")
+    outside = F.col("in_all") - F.col("store_cycles")
     pauses = (
         lookup(machine_days, store_days, ["cd_lavanderia", "day"])
         .withColumn("store_cycles", before_next_use - F.col("so_far"))
@@ -88,7 +90,7 @@ def machine_outages(fact_cycles: DataFrame, *, min_missed_cycles: float = 8) ->
             F.col("day").alias("last_used"),
             F.lead("day").over(own.orderBy("day")).alias("next_used"),
             "store_cycles",
-            (F.col("store_cycles").cast("double") * F.sum("count").over(own) / F.col("in_all")).alias("missed_cycles"),
+            (F.col("store_cycles").cast("double") * F.sum("count").over(own) / outside).alias("missed_cycles"),
         )
     )
     worst = latest_per_key(pauses, machine, ["store_cycles", "last_used"])
