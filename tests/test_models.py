@@ -130,5 +130,6 @@ def test_a_machine_that_stands_still_in_a_busy_store_is_flagged(spark):
     days = {1: range(1, 31), 2: [*range(1, 11), *range(21, 31)]}
     cycles = [(7, machine, True, datetime(2025, 1, day)) for machine in days for day in days[machine]] * 2
     facts = literal_rows(spark, cycles, "cd_lavanderia int, cd_maquina int, fl_status boolean, dh_ciclo timestamp_ntz")
-    expected = [(7, 1, date(2025, 1, 30), None, 0, 0, False), (7, 2, date(2025, 1, 10), date(2025, 1, 21), 20, 8, True)]
-    assert_rows(machine_outages(facts), expected)
+    # Outside its pause the second machine has half of the cycles.
+    paused = (7, 2, date(2025, 1, 10), date(2025, 1, 21), 20, 10, True)
+    assert_rows(machine_outages(facts), [(7, 1, date(2025, 1, 30), None, 0, 0, False), paused])

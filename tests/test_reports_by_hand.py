@@ -3,11 +3,92 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from spinledger.cli import QUERIES
+from spinledger.models.tables import Tables
+from spinledger.plans.reporting import REPORTS
+from spinledger.quality.rules import candidates
 from spinledger.reports.stores import machine_outages
 from spinledger.runtime.frames import literal_rows
 from spinledger.schemas import INPUTS
-from tests.support.rows import assert_rows, landed, write_data_folder
+from tests.support.rows import assert_rows, landed, table, write_data_folder
+
+JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
+MONDAY = datetime(2025, 1, 6, 10)
+
+# One store's books. Customer 1 fails to pay on a Monday, pays five minutes later, and is back in March.
+BOOKS = {
+    "current_sales": (
+        "idvenda long, idlavanderia long, data timestamp_ntz, status string, tipopagamento string, coderro string, "
+        "cupom string, valor decimal(18,2), valorsemdesconto decimal(18,2), cpf long, stoneid long, cycles int",
+        [
+            (1, 1, MONDAY, "FALHA", "card", "51", None, 20, 20, 1, None, 1),
+            (2, 1, MONDAY + timedelta(minutes=5), "SUCESSO", "card", None, "NEW", 15, 20, 1, 71, 1),
+            (3, 1, MONDAY + timedelta(days=2), "SUCESSO", "card", None, None, 40, 40, 2, 72, 2),
+            (4, 1, MONDAY + timedelta(days=56), "SUCESSO", "pix", None, "new ", 30, 40, 1, None, 2),
+        ],
+    ),
+    "current_instalments": (
+        "stoneid long, documento string, ultimostatus string, bandeira string, produto string, "
+        "datavenda timestamp_ntz, datavencimento date, gross decimal(18,2), net decimal(18,2)",
+        [
+            (71, "A", "Pago", "Visa", "debit", MONDAY, date(2025, 1, 8), 15, 12),
+            (79, "A", "Pendente", "Visa", "credit", MONDAY, date(2025, 2, 5), 50, 48),
+        ],
+    ),
+    "raw_bank2": ("timestampextraction timestamp_ntz", [(datetime(2025, 2, 1),)]),
+    "account_transactions": (
+        "dt_transacao date, fl_debito boolean, label string, vl_transacao double",
+        [(date(2025, 1, 9), False, "Repasse de Cartões", 11.0), (date(2025, 1, 9), False, "Other", 99.0)],
+    ),
+    "card_ledger": (
+        "cd_transacao string, ds_portador string, nr_cartao int, dt_fatura date, vl_transacao double, "
+        "fl_parcelado boolean, nr_parcela int, nr_totalparcelas int",
+        [("a", "ANA", 1, date(2024, 12, 10), 9.0, True, 1, 4), ("a", "ANA", 1, date(2025, 1, 10), 9.0, True, 2, 4)],
+    ),
+    "fact_account": (
+        "cd_banco int, dt_transacao date, fl_debito boolean, cd_detalhetransacao long, vl_transacao decimal(14,2)",
+        [(1, date(2025, 1, 7), True, 1, 8), (1, date(2025, 1, 9), False, 1, 3)],
+    ),
+    "fact_card": (
+        "dt_transacao date, dt_fatura date, fl_debito boolean, cd_detalhetransacao long, vl_transacao double",
+        [(date(2025, 1, 2), date(2025, 1, 10), True, 1, 4.0)],
+    ),
+    "silver_cycles": ("status string, data timestamp_ntz", [("SUCESSO", MONDAY)] * 3 + [("FALHA", MONDAY)]),
+    "silver_sales": (
+        "status string, idlavanderia long, data timestamp_ntz, cpfcliente string",
+        [("SUCESSO", 1, MONDAY, "01"), ("SUCESSO", 1, MONDAY, "1"), ("FALHA", 1, MONDAY, "2")],
+    ),
+    "fact_cycles": (
+        "cd_lavanderia long, cd_maquina long, fl_status boolean, dh_ciclo timestamp_ntz",
+        [(1, 1, True, MONDAY)] * 3 + [(1, 1, False, MONDAY)],
+    ),
+    "dim_machines": ("cd_lavanderia long, cd_maquina long", [(1, 1), (1, 2)]),
+    "dim_stores": ("cd_lavanderia long, ds_lavanderia string", [(1, "Centro")]),
+}
+
+# For each report, some of its columns and all its rows.
+WORKED_OUT = {
+    "monthly_cash_flow": ("month transactions money_in money_out net", [(JANUARY, 2, 3, 8, -5)]),
+    "spending_rollup": ("depth account_amount card_amount", [(depth, 8, 4) for depth in range(4)]),
+    "cost_per_cycle": ("month cost cycles cost_per_cycle", [(JANUARY, 12, 3, 4.0)]),
+    "approx_amount_quantiles": ("p50 p99", [(8, 8), (4, 4)]),
+    "settlement_reconciliation": ("stoneid outcome", [(71, "matched"), (72, "no_settlement"), (79, "no_sale")]),
+    "payout_deposit_check": ("paid_out deposited running_difference", [(12, 0, -12), (0, 11, -1)]),
+    "card_fee_rates": ("produto fees fee_rate median_wait", [("debit", 3, 0.2, 2.0)]),
+    "receivables_aging": ("bucket as_of net", [("due_in_7", FEBRUARY, 48)]),
+    "instalment_commitments": ("month amount", [(FEBRUARY, 9), (MARCH, 9)]),
+    "store_daily_revenue": ("failures revenue revenue_7d", [(1, 15, 15), (0, 40, 55), (0, 30, 30)]),
+    "machine_utilization": ("cd_maquina failure_rate store_share active_days", [(1, 0.25, 1.0, 1), (2, None, 0.0, 0)]),
+    "peak_hours": ("place weekday hour share", [(1, 1, 10, 0.6), (2, 3, 10, 0.4)]),
+    "failure_recovery": ("coderro recovered mean_wait_seconds lost_amount", [("51", 1, 300.0, 0)]),
+    "coupon_usage": ("coupon uses customers new_customers revenue discount", [("new", 2, 1, 1, 45, 15)]),
+    "customer_cohorts": ("cohort months_since retention revenue", [(JANUARY, 0, 1.0, 55), (JANUARY, 2, 0.5, 30)]),
+    "customer_rfm": ("cpf recency_days spent r_score f_score m_score", [(1, 0, 45, 3, 3, 3), (2, 54, 40, 1, 1, 1)]),
+    "customer_visits": ("cpf attempts successes spent", [(1, 2, 1, 15), (1, 1, 1, 30), (2, 1, 1, 40)]),
+    "approx_active_customers": ("level customers", [("store_month", 1), ("store", 1), ("month", 1), ("all", 1)]),
+}
 
 
 def sale(number, time, **fields):
@@ -23,6 +104,14 @@ def query(spark, folder, name, *sales, **tables):
     return QUERIES[name](spark, write_data_folder(folder, raw_pos=landed(*sales, basename="vendas"), **tables))
 
 
+@pytest.mark.parametrize("report", WORKED_OUT)
+def test_report_on_one_stores_books(spark, report):
+    tables = Tables(lambda name: literal_rows(spark, *BOOKS[name][::-1]) if name in BOOKS else None)
+    tables["category_catalog"] = table(spark, "category_catalog", [catalog_row(1, "Soap", fl_custociclo=True)])
+    columns, rows = WORKED_OUT[report]
+    assert_rows(tables.apply(REPORTS[report]).select(*columns.split()), rows)
+
+
 def test_a_sale_hours_behind_the_mark_needs_a_day_of_overlap(spark, tmp_path):
     times = ["03-10T20:00", "03-10T08:00", "03-11T20:00", "03-09T20:00", "03-09T19:59"]
     report = query(spark, tmp_path, "late_arrivals", *(sale(no, time) for no, time in enumerate(times)))
@@ -34,6 +123,13 @@ def test_corrections_compare_the_first_version_with_the_newest(spark, tmp_path):
     assert_rows(query(spark, tmp_path, "sale_corrections", *versions, sale(2, "03-10T21:00")), [("valor", 1, 2.0, 2)])
 
 
+def test_a_word_that_is_mostly_labelled_alike_becomes_a_candidate(spark):
+    labelled = [("gas", "Fuel")] * 4 + [("gas shop", "Other"), ("gas", None), ("shop", "Soap"), ("shop", "Soap")]
+    rows = [(*row, None) for row in labelled] + [("gas", "Other", "a rule")]
+    transactions = literal_rows(spark, rows, "texto_busca string, override string, rule string")
+    assert_rows(candidates(transactions), [(r"\bgas\b", "Fuel", 4, 0.8, 1)])
+
+
 def test_a_machine_that_dies_after_a_week_is_likely_broken(spark):
     days = [datetime(2025, 1, 1, 12) + timedelta(days=n) for n in range(337)]
     rows = [(1, 1, day, True) for day in days[:7]] + [(1, 2, day, True) for day in days]
