@@ -89,7 +89,7 @@ def _classes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     blocks = F.explode(F.array_distinct("leading.block"))
     placements = ordered.select("item", "weight", "leading", blocks.alias("block"))
     placements = placements.withColumn("leading", F.expr("filter(leading, each -> each.block = block).rank"))
-    links = link_blocks(placements, ordered.drop("weight", "leading"), partial(_join_tile, threshold=ratio))
+    links = link_blocks(placements, ordered.drop("weight", "leading"), partial(_join_tile, threshold=ratio), ratio)
     return with_classes(rows.drop("shingles"), items, links, ["id", "variant"]).drop("digest")
 
 

@@ -6,6 +6,7 @@ compares. A tile reports a spanning forest and a count of links per item, so its
 """
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -39,22 +40,26 @@ def fold_copies(rows: DataFrame, *content: str) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def link_blocks(placements: DataFrame, items: DataFrame, compare: Compare) -> DataFrame:
+def link_blocks(placements: DataFrame, items: DataFrame, compare: Compare, ratio: Fraction = Fraction(1)) -> DataFrame:
     """Compare the items within each block.
 
     ``placements`` has ``block``, ``item`` and ``weight``, the count of numbers in the item. ``items`` has ``item``,
     ``node`` and ``copies``. The other columns of both reach ``compare``. Placements are read more than once.
+
+    An item's partners weigh at least ``ratio`` times as much as it does, so it is not sent to a block whose other
+    items weigh less together. That keeps an anthology from being sent to the block of every text it quotes.
     """
     send_code_with_tasks()
-    weight = F.sum(F.greatest("weight", F.lit(SLICE_NUMBERS // SLICE_ITEMS)))
-    blocks = placements.groupBy("block").agg(F.ceil(weight / SLICE_NUMBERS).alias("slices"), F.count("*").alias("n"))
-    shared = salted_lookup(placements, blocks.where("n > 1").drop("n"), ["block"], ["item"], "inner")
+    slices = F.ceil(F.sum(F.greatest("weight", F.lit(SLICE_NUMBERS // SLICE_ITEMS))) / SLICE_NUMBERS)
+    blocks = placements.groupBy("block").agg(slices.alias("slices"), F.sum("weight").alias("total"))
     tiles = (
-        shared.join(items, "item")
+        salted_lookup(placements, blocks, ["block"], ["item"], "inner")
+        .where(f"(total - weight) * {ratio.denominator} >= bigint(weight) * {ratio.numerator}")
+        .join(items, "item")
         .withColumn("slice", F.pmod(F.xxhash64("item", "block"), F.col("slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("weight", "slices", "other")
+        .drop("weight", "total", "slices", "other")
     )
     gathered = tiles.repartition(task_count(items.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
     return materialize(gathered.mapInArrow(partial(_link_tiles, compare=compare), _LINKS))
