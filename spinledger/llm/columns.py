@@ -36,7 +36,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     holder = f"fields_{uuid4().hex}"
-    rows = rows.withColumn(holder, fields)
+    # Filters on the fields cannot be pushed below a generator, where each would compute the struct again.
+    rows = rows.withColumn(holder, F.explode(F.array(fields)))
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
 
 
