@@ -231,7 +231,7 @@ def test_a_stream_follows_the_raw_layer(spark, warehouse):
     ("arguments", "shown"),
     [
         (["audit"], "gone"),
-        (["plan", "--now", "2025-03-10"], "|2025-03-09  |2025-03-12|"),
+        (["plan", "--now", "2025-03-10"], "\t2025-03-09\t2025-03-12\t"),
         (["query", "monthly_cash_flow"], "35.80"),
         (["migrate"], "added nothing"),
     ],
