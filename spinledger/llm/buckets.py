@@ -1,11 +1,11 @@
 """Shuffles with one record for every word of a corpus.
 
 As Spark rows such records would take several times the size of the text. Here the records that one lot of
-texts has for one bucket travel as a single binary value, and a task works through one bucket as an array.
+texts has for one bucket travel as a single binary value, and a task works through its buckets one array at a time.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -17,7 +17,7 @@ from spinledger.llm.batches import lots, run_starts
 from spinledger.llm.words import scramble
 from spinledger.runtime.session import send_code_with_tasks, task_count
 
-# The number of buckets grows with the corpus, so that each gets the records of this many bytes of text.
+# The number of buckets grows with the corpus, so that each gets the records of this many bytes of text at most.
 BUCKET_TEXT_BYTES = 8 << 20
 
 # A probe's tag is 30 bits of its hash and two flags. Its bucket stands for further bits.
@@ -29,9 +29,10 @@ Probes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """How many buckets the column ``text`` needs. This scans the texts."""
+    """How many buckets the column ``text`` needs, equally many for each task. This scans the texts."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(task_count(texts.sparkSession), ceil(size / BUCKET_TEXT_BYTES))
+    tasks = task_count(texts.sparkSession)
+    return tasks * max(ceil(size / BUCKET_TEXT_BYTES / tasks), 1)
 
 
 def exchange(
@@ -55,13 +56,15 @@ def exchange(
             yield _packets(records, ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets)))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = (np.frombuffer(packet.as_buffer(), np.uint8) for batch in batches for packet in batch["packet"])
-        if content := b"".join(packet.reshape(layout.itemsize, -1).T.copy() for packet in packets):
-            yield gather(np.frombuffer(content, layout))
+        arrivals = (each for batch in batches for each in zip(batch["bucket"].to_numpy(), batch["packet"], strict=True))
+        for _, own in groupby(arrivals, lambda arrival: arrival[0]):
+            planes = (np.frombuffer(packet.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for _, packet in own)
+            yield gather(np.frombuffer(b"".join(each.T.copy() for each in planes), layout))
 
     # Sorted, a task that is run again forms the same lots, and so sends records that fit its first attempt's.
     packets = texts.sortWithinPartitions("id", "text").mapInArrow(send, "bucket int, packet binary")
-    return packets.repartitionById(buckets, "bucket").mapInArrow(receive, returns)
+    dealt = packets.repartitionById(task_count(texts.sparkSession), "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(receive, returns)
 
 
 def probe_hits(texts: DataFrame, buckets: int, probes: Probes) -> DataFrame:

@@ -53,7 +53,8 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).select("text", "n_removed").collect() == []
 
 
-def test_a_block_that_all_texts_share_is_spread_over_the_buckets(spark):
+def test_a_block_that_all_texts_share_is_spread_over_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr("spinledger.llm.buckets.task_count", lambda _: 4)
     texts = spark.range(0, 4000, 1, 2).withColumn("text", F.lit("the same block"))
     hits = probe_hits(texts, 4, partial(substrings._probes, block=3))
     sizes = [size for _, size in hits.groupBy(F.spark_partition_id()).count().collect()]
