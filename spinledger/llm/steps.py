@@ -1,13 +1,19 @@
-"""Keep the disk use of an operator with several steps to that of its largest step."""
+"""Keep the disk and memory that an operator with several steps needs to what its largest step needs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from spinledger.llm.batches import LOT_SIZE
 from spinledger.runtime.scratch import scratch_folder, scratch_scope, write_measured
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Python works in lots anyway. Larger batches only swell the executor's buffers outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": LOT_SIZE,
+}
 
 
 def leaving_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -21,12 +27,16 @@ def leaving_only_result(operator: Callable[..., DataFrame]) -> Callable[..., Dat
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
         path = scratch_folder(spark, "result")
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, True)
-        try:
-            with scratch_scope(spark):
-                return write_measured(operator(rows, *args, **options), path).rows
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _configured(spark), scratch_scope(spark):
+            return write_measured(operator(rows, *args, **options), path).rows
 
     return run
+
+
+@contextmanager
+def _configured(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restoring:
+        for key, value in _SETTINGS.items():
+            restoring.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
