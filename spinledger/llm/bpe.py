@@ -15,8 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.batches import as_lists, by_lots, flat_values, offsets_of, ranges, raw_bytes
-from spinledger.llm.columns import readable
+from spinledger.llm.batches import as_lists, as_structs, by_lots, flat_values, offsets_of, ranges, raw_bytes
+from spinledger.llm.columns import readable, with_fields
 from spinledger.llm.merges import MergeTable
 from spinledger.llm.vocabularies import BYTE_ALPHABET, read_tokenizer, token_bytes
 from spinledger.llm.words import WordMemo, Words
@@ -120,6 +120,17 @@ def decode(
     return documents.withColumn(output, by_lots(tokenizer.decoder(spelled_out), "string", F.col(ids)))
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", spelled_out: bool = False) -> DataFrame:
+    """Add the ``ids`` of ``encode`` and the ``decoded`` text of ``decode``, in one Python worker per task."""
+    restore = tokenizer.decoder(spelled_out)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return as_structs(ids=ids, decoded=restore(ids))
+
+    return with_fields(documents, by_lots(there_and_back, "ids array<int>, decoded string", readable(text)))
+
+
 def _expand(ids: np.ndarray, offsets: np.ndarray, places: np.ndarray, groups: np.ndarray) -> tuple:
     """From the ids of distinct words to those of texts, given each word's place and where the texts meet."""
     counts = np.diff(offsets)[places]

@@ -57,8 +57,7 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Checksums of each document's BPE ids and of their decoding, by which two tokenizations can be compared."""
     tokenizer = bpe.Tokenizer(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer, spelled_out=True)
-    return decoded.select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer, spelled_out=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -43,10 +43,11 @@ def longest_first(word, pieces):
 
 def test_encoding_and_decoding_equal_the_library(spark, small_units, both):
     own, library = both
-    result = bpe.decode(bpe.encode(documents(spark, ROWS), own), own, spelled_out=library.decoder is None)
+    rows, options = documents(spark, ROWS), {"spelled_out": library.decoder is None}
     encoded = [(key, library.encode(text or "", add_special_tokens=False).ids) for key, text in ROWS]
     expected = [(key, ids, library.decode(ids, skip_special_tokens=False), "mine") for key, ids in encoded]
-    assert_rows(result.select("doc_id", "ids", "decoded", "id"), expected)
+    for result in (bpe.decode(bpe.encode(rows, own), own, **options), bpe.round_trip(rows, own, **options)):
+        assert_rows(result.select("doc_id", "ids", "decoded", "id"), expected)
     assert bpe.decode(bpe.encode(documents(spark, []), own), own).collect() == []
 
 
