@@ -78,7 +78,7 @@ def read_sources(
 def all_cells(table: DataFrame) -> DataFrame:
     """A cleaned source's table as ``file_id``, ``row_no`` and the ``record`` of its non-null cells."""
     names = [name for name in table.columns if name not in ("_file_id", "_row_no", "_other_cells")]
-    cells = F.map_concat("_other_cells", *[F.create_map(F.lit(name), table[name]) for name in names])
+    cells = F.map_concat("_other_cells", *[F.create_map(F.lit(name), table[f"`{name}`"]) for name in names])
     record = F.map_filter(cells, lambda _, cell: cell.isNotNull())
     return table.select(F.col("_file_id").alias("file_id"), F.col("_row_no").alias("row_no"), record.alias("record"))
 
@@ -91,7 +91,7 @@ def _cleaned(files: DataFrame, csv_files: DataFrame) -> DataFrame:
         grid = grid.unionByName(workbooks.rows)
     records = materialize(table_records(grid, "file_id"))
     uses = records.select(F.explode(F.map_keys("record")).alias("name")).groupBy("name").count()
-    names = sorted(row.name for row in uses.where("name != ''").orderBy(F.desc("count"), "name").take(NAMED_COLUMNS))
+    names = sorted(row.name for row in uses.orderBy(F.desc("count"), "name").take(NAMED_COLUMNS))
     record = F.col("record")
     origin = [F.col(name).alias(f"_{name}") for name in ("file_id", "row_no")]
     others = F.map_filter(record, lambda name, _: ~name.isin(names)).alias("_other_cells")
