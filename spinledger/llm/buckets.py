@@ -2,6 +2,7 @@
 
 As Spark rows such records would take several times the size of the text. Here the records that one lot of
 texts has for one bucket travel as a single binary value, and a task works through its buckets one array at a time.
+The saving shrinks as buckets multiply, down to a row per record.
 """
 
 from collections.abc import Callable, Iterator
