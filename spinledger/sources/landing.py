@@ -6,7 +6,7 @@ of a data folder. A real folder is given relative to a root, or by a full path o
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -62,7 +62,7 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """Every file directly inside, without its content."""
-        return self._listed(self.location.file_sizes())
+        return self._listed(self._sizes)
 
     def whole_files(self, endings: Sequence[str] = ANY_ENDING, encoding: str = "UTF-8") -> DataFrame:
         """One row per file, for formats that cannot be split. An empty file has no content."""
@@ -76,7 +76,7 @@ class LandingFolder:
         An empty file gives one row of nulls. One with a hidden name is read from a copy in scratch space.
         """
         endings = tuple(ending.lower() for ending in endings)
-        sizes = {name: size for name, size in self.location.file_sizes().items() if name.lower().endswith(endings)}
+        sizes = {name: size for name, size in self._sizes.items() if name.lower().endswith(endings)}
         shown = ~reduce(or_, map(F.col("file_name").startswith, _HIDDEN))
         parts = [self.scan(reader, *contents).where(named_like(endings) & shown)]
         if hidden := [name for name, size in sizes.items() if size and name.startswith(_HIDDEN)]:
@@ -93,6 +93,10 @@ class LandingFolder:
         """
         return self._scan(reader, self.location, "", contents)
 
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        return self.location.file_sizes()
+
     def _scan(
         self, reader: DataFrameReader | DataStreamReader, location: Folder, mark: str, contents: Sequence[Column]
     ) -> DataFrame:
