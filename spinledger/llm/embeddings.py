@@ -63,9 +63,11 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    # A vector goes to a leaf of every tree, so one of single precision is widened only where it is used.
+    single = embeddings.select(vector).dtypes[0][1] == "array<float>"
     rows = embeddings.select(
         F.col(key).cast("bigint").alias("id"),
-        F.col(vector).cast("array<double>").alias("vector"),
+        F.col(vector).cast("array<float>" if single else "array<double>").alias("vector"),
         (F.col(within) if within else F.lit(0)).cast("string").alias("label"),
     )
     classes = _classes(rows, threshold, forest)
@@ -88,6 +90,7 @@ def _classes(rows: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     return with_classes(materialize(rows.select("id", "digest")), items, links, ["id"]).drop("digest")
 
 
+@leaving_only_result
 def _leaves(items: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     """Each ``item`` with every leaf it reaches, as ``block``. Only projections travel down the trees, not vectors."""
     largest = items.groupBy("family").count().agg(F.max("count")).first()[0] or 1
@@ -174,7 +177,8 @@ def _compare_leaf(
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Rows divided by a power of two, which loses nothing, so that their squares neither overflow nor vanish."""
+    """Rows as doubles, divided by a power of two. That loses nothing, and no square overflows or vanishes."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
 
 

@@ -45,6 +45,16 @@ def test_deep_trees_keep_leaves_small_and_pairs_at_the_threshold_together(spark)
     assert len(together) >= 990 and np.mean([len(leaf) for leaf in members]) < 10
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    nearest = np.float32(np.sqrt(1 / 0.98**2 - 1))
+    slopes = [float(nearest + step * np.spacing(nearest)) for step in range(-3, 4)]
+    pairs = [(2 * n + side, [1.0, side * slope], n) for n, slope in enumerate(slopes) for side in (0, 1)]
+    expected = [(key, int(1 / np.sqrt(1 + slopes[label] ** 2) >= 0.98)) for key, _, label in pairs]
+    assert {n_links for _, n_links in expected} == {0, 1}
+    rows = literal_rows(spark, pairs, LAYOUT).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    assert_rows(embedding_classes(rows, within="label").select("vec_id", "n_links"), expected)
+
+
 def test_an_empty_table(spark):
     assert embedding_classes(literal_rows(spark, [], LAYOUT)).select("vec_id", "kept").collect() == []
 
