@@ -12,10 +12,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spinledger.runtime.scratch import materialize, write_measured
+from spinledger.llm.batches import as_lists, offsets_of, run_starts
+from spinledger.runtime.scratch import Written, materialize, write_measured
 from spinledger.runtime.session import send_code_with_tasks
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -25,6 +26,10 @@ SHARD_PIECES = 4096
 
 _PIECE = ("id", "piece_no", "token_start", "n_tokens")
 _PLACE = ("sequence_id", "sequence_offset", "sequence_tokens", "capacity")
+_SEQUENCE = (
+    "sequence_id bigint, n_tokens bigint, input_ids array<int>, "
+    "keys array<bigint>, token_starts array<bigint>, lengths array<bigint>"
+)
 
 
 def training_cost(capacity: int) -> float:
@@ -46,35 +51,72 @@ def pack(
 
     A document whose length is null, zero or negative gets one row with no tokens and no sequence. Repeated rows and
     rows without a key are all packed. Ties in length go by key, so the plan does not depend on the order of the
-    input, except where so many rows share a key that they must be spread over several shards.
+    input, except where so many rows share a key that they must be spread over several shards. A document of any
+    length is placed whole, in pieces. Other columns are ignored, and an empty table gives an empty plan.
     """
+    costs = _costs(capacities, cost)
+    pieces = write_measured(_pieces(documents, key, F.col(length), max(costs)))
+    layout = ", ".join(f"{name} bigint" for name in _PIECE + _PLACE)
+    plan = _shards(pieces).applyInArrow(lambda table: _pack_shard(table, costs), layout)
+    empty = pieces.rows.where("n_tokens = 0").select(*_PIECE)
+    return plan.unionByName(empty, allowMissingColumns=True).withColumnRenamed("id", key)
+
+
+def pack_tokens(
+    documents: DataFrame,
+    padding: int,
+    capacities: Sequence[int] = CAPACITIES,
+    cost: Callable[[int], float] = training_cost,
+    key: str = "doc_id",
+    ids: str = "ids",
+) -> DataFrame:
+    """The sequences that ``pack`` plans for documents with token ``ids``, one row each and ready to train on.
+
+    ``input_ids`` has the sequence's ``n_tokens`` and then ``padding`` up to its capacity. For each piece in it,
+    ``keys``, ``token_starts`` and ``lengths`` say where it comes from and how long it is, which is what an attention
+    mask needs. The tokens travel with their pieces, so the plan is never joined back to the documents.
+
+    A document whose ids are null or empty is in no sequence, and a null among its ids is left out. One of any length
+    is cut into pieces, and loses nothing. Repeated rows and rows without a key are all packed, and ties are broken
+    as in ``pack``. Other columns are ignored, and an empty table gives no sequence.
+    """
+    costs = _costs(capacities, cost)
+    tokens = F.array_compact(F.col(ids).cast("array<int>")).alias("tokens")
+    whole = _pieces(documents.select(F.col(key).alias("id"), tokens), "id", F.size("tokens"), max(costs), "tokens")
+    pieces = write_measured(whole.withColumn("tokens", F.expr("slice(tokens, int(token_start) + 1, int(n_tokens))")))
+    return _shards(pieces).applyInArrow(lambda table: _fill_sequences(_pack_shard(table, costs), padding), _SEQUENCE)
+
+
+def _costs(capacities: Sequence[int], cost: Callable[[int], float]) -> dict[int, float]:
     if not capacities or min(capacities) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
-    send_code_with_tasks()
-    costs = {capacity: cost(capacity) for capacity in sorted(capacities)}
-    longest = max(costs)
+    return {capacity: cost(capacity) for capacity in sorted(capacities)}
+
+
+def _pieces(documents: DataFrame, key: str, length: Column, longest: int, *carried: str) -> DataFrame:
+    """Cut the documents every ``longest`` tokens. Pieces that cannot be told apart have one ``lot``."""
     totals = documents.select(
-        F.col(key).cast("bigint").alias("id"), F.greatest(F.col(length).cast("bigint"), F.lit(0)).alias("total")
+        F.col(key).cast("bigint").alias("id"), F.greatest(length.cast("bigint"), F.lit(0)).alias("total"), *carried
     )
-    cut = totals.selectExpr("*", f"explode(sequence(0, greatest(total - 1, 0), {longest})) AS token_start").selectExpr(
+    return totals.selectExpr("*", f"explode(sequence(0, greatest(total - 1, 0), {longest})) AS token_start").selectExpr(
         "id",
         f"token_start div {longest} AS piece_no",
         "token_start",
         f"least(total - token_start, {longest}) AS n_tokens",
         "xxhash64(id, total, token_start) AS lot",
         "monotonically_increasing_id() AS slot",
+        *carried,
     )
-    pieces = write_measured(cut)
+
+
+def _shards(pieces: Written) -> GroupedData:
+    """Deal out the pieces that have tokens by their lot, and those of a crowded lot one by one."""
+    send_code_with_tasks()
     filled = pieces.rows.where("n_tokens > 0")
     crowded = materialize(filled.groupBy("lot").count().where(F.col("count") > SHARD_PIECES // 8))
     salt = F.when(F.col("count").isNotNull(), F.col("slot"))
     shard = F.pmod(F.xxhash64("lot", salt), max(ceil(pieces.count / SHARD_PIECES), 1))
-    shards = filled.join(crowded, "lot", "left").select(*_PIECE, shard.alias("shard")).groupBy("shard")
-
-    layout = ", ".join(f"{name} bigint" for name in _PIECE + _PLACE)
-    plan = shards.applyInArrow(lambda table: _pack_shard(table, costs), layout)
-    empty = pieces.rows.where("n_tokens = 0").select(*_PIECE)
-    return plan.unionByName(empty, allowMissingColumns=True).withColumnRenamed("id", key)
+    return filled.join(crowded, "lot", "left").withColumn("shard", shard).drop("lot", "slot", "count").groupBy("shard")
 
 
 def best_fit(lengths: Sequence[int], costs: dict[int, float]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
@@ -107,4 +149,22 @@ def _pack_shard(pieces: pa.Table, costs: dict[int, float]) -> pa.Table:
     places, bins = best_fit(pieces["n_tokens"].to_pylist(), costs)
     chosen, offsets = np.array(places).T
     placed = (pieces["shard"].to_numpy() << 32 | chosen, offsets, *np.array(bins)[chosen].T)
-    return pa.table([*pieces.select(_PIECE).columns, *placed], _PIECE + _PLACE)
+    pieces = pieces.drop_columns("shard")
+    return pa.table([*pieces.columns, *placed], [*pieces.column_names, *_PLACE])
+
+
+def _fill_sequences(plan: pa.Table, padding: int) -> pa.Table:
+    plan = plan.sort_by([("sequence_id", "ascending"), ("sequence_offset", "ascending")])
+    sequence_ids, offsets, contents, capacities = (plan[name].to_numpy() for name in _PLACE)
+    opens = run_starts(sequence_ids)
+    borders = offsets_of(capacities[opens])
+    input_ids = np.full(borders[-1], padding, np.int32)
+    for start, tokens in zip(borders[np.cumsum(opens) - 1] + offsets, plan["tokens"], strict=True):
+        input_ids[start : start + len(tokens)] = tokens.values.to_numpy()
+
+    firsts = np.append(np.flatnonzero(opens), len(plan))
+    origins = {"keys": "id", "token_starts": "token_start", "lengths": "n_tokens"}
+    return pa.table(
+        {"sequence_id": sequence_ids[opens], "n_tokens": contents[opens], "input_ids": as_lists(input_ids, borders)}
+        | {name: as_lists(plan[column].combine_chunks(), firsts) for name, column in origins.items()}
+    )

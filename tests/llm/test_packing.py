@@ -7,7 +7,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from spinledger.llm import packing
-from spinledger.llm.packing import CAPACITIES, best_fit, pack
+from spinledger.llm.packing import CAPACITIES, best_fit, pack, pack_tokens
 from spinledger.runtime.frames import literal_rows
 from tests.support.rows import assert_rows
 
@@ -55,5 +55,27 @@ def test_ties_are_broken_alike_in_any_order_of_rows(spark):
     assert_rows(pack(lengths(spark, rows)), pack(lengths(spark, rows[::-1])).collect())
 
 
+def test_sequences_hold_every_token_where_the_plan_puts_it(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 80)
+    random = Random(1)
+    rows = [(n, random.choices(range(1000), k=random.randint(1, 90))) for n in range(200)]
+    rows += [rows[0], (0, rows[0][1][::-1]), (None, [5, None, 6]), (-1, None), (-2, []), (-3, list(range(5000)))]
+    clashing = dict.fromkeys(("id", "tokens", "input_ids", "shard"), F.lit("mine"))
+    encoded = literal_rows(spark, rows, "doc_id bigint, ids array<int>").withColumns(clashing)
+
+    found, places = [], []
+    for row in pack_tokens(encoded, padding=-1, capacities=(16, 64)).collect():
+        assert row.input_ids[row.n_tokens :] == [-1] * (len(row.input_ids) - sum(row.lengths))
+        for key, start, length, end in zip(row["keys"], row.token_starts, row.lengths, accumulate(row.lengths)):
+            found.append((key, start, *row.input_ids[end - length : end]))
+            places.append((key, start, row.sequence_id, end - length, len(row.input_ids)))
+    whole = [(key, [token for token in ids or () if token is not None]) for key, ids in rows]
+    pieces = [(key, at, *ids[at : at + 64]) for key, ids in whole for at in range(0, len(ids), 64)]
+    assert Counter(found) == Counter(pieces)
+    plan = pack(lengths(spark, [(key, len(ids)) for key, ids in whole]), (16, 64)).where("n_tokens > 0")
+    assert_rows(plan.select("doc_id", "token_start", "sequence_id", "sequence_offset", "capacity"), places)
+
+
 def test_an_empty_table(spark):
+    assert pack_tokens(literal_rows(spark, [], "doc_id bigint, ids array<int>"), padding=0).collect() == []
     assert pack(lengths(spark, [])).select("doc_id", "sequence_id").collect() == []
