@@ -17,7 +17,7 @@ class Rule(NamedTuple):
 # Categories from the most to the least demanding.
 CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain")
 
-# A sentence is looked at only if it has one of these in lower case. Every known sentence does.
+# A sentence is looked at only if it has one of these in lower case.
 LEGAL_WORDS = (
     "licens",
     "licenc",
@@ -25,7 +25,10 @@ LEGAL_WORDS = (
     "rights",
     "warrant",
     "permission",
+    "released under",
+    "distributed under",
     "redistribut",
+    "advertising materials",
     "liable",
     "domain",
     "commons",
@@ -51,6 +54,24 @@ SYNONYMS = (
     (r"\.0\b", ""),
 )
 
+# The combinations of Creative Commons terms, each with its category.
+_COMMONS = (
+    ("by nc nd", "non_commercial"),
+    ("by nc sa", "non_commercial"),
+    ("by nc", "non_commercial"),
+    ("by nd", "no_derivatives"),
+    ("by sa", "copyleft"),
+    ("by", "permissive"),
+)
+# What follows the terms in an identifier and in a sentence. Many notices give no version.
+_COMMONS_VERSIONS = {
+    "-4.0": " 4",
+    "-3.0": " 3",
+    "-2.5": r" 2\.5",
+    "-2.0": " 2",
+    "": r"(?! (?:nc|nd|sa|[234])\b)",
+}
+
 # Licences that a single sentence can grant: the SPDX identifier, the category, and the normalized name.
 NAMED = (
     ("AGPL-3.0", "copyleft", r"agpl[a-z ]{0,70} 3"),
@@ -64,29 +85,43 @@ NAMED = (
     ("MPL-2.0", "copyleft", r"(?:mozilla public license|mpl) 2"),
     ("EPL-2.0", "copyleft", r"(?:eclipse public license|epl) 2"),
     ("EPL-1.0", "copyleft", r"(?:eclipse public license|epl) 1"),
+    ("EUPL-1.2", "copyleft", r"(?:european union public license|eupl) 1\.2"),
+    ("CDDL", "copyleft", r"common development and distribution license|cddl"),
+    ("GFDL", "copyleft", r"gnu (?:free documentation license|fdl)|gfdl"),
+    ("ODbL-1.0", "copyleft", r"(?:open data commons )?open database license|odbl"),
+    ("SSPL-1.0", "copyleft", r"server side public license|sspl"),
+    ("BUSL-1.1", "proprietary", r"business source license|busl"),
     ("Apache-2.0", "permissive", r"apache(?: software)?(?: license)? 2"),
-    ("MIT", "permissive", r"mit"),
+    ("MIT", "permissive", r"mit(?! (?:0|no by)\b)"),
+    ("MIT-0", "permissive", r"mit (?:0|no by)"),
+    ("BSD-4-Clause", "permissive", r"bsd 4 clause|(?:4 clause|original) bsd"),
     ("BSD-3-Clause", "permissive", r"bsd 3 clause|(?:3 clause|new|modified) bsd"),
     ("BSD-2-Clause", "permissive", r"bsd 2 clause|(?:2 clause|simplified) bsd"),
+    ("0BSD", "permissive", r"0bsd|bsd zero clause|zero clause bsd"),
     ("ISC", "permissive", r"isc"),
     ("BSL-1.0", "permissive", r"boost software license|bsl 1"),
     ("Zlib", "permissive", r"zlib"),
     ("Unlicense", "public_domain", r"unlicense"),
     ("CC0-1.0", "public_domain", r"(?:cc )?cc0|cc zero"),
     *(
-        (f"CC-{terms}-{version}".upper().replace(" ", "-"), category, f"cc {terms} {version.removesuffix('.0')}")
-        for terms, category in (
-            ("by nc nd", "non_commercial"),
-            ("by nc sa", "non_commercial"),
-            ("by nc", "non_commercial"),
-            ("by nd", "no_derivatives"),
-            ("by sa", "copyleft"),
-            ("by", "permissive"),
-        )
-        for version in ("4.0", "3.0", "2.5", "2.0")
+        (f"CC-{terms}{version}".upper().replace(" ", "-"), category, f"cc {terms}{ending}")
+        for terms, category in _COMMONS
+        for version, ending in _COMMONS_VERSIONS.items()
     ),
 )
 
+# The headings of the licences that are copied whole into a file of their own, where no sentence grants them.
+TITLES = {
+    "AGPL-3.0": r"agpl 3 19 november 2007",
+    "LGPL-3.0": r"lgpl 3 29 june 2007",
+    "LGPL-2.1": r"lgpl 2\.1 february 1999",
+    "GPL-3.0": r"gpl 3 29 june 2007",
+    "GPL-2.0": r"gpl 2 june 1991",
+    "MPL-2.0": r"^mozilla public license 2$",
+    "Apache-2.0": r"apache license 2 january 2004",
+    "BSL-1.0": r"boost software license 1 august 17th 2003",
+}
+
 # What must stand before a licence's name for the sentence to grant it, rather than to mention or deny it.
 _GRANT = (
     r"(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )"
@@ -96,7 +131,9 @@ _GRANT = (
 )
 
 # Patterns that are searched in normalized sentences. The phrases are those of the licences' published texts.
-SENTENCES = {f"grants:{identifier}": rf"{_GRANT} (?:{name})" for identifier, _, name in NAMED} | {
+SENTENCES = {
+    **{f"grants:{identifier}": rf"{_GRANT} (?:{name})" for identifier, _, name in NAMED},
+    **{f"title:{identifier}": title for identifier, title in TITLES.items()},
     "copyright": r"copyright (?:c )?[0-9]{4}",
     "reserved": r"all rights reserved",
     "dedication": r"(?<!not )(?:released|placed|dedicated)(?: \S++){0,3} (?:in|into|to) the public domain",
@@ -104,9 +141,11 @@ SENTENCES = {f"grants:{identifier}": rf"{_GRANT} (?:{name})" for identifier, _,
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice .{0,40}shall be included",
     "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or",
+    "isc_notice": r"the above copyright notice and this permission notice appear in all copies",
     "bsd_permission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain",
     "bsd_binary": r"redistributions in binary form must reproduce",
+    "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software without",
     "zlib_permission": r"permission is granted to anyone to use this software for any purpose including commercial",
     "unencumbered": r"this is free and unencumbered software",
@@ -120,14 +159,17 @@ SENTENCES = {f"grants:{identifier}": rf"{_GRANT} (?:{name})" for identifier, _,
 # Earlier rules win, and use up their sentences: three BSD clauses are not also reported as two. A licence also
 # takes a reservation of rights just before it, which is then part of its copyright line.
 RULES = (
+    Rule("BSD-4-Clause", "permissive", "reserved? bsd_permission bsd_source bsd_binary bsd_advertising"),
     Rule("BSD-3-Clause", "permissive", "reserved? bsd_permission bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "reserved? bsd_permission bsd_source bsd_binary"),
     Rule("MIT", "permissive", "reserved? mit_permission mit_notice"),
     Rule("MIT-0", "permissive", "reserved? mit_permission no_warranty"),
-    Rule("ISC", "permissive", "reserved? isc_permission no_warranty"),
+    Rule("ISC", "permissive", "reserved? isc_permission isc_notice"),
+    Rule("0BSD", "permissive", "reserved? isc_permission no_warranty"),
     Rule("Zlib", "permissive", "reserved? no_warranty no_liability zlib_permission"),
     Rule("Unlicense", "public_domain", "unencumbered dedication"),
     *(Rule(identifier, category, f"reserved? grants:{identifier}") for identifier, category, _ in NAMED),
+    *(Rule(identifier, category, f"title:{identifier}") for identifier, category, _ in NAMED if identifier in TITLES),
     Rule("public-domain", "public_domain", "dedication"),
     Rule("all-rights-reserved", "proprietary", "reserved|no_copying"),
 )

@@ -16,6 +16,14 @@ BSD = """/* Copyright (c) 2020 Example Inc. All rights reserved.
 """
 THIRD_CLAUSE = """ * 3. The name of the author may not be used to endorse or promote products
  *    derived from this software without specific prior written permission."""
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement: This product includes software by Example Inc.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted{}.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES."""
+ISC_NOTICE = ", provided that the above copyright notice and this permission notice appear in all copies"
 MIT = """Permission is hereby granted, free of charge, to any person obtaining
 a copy of this software, to deal in the Software without restriction.
 """
@@ -35,6 +43,21 @@ CASES = [
     ("Released under the MIT License. Parts are distributed under GPLv2.", ["GPL-2.0", "MIT"], "copyleft"),
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + THIRD_CLAUSE, ["BSD-3-Clause"], "permissive"),
+    (BSD + ADVERTISING + THIRD_CLAUSE, ["BSD-4-Clause"], "permissive"),
+    (ISC.format(ISC_NOTICE), ["ISC"], "permissive"),
+    (ISC.format(""), ["0BSD"], "permissive"),
+    ("SPDX-License-Identifier: MIT-0", ["MIT-0"], "permissive"),
+    (MIT + 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.', ["MIT-0"], "permissive"),
+    ("Photos are licensed under CC BY-NC.", ["CC-BY-NC"], "non_commercial"),
+    ("Published under a Creative Commons Attribution-NoDerivs licence.", ["CC-BY-ND"], "no_derivatives"),
+    ("Released under the CDDL.", ["CDDL"], "copyleft"),
+    ("Licensed under CC BY-NC-SA 2.5", ["CC-BY-NC-SA-2.5"], "non_commercial"),
+    ("Text is available under the GNU Free Documentation License.", ["GFDL"], "copyleft"),
+    ("Use of this software is governed by the Business Source License 1.1.", ["BUSL-1.1"], "proprietary"),
+    ("  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble", ["GPL-3.0"], "copyleft"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["LGPL-3.0"], "copyleft"),
+    ("Apache License\nVersion 2.0, January 2004\n\n1. Definitions.", ["Apache-2.0"], "permissive"),
+    ("We compared the Apache License, Version 2.0 with the Mozilla Public License 2.0.", [], None),
     (GPL, ["LGPL-2.1"], "copyleft"),
     (MIT + MIT_NOTICE, ["MIT"], "permissive"),
     (MIT_NOTICE + MIT, [], None),
