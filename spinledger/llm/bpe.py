@@ -105,6 +105,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", outpu
     """Add the token ids of each text. Special tokens in a text are recognized, but none is added.
 
     A null or empty text gives an empty array. Nothing is truncated or padded, and repeated rows get equal ids.
+    An input column named like ``output`` is replaced and all others stay, also in an empty table.
     """
     return documents.withColumn(output, by_lots(tokenizer.encode, "array<int>", readable(text)))
 
@@ -116,6 +117,7 @@ def decode(
 
     ``spelled_out`` gives instead the tokens as the vocabulary writes them, a space apart, which is how a tokenizer
     file without a decoder is decoded. Null and unknown ids are skipped, and a null array gives the empty text.
+    Long and repeated rows, other columns and empty tables fare as in ``encode``.
     """
     return documents.withColumn(output, by_lots(tokenizer.decoder(spelled_out), "string", F.col(ids)))
 

@@ -60,6 +60,7 @@ def embedding_classes(
 
     A row links with nothing, and is kept, if its key or ``within`` is null, or its vector is null, empty, zero or
     has a component that is null or not finite. Repeated rows are copies like any other, and share their result.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

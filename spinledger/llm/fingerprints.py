@@ -45,7 +45,8 @@ def fingerprint(documents: DataFrame, text: str = "text", against: dict[str, str
     ``old_fingerprint`` is added, and its ``likeness`` to the text as ``near_old``.
 
     A null text counts as empty. Two empty texts are alike, and an empty one is unlike any other. Rows are handled
-    one by one, repeated ones too, and nothing is shuffled.
+    one by one, repeated ones too, and nothing is shuffled. A text of any length is hashed whole. Input columns named
+    like the added ones are replaced and all others stay, also in an empty table.
     """
     against = against or {}
 

@@ -48,6 +48,7 @@ def jaccard_classes(
     Texts that are null or have no words link with nothing. So do rows without a key, whose component is null.
     Repeated rows are copies like any other. Different texts under one key are compared apart and each get a row,
     but equal sets are known by their least key, so two classes that hold sets of the same least key count as one.
+    A text of any length is compared whole. Other columns are ignored, and an empty table gives an empty result.
     """
     classes = _classes(_texts(documents, key, text), words, threshold)
     return classes.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links")

@@ -34,6 +34,8 @@ def scan_licenses(
       for legal wording that is not in ``sentences``; it breaks a sequence, as it may change the terms.
 
     Null and empty texts have no licence. Rows are scanned one by one, repeated ones too, and nothing is shuffled.
+    A notice is found anywhere in a text of any length. Input columns of these four names are replaced and all others
+    stay, also in an empty table.
     """
 
     def names(lowered: Column) -> Column:

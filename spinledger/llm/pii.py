@@ -63,7 +63,8 @@ def find_pii(documents: DataFrame, model: PiiModel, text: str = "text") -> DataF
     becomes a mark such as ``[EMAIL]``, and everything else is unchanged.
 
     Null and empty texts have no spans and stay as they are. Rows are handled one by one, repeated ones too, and
-    nothing is shuffled.
+    nothing is shuffled. A text of any length is searched whole. Input columns of these two names are replaced and
+    all others stay, also in an empty table.
     """
 
     def report(whole: Column, spans: Column) -> Column:

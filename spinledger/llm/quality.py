@@ -42,6 +42,7 @@ class QualityModel:
         """Add a score from 0 to 1 for each whole text. One that is null or has no words scores 0.
 
         Only the text is an input, so repeated rows and equal texts score alike. Nothing is shuffled.
+        An input column named like ``output`` is replaced and all others stay, also in an empty table.
         """
         return documents.withColumn(output, self.score_of(F.col(text)))
 

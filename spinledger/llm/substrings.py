@@ -52,7 +52,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
 
     Every row comes back. Null texts, texts shorter than the window and rows without a key are unchanged, and the
     last are no earlier occurrence either. Rows that tie in key and position do not remove each other, so repeated
-    rows get equal results.
+    rows get equal results. A text of any length is searched whole. Input columns named like the added ones are
+    replaced and all others stay, also in an empty table.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -97,6 +97,8 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton, text: str = "t
 
     An unknown word is one token, and white space is none. Texts are not normalized, and words may have any length.
     A null or empty text counts 0. Rows are counted one by one, repeated ones too, and nothing is shuffled.
+    A text of any length is counted whole. Input columns of these three names are replaced and all others stay, also
+    in an empty table.
     """
     counts = by_lots(automaton.count_texts, "n_words bigint, n_tokens bigint, n_unknown bigint", F.col(text))
     return with_fields(documents, counts)
