@@ -26,7 +26,7 @@ from spinledger.llm.linking import fold_copies, link_blocks, with_classes
 from spinledger.llm.prefix_tree import PrefixTree
 from spinledger.llm.steps import leaving_only_result
 from spinledger.llm.words import Words, scramble
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import lookup, salted_lookup
 from spinledger.runtime.scratch import materialize
 from spinledger.runtime.session import task_count
 
@@ -83,7 +83,7 @@ def _classes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     named = texts.where("id IS NOT NULL")
     hits = probe_hits(named, bucket_count(named), partial(_probes, width=width))
-    counted = lookup(texts, materialize(hits.groupBy("id").count()), ["id"], spread_by=["variant"])
+    counted = salted_lookup(texts, materialize(hits.groupBy("id").count()), ["id"])
     rows = materialize(counted.mapInArrow(partial(_hopeful_sets, width=width, threshold=ratio), _SETS))
 
     items = fold_copies(rows, "size", "shingles")

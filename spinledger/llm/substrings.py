@@ -35,7 +35,7 @@ from spinledger.llm.buckets import bucket_count, exchange, probe_hits, salts
 from spinledger.llm.columns import unpacked, with_fields
 from spinledger.llm.steps import leaving_only_result
 from spinledger.llm.words import Words
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import salted_lookup
 from spinledger.runtime.scratch import materialize
 
 # The variant tells apart different texts under one id. A window that is known to be a repeat needs no hash.
@@ -62,7 +62,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
     )
     texts = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     repeated = _repeated_windows(texts.where("id IS NOT NULL"), window)
-    marked = lookup(rows, repeated, ["id", "variant"], spread_by=["variant"])
+    marked = salted_lookup(rows, repeated, ["id", "variant"])
     cut = by_lots(partial(_cut, window=window), _CUT, F.col("row")[text], F.col("positions"))
     results = with_fields(marked.select("row", "positions"), cut)
     added = {name: F.col(name) for name in ("n_words", "n_removed", "repeats")}
@@ -76,7 +76,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     buckets = bucket_count(texts)
     hits = probe_hits(texts, buckets, partial(_probes, block=block))
     hits = materialize(hits.groupBy("id").agg(F.collect_set("position").alias("hits")))
-    touched = texts.join(hits, "id").withColumn("variant", F.hash("text"))
+    touched = salted_lookup(texts, hits, ["id"], how="inner").withColumn("variant", F.hash("text"))
     extend = partial(_extensions, block=block, window=window)
     repeats = exchange(touched, buckets, _WINDOW, extend, _repeats, "id bigint, variant int, position int")
     return repeats.groupBy("id", "variant").agg(F.collect_set("position").alias("positions"))
