@@ -8,7 +8,8 @@ from spinledger.runtime.folders import literal_path
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``, 1 for a good document;
-    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Each may have further columns.
+    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``; ``pages`` has ``page_id``, ``url`` and ``html``;
+    ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. Each may have further columns.
     """
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 

@@ -17,6 +17,8 @@ from spinledger.llm.quality import fit_quality
 from spinledger.llm.substrings import remove_repeats
 from spinledger.llm.token_counts import PieceAutomaton, count_tokens
 from spinledger.llm.vocabularies import tokenizer_path
+from spinledger.llm.warc import read_warc, resolve_revisits, write_warc
+from spinledger.runtime.scratch import materialize, scratch_folder
 
 # The files, in the tokenizer folder, by which tokens are counted and texts are encoded.
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -104,6 +106,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages with each large payload stored once, and list what reading the archives finds for each."""
+    folder = scratch_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder, revisit_from=1000)
+    records = resolve_revisits(materialize(read_warc(spark, folder, payloads=False)))
+    complaint = F.raise_error(F.format_string("%s at byte %d: %s", "archive", "offset", "problem"))
+    return records.select(
+        "page_id",
+        "payload_bytes",
+        F.when(F.isnull("problem"), F.col("payload_digest")).otherwise(complaint).alias("payload_digest"),
+        "record_type",
+        F.col("original_page_id").alias("refers_to"),
+    )
+
+
 def _count(values: Column, test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(values, test)).cast("bigint")
 
