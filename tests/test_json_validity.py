@@ -42,6 +42,26 @@ def test_both_parsers_accept_just_what_is_one_json_object(spark):
     assert_rows(parsed, [(each, *[is_object(each)] * 3) for each in texts])
 
 
+def test_a_text_cannot_close_the_frame_itself(spark):
+    endings = [
+        "],[],[1,2,3]] junk",
+        "],[],[null,null,null]] <html>",
+        r'],"\u0001>":[]} junk',
+        r'],"\u0001\u003e":[]}',
+        r'],"\u0001<":[{"a":2}',
+        '],"\x01>":[]}',
+        '],"other":[{"a":2}',
+        "]}",
+    ]
+    texts = [core + ending for core in ('{"a":1}', '[{"a":1}]') for ending in endings]
+    harmless = r'{"a":"],\"\u0001>\":[]}","\u0001>":[]}'
+    text = F.col("text")
+    readings = read_json(text, "struct<a: string>"), read_json(text, "array<variant>"), read_variant(text)
+    rows = literal_rows(spark, [(each,) for each in [*texts, harmless]], "text string")
+    parsed = rows.select(text, *map(F.isnotnull, readings))
+    assert_rows(parsed, [(each, False, False, False) for each in texts] + [(harmless, True, False, True)])
+
+
 def test_landed_payloads(spark, tmp_path, configure):
     configure({REPEATED_KEYS: False})
     data_dir = write_data_folder(tmp_path, raw_pos=landed(*PAYLOADS, basename="vendas"))
