@@ -11,15 +11,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.parsing import day_first_date, iso_time
+from spinledger.functions.parsing import day_first_date
 from spinledger.functions.times import instant
-from spinledger.models import layouts
 from spinledger.models.silver import entity
 from spinledger.operators.payloads import Field, read_fields
 from spinledger.operators.windows import date_windows, timestamp_windows
 from spinledger.quality.landed import FOUNDATION, INCREMENTAL
 from spinledger.runtime.frames import literal_rows, stacked
-from spinledger.sources.pos_pages import SALES
+from spinledger.sources.pos_pages import SALE_FILTERS, SALES
 
 MODES = (FOUNDATION, INCREMENTAL)
 
@@ -82,8 +81,7 @@ def api_windows(
     schedule: Schedule[datetime] = POS,
 ) -> DataFrame:
     """The windows of sales to request for each company (``cnpj``) that has sales or is among ``companies``."""
-    layout = {"cnpj": layouts.SALE["documentoempresa"], "sold_at": Field("data", iso_time)}
-    sales = read_fields(entity(raw_pos, SALES), layout).where("cnpj IS NOT NULL")
+    sales = read_fields(entity(raw_pos, SALES), SALE_FILTERS).where("cnpj IS NOT NULL")
     named = literal_rows(raw_pos.sparkSession, [(cnpj,) for cnpj in companies], "cnpj string")
     marks = stacked([sales, named]).groupBy("cnpj").agg(F.max("sold_at").alias("high_water_mark"))
     resume = F.col("high_water_mark") - schedule.overlap

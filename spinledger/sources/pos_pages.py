@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.json_text import accept_repeated_keys, read_json
-from spinledger.functions.parsing import long_integer
-from spinledger.operators.lookups import lookup, lookup_span
+from spinledger.functions.parsing import iso_time, long_integer
+from spinledger.operators.lookups import lookup, lookup_span, salted_lookup
 from spinledger.operators.payloads import Field, read_fields
+from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize
 
 SALES = "vendas"
@@ -20,6 +21,12 @@ MACHINES = "maquinas"
 STORES = "lavanderias"
 CUSTOMERS = "clientes"
 
+# The order in which a run reads the entities, with their names in its report. Any others follow alphabetically.
+ENTITIES = {SALES: "sales", MACHINES: "machines", STORES: "stores", CUSTOMERS: "customers"}
+
+# The company and the time, in UTC, by which the service selects sales.
+SALE_FILTERS = {"cnpj": Field("documentoEmpresa.identificador"), "sold_at": Field("data", iso_time)}
+
 REQUEST = ("run_id", "entity", "window_no")
 PLACE = (*REQUEST, "page_no", "pos")
 
@@ -32,6 +39,10 @@ class Paged:
     """The ``PLACE`` and ``payload`` of each record of the runs that succeeded."""
     failures: DataFrame
     """The request, ``page_no``, ``http_status`` and text of the ``answer`` of each page that made its run fail."""
+    requests: DataFrame
+    """Every request with the number of its ``pages`` that were read, an empty or failing one included."""
+    sizes: DataFrame
+    """The request and the ``size``, in records, of each page that the ``records`` come from."""
 
 
 def read_pages(pages: DataFrame) -> Paged:
@@ -54,9 +65,41 @@ def read_pages(pages: DataFrame) -> Paged:
     sound = lookup(requests.drop("http_status"), failures.select("run_id").distinct(), ["run_id"], how="left_anti")
     spans = sound.selectExpr(*REQUEST, "0 AS first_no", "stop_no - 1 AS last_no")
     read = F.posexplode(F.expr("if(last_no IS NULL, null, payloads)")).alias("pos", "payload")
-    records = lookup_span(parsed, spans, REQUEST, "page_no", "first_no", "last_no").select(*REQUEST, "page_no", read)
+    spanned = lookup_span(parsed, spans, REQUEST, "page_no", "first_no", "last_no")
     answers = parsed.where("body IS NOT NULL").groupBy(*REQUEST, "page_no").agg(F.max("body").alias("answer"))
-    return Paged(records, failures.join(answers, [*REQUEST, "page_no"], "left"))
+    return Paged(
+        records=spanned.select(*REQUEST, "page_no", read),
+        failures=failures.join(answers, [*REQUEST, "page_no"], "left"),
+        requests=requests.selectExpr(*REQUEST, "stop_no AS pages"),
+        sizes=spanned.where("last_no IS NOT NULL").select(*REQUEST, "size"),
+    )
+
+
+def run_report(paged: Paged) -> DataFrame:
+    """One row per run: its records per entity, or the page that broke it off with the service's ``error_text``.
+
+    Requests are made side by side, but are reported as if a run went through them in order and stopped at its first
+    failing page. So the report does not depend on timing.
+    """
+    rank = F.nullif(F.array_position(F.lit(list(ENTITIES)), F.col("entity")), F.lit(0))
+    turn = F.struct(F.ifnull(rank, F.lit(len(ENTITIES) + 1)).alias("rank"), "entity", "window_no")
+    failure = F.struct(turn.alias("turn"), "page_no", "http_status", "answer")
+    breaks = materialize(paged.failures.groupBy("run_id").agg(F.min(failure).alias("failure")))
+    requests = salted_lookup(paged.requests, breaks.select("run_id", "failure.turn"), ["run_id"], REQUEST)
+    made = requests.where(F.isnull("turn") | (turn <= F.col("turn")))
+    counts = [F.expr(f"ifnull(sum(if(entity = '{key}', size, 0)), 0) AS {name}") for key, name in ENTITIES.items()]
+    runs = stacked([made, paged.sizes]).groupBy("run_id").agg(F.sum("pages").alias("pages"), *counts)
+    return runs.join(breaks, "run_id", "left").selectExpr(
+        "run_id",
+        "if(failure IS NULL, 'success', 'failed') AS status",
+        "pages",
+        *ENTITIES.values(),
+        "failure.turn.entity AS failed_entity",
+        "failure.turn.window_no AS failed_window",
+        "failure.page_no AS failed_page",
+        "failure.http_status",
+        "failure.answer AS error_text",
+    )
 
 
 def with_record_id(records: DataFrame) -> DataFrame:
