@@ -2,6 +2,7 @@
 
 Dimensions keep every spelling but are looked up without regard to case or padding, so two members
 that differ only in those repeat a fact row. ``quality.gold.ambiguous_lookups`` lists them.
+Every fact passes on the ``traces`` of its sources, by which ``quality.reconciliation`` follows their rows.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.parsing import integer, long_integer
 from spinledger.functions.text import normalized, unless_empty
 from spinledger.models.sales import SUCCEEDED, settlement_id
+from spinledger.operators.lineage import traces
 from spinledger.operators.lookups import lookup, salted_lookup
 from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME
 
@@ -26,6 +28,7 @@ def account(account_transactions: DataFrame, dim_banks: DataFrame, category_cata
         "fl_debito",
         "cd_detalhetransacao",
         "try_cast(vl_transacao AS decimal(14,2)) AS vl_transacao",
+        *traces(account_transactions),
     )
 
 
@@ -44,6 +47,7 @@ def card(card_transactions: DataFrame, dim_banks: DataFrame, category_catalog: D
         "vl_transacao > 0 AS fl_debito",
         "cd_detalhetransacao",
         "vl_transacao",
+        *traces(card_transactions),
     )
 
 
@@ -55,9 +59,8 @@ def sales(
         {"coupon": normalized("cupom"), "settlement": unless_empty(settlement_id("requisicao"))}
     )
     coupons = dim_coupons.select(normalized("ds_cupom").alias("coupon"), "cd_cupom")
-    payouts = silver_settlements.selectExpr(
-        "string(stoneid) AS settlement", "datavencimento", "ultimostatus", "descontomdr", "valorliquido"
-    )
+    payout = ["datavencimento", "ultimostatus", "descontomdr", "valorliquido", *traces(silver_settlements)]
+    payouts = silver_settlements.selectExpr("string(stoneid) AS settlement", *payout)
     for key, members in {"coupon": coupons, "settlement": payouts}.items():
         keyed = salted_lookup(keyed, members, [key], _SALE)
     return _with_sale_keys(keyed, dim_payment_methods).selectExpr(
@@ -77,6 +80,7 @@ def sales(
         "valorsemdesconto AS vl_brutosemdesconto",
         "valorliquido AS vl_liquido",
         f"{LOAD_TIME} AS {SALES_LOAD_TIME}",
+        *traces(keyed),
     )
 
 
@@ -95,6 +99,7 @@ def cycles(silver_cycles: DataFrame, dim_machines: DataFrame, dim_payment_method
         "cd_erro",
         "cd_modalidadepagamento",
         "nr_cpfcliente",
+        *traces(keyed),
     )
 
 

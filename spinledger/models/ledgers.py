@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.fingerprints import account_fingerprint, card_fingerprint
 from spinledger.functions.parsing import integer
 from spinledger.functions.text import fold, only_words, spaced
+from spinledger.operators.lineage import traces
 
 # Paying the card bill also shows on the checking account, so counting it here would count it twice.
 BILL_PAYMENT = "Pag de Fatura Via Deb Aut"
@@ -83,5 +84,6 @@ def card_ledger(silver_cards: DataFrame, *, bill_payment: str = BILL_PAYMENT) ->
             F.col("valores_extraidos").cast("double").alias("vl_transacao"),
             "texto_busca",
             "ds_banco",
+            *traces(silver_cards),
         )
     )

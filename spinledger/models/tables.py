@@ -90,6 +90,12 @@ class Tables:
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._known[name] = rows
 
+    def replacing(self, tables: Mapping[str, DataFrame]) -> "Tables":
+        """The same job with other rows for some tables. What is not stored is derived afresh from those."""
+        other = Tables(self._stored, self._loaded_at, self._models)
+        other._known = dict(tables)
+        return other
+
     def layer(self, layer: str) -> dict[str, DataFrame]:
         """All tables of a layer by name."""
         return {name: self[name] for name in tables_of(layer)}

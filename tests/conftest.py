@@ -40,6 +40,19 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """Run a DataFrame and return the plan that Spark settled on."""
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+
+    def run(frame):
+        frame.collect()
+        frame.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -29,19 +29,6 @@ from tests.support.rows import assert_rows
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    """Run a DataFrame and return the plan that Spark settled on."""
-    configure({"spark.sql.maxMetadataStringLength": 1000})
-
-    def run(frame):
-        frame.collect()
-        frame.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-    return run
-
-
 @pytest.mark.parametrize("model", ["fact_account", "fact_card", "fact_sales", "fact_cycles", "transactions"])
 def test_models_stay_in_the_jvm_and_never_pair_all_rows(spark, odd_dir, plan_of, model):
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(Tables.open(spark, odd_dir)[model]))
