@@ -11,7 +11,7 @@ from spinledger.runtime.scratch import write_measured
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, *order: Column | str, data_type: str = "int") -> DataFrame:
     """Number distinct rows 1, 2, 3, ... by ``order``, ascending with nulls last.
 
     The rows are sorted across partitions and written with their place. A row's number is then its
@@ -25,4 +25,4 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
         sizes = dict(placed.rows.groupBy(partition).count().collect())
         offsets = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=0)
         index = F.get(F.expr(f"array({', '.join(map(str, offsets))})"), partition) + index % (1 << _PLACE_BITS)
-    return placed.rows.select((index + 1).cast("int").alias(name), "*").drop("_slot")
+    return placed.rows.select((index + 1).cast(data_type).alias(name), "*").drop("_slot")

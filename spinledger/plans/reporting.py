@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from spinledger.errors import LoadError
 from spinledger.models.tables import Model, Tables
-from spinledger.reports import cards, customers, finance, stores
+from spinledger.reports import cards, customers, finance, payments, stores
 from spinledger.runtime.scratch import scratch_scope
 from spinledger.runtime.session import all_results
 from spinledger.storage.warehouse import Warehouse
@@ -15,6 +15,8 @@ REPORTS: dict[str, Model] = {
     "cost_per_cycle": finance.cost_per_cycle,
     "operating_result": finance.operating_result,
     "approx_amount_quantiles": finance.amount_quantiles,
+    "match_internal_transfers": payments.internal_transfers,
+    "recurring_payments": payments.recurring_payments,
     "settlement_reconciliation": cards.settlement_reconciliation,
     "payout_deposit_check": cards.payout_deposit_check,
     "card_fee_rates": cards.card_fee_rates,

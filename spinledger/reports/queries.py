@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models.tables import Tables
-from spinledger.reports import cards, customers, finance, stores
+from spinledger.reports import cards, customers, finance, payments, stores
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,18 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.open(spark, data_dir).apply(finance.amount_quantiles)
 
 
+def match_internal_transfers(
+    spark: SparkSession, data_dir: str, label: str = payments.TRANSFER, within_days: int = 4
+) -> DataFrame:
+    """Transfers between the two banks in pairs, and the money that left one and never reached the other."""
+    return Tables.open(spark, data_dir).apply(payments.internal_transfers, label=label, within_days=within_days)
+
+
+def recurring_payments(spark: SparkSession, data_dir: str, min_months: int = 6) -> DataFrame:
+    """The payments that return month after month, with their usual amount and the months that were missed."""
+    return Tables.open(spark, data_dir).apply(payments.recurring_payments, min_months=min_months)
+
+
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card sales against the acquirer's settlements, in both directions."""
     return Tables.open(spark, data_dir).apply(cards.settlement_reconciliation)
