@@ -52,6 +52,8 @@ ACCOUNT_POLICY = Policy(
 
 CARD_POLICY = Policy(small_amount_labels=("Pagamento de Cliente via PIX", "Estorno para Cliente via PIX"))
 
+POLICIES = {"account": ACCOUNT_POLICY, "card": CARD_POLICY}
+
 
 def with_rule(ledger: DataFrame, category_rules: DataFrame) -> DataFrame:
     """Add as struct ``rule`` the first rule whose pattern is found in the search text."""
@@ -64,14 +66,14 @@ def with_override(ledger: DataFrame, category_overrides: DataFrame) -> DataFrame
     return salted_lookup(ledger, overrides, ["cd_transacao"])
 
 
-def final_label(policy: Policy) -> Column:
+def final_label(policy: Policy, rule: str = "rule") -> Column:
     """The label of a ledger row that has its ``rule`` and ``override``. It is never null."""
     by_rule_only = F.isnull("override")
     special = [
         F.when(F.expr(case.condition) & (by_rule_only | case.beats_override), case.label)
         for case in policy.special_cases
     ]
-    picked = F.ifnull("override", "rule.ds_categoria")
+    picked = F.ifnull("override", f"{rule}.ds_categoria")
     too_large = picked.isin(*policy.small_amount_labels) & (F.col("vl_transacao") >= policy.review_from)
     return F.coalesce(*special, F.when(too_large, policy.review_label), picked, F.lit(policy.review_label))
 

@@ -7,7 +7,7 @@ table takes further passes over the rows.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache, reduce
 from itertools import count
 from operator import and_, or_
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize
 
 PATTERNS_PER_PASS = 256
@@ -73,6 +74,25 @@ def all_matches(
     return _apply(rows.withColumn(name, nothing), text, rules, pattern, order, name, matches)
 
 
+def first_matches(
+    rows: DataFrame, text: str, rule_tables: Mapping[str, DataFrame], pattern: str, order: Sequence[str]
+) -> DataFrame:
+    """Add the ``first_match`` of each of several rule tables under its name, in one pass.
+
+    A pattern is tested once, however many rules and tables have it. It stands for its first rule in each table.
+    """
+    rank = [part for column in order for part in (F.isnull(column).alias(f"no_{column}"), F.col(column))]
+    ranked = stacked(
+        rules.select(pattern, F.struct(*rank, F.struct("*").alias("rule")).alias(name))
+        for name, rules in rule_tables.items()
+    )
+    patterns = ranked.groupBy(pattern).agg(*[F.min(name).alias(name) for name in rule_tables])
+    tested = all_matches(rows, text, patterns, pattern, [pattern], "_hits")
+    # Filters cannot be pushed below a generator, where each would test the patterns again.
+    hits = tested.withColumn("_hits", F.explode(F.array("_hits")))
+    return hits.withColumns({name: F.array_min(F.col("_hits")[name])["rule"] for name in rule_tables}).drop("_hits")
+
+
 def _apply(
     rows: DataFrame,
     text: str,
@@ -86,7 +106,7 @@ def _apply(
     for start in count(0, PATTERNS_PER_PASS):
         page: list[Row] = ordered.offset(start).take(PATTERNS_PER_PASS)
         if page:
-            literal = F.from_json(F.lit(json.dumps([rule.asDict() for rule in page])), ArrayType(rules.schema))
+            literal = F.from_json(F.lit(json.dumps([rule.asDict(True) for rule in page])), ArrayType(rules.schema))
             tests = [_found(text, rule[pattern]) for rule in page]
             rows = (materialize(rows) if start else rows).withColumn(name, update(tests, literal))
         if len(page) < PATTERNS_PER_PASS:

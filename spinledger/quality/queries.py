@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models.dimensions import PAYMENT_METHOD
 from spinledger.models.tables import Tables
-from spinledger.quality import arrivals, gold, landed, overrides, rules
+from spinledger.operators.patterns import is_usable
+from spinledger.quality import arrivals, balances, gold, landed, overrides, reconciliation, rules
 from spinledger.runtime.findings import report_findings
-from spinledger.runtime.frames import stacked
+from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.schemas import TABLES, tables_of
 
+# The edit that is previewed unless other rules are proposed: a label whose rules go, and two new rules.
+RETIRED_LABEL = "Vigilância"
+ADDED_RULES = ((4, "lote diario", "Repasse de Cartões"), (50, "oficina|eletromecanica", "Manutenção de Máquinas"))
+
 
 def raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each raw table, and whether the next run is a foundation or an incremental one."""
@@ -48,6 +53,21 @@ def ambiguous_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.apply(gold.ambiguous_lookups)
 
 
+def reconcile_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and month, the rows and money that the facts drop or count more than once."""
+    return reconciliation.gold_totals(Tables.open(spark, data_dir))
+
+
+def misloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that the facts drop or count more than once."""
+    return reconciliation.misloaded(Tables.open(spark, data_dir))
+
+
+def statement_balance_gaps(spark: SparkSession, data_dir: str, within_days: int = 31) -> DataFrame:
+    """Where the running balance of the bank 1 statements breaks, which points to missing lines."""
+    return Tables.open(spark, data_dir).apply(balances.balance_gaps, within_days=within_days)
+
+
 def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many manual overrides still match a transaction. The others are reported with their labels."""
     tables = Tables.open(spark, data_dir).keep("ledger", "cd_transacao")
@@ -70,6 +90,18 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.open(spark, data_dir).apply(rules.coverage)
 
 
+def preview_rule_change(spark: SparkSession, data_dir: str, proposed: DataFrame | None = None) -> DataFrame:
+    """The transactions and money that other rules would move between labels. New unusable patterns are reported."""
+    tables = Tables.open(spark, data_dir)
+    present = tables["category_rules"]
+    if proposed is None:
+        added = literal_rows(spark, ADDED_RULES, TABLES["category_rules"].columns)
+        proposed = present.where(~present["ds_categoria"].eqNullSafe(RETIRED_LABEL)).unionByName(added)
+    unusable = proposed.where(~is_usable(proposed["ds_regex"])).select(*present.columns)
+    report_findings("unusable_proposals", unusable.subtract(present))
+    return tables.apply(rules.change_preview, proposed=proposed)
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions left for manual review, grouped by wording."""
     return Tables.open(spark, data_dir).apply(rules.review_queue)

@@ -1,12 +1,15 @@
 """Help to maintain the categorization rules."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.money import total
 from spinledger.functions.text import only_words
-from spinledger.models.categories import REVIEW, RULE_ORDER, with_override
-from spinledger.operators.patterns import all_matches
+from spinledger.models.categories import POLICIES, REVIEW, RULE_ORDER, Policy, final_label, with_override
+from spinledger.operators.patterns import all_matches, first_matches
+from spinledger.runtime.scratch import materialize
 
 
 def summary(rule_book: DataFrame, category_catalog: DataFrame, category_overrides: DataFrame) -> DataFrame:
@@ -46,6 +49,34 @@ def coverage(ledger: DataFrame, rule_book: DataFrame, category_overrides: DataFr
     return rules.select("rule_no", *RULE_ORDER, *counts, state.alias("state"))
 
 
+def change_preview(
+    ledger: DataFrame,
+    category_rules: DataFrame,
+    category_overrides: DataFrame,
+    *,
+    proposed: DataFrame,
+    policies: Mapping[str, Policy] = POLICIES,
+) -> DataFrame:
+    """The transactions, by fingerprint, whose final label would differ if the ``proposed`` rules replaced the present.
+
+    Overrides and special cases apply to both. Only the rows whose rule changes are joined with the overrides.
+    """
+    versions = {"old": category_rules.select(*RULE_ORDER), "new": proposed.select(*RULE_ORDER)}
+    matched = first_matches(ledger, "texto_busca", versions, "ds_regex", RULE_ORDER)
+    changed = materialize(matched.where("old.ds_categoria IS DISTINCT FROM new.ds_categoria"))
+
+    def label(rule: str) -> Column:
+        by_source = [F.when(F.col("source") == name, final_label(policy, rule)) for name, policy in policies.items()]
+        return F.coalesce(*by_source).alias(f"{rule}_label")
+
+    return (
+        with_override(changed, category_overrides)
+        .groupBy("source", "cd_transacao", *map(label, versions))
+        .agg(F.count("*").alias("transactions"), total("vl_transacao").alias("amount"))
+        .where("old_label != new_label")
+    )
+
+
 def review_queue(transactions: DataFrame, *, review_label: str = REVIEW) -> DataFrame:
     """The transactions left for review, grouped by their words, so that a big group suggests a new rule."""
     return (

@@ -39,14 +39,15 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_rules(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three rule tables of a folder. People edit them, so each may also be a ``<name>.csv`` with a header."""
-
-    def read(name: str) -> DataFrame:
-        edited = Folder(spark, f"{folder}/{name}.csv")
-        if not edited.exists():
-            return read_input(spark, folder, name)
-        return spark.read.csv(
-            literal_path(edited.path), INPUTS[name], header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-        )
-
-    return {name: read(name) for name in tables_of("rules")}
+    """The three rule tables of a folder."""
+    return {name: read_rule_table(spark, folder, name) for name in tables_of("rules")}
+
+
+def read_rule_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One rule table. People edit these, so it may also be a ``<name>.csv`` with a header."""
+    edited = Folder(spark, f"{folder}/{name}.csv")
+    if not edited.exists():
+        return read_input(spark, folder, name)
+    return spark.read.csv(
+        literal_path(edited.path), INPUTS[name], header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+    )
