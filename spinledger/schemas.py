@@ -32,15 +32,15 @@ SALES_LOAD_TIME = "dt_partition"
 SALE_RECORDS = "sale_records"
 
 _LANDED = "id bigint, timestampextraction timestamp_ntz, payload string"
-_RAW = f"{_LANDED}, hashid string, origin string"
+RAW_COLUMNS = f"{_LANDED}, hashid string, origin string"
 _STAMP = f"{LOAD_TIME} timestamp_ntz"
 
 TABLES = {
-    "raw_pos": TableSpec("raw", "laundry_system", f"{_RAW}, basename string", partition_by="basename"),
-    "raw_bank1": TableSpec("raw", "bank1", _RAW),
-    "raw_bank1_cartao": TableSpec("raw", "bank1_cartao", _RAW),
-    "raw_bank2": TableSpec("raw", "bank2", _RAW),
-    "raw_bank3": TableSpec("raw", "bank3", _RAW),
+    "raw_pos": TableSpec("raw", "laundry_system", f"{RAW_COLUMNS}, basename string", partition_by="basename"),
+    "raw_bank1": TableSpec("raw", "bank1", RAW_COLUMNS),
+    "raw_bank1_cartao": TableSpec("raw", "bank1_cartao", RAW_COLUMNS),
+    "raw_bank2": TableSpec("raw", "bank2", RAW_COLUMNS),
+    "raw_bank3": TableSpec("raw", "bank3", RAW_COLUMNS),
     "silver_bank1": TableSpec(
         "silver",
         "bank1",

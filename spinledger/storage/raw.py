@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,14 +12,18 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from spinledger.functions.content import cells_hash, with_content_hash
 from spinledger.functions.times import instant, utc_now
-from spinledger.operators.lookups import absent_from
+from spinledger.operators.lookups import BROADCAST_KEYS, absent_from, among
 from spinledger.operators.versions import first_per_key
-from spinledger.runtime.scratch import scratch_scope, write_measured
-from spinledger.storage.table import Table
+from spinledger.runtime.frames import stacked
+from spinledger.runtime.scratch import Written, scratch_scope, write_measured
+from spinledger.storage.hash_index import HashIndex
+from spinledger.storage.table import LOAD, Table
 
 log = logging.getLogger(__name__)
 
 _UP_TO = "up_to_"
+# The history counts as the load before the first, so a load that replaces all from here on replaces it too.
+_HISTORY = f"{0:010d}"
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,12 @@ class RawTable:
 
     def __init__(self, table: Table, history: DataFrame | None = None):
         self.table = table
-        self.history = history
+        is_replaced = history is not None and any(load.endswith(f".{_HISTORY}") for load in table.live_loads())
+        self.history = None if is_replaced else history
         self.identity = [name for name in ("basename", "hashid") if name in table.declared.names]
+        hashes = ", ".join(f"{name} string" for name in self.identity)
+        self.erased = Table(table.spark, f"{table.folder.path}.erased", f"id bigint, {hashes}")
+        self.index = HashIndex(table, self.identity, self._known)
 
     def read(self) -> DataFrame:
         """All rows, with their content hash and origin."""
@@ -64,7 +73,19 @@ class RawTable:
         """Start the table from rows landed elsewhere, keeping their ids, times and repeats."""
         if not self.table.read().isEmpty():
             raise ValueError(f"{self.table.folder.path} already has rows")
-        return self.table.append(_hashed(rows))
+        return self._indexed(self.table.append(_hashed(rows)))
+
+    def amend(self, changes: Written) -> None:
+        """Give rows, by ``id``, another ``payload``, or delete those whose new one is null. This rewrites the table.
+
+        The old hashes are first noted in ``erased``, so that the old contents count as known and never land again.
+        """
+        rows = self.read()
+        old = among(rows, changes, ["id"])
+        self.erased.append(old)
+        new = old.drop("payload").join(changes.rows.select("id", "payload").dropna(), "id")
+        untouched = rows.join(changes.rows, "id", "left_anti")
+        self.table.stage(untouched.unionByName(with_content_hash(new))).replace_from(_HISTORY)
 
     def land(self, records: DataFrame, origin: Sequence[str], extracted_at: datetime | None = None) -> Landed:
         """Append the records whose content is new, and return them.
@@ -83,29 +104,49 @@ class RawTable:
 
     def _land(self, records: DataFrame, origin: Sequence[str], extracted_at: datetime | None) -> Landed:
         loads = self.table.live_loads()
-        known = self.read()
+        known = self._known()
         # Each landing notes its greatest id in its load's name. Only imported rows have to be scanned for theirs.
         noted = loads and loads[-1].partition(_UP_TO)[2]
         next_id = F.lit(int(noted) + 1) if noted else known.selectExpr("ifnull(max(id), 0) + 1").scalar()
         hashed = records.select(*self.identity, *origin, "payload")
         with scratch_scope(self.table.spark):
             offered = write_measured(first_per_key(hashed, self.identity, origin))
-            # The sort is total, so a task that is run again gives its rows the same ids.
-            fresh = absent_from(known, offered, self.identity).orderBy(*origin)
             envelope = {
                 "id": F.monotonically_increasing_id() + next_id,
                 "timestampextraction": instant(extracted_at or utc_now()),
                 "origin": F.to_json(F.struct(*origin)),
             }
-            with self.table.stage(fresh.withColumns(envelope), range_of="id") as staged:
+            with self._absent(known, offered) as fresh:
+                # The sort is total, so a task that is run again gives its rows the same ids.
+                staged = self.table.stage(fresh.orderBy(*origin).withColumns(envelope), range_of="id")
+            with staged:
                 if self.table.live_loads() != loads:
                     raise RuntimeError(f"another job has landed rows in {self.table.folder.path} meanwhile; run again")
                 _, last_id = staged.written.ranges["id"]
                 landed = staged.append(f"{_UP_TO}{last_id}") if staged.written.count else staged.written
+        self._indexed(landed.count)
         log.info("%s: appended %d of %d distinct records", self.table.folder.path, landed.count, offered.count)
         traced = landed.rows.withColumn("origin", F.from_json("origin", records.select(*origin).schema))
         return Landed(traced.select("*", "origin.*").drop("origin"), landed.count, offered.count)
 
+    def _known(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some loads, or by default of all contents that must not land again."""
+        if loads is not None:
+            return self.table.read_loads(loads).drop(LOAD)
+        return stacked([self.read(), self.erased.read()]) if self.erased.exists() else self.read()
+
+    def _absent(self, known: DataFrame, offered: Written) -> AbstractContextManager[DataFrame]:
+        """The new rows of a batch. A small one is broadcast to the stored hashes, a large one sent to their buckets."""
+        if offered.count > BROADCAST_KEYS:
+            return self.index.absent(offered.rows)
+        return nullcontext(absent_from(known, offered, self.identity))
+
+    def _indexed(self, appended: int) -> int:
+        """Index a large load at once. Small ones wait for the next large batch, and are then indexed together."""
+        if appended > BROADCAST_KEYS:
+            self.index.catch_up()
+        return appended
+
 
 def _hashed(rows: DataFrame) -> DataFrame:
     return with_content_hash(rows).withColumn("origin", F.lit(None).cast("string"))

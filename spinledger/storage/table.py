@@ -40,6 +40,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def load_number(load: str) -> int:
+    """A load's place among all that its table has had, from 1."""
+    return int(load.partition(".")[0])
+
+
 class Table:
     """A table in a folder. Without a declared schema, that of its newest load applies."""
 
@@ -67,7 +72,7 @@ class Table:
         if not loads:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[literal_path(self._path(load)) for load in loads])
+        return reader.parquet(*[literal_path(self.path_of(load)) for load in loads])
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table, as they are published."""
@@ -106,7 +111,7 @@ class Table:
         """The columns of the newest load."""
         if not self.exists():
             raise FileNotFoundError(f"no such table: {self.folder.path}")
-        return self.spark.read.parquet(literal_path(self._path(self._loads()[-1]))).schema
+        return self.spark.read.parquet(literal_path(self.path_of(self._loads()[-1]))).schema
 
     def add_missing_columns(self) -> list[str]:
         """Bring the stored layout up to the declared one, and return the columns that were added.
@@ -140,29 +145,32 @@ class Table:
         """
         loads = self.live_loads()
         if len(loads) > MAX_LOADS:
-            sizes = [Folder(self.spark, self._path(load)).size() for load in loads]
+            sizes = [Folder(self.spark, self.path_of(load)).size() for load in loads]
             first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(loads) - 2)
             self.stage(fold(self.read_loads(loads[first:])).drop(LOAD)).replace_from(loads[first])
 
     def superseded_loads(self) -> list[str]:
         """The paths of replaced rows, for a retention policy to clear once no reader needs them."""
         live = set(self.live_loads())
-        return [self._path(load) for load in self._loads() if load not in live]
+        return [self.path_of(load) for load in self._loads() if load not in live]
 
     def publish(self, folder: OwnFolder, kind: str) -> str:
         """Make a staged folder the table's next load, and return its new path."""
         loads = self._loads()
-        number = int(loads[-1].partition(".")[0]) + 1 if loads else 1
-        path = self._path(f"{number:010d}.{kind}")
+        number = load_number(loads[-1]) + 1 if loads else 1
+        path = self.path_of(f"{number:010d}.{kind}")
         published = folder.moved_to(path)
         if retention := self.spark.conf.get(RETENTION_SETTING, None):
             _own_loads[path] = published
             self._expire(float(retention))
         return path
 
+    def path_of(self, load: str) -> str:
+        return f"{self.folder.path}/{LOAD}={load}"
+
     def _expire(self, seconds: float) -> None:
         # The newest tag stays, because it is how a replayed batch knows that it was stored.
-        newest_tag = [self._path(load) for load in self._loads() if ".add." in load][-1:]
+        newest_tag = [self.path_of(load) for load in self._loads() if ".add." in load][-1:]
         now = time.monotonic()
         for path in _own_loads.keys() & set(self.superseded_loads()).difference(newest_tag):
             if now - _replaced_at.setdefault(path, now) >= seconds:
@@ -172,9 +180,6 @@ class Table:
     def _loads(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{LOAD}=")]
 
-    def _path(self, load: str) -> str:
-        return f"{self.folder.path}/{LOAD}={load}"
-
 
 class Staged:
     """Rows that are written but not yet part of their table. A ``with`` block discards them unless it publishes."""

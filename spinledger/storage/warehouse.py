@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.runtime.folders import Folder
 from spinledger.runtime.scratch import Written, scratch_folder
 from spinledger.runtime.session import all_results
-from spinledger.schemas import SALE_RECORDS, TABLES, tables_of
+from spinledger.schemas import RAW_COLUMNS, SALE_RECORDS, TABLES, tables_of
 from spinledger.sources.inputs import read_for_parsing
 from spinledger.storage.raw import RawTable
 from spinledger.storage.table import Table
@@ -25,6 +25,12 @@ def safe_name(name: str) -> str:
     return name
 
 
+def _own_name(name: str) -> str:
+    if any(name.lower() in (declared, spec.stored_as) for declared, spec in TABLES.items()):
+        raise ValueError(f"{name} is the name of a built-in table")
+    return safe_name(name)
+
+
 class Warehouse:
     """A warehouse folder.
 
@@ -51,8 +57,10 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.stored_as}", spec.columns, spec.partition_by)
 
     def raw(self, name: str) -> RawTable:
-        """One of the five raw tables."""
-        return RawTable(self.table(name), self.history(name) if self.history else None)
+        """One of the five raw tables, or under any other name one of the user's own."""
+        if name in tables_of("raw"):
+            return RawTable(self.table(name), self.history(name) if self.history else None)
+        return RawTable(Table(self.spark, f"{self.root}/raw/{_own_name(name)}", RAW_COLUMNS))
 
     def sale_records(self) -> Table:
         """The typed fields of every landed sale, as of the last refresh of the sales."""
@@ -60,9 +68,7 @@ class Warehouse:
 
     def custom(self, name: str) -> Table:
         """A gold table of the user's own."""
-        if any(name.lower() in (declared, spec.stored_as) for declared, spec in TABLES.items()):
-            raise ValueError(f"{name} is the name of a built-in table")
-        return self.result("gold", name)
+        return self.result("gold", _own_name(name))
 
     def result(self, area: str, name: str) -> Table:
         """A table whose columns are those of the query that last filled it."""
@@ -80,8 +86,11 @@ class Warehouse:
         return found
 
     def stored(self, name: str) -> DataFrame | None:
-        """The rows of a table, or None if it has to be derived. Missing raw and rule tables are empty."""
-        if name in tables_of("raw"):
+        """The rows of a table, or None if it has to be derived. Missing raw and rule tables are empty.
+
+        A raw table of the user's own is found if its name starts with ``raw_``.
+        """
+        if name in tables_of("raw") or name.startswith("raw_") and self.raw(name).table.exists():
             return self.raw(name).records()
         if name not in TABLES and name != SALE_RECORDS:
             return None
