@@ -40,6 +40,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session the calling thread's own, which is where Spark looks for Python data sources."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
