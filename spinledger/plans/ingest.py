@@ -1,6 +1,7 @@
 """Land the five feeds in the raw layer. Landing is idempotent, so a stopped run is simply started again."""
 
-from collections.abc import Callable
+from collections import ChainMap
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum, auto
@@ -15,10 +16,13 @@ from spinledger.plans.extraction import api_windows
 from spinledger.quality.landed import INCREMENTAL
 from spinledger.runtime.frames import examples
 from spinledger.runtime.scratch import materialize
+from spinledger.runtime.session import all_results
 from spinledger.sources import bills, pos_pages, statements
 from spinledger.sources.exports import export_records
 from spinledger.sources.feeds import BANK3_FOLDER, SETTLEMENTS_FOLDER, FeedInputs
-from spinledger.sources.pos_service import PosService, fetch_pages, plan_requests
+from spinledger.sources.landing import ANY_ENDING
+from spinledger.sources.pos_service import PosService, plan_requests
+from spinledger.sources.pos_source import fetch_pages
 from spinledger.storage.raw import Landed, RawTable, as_payload
 from spinledger.storage.warehouse import Warehouse
 
@@ -80,7 +84,7 @@ def land_pos(run: Landing) -> FeedResult:
     landed = raw.land(paged.records.withColumn("basename", F.col("entity")), pos_pages.PLACE, run.started_at)
     if failures and (run.service or not landed.offered):
         return FeedResult(FeedStatus.FAILED, f"{failures} requests failed; {landed.appended} records landed", landed)
-    return _result(landed, failures)
+    return result_of(landed, failures)
 
 
 def land_bank1_statements(run: Landing) -> FeedResult:
@@ -91,13 +95,13 @@ def land_bank1_statements(run: Landing) -> FeedResult:
     landed = run.warehouse.raw("raw_bank1").land_cells(records, ["file_name", "row_no"], run.started_at)
     if not landed.offered:
         decoded.raise_if_damaged()
-    return _result(landed, unread)
+    return result_of(landed, unread)
 
 
 def land_settlement_reports(run: Landing) -> FeedResult:
     """Land the acquirer's reports. A settlement whose status has changed lands as a new version."""
     reports = run.inputs.csv_files(SETTLEMENTS_FOLDER)
-    return _result(land_exports(run.warehouse.raw("raw_bank2"), reports, run.started_at))
+    return result_of(land_exports(run.warehouse.raw("raw_bank2"), reports, run.started_at))
 
 
 def land_card_bills(run: Landing) -> FeedResult:
@@ -110,23 +114,23 @@ def land_card_bills(run: Landing) -> FeedResult:
     landed = run.warehouse.raw("raw_bank1_cartao").land(payloads, ["arquivo", "line_no"], run.started_at)
     if unread and not landed.offered:
         raise FeedError(f"none of the {unread} card bills gave a record")
-    return _result(landed, unread)
+    return result_of(landed, unread)
 
 
 def land_bank3_statements(run: Landing) -> FeedResult:
     """Land the entries of the bank 3 statements. Amounts are stored as numbers, so their notation is lost."""
-    read = statements.read_statements(run.inputs.csv_files(BANK3_FOLDER))
+    read = statements.read_statements(run.inputs.csv_files(BANK3_FOLDER), endings=ANY_ENDING)
     rejected = run.set_aside("rejected_statements", read.rejected)
     # Dates are written as in the rows that have already landed, or those would land again.
     dates = {name: F.expr(f"ifnull(string({name}) || ' 00:00:00', 'NaT')") for name in statements.DATES}
     entries = statements.numbered(read.entries).withColumns(dates)
     payloads = entries.withColumn("payload", as_payload(entries, statements.COLUMNS))
-    return _result(run.warehouse.raw("raw_bank3").land(payloads, ["file_id", "entry_no"], run.started_at), rejected)
+    return result_of(run.warehouse.raw("raw_bank3").land(payloads, ["file_id", "entry_no"], run.started_at), rejected)
 
 
 def land_exports(raw: RawTable, files: DataFrame, extracted_at: datetime | None = None) -> Landed:
     """Land each data row of some CSV exports as an object of its named cells."""
-    return raw.land_cells(export_records(files), ["file_id", "row_no"], extracted_at)
+    return raw.land_cells(export_records(files, endings=ANY_ENDING), ["file_id", "row_no"], extracted_at)
 
 
 @dataclass(frozen=True)
@@ -146,7 +150,18 @@ FEEDS = {
 }
 
 
-def _result(landed: Landed, set_aside: int = 0) -> FeedResult:
+def in_turns[R](warehouse: Warehouse, raw_tables: Mapping[str, str], land: Callable[[str], R]) -> dict[str, R]:
+    """Land feeds, given with their raw tables, side by side. Those of one table take turns, in the order given."""
+
+    def one_by_one(table: str) -> dict[str, R]:
+        return {name: land(name) for name, own in raw_tables.items() if own == table}
+
+    results = ChainMap(*all_results(warehouse.spark, one_by_one, set(raw_tables.values())))
+    return {name: results[name] for name in raw_tables}
+
+
+def result_of(landed: Landed, set_aside: int = 0) -> FeedResult:
+    """How a feed ended that did not fail. One that found no record was skipped."""
     detail = f"{landed.appended} of {landed.offered} records were new" if landed.offered else "no records"
     if set_aside:
         detail += f"; {set_aside} inputs were set aside"

@@ -38,22 +38,11 @@ class Folder:
         """The folder at a path that is either relative to this one or complete."""
         return Folder(self._spark, self._to_hadoop(self._location, str(path)).toString())
 
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of every file directly inside, by name."""
-        entries = self._system.listStatus(self._location)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
-
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside."""
         entries = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def copy_file(self, name: str, path: str) -> None:
-        """Copy one of the files to a path that is free, on any file system."""
-        source, target = self.resolve(name)._location, Folder(self._spark, path)
-        copier = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        copier.copy(self._system, source, target._system, target._location, False, False, self._system.getConf())
-
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside; none if the folder is missing."""
         if not self.exists():

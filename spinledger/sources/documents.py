@@ -3,7 +3,7 @@
 Decoding is all that happens in Python. A file that cannot be decoded is reported and gives no rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,9 +38,11 @@ def decode_workbooks(files: DataFrame, file: str = "file_name", decoder: Decoder
     return _decode(files.where(named_like(WORKBOOKS)), file, decoder, "row_no int, cells array<string>")
 
 
-def decode_pdfs(files: DataFrame, file: str = "file_name", decoder: Decoder = text_lines) -> Decoded:
+def decode_pdfs(
+    files: DataFrame, file: str = "file_name", decoder: Decoder = text_lines, endings: Sequence[str] = PDF
+) -> Decoded:
     """The text of each PDF among ``files``, as ``line_no`` (from 1, in reading order) and ``line``."""
-    return _decode(files.where(named_like(PDF)), file, decoder, "line_no int, line string")
+    return _decode(files.where(named_like(endings)), file, decoder, "line_no int, line string")
 
 
 def _decode(files: DataFrame, file: str, decoder: Decoder, schema: str) -> Decoded:

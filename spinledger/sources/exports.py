@@ -6,44 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.grids import table_records
-from spinledger.runtime.frames import stacked
-from spinledger.runtime.scratch import materialize
 from spinledger.runtime.session import all_results
 from spinledger.sources.delimited import DELIMITERS, csv_grid, with_delimiter
 from spinledger.sources.documents import decode_workbooks
-from spinledger.sources.landing import CSV, SOURCE_WORDS, WORKBOOKS, LandingFolder, named_like, route
-from spinledger.sources.large_files import read_csv_folders
+from spinledger.sources.landing import CSV, SOURCE_WORDS, WORKBOOKS, named_like, route
+from spinledger.sources.manifest import list_folders
 from spinledger.sources.parsers import FileParser, parse_files
 
 # The cell texts by which exports mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-# Files without a header add names without end, and Spark plans slowly over very wide tables.
-NAMED_COLUMNS = 500
 
-
-def export_grid(files: DataFrame, *keep: str, delimiter: str | None = None) -> DataFrame:
+def export_grid(files: DataFrame, *keep: str, delimiter: str | None = None, endings: Sequence[str] = CSV) -> DataFrame:
     """The rows of the CSV files among ``files``, with null for "no value". A delimiter is detected unless given."""
     if delimiter not in (None, *DELIMITERS):
         raise ValueError(f"unsupported delimiter {delimiter!r}")
-    files = files.where(named_like(CSV))
+    files = files.where(named_like(endings))
     grid = csv_grid(files.withColumn("delimiter", F.lit(delimiter)) if delimiter else with_delimiter(files), *keep)
     cells = F.transform("cells", lambda cell: F.when(~cell.isin(*NULL_TOKENS), cell))
     return grid.withColumn("cells", cells).drop("text")
 
 
-def export_records(files: DataFrame, *keep: str) -> DataFrame:
+def export_records(files: DataFrame, *keep: str, endings: Sequence[str] = CSV) -> DataFrame:
     """The data rows of the CSV files among ``files``, as ``file_id``, ``row_no`` and a ``record`` map."""
-    return table_records(export_grid(files, *keep), "file_id")
+    return table_records(export_grid(files, *keep, endings=endings), "file_id")
 
 
 def scan_folders(
     spark: SparkSession, root: str, *folders: str, encoding: str = "UTF-8", **options: object
 ) -> dict[str, DataFrame]:
     """``read_sources`` over the files directly inside some folders. A missing folder is an error."""
-    found = [LandingFolder(spark, root, folder) for folder in folders]
-    files = stacked(each.whole_files(encoding=encoding) for each in found)
-    return read_sources(files, csv_files=read_csv_folders(found, encoding), **options)
+    found = list_folders(spark, root, *folders)
+    csv_files = found.where(named_like(CSV)).text_chunks(encoding)
+    return read_sources(found.whole_files(encoding), csv_files=csv_files, **options)
 
 
 def read_sources(
@@ -58,8 +53,8 @@ def read_sources(
 
     A source with a parser is read by that parser alone, which gets its files with any of the ``extensions``.
     The CSV files and workbooks of any other are cleaned in the default way, the former from ``csv_files`` if
-    those are given. Its table has ``_file_id``, ``_row_no`` and the columns of all its files, null where a
-    file lacks one. Cells whose name is not among the ``NAMED_COLUMNS`` commonest are in the map ``_other_cells``.
+    those are given. Its table has ``file_id``, ``row_no`` and the ``record`` map of all the row's named cells,
+    whatever columns the files have. ``as_columns`` makes columns of the names that the caller chooses.
     """
     parsers = parsers or {}
 
@@ -75,12 +70,20 @@ def read_sources(
     return dict(zip(sources, all_results(files.sparkSession, read, sources), strict=True))
 
 
-def all_cells(table: DataFrame) -> DataFrame:
-    """A cleaned source's table as ``file_id``, ``row_no`` and the ``record`` of its non-null cells."""
-    names = [name for name in table.columns if name not in ("_file_id", "_row_no", "_other_cells")]
-    cells = F.map_concat("_other_cells", *[F.create_map(F.lit(name), table[f"`{name}`"]) for name in names])
-    record = F.map_filter(cells, lambda _, cell: cell.isNotNull())
-    return table.select(F.col("_file_id").alias("file_id"), F.col("_row_no").alias("row_no"), record.alias("record"))
+def column_census(table: DataFrame) -> DataFrame:
+    """Each ``column_name`` of a cleaned source, with the number of ``files`` and of ``cells`` that fill it."""
+    uses = table.select("file_id", F.explode(F.map_keys("record")).alias("column_name"))
+    return uses.groupBy("column_name").agg(F.count_distinct("file_id").alias("files"), F.count("*").alias("cells"))
+
+
+def as_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A cleaned source with ``_file_id``, ``_row_no``, a column per name, and the whole ``_record``.
+
+    A column is null where a file lacks it. No cleaned name starts with an underscore.
+    """
+    own = {name: F.col(name).alias(f"_{name}") for name in table.columns}
+    cells = [F.col("record")[name].alias(name) for name in names]
+    return table.select(own["file_id"], own["row_no"], *cells, own["record"])
 
 
 def _cleaned(files: DataFrame, csv_files: DataFrame) -> DataFrame:
@@ -89,10 +92,4 @@ def _cleaned(files: DataFrame, csv_files: DataFrame) -> DataFrame:
         workbooks = decode_workbooks(files, "file_id")
         workbooks.raise_if_damaged()
         grid = grid.unionByName(workbooks.rows)
-    records = materialize(table_records(grid, "file_id"))
-    uses = records.select(F.explode(F.map_keys("record")).alias("name")).groupBy("name").count()
-    names = sorted(row.name for row in uses.orderBy(F.desc("count"), "name").take(NAMED_COLUMNS))
-    record = F.col("record")
-    origin = [F.col(name).alias(f"_{name}") for name in ("file_id", "row_no")]
-    others = F.map_filter(record, lambda name, _: ~name.isin(names)).alias("_other_cells")
-    return records.select(*origin, *[record[name].alias(name) for name in names], others)
+    return table_records(grid, "file_id")

@@ -1,9 +1,10 @@
 """Where the feeds find their input."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.grids import dealt_out
@@ -12,25 +13,43 @@ from spinledger.runtime.frames import no_rows, stacked
 from spinledger.sources.documents import Decoded, decode_pdfs, decode_workbooks
 from spinledger.sources.exports import export_grid
 from spinledger.sources.inputs import read_for_parsing, read_input
-from spinledger.sources.landing import CSV, PDF, WORKBOOKS, LandingFolder, named_like
-from spinledger.sources.large_files import read_csv_folders
+from spinledger.sources.landing import ANY_ENDING, CSV, PDF, WORKBOOKS, named_like
+from spinledger.sources.manifest import Manifest
 
-# The landing folder of each file feed.
+# The landing folder of each built-in file feed, and the endings of the files that it takes.
 BANK1_FOLDER = "bank1"
 BILLS_FOLDER = "bank1_cartao"
 SETTLEMENTS_FOLDER = "bank2"
 BANK3_FOLDER = "bank3"
-FEED_FOLDERS = (BANK1_FOLDER, BILLS_FOLDER, SETTLEMENTS_FOLDER, BANK3_FOLDER)
+FEED_ENDINGS = {BANK1_FOLDER: WORKBOOKS + CSV, BILLS_FOLDER: PDF, SETTLEMENTS_FOLDER: CSV, BANK3_FOLDER: CSV}
+FEED_FOLDERS = tuple(FEED_ENDINGS)
 
 # An optional folder of mixed files, which are told apart by their names.
 DOWNLOADS_FOLDER = "downloads"
 
 
+@dataclass(frozen=True)
+class Recorded:
+    """Rows of ``landing_files``, read the way a ``Manifest`` is. They are texts, and each is whole in its row."""
+
+    listing: DataFrame
+
+    def where(self, condition: Column) -> "Recorded":
+        return Recorded(self.listing.where(condition))
+
+    def whole_files(self, encoding: str = "UTF-8") -> DataFrame:
+        return self.listing.withColumn("data", F.encode("content", encoding))
+
+    def text_chunks(self, encoding: str = "UTF-8") -> DataFrame:
+        return self.listing
+
+
 @dataclass(frozen=True)
 class FeedInputs:
     """The input below ``root``: real files in the landing folders, of which a missing one is an error.
 
-    ``folders`` moves some of them elsewhere, such as ``{"bank2": "hdfs:///acquirer/reports"}``.
+    ``folders`` replaces a landing folder by one or several others, such as ``{"bank2": "hdfs:///acquirer/reports"}``,
+    and ``endings`` changes which of its files are taken.
 
     Input may also have been recorded in the tables ``landing_files``, ``sheet_rows``, ``bill_lines`` and
     ``api_pages``. Where ``root`` has such a table, it takes the place of the folders that were not moved.
@@ -38,60 +57,81 @@ class FeedInputs:
 
     spark: SparkSession
     root: str
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    endings: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := set(self.folders) - {*FEED_FOLDERS, DOWNLOADS_FOLDER}:
+        if unknown := {*self.folders, *self.endings} - {*FEED_FOLDERS, DOWNLOADS_FOLDER}:
             raise ValueError(f"unknown landing folders: {', '.join(sorted(unknown))}")
 
     def listing(self) -> DataFrame:
         """Every file of all landing folders and their subfolders. No file is opened."""
-        return self._everywhere(lambda folders: stacked(map(LandingFolder.listing, folders)))
+        return self._everywhere().listing
 
     def all_files(self) -> DataFrame:
         """The same files, each whole in one row."""
-        return self._everywhere(lambda folders: stacked(map(LandingFolder.whole_files, folders)))
+        return self._everywhere().whole_files()
 
     def all_csv_files(self) -> DataFrame:
         """The CSV files among them, in the form that ``csv_grid`` takes."""
-        return self._everywhere(read_csv_folders).where(named_like(CSV))
+        return self._everywhere().where(named_like(CSV)).text_chunks()
+
+    def files_in(self, folders: Sequence[str], endings: Sequence[str]) -> Manifest | Recorded:
+        """The files with some endings directly inside any folders. Those given by a full path are never recorded."""
+        if self._is_recorded("landing_files") and not any(re.match(r"/|[\w+.-]+:/", folder) for folder in folders):
+            return self._recorded().where(F.col("folder").isin(*folders) & named_like(endings))
+        return Manifest.of(self.spark, self.root, {folder: folder for folder in folders}).where(named_like(endings))
 
     def csv_files(self, folder: str) -> DataFrame:
-        """The CSV files directly inside one landing folder."""
+        """The files that one landing folder's feed takes, in the form that ``csv_grid`` takes."""
         if self._is_recorded("landing_files", folder):
-            files = read_input(self.spark, self.root, "landing_files")
-            return files.where((F.col("folder") == folder) & named_like(CSV))
-        return read_csv_folders([self._folder(folder)])
+            return self.files_in([folder], self._endings(folder)).text_chunks()
+        return self._real_files(folder).text_chunks()
 
     def bank1_rows(self) -> Decoded:
         """The rows of the bank 1 statements, whether they were exported as workbooks or as CSV."""
         if self._is_recorded("sheet_rows", BANK1_FOLDER):
             workbooks, exports = self._already_decoded("sheet_rows"), []
         else:
-            workbooks = decode_workbooks(self._folder(BANK1_FOLDER).whole_files(WORKBOOKS))
-            exports = [export_grid(self.csv_files(BANK1_FOLDER), "file_name").drop("file_id")]
+            files = self._real_files(BANK1_FOLDER)
+            workbooks = decode_workbooks(files.whole_files())
+            texts = files.where(~named_like(WORKBOOKS)).text_chunks()
+            exports = [export_grid(texts, "file_name", endings=ANY_ENDING).drop("file_id")]
         return Decoded(stacked([dealt_out(workbooks.rows, "file_name"), *exports]), workbooks.problems)
 
     def bill_lines(self) -> Decoded:
         """The lines of the card bills."""
         if self._is_recorded("bill_lines", BILLS_FOLDER):
             return self._already_decoded("bill_lines")
-        return decode_pdfs(self._folder(BILLS_FOLDER).whole_files(PDF))
+        return decode_pdfs(self._real_files(BILLS_FOLDER).whole_files(), endings=ANY_ENDING)
 
     def recorded_pages(self) -> DataFrame:
         """The recorded answers of the point-of-sale service."""
         return read_for_parsing(self.spark, self.root, "api_pages")
 
-    def _everywhere(self, read: Callable[[list[LandingFolder]], DataFrame]) -> DataFrame:
+    def _everywhere(self) -> Manifest | Recorded:
         if self._is_recorded("landing_files", *self.folders):
-            return read_input(self.spark, self.root, "landing_files")
+            return self._recorded()
         names = list(FEED_FOLDERS)
         if DOWNLOADS_FOLDER in self.folders or Folder(self.spark, self.root).resolve(DOWNLOADS_FOLDER).exists():
             names.append(DOWNLOADS_FOLDER)
-        return read([folder for name in names for folder in self._folder(name).with_subfolders()])
+        labels = {path: name for name in names for path in self._paths(name)}
+        return Manifest.of(self.spark, self.root, labels, subfolders=True)
+
+    def _real_files(self, name: str) -> Manifest:
+        paths = self._paths(name)
+        files = Manifest.of(self.spark, self.root, dict.fromkeys(paths, name)).where(named_like(self._endings(name)))
+        return files.with_unique_names() if len(paths) > 1 else files
+
+    def _paths(self, name: str) -> Sequence[str]:
+        paths = self.folders.get(name, name)
+        return paths if isinstance(paths, list | tuple) else [paths]
+
+    def _endings(self, name: str) -> Sequence[str]:
+        return self.endings.get(name, FEED_ENDINGS[name])
 
-    def _folder(self, name: str) -> LandingFolder:
-        return LandingFolder(self.spark, self.root, self.folders.get(name, name), name)
+    def _recorded(self) -> Recorded:
+        return Recorded(read_input(self.spark, self.root, "landing_files"))
 
     def _is_recorded(self, name: str, *folders: str) -> bool:
         return self.folders.keys().isdisjoint(folders) and Folder(self.spark, f"{self.root}/{name}.parquet").exists()

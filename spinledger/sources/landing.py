@@ -1,21 +1,16 @@
 """The files in the landing folders, and the feed that each belongs to.
 
-Files are rows with ``file_id``, ``folder``, ``file_name`` and the text ``content``. They come from real
-folders, which adds their ``file_size`` and their bytes as ``data``, or from the ``landing_files`` archive
-of a data folder. A real folder is given relative to a root, or by a full path of its own.
+Files are rows with ``file_id``, ``folder``, ``file_name`` and the text ``content``. They come from the
+``manifest`` of real folders, which adds their ``file_size`` and their bytes as ``data``, or from the
+``landing_files`` archive of a data folder.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from spinledger.runtime.folders import Folder, literal_path
-from spinledger.runtime.frames import literal_rows, stacked
-from spinledger.runtime.scratch import scratch_folder
 
 BANK3_STATEMENTS = "bank3_contacorrente"
 
@@ -32,12 +27,6 @@ PDF = (".pdf",)
 UNFINISHED = (".crdownload", ".part", ".tmp")
 ANY_ENDING = ("",)
 
-_LISTED = "file_id string, folder string, file_name string, file_size bigint"
-
-# Spark's scans pass over files whose names start like this.
-_HIDDEN = ("_", ".")
-_SHOWN = "copy-of-"
-
 
 def named_like(endings: Sequence[str]) -> Column:
     """Whether ``file_name`` has one of the endings, in any case."""
@@ -45,81 +34,10 @@ def named_like(endings: Sequence[str]) -> Column:
     return reduce(or_, [name.endswith(ending.lower()) for ending in endings])
 
 
-class LandingFolder:
-    """A folder that must exist. A file's path serves as its ``file_id``, so files land in the order of their names."""
-
-    def __init__(self, spark: SparkSession, root: str, folder: str, label: str | None = None):
-        self.spark = spark
-        self.location = Folder(spark, root).resolve(folder).require()
-        self.label = label or self.location.path.rpartition("/")[2]
-        self._prefix = f"{self.location.qualified()}/"
-
-    def with_subfolders(self) -> Iterator["LandingFolder"]:
-        """This folder and all below it, which are labelled like ``bank2/old``."""
-        yield self
-        for name in self.location.subfolders():
-            yield from LandingFolder(self.spark, self.location.path, name, f"{self.label}/{name}").with_subfolders()
-
-    def listing(self) -> DataFrame:
-        """Every file directly inside, without its content."""
-        return self._listed(self._sizes)
-
-    def whole_files(self, endings: Sequence[str] = ANY_ENDING, encoding: str = "UTF-8") -> DataFrame:
-        """One row per file, for formats that cannot be split. An empty file has no content."""
-        data = F.col("content")
-        contents = data.alias("data"), as_text(data, encoding).alias("content")
-        return self.read(self.spark.read.format("binaryFile"), endings, *contents)
-
-    def read(self, reader: DataFrameReader, endings: Sequence[str], *contents: Column) -> DataFrame:
-        """Scan all files with these endings, also those that Spark would pass over.
-
-        An empty file gives one row of nulls. One with a hidden name is read from a copy in scratch space.
-        """
-        endings = tuple(ending.lower() for ending in endings)
-        sizes = {name: size for name, size in self._sizes.items() if name.lower().endswith(endings)}
-        shown = ~reduce(or_, map(F.col("file_name").startswith, _HIDDEN))
-        parts = [self.scan(reader, *contents).where(named_like(endings) & shown)]
-        if hidden := [name for name, size in sizes.items() if size and name.startswith(_HIDDEN)]:
-            copies = Folder(self.spark, scratch_folder(self.spark, "hidden"))
-            for name in hidden:
-                self.location.copy_file(name, f"{copies.path}/{_SHOWN}{name}")
-            parts.append(self._scan(reader, copies, _SHOWN, contents))
-        return stacked([*parts, self._listed({name: size for name, size in sizes.items() if not size})])
-
-    def scan(self, reader: DataFrameReader | DataStreamReader, *contents: Column) -> DataFrame:
-        """Read the files that Spark shows, without subfolders, and name the file that each row comes from.
-
-        The names come from Spark's file metadata, so a file that a filter on them rejects is never opened.
-        """
-        return self._scan(reader, self.location, "", contents)
-
-    @cached_property
-    def _sizes(self) -> dict[str, int]:
-        return self.location.file_sizes()
-
-    def _scan(
-        self, reader: DataFrameReader | DataStreamReader, location: Folder, mark: str, contents: Sequence[Column]
-    ) -> DataFrame:
-        # Without a recursive lookup, one subfolder named like a partition would hide all other files.
-        scan = reader.option("recursiveFileLookup", True).load(literal_path(location.path))
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        name = F.substr(F.substring_index(path, "/", -1), F.lit(len(mark) + 1))
-        return scan.where(path.endswith(F.concat(F.lit(f"{location.absolute()}/{mark}"), name))).select(
-            F.concat(F.lit(self._prefix), name).alias("file_id"),
-            F.lit(self.label).alias("folder"),
-            name.alias("file_name"),
-            "_metadata.file_size",
-            *contents,
-        )
-
-    def _listed(self, sizes: Mapping[str, int]) -> DataFrame:
-        rows = [(self._prefix + name, self.label, name, size) for name, size in sizes.items()]
-        return literal_rows(self.spark, rows, _LISTED)
-
-
-def read_folders(spark: SparkSession, root: str, *folders: str, encoding: str = "UTF-8") -> DataFrame:
-    """All files directly inside some folders, each whole in one row. A missing folder is an error."""
-    return stacked(LandingFolder(spark, root, folder).whole_files(encoding=encoding) for folder in folders)
+def source_of(source_words: Mapping[str, Sequence[str]] = SOURCE_WORDS) -> Column:
+    """The source that ``file_name`` gives away, or null."""
+    name = F.lower("file_name")
+    return F.coalesce(*[F.when(reduce(or_, map(name.contains, words)), own) for own, words in source_words.items()])
 
 
 def route(
@@ -128,10 +46,6 @@ def route(
     extensions: Sequence[str] = CSV + WORKBOOKS,
 ) -> DataFrame:
     """Add each file's ``source`` and the ``decision`` to read it or the reason not to, from its name alone."""
-    name = F.lower("file_name")
-    hits = [
-        F.when(reduce(or_, [name.contains(word) for word in words]), source) for source, words in source_words.items()
-    ]
     decision = (
         F.when(F.col("folder").contains("/"), "subfolder")
         .when(named_like(UNFINISHED), "unfinished")
@@ -139,7 +53,7 @@ def route(
         .when(F.isnull("source"), "unrouted")
         .otherwise("read")
     )
-    return files.withColumn("source", F.coalesce(*hits)).withColumn("decision", decision)
+    return files.withColumn("source", source_of(source_words)).withColumn("decision", decision)
 
 
 def as_text(data: Column, encoding: str) -> Column:

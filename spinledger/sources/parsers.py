@@ -6,9 +6,11 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spinledger.functions.text import WHITE_SPACE
 from spinledger.runtime.frames import schema_of
 from spinledger.runtime.session import send_code_with_tasks
 
@@ -21,8 +23,17 @@ class FileParser:
 
     parse: Callable[..., Iterable[tuple]]
     schema: str
-    reads: str = "content"
-    """The column handed to ``parse``: the text ``content`` or the bytes in ``data``. It may be null."""
+    reads: str | tuple[str, ...] = "content"
+    """What ``parse`` is handed: the text ``content``, the bytes in ``data``, which may be null, or ``file_name``."""
+
+
+def _stripped_lines(file_name: str, content: str | None) -> Iterator[tuple[str, str]]:
+    lines = (line.strip(WHITE_SPACE) for line in (content or "").split("\n"))
+    return ((file_name, line) for line in lines if line)
+
+
+# Takes each line of a text that is not blank, with the name of its file.
+LINE_PARSER = FileParser(_stripped_lines, "arquivo string, linha string", ("file_name", "content"))
 
 
 def parse_files(files: DataFrame, parser: FileParser, *keep: str) -> DataFrame:
@@ -30,16 +41,17 @@ def parse_files(files: DataFrame, parser: FileParser, *keep: str) -> DataFrame:
     send_code_with_tasks()
     schema = StructType(files.select(*keep).schema.fields + schema_of(parser.schema).fields)
     arrow_schema = to_arrow_schema(schema)
-    parse = parser.parse
+    parse, reads = parser.parse, [parser.reads] if isinstance(parser.reads, str) else parser.reads
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for file in zip(*batch.columns, strict=True):
-                *labels, whole = (value.as_py() for value in file)
-                yield from ((*labels, *row) for row in parse(whole))
+                values = [value.as_py() for value in file]
+                yield from ((*values[: len(keep)], *row) for row in parse(*values[len(keep) :]))
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(rows_of(batches), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
-    return files.select(*keep, parser.reads).mapInArrow(parse_batches, schema)
+    handed = [F.col(name).alias(f"_handed_{name}") for name in reads]
+    return files.select(*keep, *handed).mapInArrow(parse_batches, schema)

@@ -1,4 +1,4 @@
-"""Fetch pages from the live point-of-sale service, many requests at a time."""
+"""How the point-of-sale service is asked for pages. ``pos_source`` makes many such requests at a time."""
 
 import os
 import re
@@ -12,15 +12,10 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from spinledger.runtime.frames import schema_of, stacked
-from spinledger.runtime.scratch import materialize
-from spinledger.runtime.session import send_code_with_tasks
-from spinledger.schemas import INPUTS
+from spinledger.runtime.frames import stacked
 from spinledger.sources.pos_pages import CUSTOMERS, MACHINES, REQUEST, SALES, STORES
 
 # The records per page that the service allows for each entity.
@@ -58,25 +53,32 @@ class PosService:
     base_url: str
     companies: Sequence[str] = ()
     """The tax ids to ask for, besides those of the companies that have landed sales already."""
-    api_key_variable: str = "POS_API_KEY"
+    api_key_variable: str | None = "POS_API_KEY"
     timeout: float = 60
     connections: int = 16
-    lanes: int = 4
-    """How many tasks take turns at the pages of one request for sales or customers, which may be many."""
+    solo_pages: int = 32
+    """How many pages of a request one task reads alone. Most requests end sooner."""
+    lanes: int = 16
+    """How many tasks take turns at the further pages."""
     transport: Transport = http_get
 
     def pages(self, request: Mapping, first: int = 0, step: int = 1) -> Iterator[tuple[int, int, str | None]]:
         """The number, status and body of every ``step``-th page of a request, until one is empty or bad."""
         entity = request["entity"]
-        headers = {"x-api-key": os.environ[self.api_key_variable]}
+        headers = {"x-api-key": os.environ[self.api_key_variable]} if self.api_key_variable else {}
         for page_no in count(first, step):
             query = urlencode({**_filters(request), "pagina": page_no, "quantidade": PAGE_SIZES[entity]})
             status, body = self.transport(f"{self.base_url}/{entity}?{query}", headers, self.timeout)
             yield page_no, status, body
-            if status != 200 or entity == STORES or not re.match(r"\s*\[\s*[^\s\]]", body or ""):
+            if is_last_page(entity, status, body):
                 return
 
 
+def is_last_page(entity: str, status: int, body: str | None) -> bool:
+    """Whether an answer ends its request, because it is bad or empty, or the only page that there is."""
+    return status != 200 or entity == STORES or not re.match(r"\s*\[\s*[^\s\]]", body or "")
+
+
 def plan_requests(windows: DataFrame) -> DataFrame:
     """One run per company (``cnpj``): a request for each of its sales windows, its machines and its stores.
 
@@ -88,27 +90,6 @@ def plan_requests(windows: DataFrame) -> DataFrame:
     return stacked([companies.select(*REQUEST, "cnpj", "window_start", "window_end"), customers])
 
 
-def fetch_pages(requests: DataFrame, service: PosService) -> DataFrame:
-    """Make the requests on the executors, and return the answers in the layout of recorded pages.
-
-    The answers are written down at once, so the service is asked again only for a task that was lost.
-    """
-    send_code_with_tasks()
-    schema = schema_of(INPUTS["api_pages"])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                for page in service.pages(request, request["lane"], request["lanes"]):
-                    row = (*(request[name] for name in REQUEST), *page)
-                    yield pa.record_batch([[value] for value in row], schema=arrow_schema)
-
-    lanes = F.when(F.col("entity").isin(SALES, CUSTOMERS), service.lanes).otherwise(1)
-    shared = requests.withColumn("lanes", lanes).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    return materialize(shared.repartition(service.connections, *REQUEST, "lane").mapInArrow(fetch, schema))
-
-
 def _filters(request: Mapping) -> dict[str, str]:
     """The query parameters that select an entity's records. Failed sales are wanted too."""
     if request["entity"] == CUSTOMERS:

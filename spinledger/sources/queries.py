@@ -8,7 +8,7 @@ from spinledger.runtime.findings import report_findings
 from spinledger.runtime.frames import stacked
 from spinledger.sources import bills, pos_pages, statements
 from spinledger.sources.delimited import with_delimiter
-from spinledger.sources.exports import all_cells, read_sources
+from spinledger.sources.exports import read_sources
 from spinledger.sources.feeds import BANK3_FOLDER, FeedInputs
 from spinledger.sources.landing import BANK3_STATEMENTS, SOURCE_WORDS, route
 
@@ -29,7 +29,7 @@ def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the CSV exports of each source that has no reader of its own into one table, and list all cells."""
     sources = [source for source in SOURCE_WORDS if source != BANK3_STATEMENTS]
     tables = read_sources(FeedInputs(spark, data_dir).all_csv_files(), sources=sources)
-    records = stacked(all_cells(table).withColumn("source", F.lit(source)) for source, table in tables.items())
+    records = stacked(table.withColumn("source", F.lit(source)) for source, table in tables.items())
     return _named_cells(records, "source", "file_id")
 
 
@@ -73,5 +73,10 @@ def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos_pages.with_record_id(paged.records).select(*pos_pages.PLACE, "record_id", "payload")
 
 
+def api_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extraction run's records per entity, or the request that broke it off with the service's error text."""
+    return pos_pages.run_report(pos_pages.read_pages(FeedInputs(spark, data_dir).recorded_pages()))
+
+
 def _named_cells(records: DataFrame, *labels: str) -> DataFrame:
     return records.select(*labels, "row_no", F.explode("record").alias("column_name", "cell"))

@@ -1,6 +1,6 @@
 """Read bank 3 statements: comma-separated files whose header follows a preamble of any length."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +33,9 @@ class Statements:
     """``file_id``, ``file_name`` and the ``problem`` of each file that lacks the header or a column."""
 
 
-def read_statements(files: DataFrame, marker: str = HEADER_MARKER) -> Statements:
+def read_statements(files: DataFrame, marker: str = HEADER_MARKER, endings: Sequence[str] = CSV) -> Statements:
     """Read the CSV files among ``files``. Short records are padded and long ones cut to fit the header."""
-    files = files.where(named_like(CSV))
+    files = files.where(named_like(endings))
     grid = csv_grid(files.withColumn("delimiter", F.lit(",")))
     required = F.lit(list(COLUMNS))
     without_units = F.transform("header.cells", lambda cell: F.regexp_replace(cell, r"\([^)]*\)", ""))

@@ -1,36 +1,17 @@
-"""Read CSV files of any size in chunks of whole lines, which is the form that ``csv_grid`` takes.
+"""Read the files that arrive in a folder as a stream, in chunks of whole lines like those of a ``Manifest``."""
 
-Every file goes this one way, so its records never depend on its size or on where Spark splits it.
-"""
-
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.operators.running import row_block
-from spinledger.runtime.frames import stacked
+from spinledger.runtime.folders import Folder, literal_path
 from spinledger.runtime.scratch import materialize
 from spinledger.sources.delimited import SAMPLE_LINES, joined_in_order
-from spinledger.sources.landing import CSV, LandingFolder, as_text
+from spinledger.sources.landing import as_text
 
 _FILE = ("file_id", "folder", "file_name")
 
 
-def read_csv_folders(folders: Iterable[LandingFolder], encoding: str = "UTF-8") -> DataFrame:
-    """The CSV files directly inside some folders, as ``in_chunks`` gives them."""
-
-    def lines(folder: LandingFolder) -> DataFrame:
-        return folder.read(folder.spark.read.format("text").option("lineSep", "\n"), CSV, *_line(encoding))
-
-    return in_chunks(stacked(map(lines, folders)))
-
-
-def read_csv_folder(spark: SparkSession, root: str, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """Like ``read_csv_folders``, for one folder. If it is missing, that is an error."""
-    return read_csv_folders([LandingFolder(spark, root, folder)], encoding)
-
-
 def watch_folder(
     spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -42,7 +23,18 @@ def watch_folder(
     reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return LandingFolder(spark, root, folder).scan(reader, *_line(encoding))
+    location = Folder(spark, root).resolve(folder).require()
+    # Without a recursive lookup, one subfolder named like a partition would hide all other files.
+    lines = reader.option("recursiveFileLookup", True).load(literal_path(location.path))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    return lines.where(path.endswith(F.concat(F.lit(f"{location.absolute()}/"), name))).select(
+        F.concat(F.lit(f"{location.qualified()}/"), name).alias("file_id"),
+        F.lit(location.path.rpartition("/")[2]).alias("folder"),
+        name.alias("file_name"),
+        "_metadata.file_block_start",
+        as_text(F.col("value").cast("binary"), encoding).alias("line"),
+    )
 
 
 def in_chunks(lines: DataFrame) -> DataFrame:
@@ -64,7 +56,3 @@ def in_chunks(lines: DataFrame) -> DataFrame:
         .select("file_id", "position", "chunk", F.first("openings").over(in_order).alias("head"))
     )
     return chunks.join(index, ["file_id", "position"]).drop("position")
-
-
-def _line(encoding: str) -> tuple[Column, Column]:
-    return F.col("_metadata.file_block_start"), as_text(F.col("value").cast("binary"), encoding).alias("line")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.plans.ingest import land_exports
 from spinledger.sources.landing import CSV, named_like
-from spinledger.sources.large_files import in_chunks
+from spinledger.sources.watched import in_chunks
 from spinledger.storage.raw import RawTable
 from spinledger.streaming.batches import start_batches
 

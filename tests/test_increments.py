@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from spinledger.plans.increments import SalesWithPayouts
 from spinledger.schemas import INPUTS
 from spinledger.sources.inputs import read_input
-from spinledger.sources.large_files import watch_folder
+from spinledger.sources.watched import watch_folder
 from spinledger.storage.table import Table
 from spinledger.storage.warehouse import Warehouse
 from spinledger.streaming.arrivals import land_arrivals

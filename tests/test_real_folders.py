@@ -1,5 +1,6 @@
 """Real files give what their recorded rows give, whatever their size or name. All contents are made up."""
 
+from itertools import batched
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from spinledger.runtime.findings import FINDINGS_SETTING
 from spinledger.runtime.frames import literal_rows
 from spinledger.sources import delimited, exports
 from spinledger.sources.feeds import FEED_FOLDERS, FeedInputs
-from spinledger.sources.large_files import read_csv_folder
+from spinledger.sources.manifest import list_folders
 from spinledger.sources.parsers import FileParser
 from spinledger.storage.warehouse import Warehouse
 from tests.support.rows import assert_rows, values, write_data_folder, write_files
@@ -61,7 +62,7 @@ def test_row_numbers_and_cells_do_not_depend_on_the_split_size(spark, tmp_path,
     write_files(tmp_path / "in", {"a.csv": "\ufeff" + "\r\n\n".join(records)})
     configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0})
     expected = [(n + 1, [str(n), 'Tela 5" Maria' if n == 3 else 'aaaa\r\n\nb"b']) for n in range(300)]
-    assert_rows(grid_of(read_csv_folder(spark, tmp_path, "in")).select("row_no", "cells"), expected)
+    assert_rows(grid_of(list_folders(spark, tmp_path, "in").text_chunks()).select("row_no", "cells"), expected)
 
 
 @pytest.mark.parametrize("stray", ['1;Tela 5" Maria\n', '1;"never closed\n'])
@@ -97,12 +98,17 @@ def test_a_parser_gets_files_of_any_extension_that_is_asked_for(spark, tmp_path)
     assert_rows(tables["bank3_contacorrente"].drop("file_id"), [(0, "a"), (1, "b")])
 
 
-def test_a_source_of_any_width_keeps_every_cell(spark):
-    headers = [[f"c{file}_{n}" for n in range(50)] for file in range(45)]
+@pytest.mark.parametrize("width", [499, 5000])
+def test_a_source_has_one_layout_and_every_cell_at_any_width(spark, width):
+    headers = list(batched((f"c{n}" for n in range(width)), 50))
     rows = [(no, "in", "bank2.csv", "\n".join([";".join(names)] * 2)) for no, names in enumerate(headers)]
     files = literal_rows(spark, rows, "file_id bigint, folder string, file_name string, content string")
-    cells = exports.all_cells(exports.read_sources(files)["bank2_recebimentos"])
-    assert_rows(cells, [(no, 2, {name: name for name in names}) for no, names in enumerate(headers)])
+    table = exports.read_sources(files)["bank2_recebimentos"]
+    assert table.columns == ["file_id", "row_no", "record"]
+    assert_rows(table, [(no, 2, {name: name for name in names}) for no, names in enumerate(headers)])
+    chosen = exports.as_columns(table, ["c498", "record"])
+    assert chosen.columns == ["_file_id", "_row_no", "c498", "record", "_record"]
+    assert_rows(chosen.where("c498 IS NOT NULL").drop("_record"), [(9, 2, "c498", None)])
 
 
 @pytest.mark.parametrize("query", ["override_audit", "scan_marker_csv", "scan_api_pages"])

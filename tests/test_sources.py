@@ -10,9 +10,9 @@ import pytest
 
 from spinledger.errors import FeedError
 from spinledger.plans.extraction import api_windows, statement_windows
-from spinledger.sources import bills, documents, exports, pos_pages, pos_service, statements
-from spinledger.sources.landing import BANK3_STATEMENTS, read_folders
-from spinledger.sources.large_files import read_csv_folder
+from spinledger.sources import bills, documents, exports, pos_pages, pos_service, pos_source, statements
+from spinledger.sources.landing import BANK3_STATEMENTS
+from spinledger.sources.manifest import list_folders, read_folders
 from spinledger.sources.parsers import FileParser
 from spinledger.sources.pdf import text_lines
 from spinledger.sources.workbook import first_sheet
@@ -46,7 +46,8 @@ def test_each_source_gets_one_table_from_its_parser_or_the_default_cleaning(spar
     read = exports.read_sources(read_folders(spark, tmp_path, "in"), {BANK3_STATEMENTS: letters})
     assert list(read) == ["bank1_contacorrente", BANK3_STATEMENTS]
     assert_rows(read[BANK3_STATEMENTS].drop("file_id"), [(0, "a"), (1, "b")])
-    lines = read["bank1_contacorrente"].drop("_file_id", "_row_no", "_other_cells")
+    names = sorted(values(exports.column_census(read["bank1_contacorrente"]), "column_name"))
+    lines = exports.as_columns(read["bank1_contacorrente"], names).drop("_file_id", "_row_no", "_record")
     assert lines.columns == ["agencia", "credito", "data", "debito", "descricao", "documento", "historico", "saldo"]
     expected = [(None, "05/03/2025", "8,00"), (None, "06/03/2025", None), ("7", "07/03/2025", None)]
     assert_rows(lines.select("agencia", "data", "debito"), expected)
@@ -80,7 +81,7 @@ def test_large_files_give_the_same_records_when_read_in_parts(spark, tmp_path, c
     def records(files):
         return values(exports.export_records(files).orderBy("file_id", "row_no"), "record")
 
-    parts = read_csv_folder(spark, tmp_path, "in")
+    parts = list_folders(spark, tmp_path, "in").text_chunks()
     assert parts.count() > 20
     expected = [{"n": str(n), "text": f'a "{n}"\r\n\n;b'} for n in range(300)] + [{"n": "7", "text": "b"}]
     assert records(parts) == records(read_folders(spark, tmp_path, "in")) == expected
@@ -147,7 +148,7 @@ def test_the_live_service_is_read_like_recorded_pages(spark, monkeypatch):
     no_sales = table(spark, "raw_pos", [])
     windows = api_windows(no_sales, now=datetime(2024, 7, 1), modes=["incremental"], companies=["A", "B"])
     service = pos_service.PosService("https://pos.example.test", connections=2, transport=echoing_service)
-    paged = pos_pages.read_pages(pos_service.fetch_pages(pos_service.plan_requests(windows), service))
+    paged = pos_pages.read_pages(pos_source.fetch_pages(pos_service.plan_requests(windows), service))
     assert_rows(paged.failures.drop("run_id"), [("maquinas", 0, 0, 500, "busy")])
     asked = {(row.entity, row.window_no, row.page_no): json.loads(row.payload) for row in paged.records.collect()}
     paged_requests = [("vendas", 0), ("vendas", 1), ("maquinas", 0), ("clientes", 0)]
