@@ -17,11 +17,13 @@ from spinledger.models import queries as models
 from spinledger.models.tables import Tables
 from spinledger.plans import extraction, refresh
 from spinledger.plans import queries as plans
+from spinledger.plans.configured import FeedSettings
+from spinledger.plans.erasure import erase_inactive
 from spinledger.plans.full_run import run_etl
 from spinledger.plans.increments import SalesWithPayouts
-from spinledger.plans.ingest import FEEDS
 from spinledger.plans.publish import publish_gold
 from spinledger.plans.reporting import refresh_reports
+from spinledger.plans.sync import sync_sales
 from spinledger.quality import overrides
 from spinledger.quality import queries as quality
 from spinledger.quality.landed import run_mode
@@ -30,9 +32,11 @@ from spinledger.runtime.session import all_results, build_session
 from spinledger.schemas import tables_of
 from spinledger.sources import queries as sources
 from spinledger.sources.feeds import SETTLEMENTS_FOLDER, FeedInputs
-from spinledger.sources.inputs import read_for_parsing, read_rules
-from spinledger.sources.large_files import watch_folder
+from spinledger.sources.inputs import read_for_parsing, read_rule_table, read_rules
+from spinledger.sources.pos_pages import read_pages
 from spinledger.sources.pos_service import PosService
+from spinledger.sources.pos_stand_in import stand_in_service
+from spinledger.sources.watched import watch_folder
 from spinledger.storage.database import Database
 from spinledger.storage.warehouse import Warehouse
 from spinledger.streaming.arrivals import land_arrivals
@@ -69,13 +73,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Land the feeds, then rebuild the silver, rules and gold layers."""
+    settings = FeedSettings.read(options.config)
     summary = run_etl(
         Warehouse(spark, options.warehouse),
-        FeedInputs(spark, options.landing, _pairs(options.folders)),
+        FeedInputs(spark, options.landing, {**settings.folders, **_pairs(options.folders)}, settings.endings),
         read_rules(spark, options.rules) if options.rules else None,
         service=PosService(options.service, options.companies) if options.service else None,
         mode=options.mode,
         feeds=options.feeds,
+        configured=settings.feeds,
         strict=options.strict,
     )
     print(f"{summary.mode} run")
@@ -85,6 +91,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return summary.failed
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Request each company's sales since its high-water mark, and land the new ones."""
+    if options.service:
+        service = PosService(options.service, options.companies)
+    else:
+        recorded = read_pages(FeedInputs(spark, options.recorded).recorded_pages())
+        service = stand_in_service(recorded.records, companies=options.companies)
+    synced = sync_sales(Warehouse(spark, options.warehouse), service, options.now)
+    _list(synced.windows, options, "synced_windows")
+    if synced.failures.count:
+        _list(synced.failures.rows, options, "failed_windows")
+    return synced.failures.count > 0
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the silver, rules and gold layers without landing anything."""
     rules = read_rules(spark, options.rules) if options.rules else None
@@ -122,6 +142,15 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
         print(path)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Erase the personal data of inactive customers. It fails until the replaced folders that it lists are removed."""
+    erasure = erase_inactive(Warehouse(spark, options.warehouse), options.before)
+    _print_sizes(dict(erasure.changes.groupBy("action").count().collect()))
+    for path in erasure.left_over:
+        print(f"still to be removed: {path}")
+    return bool(erasure.left_over)
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show which periods to request from the banks and the point-of-sale service."""
     tables = Tables.open(spark, options.folder)
@@ -138,6 +167,12 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     _list(tables.apply(overrides.orphans), options, "orphan_overrides")
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show which transactions other categorization rules would move, without storing anything."""
+    proposed = read_rule_table(spark, options.proposal, "category_rules")
+    _list(quality.preview_rule_change(spark, options.folder, proposed), options, "moved_transactions")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or save a table, check, report or prediction."""
     rows = QUERIES[options.name](spark, options.folder)
@@ -223,6 +258,8 @@ def _parser() -> argparse.ArgumentParser:
         "--rows": {"type": int, "default": 100, "help": "how many rows to show"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
         "--folders": {"nargs": "+", "default": [], "metavar": "NAME=PATH", "help": "landing folders kept elsewhere"},
+        "--companies": {"nargs": "+", "default": [], "help": "tax ids of companies that have no sales yet"},
+        "--now": {"type": datetime.fromisoformat, "help": "in UTC"},
         "--every": {"help": "keep running at an interval such as '1 minute', instead of ending when caught up"},
     }
 
@@ -233,18 +270,23 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, **shared[name])
         return own
 
-    run = command(_run, "warehouse", "landing", "--folders", "--rules", "--mode", "--strict")
-    run.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), help="by default all")
+    run = command(_run, "warehouse", "landing", "--folders", "--rules", "--mode", "--strict", "--companies")
+    run.add_argument("--feeds", nargs="*", help="built-in or configured feeds; by default all")
+    run.add_argument("--config", help="a TOML file with other folders and endings, and with feeds of your own")
     run.add_argument("--service", help="the base URL of the point-of-sale service, in place of recorded pages")
-    run.add_argument("--companies", nargs="+", default=[], help="tax ids of companies that have no sales yet")
+    source = command(_sync, "warehouse", "--companies", "--now", "--output").add_mutually_exclusive_group(required=True)
+    source.add_argument("--service", help="the base URL of the point-of-sale service")
+    source.add_argument("--recorded", help="a folder with recorded pages, whose sales a stand-in serves")
     rebuild = command(_refresh, "warehouse", "--rules", "--strict")
     rebuild.add_argument("--only", nargs="*", default=refresh.DERIVED, help="silver, gold, or names of their tables")
     command(_reports, "warehouse")
     command(_import, "warehouse").add_argument("data", help="a data folder with raw tables")
     command(_migrate, "warehouse")
     command(_superseded, "warehouse")
-    command(_plan, "folder", "--mode", "--output").add_argument("--now", type=datetime.fromisoformat, help="in UTC")
+    command(_erase, "warehouse").add_argument("before", type=datetime.fromisoformat, help="the limit of activity, UTC")
+    command(_plan, "folder", "--mode", "--now", "--output")
     command(_audit, "folder", "--output")
+    command(_preview, "folder", "--output").add_argument("proposal", help="a folder with the proposed category_rules")
     query = command(_query, "folder", "--rows", "--output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     publish = command(_publish, "warehouse")

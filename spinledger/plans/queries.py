@@ -4,7 +4,7 @@ Each does all its real work in a warehouse in scratch space, and returns what it
 folder is never changed, so these show what a run would do.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,12 @@ from spinledger.models import layouts
 from spinledger.models.tables import Tables
 from spinledger.operators.payloads import Field, read_fields
 from spinledger.plans import extraction, ingest, refresh
+from spinledger.plans.configured import FileFeed
 from spinledger.plans.custom import Step, run_steps
+from spinledger.plans.erasure import erase_inactive
 from spinledger.plans.full_run import run_etl
 from spinledger.plans.publish import configured_database, publish_gold
+from spinledger.plans.sync import sync_sales
 from spinledger.quality import rules
 from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.runtime.session import all_results
@@ -25,11 +28,24 @@ from spinledger.schemas import TABLES
 from spinledger.sources import bills, pos_pages, statements
 from spinledger.sources.feeds import FeedInputs
 from spinledger.sources.inputs import read_rules
+from spinledger.sources.parsers import LINE_PARSER
+from spinledger.sources.pos_service import PosService
+from spinledger.sources.pos_stand_in import stand_in_service
 from spinledger.storage.warehouse import Warehouse
 
 # The day for which windows are planned unless another is given.
 PLANNING_DAY = date(2026, 5, 1)
 
+# Customers who were last active before this time are erased unless another is given.
+INACTIVE_BEFORE = datetime(2025, 1, 1)
+
+# A feed with several folders, one that picks its files out of a mixed folder, and one with a parser and a new table.
+FILE_FEEDS = (
+    FileFeed("settlements", "raw_bank2", ["bank2", "bank2/antigos"]),
+    FileFeed("statements", "raw_bank1", ["downloads"], source="bank1_contacorrente"),
+    FileFeed("notes", "raw_notes", ["bank3"], [".txt", ".ofx"], parser=LINE_PARSER),
+)
+
 # The fields by which a person recognizes a landed settlement.
 SETTLEMENT_DIGEST = {
     key: Field(key)
@@ -72,6 +88,18 @@ def ingest_pos_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("basename", "run_id", "window_no", "page_no", "pos", "record_id", "hashid")
 
 
+def sync_planned_sales(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, service: PosService | None = None
+) -> DataFrame:
+    """Request each company's sales since its high-water mark and land the new ones, and return what each window gave.
+
+    Without a ``service``, a stand-in answers from the sales of the recorded pages.
+    """
+    service = service or stand_in_service(pos_pages.read_pages(FeedInputs(spark, data_dir).recorded_pages()).records)
+    now = now or datetime.fromordinal(PLANNING_DAY.toordinal())
+    return sync_sales(Warehouse.working_copy(spark, data_dir), service, now).windows
+
+
 def ingest_bank1_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new lines of the bank 1 workbooks, and return them as text."""
     texts = {name: Field(field.path, fallback=field.fallback) for name, field in layouts.BANK1_LINE.items()}
@@ -97,6 +125,24 @@ def ingest_bank3_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return show_landed(_land(spark, data_dir, ingest.land_bank3_statements), fields, "file_id", "entry_no")
 
 
+def ingest_configured_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[FileFeed] = FILE_FEEDS) -> DataFrame:
+    """Land file feeds of the caller's own, and return how many records each file had and how many were new."""
+    run = ingest.Landing(Warehouse.working_copy(spark, data_dir), FeedInputs(spark, data_dir))
+    named = {feed.name: feed for feed in feeds}
+
+    def land(name: str) -> DataFrame:
+        named[name].land(run)
+        files = named[name].file_report(run.warehouse).read()
+        return files.select(F.lit(name).alias("feed"), "file_id", "records", "appended")
+
+    return stacked(ingest.in_turns(run.warehouse, {feed.name: feed.raw_table for feed in feeds}, land).values())
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, before: datetime = INACTIVE_BEFORE) -> DataFrame:
+    """Erase the personal data of long-inactive customers, and return the raw rows that were deleted or cleared."""
+    return erase_inactive(Warehouse.working_copy(spark, data_dir), before).changes
+
+
 def load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the rule tables, and return the rules in the order in which they are tried."""
     warehouse = Warehouse.working_copy(spark, data_dir)
