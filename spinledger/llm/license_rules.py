@@ -6,18 +6,19 @@ from typing import NamedTuple
 class Rule(NamedTuple):
     """A licence, its category, and the sentences that must follow each other for it.
 
-    Sentence names stand a space apart. ``a|b`` is either, and a trailing ``?`` makes a step optional.
+    Sentence names stand a space apart. ``a|b`` is either, a trailing ``?`` makes a step optional, and ``*`` takes
+    as many as there are. A rule without a licence only uses up its sentences.
     """
 
-    license: str
-    category: str
+    license: str | None
+    category: str | None
     sentences: str
 
 
 # Categories from the most to the least demanding.
 CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain")
 
-# A sentence is looked at only if it has one of these in lower case.
+# A sentence that is not known counts as legal wording if it has one of these in lower case.
 LEGAL_WORDS = (
     "licens",
     "licenc",
@@ -38,9 +39,23 @@ LEGAL_WORDS = (
     "gpl",
 )
 
+_VERB = r"(?:licensed|released|distributed|published|available|provided|offered|modify it)"
+_DEDICATION = r"(?:released|placed|dedicated)(?: \S++){0,3} (?:in|into|to) the public domain"
+
+# The words before a verb that negate it: "is not", "isn't", or a subject like "nothing here is".
+_NEGATION = (
+    r"\b(?:(?:not|never|cannot|no longer|(?:is|are|was|were|has|have|ca|wo)n t)"
+    r"|(?:nothing|none|neither|no)(?: (?!(?:and|but|it|so|is|are)\b)\S++){0,8} (?:is|are|was|were|be|been))"
+    r"(?: (?:be|been|being|yet|(?!only)[a-z]++(?<=ly)))*+"
+)
+
 # Spellings that are made equal, in this order, once a sentence has only lower-case words and numbers left.
 SYNONYMS = (
     (r"licenc", "licens"),
+    (rf"{_NEGATION} (?:{_VERB} under|subject to|governed by|{_DEDICATION})\b", "nogrant"),
+    (rf"{_NEGATION}(?: (?!(?:only|and|but|is|are)\b)\S++){{1,4}} licensed\b(?! under)", "nogrant"),
+    (r"\bcreativecommons org licenses\b", "licensed under cc"),
+    (r"\bcreativecommons org publicdomain zero\b", "licensed under cc0"),
     (r"\b(?:gnu )?affero (?:general public license|gpl)", "agpl"),
     (r"\b(?:gnu )?(?:lesser|library) (?:general public license|gpl)", "lgpl"),
     (r"\b(?:gnu )?general public license", "gpl"),
@@ -92,12 +107,14 @@ NAMED = (
     ("SSPL-1.0", "copyleft", r"server side public license|sspl"),
     ("BUSL-1.1", "proprietary", r"business source license|busl"),
     ("Apache-2.0", "permissive", r"apache(?: software)?(?: license)? 2"),
+    ("Apache", "permissive", r"apache(?: software)?+(?: license\b)?+(?! 2\b)"),
     ("MIT", "permissive", r"mit(?! (?:0|no by)\b)"),
     ("MIT-0", "permissive", r"mit (?:0|no by)"),
     ("BSD-4-Clause", "permissive", r"bsd 4 clause|(?:4 clause|original) bsd"),
     ("BSD-3-Clause", "permissive", r"bsd 3 clause|(?:3 clause|new|modified) bsd"),
     ("BSD-2-Clause", "permissive", r"bsd 2 clause|(?:2 clause|simplified) bsd"),
     ("0BSD", "permissive", r"0bsd|bsd zero clause|zero clause bsd"),
+    ("BSD", "permissive", r"(?<!clause )(?<!original )(?<!new )(?<!ified )bsd(?! (?:[234]|zero) clause)(?: style)?"),
     ("ISC", "permissive", r"isc"),
     ("BSL-1.0", "permissive", r"boost software license|bsl 1"),
     ("Zlib", "permissive", r"zlib"),
@@ -117,26 +134,28 @@ TITLES = {
     "LGPL-2.1": r"lgpl 2\.1 february 1999",
     "GPL-3.0": r"gpl 3 29 june 2007",
     "GPL-2.0": r"gpl 2 june 1991",
+    "GFDL": r"gnu free documentation license 1\.[123](?: 3)? (?:march|november) 200[028]",
     "MPL-2.0": r"^mozilla public license 2$",
     "Apache-2.0": r"apache license 2 january 2004",
     "BSL-1.0": r"boost software license 1 august 17th 2003",
 }
 
-# What must stand before a licence's name for the sentence to grant it, rather than to mention or deny it.
+# What must stand before a licence's name for the sentence to grant it, rather than to mention it.
 _GRANT = (
-    r"(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )"
-    r"(?:licensed|released|distributed|published|available|provided|offered|modify it) under"
-    r"|(?<!not )(?:subject to|governed by)|spdx license identifier|^license)"
+    rf"(?:{_VERB} under|subject to|governed by|spdx license identifier|^license)"
     r"(?: the terms(?: and conditions)? of)?(?: either| both)?(?:(?: \S++){1,6}? (?:or|and))?(?: the| an?)?"
 )
+# A picture's credit gives its Creative Commons terms without a verb.
+_CREDIT = r"(?:photo|image|picture|figure|credit)s?(?: \S++){0,8}?(?= cc0?\b)"
 
 # Patterns that are searched in normalized sentences. The phrases are those of the licences' published texts.
 SENTENCES = {
-    **{f"grants:{identifier}": rf"{_GRANT} (?:{name})" for identifier, _, name in NAMED},
+    **{f"grants:{spdx}": rf"(?:{_GRANT}|{_CREDIT}) (?:{name})|(?:{name}) licensed" for spdx, _, name in NAMED},
     **{f"title:{identifier}": title for identifier, title in TITLES.items()},
-    "copyright": r"copyright (?:c )?[0-9]{4}",
+    "copyright": r"^copyright|copyright (?:c )?[0-9]{4}",
     "reserved": r"all rights reserved",
-    "dedication": r"(?<!not )(?:released|placed|dedicated)(?: \S++){0,3} (?:in|into|to) the public domain",
+    "denial": r"nogrant",
+    "dedication": _DEDICATION,
     "no_copying": r"(?:may not be|no part of .{0,60} may be) (?:copied|reproduced).{0,200} without .{0,40}permission",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice .{0,40}shall be included",
@@ -156,20 +175,23 @@ SENTENCES = {
     "no_liability": r"in no event (?:shall|will) .{0,80} be (?:held )?liable",
 }
 
+_HOLDERS = "copyright|reserved*"
+
 # Earlier rules win, and use up their sentences: three BSD clauses are not also reported as two. A licence also
-# takes a reservation of rights just before it, which is then part of its copyright line.
+# takes the copyright lines just before it, with their reservations of rights.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "reserved? bsd_permission bsd_source bsd_binary bsd_advertising"),
-    Rule("BSD-3-Clause", "permissive", "reserved? bsd_permission bsd_source bsd_binary bsd_endorsement"),
-    Rule("BSD-2-Clause", "permissive", "reserved? bsd_permission bsd_source bsd_binary"),
-    Rule("MIT", "permissive", "reserved? mit_permission mit_notice"),
-    Rule("MIT-0", "permissive", "reserved? mit_permission no_warranty"),
-    Rule("ISC", "permissive", "reserved? isc_permission isc_notice"),
-    Rule("0BSD", "permissive", "reserved? isc_permission no_warranty"),
-    Rule("Zlib", "permissive", "reserved? no_warranty no_liability zlib_permission"),
+    Rule("BSD-4-Clause", "permissive", f"{_HOLDERS} bsd_permission bsd_source bsd_binary bsd_advertising"),
+    Rule("BSD-3-Clause", "permissive", f"{_HOLDERS} bsd_permission bsd_source bsd_binary bsd_endorsement"),
+    Rule("BSD-2-Clause", "permissive", f"{_HOLDERS} bsd_permission bsd_source bsd_binary"),
+    Rule("MIT", "permissive", f"{_HOLDERS} mit_permission mit_notice"),
+    Rule("MIT-0", "permissive", f"{_HOLDERS} mit_permission no_warranty"),
+    Rule("ISC", "permissive", f"{_HOLDERS} isc_permission isc_notice"),
+    Rule("0BSD", "permissive", f"{_HOLDERS} isc_permission no_warranty"),
+    Rule("Zlib", "permissive", f"{_HOLDERS} no_warranty no_liability zlib_permission"),
     Rule("Unlicense", "public_domain", "unencumbered dedication"),
-    *(Rule(identifier, category, f"reserved? grants:{identifier}") for identifier, category, _ in NAMED),
+    *(Rule(identifier, category, f"{_HOLDERS} grants:{identifier}") for identifier, category, _ in NAMED),
     *(Rule(identifier, category, f"title:{identifier}") for identifier, category, _ in NAMED if identifier in TITLES),
     Rule("public-domain", "public_domain", "dedication"),
-    Rule("all-rights-reserved", "proprietary", "reserved|no_copying"),
+    Rule("all-rights-reserved", "proprietary", f"reserved|no_copying {_HOLDERS}"),
+    Rule(None, None, "copyright copyright*"),
 )

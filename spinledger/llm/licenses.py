@@ -3,23 +3,27 @@
 The method is that of German, Manabe and Inoue, "A sentence-matching method for automatic license identification of
 source code files" (2010). A text's legal sentences are normalized and mapped to the names of known sentences. The
 sequence of names is then matched against ordered rules.
+
+Most texts are ruled out by searching for a few words. Those are derived from the sentences in use, so that changes
+no result.
 """
 
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.llm.clues import clues
 from spinledger.llm.columns import constant, let, readable, with_fields
 from spinledger.llm.license_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, SYNONYMS, Rule
 
 UNKNOWN = "unknown"
 
-# A sentence ends at a stop before white space, except in "v. 2.0", or at a line with nothing but comment marks.
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r*#/;-]*+\n"
+# A sentence ends at a stop before white space, except in "v. 2.0", at a line with nothing but comment marks,
+# or before a line like "License: MIT".
+_SENTENCE_END = r"""[.!?](?<!\bv\.)\s|\n[ \t\r*#/;-]*+(?:\n|(?="?licen[cs]e"? ?[:=]))"""
 _NOT_A_WORD = r"(?:[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9]))++"
 
 
@@ -37,16 +41,19 @@ def scan_licenses(
     A notice is found anywhere in a text of any length. Input columns of these four names are replaced and all others
     stay, also in an empty table.
     """
+    # A word of a normalized sentence is either in the text, or has been put there by a synonym.
+    respelled = [pattern for pattern, spelling in SYNONYMS if spelling.strip()]
+    has_clue = partial(_has_any, clues([*sentences.values(), *respelled, *LEGAL_WORDS]))
 
     def names(lowered: Column) -> Column:
-        legal = F.filter(F.split(F.when(_is_legal(lowered), lowered).otherwise(""), _SENTENCE_END), _is_legal)
-        return F.flatten(F.transform(legal, lambda each: let(_normalized(each), partial(_identify, sentences))))
+        hopeful = F.split(F.when(has_clue(lowered), lowered).otherwise(""), _SENTENCE_END)
+        return F.flatten(F.transform(F.filter(hopeful, has_clue), partial(_identify, sentences)))
 
     return with_fields(documents, let(let(F.lower(readable(text)), names), partial(_apply_rules, rules)))
 
 
-def _is_legal(lowered: Column) -> Column:
-    return reduce(or_, map(lowered.contains, LEGAL_WORDS))
+def _has_any(words: Sequence[str], lowered: Column) -> Column:
+    return F.exists(constant(list(words), "array<string>"), lambda word: lowered.contains(word))
 
 
 def _normalized(sentence: Column) -> Column:
@@ -56,20 +63,24 @@ def _normalized(sentence: Column) -> Column:
 
 def _identify(known: dict[str, str], sentence: Column) -> Column:
     """The known sentences within one, from left to right. Clauses of a list often lack a stop between them."""
-    places = F.array(*[F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})(?!\S)")) for pattern in known.values()])
+
+    def places(words: Column) -> Column:
+        return F.array(*[F.regexp_instr(words, F.lit(rf"\b(?:{pattern})(?!\S)")) for pattern in known.values()])
+
     found = F.zip_with(
-        places,
+        let(_normalized(sentence), places),
         constant(list(known), "array<string>"),
         lambda at, name: F.when(at > 0, F.struct(at.alias("at"), name.alias("name"))),
     )
     ordered = F.sort_array(F.array_compact(found))["name"]
-    return let(ordered, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(UNKNOWN))))
+    is_legal = _has_any(LEGAL_WORDS, sentence)
+    return let(ordered, lambda names: F.when((F.size(names) == 0) & is_legal, F.lit([UNKNOWN])).otherwise(names))
 
 
 def _apply_rules(rules: Sequence[Rule], names: Column) -> Column:
     """Go along the sequence, and let the first rule that fits at each place use up its sentences."""
     outcomes = constant(
-        [{"license": rule.license, "demand": CATEGORIES.index(rule.category)} for rule in rules],
+        [{"license": rule.license, "demand": rule.category and CATEGORIES.index(rule.category)} for rule in rules],
         "array<struct<license: string, demand: int>>",
     )
     patterns = list(map(_pattern, rules))
@@ -87,13 +98,14 @@ def _apply_rules(rules: Sequence[Rule], names: Column) -> Column:
 
     sequence = F.concat(F.lit("<"), F.array_join(names, "><"), F.lit(">"))
     runs = F.array_distinct(F.regexp_extract_all(sequence, F.lit("|".join(patterns)), 0))
-    return let(F.transform(F.sort_array(F.transform(runs, rule_no)), lambda no: outcomes[no]), report)
+    matched = F.transform(F.sort_array(F.transform(runs, rule_no)), lambda no: outcomes[no])
+    return let(F.filter(matched, lambda outcome: outcome["license"].isNotNull()), report)
 
 
 def _pattern(rule: Rule) -> str:
     """A rule as a regular expression over a sequence written like ``<copyright><reserved>``."""
     steps = []
     for step in rule.sentences.split():
-        choices = "|".join(map(re.escape, step.removesuffix("?").split("|")))
-        steps.append(f"(?:<(?:{choices})>){'?' if step.endswith('?') else ''}")
+        choices = "|".join(map(re.escape, step.rstrip("?*").split("|")))
+        steps.append(f"(?:<(?:{choices})>)" + {"?": "?", "*": "*+"}.get(step[-1], ""))
     return "".join(steps)

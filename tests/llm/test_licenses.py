@@ -1,8 +1,14 @@
 """Licence notices as they are written in practice. The holders are made up, and the licence texts are abridged."""
 
+import re
+from random import Random
+
+import pytest
 from pyspark.sql import functions as F
 
-from spinledger.llm.license_rules import Rule
+from spinledger.llm import licenses
+from spinledger.llm.clues import clues
+from spinledger.llm.license_rules import LEGAL_WORDS, RULES, SENTENCES, SYNONYMS, Rule
 from spinledger.llm.licenses import scan_licenses
 from tests.llm.corpus import assert_native, documents, prose
 from tests.support.rows import assert_rows
@@ -30,6 +36,7 @@ a copy of this software, to deal in the Software without restriction.
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies.\n"
 GPL = """# This program is free software: you can redistribute it and/or modify it under the terms of the
 # GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1."""
+HOLDERS = "Copyright 2019 Example Inc. All rights reserved.\nCopyright The Example Authors.\n"
 
 CASES = [
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
@@ -64,11 +71,78 @@ CASES = [
     (MIT + "No permission is given to competitors. " + MIT_NOTICE, [], None),
     ("This is not licensed under the MIT License. She studied at MIT and has a driving licence.", [], None),
     (prose(0, 50_000) + " All rights reserved." * 500, ["all-rights-reserved"], "proprietary"),
+    ("Published under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("This code is available under MIT.", ["MIT"], "permissive"),
+    ("This file isn't licensed under the MIT License.", [], None),
+    ("Nothing here is released under the MIT License.", [], None),
+    ("No part of this work is released into the public domain.", [], None),
+    ("It is not currently licensed under MIT or Apache 2.0, and it is not BSD licensed.", [], None),
+    ("Not licensed under the GPL but released under the MIT License.", ["MIT"], "permissive"),
+    ("It is no toy and is not only available under MIT.", ["MIT"], "permissive"),
+    (HOLDERS + "Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    (HOLDERS * 2000, ["all-rights-reserved"], "proprietary"),
+    ("Licensed under the BSD license.", ["BSD"], "permissive"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("Photo: CC BY-SA 4.0", ["CC-BY-SA-4.0"], "copyleft"),
+    ("See https://creativecommons.org/licenses/by-nc/4.0/ for terms", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("Name: example\nLicense: MIT", ["MIT"], "permissive"),
+    ("GNU Free Documentation License\n Version 1.3, 3 November 2008", ["GFDL"], "copyleft"),
     (None, [], None),
     ("", [], None),
 ]
 
 
+def names_in(text):
+    """Every sentence is tried against every pattern."""
+    for sentence in re.split(licenses._SENTENCE_END, (text or "").lower(), flags=re.ASCII):
+        words = re.sub(licenses._NOT_A_WORD, " ", sentence).strip()
+        for synonym in SYNONYMS:
+            words = re.sub(*synonym, words)
+        hits = {name: re.search(rf"\b(?:{pattern})(?!\S)", words) for name, pattern in SENTENCES.items()}
+        found = [name for _, name in sorted((hit.start(), name) for name, hit in hits.items() if hit)]
+        yield from found or ["unknown"] * any(word in sentence for word in LEGAL_WORDS)
+
+
+def licenses_of(names):
+    def end_of(rule, at):
+        for step in rule.sentences.split():
+            start, choices = at, step.rstrip("?*").split("|")
+            while names[at:] and names[at] in choices and (at == start or step.endswith("*")):
+                at += 1
+            if at == start and step[-1] not in "?*":
+                return None
+        return at
+
+    used, at = set(), 0
+    while at < len(names):
+        rule, at = next(((rule, end) for rule in RULES if (end := end_of(rule, at))), (None, at + 1))
+        used.add(rule)
+    return list(dict.fromkeys(rule.license for rule in RULES if rule in used and rule.license))
+
+
+def test_mixed_and_cut_notices_fare_as_in_a_search_of_every_sentence(spark):
+    random = Random(0)
+    notices = [text for text, *_ in CASES if text and len(text) < 1000]
+    scraps = notices + [" ".join(text.split(" ")[random.randrange(4) :][:9]) for text in notices] + [prose(0, 20)]
+    rows = [(n, random.choice([" ", "\n", ". "]).join(random.choices(scraps, k=n % 5))) for n in range(400)]
+    result = scan_licenses(documents(spark, rows)).select("doc_id", "license_sentences", "licenses")
+    assert_rows(result, [(key, names, licenses_of(names)) for key, text in rows for names in [list(names_in(text))]])
+
+
+@pytest.mark.parametrize(
+    ("pattern", "words"),
+    [
+        (r"\bfree (?:software|culture)s? now", ["culture", "software"]),
+        (r"(?<!nevertheless )colou?r(?: scheme)?|x[a-z]{0,3}yz", ["colo", "yz"]),
+        (r"long words|[0-9]+", [""]),
+        (r"(?i)shout", [""]),
+        (r"\x61bc", [""]),
+    ],
+)
+def test_clues(pattern, words):
+    assert clues([pattern]) == words
+
+
 def test_notices_are_recognized_and_mentions_are_not(spark):
     keyed = [*enumerate(CASES), (0, CASES[0]), (None, CASES[1])]
     result = scan_licenses(documents(spark, [(key, case[0]) for key, case in keyed]).withColumn("licenses", F.lit(1)))
@@ -79,10 +153,10 @@ def test_notices_are_recognized_and_mentions_are_not(spark):
 
 def test_sentences_and_rules_of_ones_own(spark):
     own = {
-        "sentences": {"internal": "licensed for internal use", "ask": "ask for permission"},
+        "sentences": {"internal": "licensed for internal use", "ask": "ask for permission", "staff": "staff only"},
         "rules": [Rule("in-house", "proprietary", "internal ask?")],
     }
-    notice = "No warranty. Licensed for internal use; ask for permission."
+    notice = "No warranty. Licensed for internal use; ask for permission. Staff only."
     result = scan_licenses(documents(spark, [(1, notice)]), **own)
-    assert_rows(result.select("license", "license_sentences"), [("in-house", ["unknown", "internal", "ask"])])
+    assert_rows(result.select("license", "license_sentences"), [("in-house", ["unknown", "internal", "ask", "staff"])])
     assert scan_licenses(documents(spark, []), **own).collect() == []
