@@ -3,6 +3,7 @@
 Both are single passes without a shuffle. A task merges each distinct word about once (see ``merges``).
 """
 
+import json
 import unicodedata
 from collections.abc import Callable
 from functools import partial
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from spinledger.llm.words import WordMemo, Words
 # How a byte-level tokenizer cuts text into words, unless its file gives a pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Python and the tokenizers library know different versions of Unicode. On the Latin, Greek and Cyrillic scripts and on
+# general punctuation they agree, and Python cuts words several times faster. Any other text is cut by the library.
+_BEYOND_AGREEMENT = regex.compile("[^\x00-\u052f\u1e00-\u205f]")
+
 
 class Tokenizer:
     """A byte-level BPE tokenizer, with or without marks for the ends of words, from its JSON file.
@@ -42,6 +48,8 @@ class Tokenizer:
         ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         self._normalizers = [_normalizer(step) for step in _steps(settings["normalizer"], "normalizers")]
         self._pattern = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
+        without_model = settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._cutter = tokenizers.Tokenizer.from_str(json.dumps(without_model))
         self._drops_space = bool(self._word_end) and not self._pattern.search(" \t\n\v\f\r")
         self._inner = np.array([ids[character] for character in BYTE_ALPHABET], np.int32)
         self._final = np.array([ids[character + self._word_end] for character in BYTE_ALPHABET], np.int32)
@@ -90,9 +98,7 @@ class Tokenizer:
         return ids, (offsets + offsets_of(closing >= 0))[np.append(True, closing < 0)]
 
     def _encode_plain(self, strings) -> tuple[np.ndarray, np.ndarray]:
-        for normalize in self._normalizers:
-            strings = map(normalize, strings)
-        found = list(map(self._pattern.findall, strings))
+        found = list(map(self._cut, strings))
         words = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
         data, borders = raw_bytes(words.dictionary)
         parts = self._inner[data]
@@ -100,6 +106,15 @@ class Tokenizer:
         word_offsets = offsets_of(np.fromiter(map(len, found), np.int64))
         return _expand(*self._merges.merge(parts, borders), words.indices.to_numpy(), word_offsets)
 
+    def _cut(self, text: str) -> list[str]:
+        """The normalized words of a text."""
+        if _BEYOND_AGREEMENT.search(text):
+            normalized = self._cutter.normalizer.normalize_str(text) if self._normalizers else text
+            return [token_bytes(word).decode() for word, _ in self._cutter.pre_tokenizer.pre_tokenize_str(normalized)]
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._pattern.findall(text)
+
 
 def encode(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "ids") -> DataFrame:
     """Add the token ids of each text. Special tokens in a text are recognized, but none is added.

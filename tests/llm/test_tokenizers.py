@@ -15,10 +15,12 @@ from spinledger.runtime.frames import literal_rows
 from tests.llm.corpus import NO_WORDS, documents, prose, words_of
 from tests.support.rows import assert_rows, values
 
+EUROPEAN = "".join(map(chr, [*range(0x530), *range(0x1E00, 0x2060)]))
 TEXTS = [
     "It's 12:30, isn't it?  WE'LL\tsee…\n\n",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> </w>",
     "ΟΔΟΣ İstanbul ß e\u0301 \u0301x 日本語 🙂\u200d🙂 a\u00a0b\u2028c\x1cd\x85e\0",
+    "\u1c89a \ua7cb \U00010d50a \U000323b0a \U00011935\U00011930 a\u1df9\u0301\u0323",
     "ab" * 5000 + " " + "a" * 777 + "!" * 300,
     prose(0, 20_000),
 ]
@@ -52,12 +54,18 @@ def test_encoding_and_decoding_equal_the_library(spark, small_units, both):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text("ab's 1.\n", max_size=300), min_size=1))
+@given(st.lists(st.text() | st.text(EUROPEAN) | st.text("ab's 1.\n", max_size=300), min_size=1))
 def test_any_text_is_encoded_as_by_the_library(both, texts):
     own, library = both
     assert own.encode(pa.array(texts)).to_pylist() == [library.encode(text, None, False, False).ids for text in texts]
 
 
+def test_every_european_character_is_encoded_as_by_the_library(both):
+    own, library = both
+    texts = [f"{each} a{each}\u0301\u0323b 1{each}{each}! '{each}" for each in EUROPEAN]
+    assert own.encode(pa.array(texts)).to_pylist() == [library.encode(text, None, False, False).ids for text in texts]
+
+
 def test_decoding_restores_the_words_and_skips_unknown_ids(spark):
     tokenizer = bpe.Tokenizer(tokenizer_path("word_bpe_49k.json"))
     ids = tokenizer.encode(pa.array(["Ação  incomprehensible"]))[0].as_py()
