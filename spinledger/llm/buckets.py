@@ -2,12 +2,15 @@
 
 As Spark rows such records would take several times the size of the text. Here the records that one lot of
 texts has for one bucket travel as a single binary value, and a task works through its buckets one array at a time.
-The saving shrinks as buckets multiply, down to a row per record.
+
+A lot is cut into ``FAN_OUT`` such packets at most, so they never shrink to a few records. Where there are more
+buckets than that, a packet first goes to a group of buckets. There it meets others, and together they are cut again.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,12 @@ from spinledger.runtime.session import send_code_with_tasks, task_count
 
 # The number of buckets grows with the corpus, so that each gets the records of this many bytes of text at most.
 BUCKET_TEXT_BYTES = 8 << 20
+FAN_OUT = 4096
+
+# As many bytes of packets for one group of buckets are put together before they are cut again.
+_RELAY_BYTES = 16 << 20
+
+_PACKETS = "bucket int, packet binary"
 
 # A probe's tag is 30 bits of its hash and two flags. Its bucket stands for further bits.
 _PROBE = np.dtype([("tag", "<u4"), ("position", "<i4"), ("id", "<i8")])
@@ -50,22 +59,35 @@ def exchange(
     each. ``gather`` turns all records of a bucket into rows of the schema ``returns``.
     """
     send_code_with_tasks()
+    tasks, addressed = task_count(texts.sparkSession), np.dtype([("record", layout), ("bucket", "<u4")])
+
+    def packed(records: np.ndarray, targets: np.ndarray, span: int) -> pa.RecordBatch:
+        """Packets for groups of ``span`` buckets. Records on their way to a group carry their bucket with them."""
+        if span == 1:
+            return _packets(np.ascontiguousarray(records), targets)
+        return _packets(np.rec.fromarrays([records, targets], addressed), targets // span)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
         for lot in lots(batches, "text"):
             records, hashes = scatter(lot)
-            yield _packets(records, ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets)))
+            yield packed(records, ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets)), span)
+
+    def relay(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+        return (packed(own["record"], own["bucket"], span) for own in _unpacked(batches, addressed, _RELAY_BYTES))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrivals = (each for batch in batches for each in zip(batch["bucket"].to_numpy(), batch["packet"], strict=True))
-        for _, own in groupby(arrivals, lambda arrival: arrival[0]):
-            planes = (np.frombuffer(packet.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for _, packet in own)
-            yield gather(np.frombuffer(b"".join(each.T.copy() for each in planes), layout))
+        return map(gather, _unpacked(batches, layout))
 
+    spans = [1]
+    while spans[0] * FAN_OUT < buckets:
+        spans.insert(0, spans[0] * FAN_OUT)
     # Sorted, a task that is run again forms the same lots, and so sends records that fit its first attempt's.
-    packets = texts.sortWithinPartitions("id", "text").mapInArrow(send, "bucket int, packet binary")
-    dealt = packets.repartitionById(task_count(texts.sparkSession), "bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(receive, returns)
+    packets = texts.sortWithinPartitions("id", "text").mapInArrow(partial(send, span=spans[0]), _PACKETS)
+    for wider, span in pairwise(spans):
+        lane = F.spark_partition_id() % ceil(tasks * wider / buckets)
+        grouped = packets.withColumn("lane", lane).repartition(tasks, "bucket", "lane").sortWithinPartitions("bucket")
+        packets = grouped.mapInArrow(partial(relay, span=span), _PACKETS)
+    return packets.repartitionById(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(receive, returns)
 
 
 def probe_hits(texts: DataFrame, buckets: int, probes: Probes) -> DataFrame:
@@ -121,3 +143,16 @@ def _packets(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     packets = [table[start:end].T.copy().tobytes() for start, end in pairwise([*starts, len(table)])]
     layout = pa.schema({"bucket": pa.int32(), "packet": pa.binary()})
     return pa.record_batch([buckets[order[starts]], packets], schema=layout)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], layout: np.dtype, most_bytes: float = inf) -> Iterator[np.ndarray]:
+    """The records of packets that are sorted by bucket: an array per bucket, or several of about ``most_bytes``."""
+    arrivals = (each for batch in batches for each in zip(batch["bucket"].to_numpy(), batch["packet"], strict=True))
+    for _, own in groupby(arrivals, lambda arrival: arrival[0]):
+        records = bytearray()
+        for _, packet in own:
+            if len(records) >= most_bytes:
+                yield np.frombuffer(records, layout)
+                records = bytearray()
+            records += np.frombuffer(packet.as_buffer(), np.uint8).reshape(layout.itemsize, -1).T.copy().data
+        yield np.frombuffer(records, layout)

@@ -7,10 +7,10 @@
 4. Within a block the ordered sets are stored in a trie and joined by walking it (see ``prefix_tree``). A pair is
    counted in the block of its first common shingle.
 
-No candidate is ever dropped on a guess. Shingles are compared by 64-bit hashes.
+No candidate is ever dropped on a guess. Shingles are compared by 64-bit hashes under a secret key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -25,7 +25,7 @@ from spinledger.llm.buckets import bucket_count, probe_hits
 from spinledger.llm.linking import fold_copies, link_blocks, with_classes
 from spinledger.llm.prefix_tree import PrefixTree
 from spinledger.llm.steps import leaving_only_result
-from spinledger.llm.words import Words, scramble
+from spinledger.llm.words import Words, fresh_key, scramble
 from spinledger.operators.lookups import lookup, salted_lookup
 from spinledger.runtime.scratch import materialize
 from spinledger.runtime.session import task_count
@@ -35,6 +35,9 @@ WALK_BYTES = 32 << 20
 
 _SETS = "id bigint, variant bigint, size bigint, digest binary, shingles array<bigint>"
 
+# Takes texts, and gives the hashes of their distinct shingles and the offsets at which the texts meet.
+Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def jaccard_classes(
     documents: DataFrame, words: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
@@ -82,9 +85,10 @@ def _classes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     named = texts.where("id IS NOT NULL")
-    hits = probe_hits(named, bucket_count(named), partial(_probes, width=width))
+    sets_of = partial(_shingle_sets, width=width, key=fresh_key())
+    hits = probe_hits(named, bucket_count(named), partial(_probes, sets_of=sets_of))
     counted = salted_lookup(texts, materialize(hits.groupBy("id").count()), ["id"])
-    rows = materialize(counted.mapInArrow(partial(_hopeful_sets, width=width, threshold=ratio), _SETS))
+    rows = materialize(counted.mapInArrow(partial(_hopeful_sets, sets_of=sets_of, threshold=ratio), _SETS))
 
     items = fold_copies(rows, "size", "shingles")
     ordered = materialize(_ordered_sets(items, ratio))
@@ -118,9 +122,9 @@ def _ordered_sets(items: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(texts: pa.Array, width: int, key: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, and the offsets at which the texts meet."""
-    words = Words(pc.ascii_lower(texts))
+    words = Words(pc.ascii_lower(texts), key)
     widths = np.clip(words.counts, 1, width)
     counts = words.counts - widths + 1
     offsets = offsets_of(counts)
@@ -131,15 +135,15 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], offsets_of(distinct)[offsets]
 
 
-def _probes(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
-    hashes, offsets = _shingle_sets(texts, width)
+def _probes(texts: pa.Array, sets_of: Sets) -> tuple[np.ndarray, ...]:
+    hashes, offsets = sets_of(texts)
     return owners(offsets), np.zeros(len(hashes), np.int32), hashes, np.ones(len(hashes), bool)
 
 
-def _hopeful_sets(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _hopeful_sets(batches: Iterator[pa.RecordBatch], sets_of: Sets, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """The size of every set. Those that share enough of their shingles also get them listed, and a digest."""
     for lot in lots(batches, "text"):
-        hashes, offsets = _shingle_sets(lot["text"], width)
+        hashes, offsets = sets_of(lot["text"])
         sizes, shared = np.diff(offsets), lot["count"].fill_null(0).to_numpy()
         hopeful = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
         sums = np.stack([part_sums(each.view(np.int64), offsets) for each in (hashes, scramble(hashes))], axis=1)

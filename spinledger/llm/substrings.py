@@ -4,11 +4,13 @@ Every text is cut into blocks of half a window that do not overlap. Any window o
 
 1. The blocks are the index, and every rolling run of a block's length probes it. So each later occurrence of a
    window hits a block inside the first occurrence.
-2. Both ends of a hit are extended left and right to the windows around them. Equal extensions meet in one bucket,
-   where all but the earliest are repeats. Hits are never paired, so a passage in a million texts costs a million
-   extensions. Extensions are compared by 64 bits of hash within a bucket that an independent hash chooses, which
-   errs for fewer than one window in 10**12 at any size of corpus.
-3. Repeated windows that overlap or touch are chained into maximal repeats, and cut out of the text.
+2. A hit gets few references, not all texts that have its block: for each window around it, one earlier window with
+   the same hash. So a passage in a million texts costs a million comparisons.
+3. The reference's words around the block are fetched, and the hit is extended along them word by word. Whatever
+   agrees for a window or more is an exact repeat. Repeats that overlap or touch are joined, and cut out of the text.
+
+No word is removed on the evidence of a hash. Hashes have a secret key and 64 bits, and a collision could only give
+a hit the wrong reference, which would leave a repeat in.
 """
 
 from functools import partial
@@ -34,12 +36,18 @@ from spinledger.llm.batches import (
 from spinledger.llm.buckets import bucket_count, exchange, probe_hits, salts
 from spinledger.llm.columns import unpacked, with_fields
 from spinledger.llm.steps import leaving_only_result
-from spinledger.llm.words import Words
+from spinledger.llm.words import Words, fresh_key
 from spinledger.operators.lookups import salted_lookup
 from spinledger.runtime.scratch import materialize
 
-# The variant tells apart different texts under one id. A window that is known to be a repeat needs no hash.
-_WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("variant", "<i4"), ("position", "<i4"), ("known", "?")])
+# Hits with one reference that lie within this many words are extended along one passage of it.
+STRETCH_WORDS = 256
+
+# The variant tells apart different texts under one id. A window that is given its reference within its own lot needs
+# no hash, and stands for a run of ``settled`` windows.
+_PLACE = [("id", "<i8"), ("variant", "<i4"), ("position", "<i4")]
+_WINDOW = np.dtype([("hash", "<u8"), *_PLACE, ("reference", _PLACE), ("settled", "<i4")])
+_PAIRED = "id bigint, variant int, first int, last int, source bigint, source_variant int, shift int"
 _CUT = "text string, n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>"
 
 
@@ -61,38 +69,56 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
         F.col(key).cast("bigint").alias("id"), F.hash(text).alias("variant"), F.struct("*").alias("row")
     )
     texts = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    repeated = _repeated_windows(texts.where("id IS NOT NULL"), window)
-    marked = salted_lookup(rows, repeated, ["id", "variant"])
-    cut = by_lots(partial(_cut, window=window), _CUT, F.col("row")[text], F.col("positions"))
-    results = with_fields(marked.select("row", "positions"), cut)
+    marked = salted_lookup(rows, _references(texts.where("id IS NOT NULL"), window), ["id", "variant"])
+    references = F.col("references.start"), F.col("references.passage")
+    cut = by_lots(partial(_cut, window=window), _CUT, F.col("row")[text], *references)
+    results = with_fields(marked.select("row", "references"), cut)
     added = {name: F.col(name) for name in ("n_words", "n_removed", "repeats")}
     return unpacked(results, "row", {text: F.col("text")} | added)
 
 
 @leaving_only_result
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """For each text with repeats, the ``positions`` at which a repeated window starts."""
-    block = (window + 1) // 2
-    buckets = bucket_count(texts)
-    hits = probe_hits(texts, buckets, partial(_probes, block=block))
+def _references(texts: DataFrame, window: int) -> DataFrame:
+    """For each text with hits, its ``references``: an earlier ``passage``, and the word at which it would ``start``."""
+    stretches = materialize(_stretches(texts, window))
+    source = ["source", "source_variant"]
+    wanted = materialize(stretches.groupBy(*source).agg(F.collect_set("span").alias("spans")))
+    sources = texts.select(F.col("id").alias("source"), F.hash("text").alias("source_variant"), "text")
+    spelled = by_lots(_passages, "array<string>", F.col("text"), F.col("spans.first"), F.col("spans.words"))
+    passages = (
+        salted_lookup(sources, wanted, source, how="inner")
+        .select(*source, F.inline_outer(F.arrays_zip("spans", spelled)).alias("span", "passage"))
+        .dropDuplicates([*source, "span"])
+    )
+    fetched = salted_lookup(stretches, materialize(passages), [*source, "span"], ["id"], "inner")
+    return fetched.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "passage")).alias("references"))
+
+
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """Line up the words around hits, from ``start``, with a ``span`` of words in the ``source`` of their reference."""
+    block, key, buckets = (window + 1) // 2, fresh_key(), bucket_count(texts)
+    hits = probe_hits(texts, buckets, partial(_probes, block=block, key=key))
     hits = materialize(hits.groupBy("id").agg(F.collect_set("position").alias("hits")))
     touched = salted_lookup(texts, hits, ["id"], how="inner").withColumn("variant", F.hash("text"))
-    extend = partial(_extensions, block=block, window=window)
-    repeats = exchange(touched, buckets, _WINDOW, extend, _repeats, "id bigint, variant int, position int")
-    return repeats.groupBy("id", "variant").agg(F.collect_set("position").alias("positions"))
+    around = partial(_windows_around, block=block, window=window, key=key)
+    paired = exchange(touched, buckets, _WINDOW, around, _paired, _PAIRED)
+    span = f"struct(min(first) - shift AS first, max(last) - min(first) + {window} AS words) AS span"
+    both = ["id", "variant", "source", "source_variant"]
+    lined_up = paired.groupBy(*both, "shift", F.expr(f"first div {STRETCH_WORDS}"))
+    return lined_up.agg(F.min("first").alias("start"), F.expr(span)).select(*both, "start", "span")
 
 
-def _probes(texts: pa.Array, block: int) -> tuple[np.ndarray, ...]:
-    words = Words(texts)
+def _probes(texts: pa.Array, block: int, key: int = 0) -> tuple[np.ndarray, ...]:
+    words = Words(texts, key)
     text_no, firsts = words.windows(block)
     positions = firsts - words.offsets[text_no]
     return text_no, positions, words.run_hashes(firsts, block), positions % block == 0
 
 
-def _extensions(lot: pa.RecordBatch, block: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows around the hits. Those that repeat one of the same lot are settled here, which thins hot ones."""
+def _windows_around(lot: pa.RecordBatch, block: int, window: int, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows around the hits. Those with a reference in the same lot are settled here, which thins hot ones."""
     lot = lot.filter(run_starts(lot["id"].to_numpy()) | run_starts(lot["variant"].to_numpy()))
-    words = Words(lot["text"])
+    words = Words(lot["text"], key)
     hits = _word_numbers(words, lot["hits"])
     text_no, firsts = words.windows(window)
     near_hit = _covered(np.maximum(hits - block + 1, 0), hits + 1, len(words))[firsts]
@@ -101,31 +127,69 @@ def _extensions(lot: pa.RecordBatch, block: int, window: int) -> tuple[np.ndarra
     records = np.zeros(len(firsts), _WINDOW)
     records["id"], records["variant"] = lot["id"].to_numpy()[text_no], lot["variant"].to_numpy()[text_no]
     records["position"], records["hash"] = firsts - words.offsets[text_no], words.run_hashes(firsts, window)
-    records["known"] = known = _has_earlier(records)
-    records["hash"][known] = 0
-    return records, np.where(known, salts(records), words.run_hashes(firsts, window, seed=1))
+    later, earliest = _earliest(records)
+    opens = run_starts(text_no[later]) | run_starts(text_no[earliest]) | run_starts(firsts[later] - firsts[earliest])
+    opens |= run_starts(firsts[later] - np.arange(len(later))) | (records["position"][later] % STRETCH_WORDS == 0)
+    runs = _settled(records, later[opens], earliest[opens], np.diff(np.flatnonzero(opens), append=len(later)))
+    buckets = words.run_hashes(np.delete(firsts, later), window, seed=1)
+    return np.concatenate([np.delete(records, later), runs]), np.concatenate([buckets, salts(runs)])
+
+
+def _paired(records: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows, from ``first`` to ``last``, whose references lie ``shift`` words before them in a ``source``."""
+    unsettled = records[records["settled"] == 0]
+    runs = np.concatenate([records[records["settled"] > 0], _settled(unsettled, *_earliest(unsettled), 1)])
+    first, reference = runs["position"], runs["reference"]
+    own = [runs["id"], runs["variant"], first, first + runs["settled"] - 1]
+    theirs = [reference["id"], reference["variant"], first - reference["position"]]
+    return pa.record_batch(list(map(np.ascontiguousarray, own + theirs)), _PAIRED.split()[::2])
+
+
+def _settled(records: np.ndarray, later: np.ndarray, earliest: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    runs = records.take(later)
+    runs["hash"], runs["settled"] = 0, lengths
+    for name, _ in _PLACE:
+        runs["reference"][name] = records[name][earliest]
+    return runs
+
+
+def _earliest(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that come after the least id and position of their hash, and for each a window at that place."""
+    distinct, group = np.unique(records["hash"], return_inverse=True)
+    is_earliest = np.ones(len(records), bool)
+    for values in (records["id"], records["position"]):
+        least = np.full(len(distinct), np.iinfo(values.dtype).max, values.dtype)
+        np.minimum.at(least, group[is_earliest], values[is_earliest])
+        is_earliest &= values == least[group]
+    leaders = np.empty(len(distinct), np.int64)
+    leaders[group[is_earliest]] = np.flatnonzero(is_earliest)
+    return np.flatnonzero(~is_earliest), leaders[group[~is_earliest]]
 
 
-def _repeats(records: np.ndarray) -> pa.RecordBatch:
-    repeated = records["known"].copy()
-    repeated[~records["known"]] = _has_earlier(records[~records["known"]])
-    return pa.record_batch({name: records[name][repeated] for name in ("id", "variant", "position")})
+def _passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
+    """For each text, the passages of so many words from each of its ``firsts``."""
+    words, (positions, offsets) = Words(texts), flat_values(firsts)
+    text_no = owners(offsets)
+    lengths = np.clip(words.counts[text_no] - positions, 0, flat_values(counts)[0])
+    chosen = words.spelled().take(ranges(words.offsets[text_no] + positions, lengths))
+    return as_lists(pc.binary_join(as_lists(chosen, offsets_of(lengths)), " "), offsets)
 
 
-def _has_earlier(records: np.ndarray) -> np.ndarray:
-    """Flag the windows that come after the least id and position of their hash."""
-    distinct, group = np.unique(records["hash"], return_inverse=True)
-    earliest = np.ones(len(records), bool)
-    for values in (records["id"], records["position"]):
-        least = np.full(len(distinct), np.iinfo(values.dtype).max, values.dtype)
-        np.minimum.at(least, group[earliest], values[earliest])
-        earliest &= values == least[group]
-    return ~earliest
+def _extended(words: Words, starts: pa.Array, passages: pa.Array, window: int) -> np.ndarray:
+    """Compare texts with their references, and return the numbers of the words from which a whole window agrees."""
+    theirs, (positions, offsets) = Words(passages.flatten()), flat_values(starts)
+    text_no = owners(offsets)
+    lengths = np.clip(words.counts[text_no] - positions, 0, theirs.counts)
+    own = ranges(words.offsets[text_no] + positions, lengths)
+    equal = pc.equal(words.spelled().take(own), theirs.spelled().take(ranges(theirs.offsets[:-1], lengths)))
+    agreed = offsets_of(equal.to_numpy(zero_copy_only=False))
+    firsts = ranges(offsets_of(lengths)[:-1], np.maximum(lengths - window + 1, 0))
+    return np.sort(own[firsts[agreed[firsts + window] - agreed[firsts] == window]])
 
 
-def _cut(texts: pa.Array, positions: pa.Array, window: int) -> pa.Array:
+def _cut(texts: pa.Array, positions: pa.Array, passages: pa.Array, window: int) -> pa.Array:
     words = Words(texts)
-    firsts = np.sort(_word_numbers(words, positions))
+    firsts = _extended(words, positions, passages, window)
     text_no = np.searchsorted(words.offsets, firsts, "right") - 1
     opens = run_starts(text_no) | (np.diff(firsts, prepend=0) > window)
     starts, ends, text_no = firsts[opens], firsts[np.roll(opens, -1)] + window, text_no[opens]

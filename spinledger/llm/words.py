@@ -1,5 +1,6 @@
 """The words of many texts at once, as byte ranges and as hashes."""
 
+import secrets
 from collections.abc import Callable
 from functools import cached_property
 
@@ -26,13 +27,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return bits
 
 
+def fresh_key() -> int:
+    """A secret for the hashes of one job. It is part of the job's plan, so tasks that are run again have it too."""
+    return secrets.randbits(64)
+
+
 class Words:
     """Words are numbered through all texts. Those of text ``t`` are ``offsets[t]`` up to ``offsets[t + 1]``.
 
     Word ``w`` is ``data[starts[w]:ends[w]]``, and text ``t`` is ``data[borders[t]:borders[t + 1]]``.
+    All hashes depend on ``key``. Under one from ``fresh_key``, nobody can write texts whose hashes collide.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, key: int = 0):
+        self._key = np.uint64(key)
         self.data, self.borders = raw_bytes(texts)
         self._solid = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         joined = np.zeros(len(self.data) + 1, bool)
@@ -46,21 +54,25 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def spelled(self) -> pa.Array:
+        """The words themselves."""
+        return as_texts(self.data[self._solid], offsets_of(self.ends - self.starts))
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and each word's place among them."""
-        encoded = as_texts(self.data[self._solid], offsets_of(self.ends - self.starts)).dictionary_encode()
+        encoded = self.spelled().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, made from its bytes eight at a time."""
+        """A 64-bit hash of each word, made from its bytes eight at a time. Each place has a key of its own."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         counts = (self.ends - self.starts + 7) >> 3
         places = np.repeat(self.starts, counts) + 8 * ranges(np.zeros_like(counts), counts)
         remaining = (np.repeat(self.ends, counts) - places).view(np.uint64)
         own_bytes = eights[places] << (64 - 8 * np.minimum(remaining, 8))
-        parts = scramble(own_bytes + remaining * _SECOND)
+        parts = scramble(own_bytes ^ scramble(remaining + self._key))
         return part_sums(parts.view(np.int64), offsets_of(counts)).view(np.uint64)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +82,7 @@ class Words:
 
     def run_hashes(self, firsts: np.ndarray, width: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """A rolling 64-bit hash of the ``width`` words from each of ``firsts``. Seeds give independent hashes."""
-        base = int(scramble(np.array([seed]))[0]) & ~7 | 3
+        base = int(scramble(np.array([seed], np.uint64) - self._key)[0]) & ~7 | 3
         powers, inverses = (np.cumprod(np.full(len(self), each, np.uint64)) for each in (base, pow(base, -1, 1 << 64)))
         sums = offsets_of((self.hashes * powers).view(np.int64)).view(np.uint64)
         return scramble((sums[firsts + width] - sums[firsts]) * inverses[firsts])

@@ -8,6 +8,7 @@ def small_units(monkeypatch):
     """Shrink every unit of work, so that a few rows already take several lots, buckets and tiles."""
     monkeypatch.setattr(batches, "LOT_SIZE", 2000)
     monkeypatch.setattr(buckets, "BUCKET_TEXT_BYTES", 10_000)
+    monkeypatch.setattr(buckets, "FAN_OUT", 5)
     monkeypatch.setattr(buckets, "task_count", lambda _: 3)
     monkeypatch.setattr(linking, "task_count", lambda _: 3)
     monkeypatch.setattr(linking, "SLICE_ITEMS", 32)

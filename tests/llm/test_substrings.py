@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.llm import substrings
+from spinledger.llm import buckets, substrings
 from spinledger.llm.buckets import probe_hits
 from spinledger.llm.substrings import remove_repeats
 from spinledger.llm.words import Words
@@ -49,6 +49,25 @@ def test_what_stays_keeps_its_spacing_and_its_columns(spark):
     assert_rows(result.select("text", "repeats", *others), [(*row, *["mine"] * len(others)) for row in expected])
 
 
+def test_no_word_is_removed_because_hashes_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(Words, "hashes", property(lambda words: (words.ends - words.starts).view(np.uint64)))
+    rows = [(1, "a bb ccc dddd eeeee"), (2, "a bb xxx dddd eeeee"), (3, "x bb ccc dddd xxxxx")]
+    result = remove_repeats(documents(spark, rows), window=3)
+    assert_rows(result.select("doc_id", "text"), [*rows[:2], (3, "x xxxxx")])
+
+
+def test_packets_do_not_multiply_with_the_buckets(spark, monkeypatch):
+    def limited(records, targets, packets=buckets._packets):
+        assert len(np.unique(targets)) <= 16
+        return packets(records, targets)
+
+    monkeypatch.setattr(buckets, "FAN_OUT", 16)
+    monkeypatch.setattr(buckets, "_packets", limited)
+    texts = spark.range(0, 1500, 1, 2).selectExpr("id", "string(id % 1000) AS text")
+    hits = probe_hits(texts, 16**3, partial(substrings._probes, block=1))
+    assert_rows(hits, [(n, 0) for n in range(1500) if n % 1000 < 500])
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).select("text", "n_removed").collect() == []
 
@@ -63,6 +82,6 @@ def test_a_block_that_all_texts_share_is_spread_over_the_buckets(spark, monkeypa
 
 def test_words_hash_alike_only_if_they_are_equal():
     words = ["a" * n + tail for n in range(20) for tail in ("b", "\0", "\0\0", "é", "ba")] + ["12345678abcdefgh"]
-    words += ["abcdefgh12345678"]
+    words += ["abcdefgh12345678", f'A!v"5!!!{"m" * 152}"T!!!6O#', f'B!v"5!!!{"m" * 152}!T!!!6O#']
     hashes = Words(pa.array([" ".join(words), None, "\n".join(words)])).hashes.reshape(2, -1)
     assert (hashes[0] == hashes[1]).all() and len(np.unique(hashes)) == len(words)
