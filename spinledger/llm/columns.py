@@ -1,6 +1,7 @@
 """Column expressions that several operators share, and ways to add columns without a clash of names."""
 
 import json
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -33,6 +34,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda each: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(each) + 1).cast("int")), each, step))
 
 
+def wide_slice(wide: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` up to ``end`` of a text in UTF-32, in which finding them takes no scan of the text."""
+    # The decoder swallows one leading mark, which must not be a character of the text.
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     holder = f"fields_{uuid4().hex}"

@@ -5,7 +5,6 @@ always personal data. Boosted trees judge the others by format and context, and
 probability reaches the threshold of its kind.
 """
 
-from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.boosting import BoostedTrees, fit_boosted_trees
-from spinledger.llm.columns import let, readable, running, with_fields
+from spinledger.llm.columns import let, readable, running, wide_slice, with_fields
 from spinledger.llm.pii_candidates import KINDS, candidates, features
 
 
@@ -30,7 +29,8 @@ def fit_pii(examples: DataFrame, miss_cost: float = 2.0, max_candidates: int = 5
 
     A candidate is right if it covers a labelled span of its kind. At most ``max_candidates`` are used, chosen by
     hash, and a quarter of the texts is held out for calibration. Each kind's threshold is the one that costs least
-    on those, where a miss costs ``miss_cost`` times a needless redaction.
+    on those, where a miss costs ``miss_cost`` times a needless redaction. Null texts have no candidates, and null
+    spans count as none. Examples without any candidate, as an empty table is, are refused with a ``ValueError``.
     """
     proposed = examples.select("text", "spans", F.explode(let(readable("text"), candidates)).alias("candidate"))
     candidate = F.col("candidate")
@@ -114,20 +114,14 @@ def _spans(text: Column, model: PiiModel) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """The stretches between spans are cut from UTF-32, in which finding a code point takes no scan of the text."""
-
     def rewrite(wide: Column, reach: Column) -> Column:
-        def stretch(start: Column, end: Column) -> Column:
-            # The decoder swallows one leading mark, which must not be a character of the text.
-            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
-
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            kept = stretch(done, F.greatest(done, span["start"]))
+            kept = wide_slice(wide, done, F.greatest(done, span["start"]))
             return F.when(span["end"] > done, F.concat(kept, F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), stretch(F.array_max(reach), F.length(text)))
+        rest = wide_slice(wide, F.array_max(reach), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     reach = running(spans["end"], F.greatest)
     return let(F.encode(text, "UTF-32"), lambda wide: let(reach, lambda ends: rewrite(wide, ends)))

@@ -10,12 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spinledger.llm.columns import let, running
+from spinledger.llm.columns import let, running, wide_slice
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
-# How many characters before and after a span count as its context.
-BEFORE, AFTER = 40, 16
+# How many characters before and after a span count as its context. A list of numbers before it is skipped, as far as
+# it lies within REACH, so that all its members have the words that introduce it.
+BEFORE, AFTER, REACH = 40, 16, 240
+_LIST = r"(?i)(?<![\w+(])[+(]*+[0-9](?:[0-9 ().,;/+-]|\b(?:and|or)\b)*+\z"
 
 
 class Generator(NamedTuple):
@@ -87,16 +89,20 @@ _TRIGGER = r"[0-9@:=\[({]"
 
 # Words before a span that tell what it is: the first six kinds speak for personal data, the others against.
 _CUES = (
-    r"mail|contact|write|reach",
-    r"phone|\btel|call|mobile|\bcell|\bfax|whatsapp",
-    r"card|visa|amex|credit|debit|cart[aã]o|tarjeta|karte",
-    r"\bssn|social security|\bcpf|tax id|iban|account",
-    r"token|secret|key|passw|pwd|bearer|credential",
-    r"\bip|host|server|client|address",
-    r"order|invoice|track|ticket|serial|\bsku|isbn|\bean|\bref|item|product|part",
-    r"commit|\bsha|md5|hash|checksum|digest|uuid|revision|build|version|file",
-    r"time|date|total|price|amount|population|score|[$€£] ?$",
+    r"e?mail|contact|write|reach",
+    r"(?:tele|cell)?phone|tel|t[eé]l[eé](?:ph|f)on[eo]?|call|dial|mobile|cell|fax|whatsapp|hotline",
+    r"(?:master)?card|visa|amex|credit|debit|cart[aã]o|tarjeta|(?:kredit)?karte",
+    r"ssn|social security|cpf|tax id|iban|account",
+    r"token|secret|(?:api)?key|password|passwd|pwd|bearer|credential",
+    r"ip|ipv6|host|server|client|address",
+    r"order|invoice|tracking|ticket|serial|sku|isbn|ean|ref|reference|item|product|part",
+    r"commit|sha[0-9]*+|md5|hash|checksum|digest|uuid|revision|build|version|file",
+    r"time|timestamp|date|updated|total|price|amount|population|score|[$€£]",
 )
+# A word starts after anything but a letter, or at a capital within a name such as apiKey.
+_WORD_START = r"(?:(?<!\p{L})|(?<=[a-z])(?=[A-Z]))"
+# A cue leads up to a span if only marks and such words stand between them.
+_LEADS_UP = r"(?i:[^\p{L}0-9]|(?:numbers?|no|nr|id|is|are|me|us|him|her|them|on|at|to|of)(?!\p{L}))*+\z"
 _SHAPES = (
     r"^\+",
     r"^0",
@@ -118,10 +124,20 @@ def candidates(text: Column) -> Column:
     """All proposals for a text, which is read many times.
 
     Each has ``kind_no``, its place in ``KINDS``; ``start`` and ``end`` in code points from 0, end exclusive;
-    ``base``, whether it is proven; its ``value``; and the context ``before`` and ``after`` it.
+    ``base``, whether it is proven; its ``value``; and unless it is proven, the context ``before`` and ``after`` it.
     """
     proposals = F.concat(*[_propose(text, generator) for generator in GENERATORS])
-    return F.when(text.rlike(_TRIGGER), proposals).otherwise(F.array())
+
+    def in_context(span: Column, wide: Column) -> Column:
+        lead = F.regexp_replace(wide_slice(wide, F.greatest(span["start"] - REACH, F.lit(0)), span["start"]), _LIST, "")
+        before, after = F.substring(lead, -BEFORE, BEFORE), wide_slice(wide, span["end"], span["end"] + AFTER)
+        return span.withField("before", F.when(~span["base"], before)).withField("after", F.when(~span["base"], after))
+
+    def all_in_context(spans: Column) -> Column:
+        encoded = F.when(F.array_contains(spans["base"], False), F.encode(text, "UTF-32"))
+        return let(encoded, lambda wide: F.transform(spans, lambda span: in_context(span, wide)))
+
+    return F.when(text.rlike(_TRIGGER), let(proposals, all_in_context)).otherwise(F.array())
 
 
 def features(candidate: Column) -> Column:
@@ -133,7 +149,7 @@ def features(candidate: Column) -> Column:
         *(F.regexp_count(value, F.lit(pattern)) for pattern in _COUNTED),
         *map(value.rlike, _SHAPES),
         *(test(value) for test in (_is_address, _is_card, _is_iban)),
-        *(before.rlike(f"(?i){cue}") for cue in _CUES),
+        *(before.rlike(rf"{_WORD_START}(?i:{cue})s?(?!\p{{L}}){rest}") for cue in _CUES for rest in ("", _LEADS_UP)),
         before.rlike(r"""[:=] ?["']?\z"""),
         before.rlike(r"[/#]\z"),
         after.rlike(r"^(?:\.\w|[/%]| (?i:usd|eur|km|kg|ms|bytes|people|units)\b)"),
@@ -152,8 +168,6 @@ def _propose(text: Column, generator: Generator) -> Column:
                 end.alias("end"),
                 F.lit(bool(generator.proof)).alias("base"),
                 values[at].alias("value"),
-                F.substring(gaps[at], -BEFORE, BEFORE).alias("before"),
-                F.substring(gaps[at + 1], 1, AFTER).alias("after"),
             )
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))

@@ -2,16 +2,18 @@
 
 All values are random and made up. Each form appears after words that give it away, and among words that do not.
 Forms that only their context tells from harmless ones are labelled as personal data only after such words.
+The words around them come from a corpus where there is one.
 """
 
 import string
+from collections.abc import Sequence
 from random import Random
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.llm.columns import constant
+from spinledger.llm.columns import constant, readable
 
 
 class _Form(NamedTuple):
@@ -23,6 +25,9 @@ class _Form(NamedTuple):
     needs_cue: bool = False
 
 
+# The characters of a document from which words are taken.
+_OPENING = 300
+
 _ALPHABETS = {
     "#": string.digits,
     "~": "0123456789abcdef",
@@ -32,7 +37,7 @@ _ALPHABETS = {
 }
 
 _MAIL = ("e-mail: ", "contact ", "write to ", "reach me at ")
-_PHONE = ("phone: ", "Tel. ", "call ", "mobile ", "fax ", "WhatsApp ", "telefone ", "call me on ")
+_PHONE = ("phone: ", "Tel. ", "call ", "mobile ", "fax ", "WhatsApp ", "telefone ", "call me on ", "cell no. is ")
 _CARD = ("card number ", "Visa ", "credit card: ", "cartão ", "paid by debit card ")
 _PERSON = ("SSN ", "social security number: ", "CPF ", "tax id ")
 _SECRET = ('token = "', "API_KEY=", "secret: ", "Bearer ", "access key ", 'TOKEN = "', "credentials '")
@@ -41,6 +46,8 @@ _GOODS = (*_ORDERS, "serial ", "SKU ", "ticket ", "ref: ", "item ", "EAN ")
 _DIGEST = ("commit ", "sha256: ", "md5 ", 'checksum = "', "revision ", "file hash ", "build ")
 _NUMBER = ("total ", "price: ", "population of ", "amount ", "$", "score ")
 _TIME = ("date: ", "timestamp ", "at time ", "updated ")
+# Words that only look like a cue, or in which the cue does not introduce the number.
+_DECOYS = ("call volume rose to ", "mobile homes sold: ", "each cell holds ", "the account grew by ", "a hotel with ")
 
 _CARDS = ("#" * 16, "#" * 16, "4" + "#" * 15, "37" + "#" * 13, "#### #### #### ####", "####-####-####-####")
 _BARE_NUMBERS = ("#" * 8, "#" * 9, "#" * 10, "#" * 11, "#" * 12)
@@ -65,6 +72,7 @@ _FORMS = (
     _Form("secret", ("*" * 8, "^?????##!", "??????####"), ("password: ", 'password = "', "PWD="), needs_cue=True),
     _Form(None, (*_CARDS, *_BARE_NUMBERS, "###-###-####", "###-##-####", "#^" * 10), _GOODS, needs_cue=True),
     _Form(None, (*_BARE_NUMBERS, "978#" + "#" * 9, "978-#-###-#####-#", "^^" + "#" * 14, "#####-####"), _GOODS),
+    _Form(None, _BARE_NUMBERS, _DECOYS, needs_cue=True),
     _Form(None, (*_HASHES, *_IDENTIFIERS), _DIGEST),
     _Form(None, ("## ### ###", "#.###.###", "### ### ###", "######.##", "#.########", "## ## ## ##"), _NUMBER),
     _Form(None, ("20##-0#-1#", "1#.0#.20##", "19##-20##", "1#:##:##", "16" + "#" * 8, "17" + "#" * 11), _TIME),
@@ -72,23 +80,40 @@ _FORMS = (
 )
 
 
-def seed_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """``count`` labelled sentences for ``fit_pii``. Add or substitute rows of your own to suit your corpus."""
+def seed_examples(spark: SparkSession, count: int = 4000, seed: int = 0, words: Sequence[str] = ()) -> DataFrame:
+    """``count`` labelled sentences for ``fit_pii``. Add or substitute rows of your own to suit your corpus.
+
+    The values stand among runs of ``words``, or without any among random letters.
+    """
     random = Random(seed)
-    rows = [_sentence(_FORMS[no % len(_FORMS)], random) for no in range(count)]
+    words = words or ["".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))) for _ in range(count)]
+    rows = [_sentence(_FORMS[no % len(_FORMS)], words, random) for no in range(count)]
     layout = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, layout)))
 
 
-def _sentence(form: _Form, random: Random) -> dict:
-    def filled(mask: str) -> str:
-        return "".join(random.choice(_ALPHABETS.get(character, character)) for character in mask)
+def planted_examples(documents: DataFrame, count: int = 4000, texts: int = 500, text: str = "text") -> DataFrame:
+    """``seed_examples`` among the opening words of at most ``texts`` documents, chosen by hash.
+
+    Only words of letters are taken, so no unlabelled number or address comes along. Null and empty texts give none.
+    """
+    openings = documents.select(readable(F.left(text, F.lit(_OPENING))).alias("opening")).where("opening != ''")
+    chosen = openings.orderBy(F.xxhash64("opening"), "opening").take(texts)
+    words = [word for row in chosen for word in row.opening.split() if word.rstrip(".,!?").isalpha()]
+    return seed_examples(documents.sparkSession, count, words=words)
+
 
-    def words() -> str:
-        return "".join(filled("?" * random.randint(2, 9)) + " " for _ in range(random.randint(0, 6)))
+def _sentence(form: _Form, words: Sequence[str], random: Random) -> dict:
+    def some_words() -> str:
+        start = int(random.random() * len(words))
+        return "".join(f"{word} " for word in words[start : start + random.randint(0, 6)])
 
-    before = words() + (random.choice(form.cues) if form.needs_cue or random.random() < 0.5 else "")
-    value = filled(random.choice(form.masks))
-    closing = before[-1] if before.endswith(("'", '"')) else random.choice(("", "", ".", ","))
-    spans = [{"kind": form.kind, "start": len(before), "end": len(before + value)}] if form.kind else []
-    return {"text": f"{before}{value}{closing} {words()}", "spans": spans}
+    text = some_words() + (random.choice(form.cues) if form.needs_cue or random.random() < 0.5 else "")
+    closing = text[-1] if text.endswith(("'", '"')) else random.choice(("", "", ".", ","))
+    mask, spans = random.choice(form.masks), []
+    is_list = set(mask) <= set("0#-") and random.random() < 0.3
+    for separator in (*random.choices((", ", " or "), k=2 * is_list), f"{closing} "):
+        value = "".join(random.choice(_ALPHABETS.get(character, character)) for character in mask)
+        spans += [{"kind": form.kind, "start": len(text), "end": len(text + value)}] if form.kind else []
+        text += value + separator
+    return {"text": text + some_words(), "spans": spans}

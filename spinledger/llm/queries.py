@@ -12,7 +12,7 @@ from spinledger.llm.jaccard import jaccard_classes
 from spinledger.llm.licenses import UNKNOWN, scan_licenses
 from spinledger.llm.packing import pack
 from spinledger.llm.pii import find_pii, fit_pii
-from spinledger.llm.pii_examples import seed_examples
+from spinledger.llm.pii_examples import planted_examples
 from spinledger.llm.quality import fit_quality
 from spinledger.llm.substrings import remove_repeats
 from spinledger.llm.token_counts import PieceAutomaton, count_tokens
@@ -82,7 +82,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and a checksum of the proven spans, and a list of all."""
-    found = find_pii(_texts(spark, data_dir), fit_pii(seed_examples(spark)))
+    documents = _texts(spark, data_dir)
+    found = find_pii(documents, fit_pii(planted_examples(documents)))
     found = found.select("doc_id", "pii_spans", F.filter("pii_spans", lambda span: span["base"]).alias("base"))
 
     def listed(spans: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.boosting import fit_boosted_trees
 from spinledger.llm.pii import find_pii, fit_pii
-from spinledger.llm.pii_examples import seed_examples
+from spinledger.llm.pii_examples import planted_examples, seed_examples
 from spinledger.runtime.frames import literal_rows
 from tests.llm.corpus import NO_WORDS, assert_native, documents, prose
 from tests.support.rows import assert_rows, values
@@ -44,7 +44,7 @@ def base_spans(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_pii(seed_examples(spark))
+    return fit_pii(planted_examples(documents(spark, [*NO_WORDS, *((n, prose(n, 60)) for n in range(50))])))
 
 
 def test_base_spans_equal_the_plain_patterns(spark, model):
@@ -67,11 +67,16 @@ def test_personal_data_is_redacted_and_all_else_stays(spark, model):
         "my SSN 000-12-3456.": "my SSN [NATIONAL_ID].",
         'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "[SECRET]"',
         "credit card: 4111111111111112": "credit card: [CARD]",
+        "phone: 2025550143, 2025550144, 2025550145": "phone: [PHONE], [PHONE], [PHONE]",
+        "SSN 123456789 and 987654321": "SSN [NATIONAL_ID] and [NATIONAL_ID]",
         "é 10.0.0.7, " * 5000: "é [IP], " * 5000,
     }
     harmless = [
         *(None, "", prose(0, 30_000), "7" * 100_000, "1 " * 50_000, "a" * 100_000 + "@"),
         "order #2025550143 of 2025-03-07 at 12:30:45",
+        "We recall that 20250307 was cold. The automobile sold 10000000 times.",
+        "The cell count was 12345678",
+        "monkey 0123456789abcdef0123456789abcdef01234567",
         "commit 0123456789abcdef0123456789abcdef01234567",
         "a population of 12 345 678 in 1990-2020. Licensed under CC BY-NC 4.0.",
     ]
@@ -90,8 +95,42 @@ def test_accuracy_on_unseen_examples(spark, model):
         assert np.mean([right for has_spans, right in outcomes if has_spans == personal]) > 0.98
 
 
+def test_precision_and_recall_in_forms_and_contexts_that_were_not_trained_on(spark, model):
+    personal = [
+        "Please dial ########### after six",
+        "Her cellphone is ### ### ####.",
+        "Telefon: 0### ### ####",
+        "Hotline ####-###-###",
+        "Téléphone : 0#.##.##.##.##",
+        "Mastercard #### #### #### ####",
+        "His tax id is #########.",
+        'apiKey: "a#b#c#d#e#f#a#b#c#d#e#f#"',
+        "We moved. (###) ### #### reaches us.",
+        "Phone numbers: ########; ########",
+    ]
+    harmless = [
+        "The microphone sampled ######## frames",
+        "A phone survey reached ######### households",
+        "They discard ########### rows",
+        "Product ###-###-#### is sold out",
+        "The distance is ### ### ### km",
+        "Digest a#b#c#d#e#f#a#b#c#d#e#f#a#b#c#d#",
+        "Intel shipped ########## chips",
+        "Pi is about 3.#########",
+        "Reference no. #########",
+        "An excellent ######## votes",
+    ]
+    random = Random(0)
+    texts = [re.sub("#", lambda _: str(random.randrange(10)), mask) for mask in (personal + harmless) * 10]
+    found = find_pii(documents(spark, list(enumerate(texts))), model).where("size(pii_spans) > 0")
+    is_right = [key % 20 < 10 for key in values(found, "doc_id")]
+    assert np.mean(is_right) >= 0.9 and sum(is_right) >= 80
+
+
 def test_an_empty_table(spark, model):
     assert find_pii(documents(spark, []), model).select("pii_spans", "redacted").collect() == []
+    with pytest.raises(ValueError, match="no candidate"):
+        fit_pii(planted_examples(documents(spark, []), count=0))
 
 
 def test_trees_learn_an_interaction_and_are_calibrated_in_spark_as_in_training(spark):
