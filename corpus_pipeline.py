@@ -17,7 +17,7 @@ from spinledger.llm.inputs import read_table, trusted_documents
 from spinledger.llm.jaccard import drop_near_duplicates
 from spinledger.llm.packing import pack
 from spinledger.llm.pii import find_pii, fit_pii
-from spinledger.llm.pii_examples import seed_examples
+from spinledger.llm.pii_examples import planted_examples
 from spinledger.llm.quality import fit_quality
 from spinledger.llm.queries import COUNTING_VOCABULARY, GOOD_SCORE
 from spinledger.llm.substrings import remove_repeats
@@ -49,7 +49,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every row stays, and null and empty texts stay as they are."""
-    return _with_text(find_pii(_aside(docs), fit_pii(seed_examples(spark))), "redacted")
+    return _with_text(find_pii(_aside(docs), fit_pii(planted_examples(docs))), "redacted")
 
 
 def plan_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
