@@ -1,12 +1,15 @@
 """A quality classifier that learns from trusted good documents and an unlabelled corpus. It needs no bad examples.
 
-A text is described by how far each of its measures lies above or below what is usual for the trusted texts. Spark
-sorts all texts into cells by their two largest deviations, and averages each cell. The number of cells is bounded
+A text is described by how far each of its measures lies above or below what is usual for the trusted texts. The
+measures cover its form, and how familiar its words and letter sequences are (see ``familiarity``).
+
+Spark sorts all texts into cells by their two largest deviations, and averages each cell. Their number is bounded
 whatever the size of the corpus, so the class prior and the weights are fitted to all documents without a sample
 (see ``positive_unlabelled``).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,18 +17,19 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.batches import by_lots
 from spinledger.llm.columns import let
+from spinledger.llm.familiarity import STRANGENESS, fit_surprisals, no_surprisals
 from spinledger.llm.positive_unlabelled import estimate_prior, minimize_risk
 from spinledger.llm.text_features import FEATURES, measure
-from spinledger.operators.lookups import lookup
+from spinledger.operators.lookups import salted_lookup
 from spinledger.runtime.scratch import materialize, scratch_scope
 
-# Deviations are graded in this many levels. With 16 measures that makes (32 * 6) ** 2 = 36,864 cells at most.
+# Deviations are graded in this many levels. With 19 measures that makes (38 * 6) ** 2 = 51,984 cells at most.
 LEVELS = 6
 
 # A measure's usual spread is two standard deviations of the trusted texts, and this much at least.
 _LEAST_SPREAD = 0.04
-# The measures of a text with this many words count as half reliable.
-_FEW_WORDS = 100
+# For each measure, the number of words at which it counts as half reliable. A few words already show a language.
+_FEW_WORDS = [5 if name in STRANGENESS else 100 for name in FEATURES]
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class QualityModel:
     weights: tuple[float, ...] = (0.0,) * (2 * len(FEATURES))
     bias: float = 3.0
     prior: float = 1.0
+    surprisals: np.ndarray = field(default_factory=no_surprisals, repr=False, compare=False)
 
     def score(self, documents: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
         """Add a score from 0 to 1 for each whole text. One that is null or has no words scores 0.
@@ -52,7 +57,7 @@ class QualityModel:
             margin = F.aggregate(parts, F.lit(self.bias), lambda rest, part: rest - part)
             return F.when(measures[len(FEATURES)] > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0)
 
-        return let(by_lots(measure, "array<double>", text), score)
+        return let(_measures(text, self.surprisals), score)
 
 
 def fit_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
@@ -63,12 +68,12 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     any text, and the model accepts all that have words.
     """
     spark = documents.sparkSession
-    measures = by_lots(measure, "array<double>", F.col(text))
-    measured = documents.select(F.col(key).alias("id"), measures.alias("measures"))
-    marks = trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct()
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     with scratch_scope(spark):
-        worded = materialize(measured).where(F.col("measures")[len(FEATURES)] > 0)
-        rows = materialize(lookup(worded, marks, ["id"], spread_by=["measures"]))
+        marks = materialize(trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct())
+        surprisals = fit_surprisals(salted_lookup(texts, marks, ["id"], how="left_semi"))
+        measured = materialize(texts.select("id", _measures(F.col("text"), surprisals).alias("measures")))
+        rows = materialize(salted_lookup(measured.where(F.col("measures")[len(FEATURES)] > 0), marks, ["id"]))
         values = [F.col("measures")[at] for at in range(len(FEATURES))]
         spreads = [F.greatest(2 * F.stddev_pop(value), F.lit(_LEAST_SPREAD)) for value in values]
         centres, spreads = rows.where("trusted").agg(F.array(*map(F.avg, values)), F.array(*spreads)).first()
@@ -78,7 +83,11 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     positives, unlabelled, points = cells[:, 0], cells[:, 1], cells[:, 2:]
     prior = estimate_prior(points, positives, unlabelled)
     bias, weights = minimize_risk(points, positives, unlabelled, prior)
-    return QualityModel(tuple(centres), tuple(spreads), tuple(weights.tolist()), bias, prior)
+    return QualityModel(tuple(centres), tuple(spreads), tuple(weights.tolist()), bias, prior, surprisals)
+
+
+def _measures(text: Column, surprisals: np.ndarray) -> Column:
+    return by_lots(partial(measure, surprisals=surprisals), "array<double>", text)
 
 
 def _deviations(measures: Column, centres: tuple[float, ...], spreads: tuple[float, ...]) -> Column:
@@ -87,9 +96,9 @@ def _deviations(measures: Column, centres: tuple[float, ...], spreads: tuple[flo
     The measures of a short text are noisy, so they are drawn towards the centre.
     """
     words = measures[len(FEATURES)]
-    reliability = F.sqrt(words / (words + _FEW_WORDS))
 
     def both_ways(centre: Column, at: Column) -> Column:
+        reliability = F.sqrt(words / (words + F.lit(_FEW_WORDS)[at]))
         distance = (measures[at] - centre) / F.lit(list(spreads))[at] * reliability
         return F.array(*[F.log(F.greatest(side, F.lit(1.0))) for side in (distance, -distance)])
 

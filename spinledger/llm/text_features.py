@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from spinledger.llm.batches import as_lists, owners, part_sums, run_starts
+from spinledger.llm.familiarity import STRANGENESS, strangeness
 from spinledger.llm.words import Words
 
 FEATURES = (
@@ -23,6 +24,7 @@ FEATURES = (
     "doubled_words",
     "repeated_triples",
     "variety",
+    *STRANGENESS,
 )
 
 _LOWER, _CAPITAL, _DIGIT, _STOP, _EXCLAMATION, _COMMA, _BREAK, _SPACE, _SYMBOL = range(9)
@@ -41,7 +43,7 @@ def _byte_classes() -> np.ndarray:
 _CLASSES = _byte_classes()
 
 
-def measure(texts: pa.Array) -> pa.Array:
+def measure(texts: pa.Array, surprisals: np.ndarray) -> pa.Array:
     """For each whole text its ``FEATURES`` in that order, and then its number of words."""
     words = Words(texts)
     kinds = _CLASSES[words.data]
@@ -71,6 +73,7 @@ def measure(texts: pa.Array) -> pa.Array:
         "doubled_words": per_word(~(run_starts(words.hashes) | run_starts(owners(words.offsets)))),
         "repeated_triples": _repeats(words.run_hashes(firsts, 3), text_no, len(texts)) / n_words,
         "variety": np.log1p(n_words - _repeats(words.hashes, owners(words.offsets), len(texts))) / np.log1p(n_words),
+        **dict(zip(STRANGENESS, strangeness(texts, surprisals), strict=True)),
     }
     table = np.column_stack([*(features[name] for name in FEATURES), words.counts])
     return as_lists(table.ravel(), np.arange(len(texts) + 1) * table.shape[1])

@@ -1,17 +1,40 @@
 """The quality classifier never sees a bad label, and is measured on labels it has not seen. The junk is made up."""
 
+import re
+from random import Random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.llm.inputs import read_table
+from spinledger.llm import familiarity, quality
+from spinledger.llm.inputs import read_table, trusted_documents
+from spinledger.llm.positive_unlabelled import minimize_risk
 from spinledger.llm.quality import fit_quality
 from spinledger.llm.queries import GOOD_SCORE, quality_scores
+from spinledger.llm.text_features import measure
 from tests.llm.corpus import NO_WORDS, documents, prose
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, values
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:12] * 80]
 
 
+def gibberish(text):
+    """The same form with random consonants for the small letters."""
+    random = Random(text)
+    return re.sub("[a-z]", lambda _: random.choice("bcdfghjklmnpqrstvwxz"), text)
+
+
+@pytest.fixture(scope="module")
+def sample(spark, sample_dir):
+    """The sample documents, which of them are trusted, and the model that they give."""
+    corpus, trusted = read_table(spark, sample_dir, "documents"), trusted_documents(spark, sample_dir)
+    model = fit_quality(corpus, trusted)
+    rows = model.score(corpus).collect()
+    return rows, np.isin([row.doc_id for row in rows], values(trusted, "doc_id")), model
+
+
 def test_prior_and_junk_are_found_from_positives_alone(spark):
     good = [(n, prose(n, 100 + n)) for n in range(300)]
     junk = [(1000 + n, SPOILERS[n % 3](prose(-n, 150))) for n in range(100)]
@@ -19,8 +42,9 @@ def test_prior_and_junk_are_found_from_positives_alone(spark):
     model = fit_quality(documents(spark, [*good, *junk, *NO_WORDS]), trusted)
     assert model.prior == pytest.approx(0.75, abs=0.03)
 
-    accepted = [(1, prose("new", 300)), (1, prose("new", 300)), (None, prose("long", 30_000)), (2, "Short, but fine.")]
+    accepted = [(1, prose("new", 300)), (1, prose("new", 300)), (None, prose("long", 30_000)), (2, prose("short", 3))]
     rejected = [*((n, spoil(prose("new", 300))) for n, spoil in enumerate(SPOILERS)), *NO_WORDS]
+    rejected += [(5, gibberish(prose("new", 300))), (6, "404 Not Found")]
     scored = model.score(documents(spark, accepted + rejected))
     expected = [(*row, row in accepted, "mine") for row in accepted + rejected]
     assert_rows(scored.select("doc_id", "text", F.col("score") >= GOOD_SCORE, "id"), expected)
@@ -38,3 +62,38 @@ def test_accuracy_on_held_out_labels(spark, sample_dir):
     held_out = quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     recalls = dict(held_out.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert recalls[1] > 0.98 and recalls[0] > 0.9
+
+
+def test_text_of_good_form_needs_familiar_words_too(spark, sample):
+    rows, is_trusted, model = sample
+    texts = [gibberish(rows[at].text) for at in np.flatnonzero(is_trusted)] + ["buy now buy now", "404 Not Found"]
+    assert max(values(model.score(documents(spark, list(enumerate(texts)))), "score")) < GOOD_SCORE
+
+
+def test_scores_and_risk_equal_those_of_learning_row_by_row(sample):
+    rows, is_trusted, model = sample
+    measures = np.array(measure(pa.array([row.text for row in rows]), model.surprisals).to_pylist())
+    words = measures[:, -1:]
+    distances = (measures[:, :-1] - model.centres) / model.spreads * np.sqrt(words / (words + quality._FEW_WORDS))
+    points = np.log(np.maximum(np.dstack([distances, -distances]), 1)).reshape(len(rows), -1)
+
+    def scores(bias, weights):
+        return 1 / (1 + np.exp(points @ weights - bias))
+
+    def risk(accepted):
+        on_positives = model.prior * accepted[is_trusted].mean()
+        return model.prior - on_positives + max(accepted.mean() - on_positives, 0)
+
+    fitted = scores(model.bias, model.weights)
+    assert [row.score for row in rows] == pytest.approx(fitted)
+    row_by_row = scores(*minimize_risk(points, is_trusted.astype(float), np.ones(len(rows)), model.prior))
+    assert risk(fitted) == pytest.approx(risk(row_by_row), abs=5e-4)
+
+
+def test_no_text_vouches_for_itself_or_depends_on_its_neighbours():
+    texts = pa.array([prose(n, 50) for n in range(20)] + ["", None, "q", "xyzzy qwq"])
+    surprisals = familiarity.surprisals_of(familiarity.count_ngrams(texts))
+    together = np.transpose(familiarity.strangeness(texts, surprisals))
+    alone = [np.ravel(familiarity.strangeness(texts[at : at + 1], surprisals)) for at in range(len(texts))]
+    assert together == pytest.approx(np.array(alone))
+    assert together[-1, -1] == 1 and together[:20, -1].max() < 0.2
