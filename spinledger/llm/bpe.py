@@ -69,6 +69,9 @@ class Tokenizer:
         distinct, places = words.distinct()
         return as_lists(*_expand(*flat_values(self._word_ids(distinct)), places, words.offsets))
 
+    def special_id(self, token: str) -> int:
+        return self._special[token]
+
     def decoder(self, spelled_out: bool) -> Callable[[pa.Array], pa.Array]:
         if spelled_out:
             return partial(_join_tokens, tokens=self._tokens, separator=" ")

@@ -23,6 +23,9 @@ from spinledger.runtime.scratch import materialize, scratch_folder
 # The files, in the tokenizer folder, by which tokens are counted and texts are encoded.
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
+# Training sequences are encoded by a tokenizer that loses nothing, and padded with its end-of-text token.
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_TEXT = "<|endoftext|>"
 
 # The least quality score at which a document is accepted.
 GOOD_SCORE = 0.7
@@ -47,8 +50,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each document's tokens go in training sequences of 512 to 8,192 tokens."""
-    return pack(token_counts(spark, data_dir, tokenizer_dir))
+    """Where the ids that ``bpe.encode`` gives each document go in training sequences of 512 to 8,192 tokens."""
+    tokenizer = bpe.Tokenizer(tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir))
+    return pack(bpe.encode(_texts(spark, data_dir), tokenizer).withColumn("n_tokens", F.size("ids")))
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

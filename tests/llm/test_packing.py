@@ -4,11 +4,16 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
+import tokenizers
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spinledger.llm import packing
+from spinledger.llm import packing, queries
 from spinledger.llm.packing import CAPACITIES, best_fit, pack, pack_tokens
+from spinledger.llm.vocabularies import tokenizer_path
 from spinledger.runtime.frames import literal_rows
+from tests.llm.corpus import NO_WORDS, documents, prose
 from tests.support.rows import assert_rows
 
 
@@ -29,6 +34,33 @@ def test_the_length_that_is_cheapest_per_token_is_opened():
     assert best_fit([4] * 4, {8: 12, 16: 20})[1] == [(16, 16)]
 
 
+@given(st.lists(st.integers(1, 20)), st.tuples(*[st.integers(1, 30)] * 3))
+def test_best_fit_equals_looking_through_all_bins(pieces, prices):
+    costs = dict(zip((5, 12, 20), prices, strict=True))
+
+    def cheapest(needed, available):
+        return min((costs[size] / min(size, available), size) for size in costs if size >= needed)[1]
+
+    sizes, contents, places = [], [], []
+    for at, piece in enumerate(pieces):
+        rooms = [(size - contents[no], no) for no, size in enumerate(sizes) if size - contents[no] >= piece]
+        chosen = min(rooms)[1] if rooms else len(sizes)
+        if not rooms:
+            sizes.append(cheapest(piece, sum(pieces[at:])))
+            contents.append(0)
+        places.append((chosen, contents[chosen]))
+        contents[chosen] += piece
+    assert best_fit(pieces, costs) == (places, [(held, cheapest(held, held)) for held in contents])
+
+
+def test_the_plan_of_a_corpus_has_room_for_its_real_encoding(spark, tmp_path):
+    rows = [*NO_WORDS, (None, "No id."), (1, prose(1, 20_000)), *((n, prose(n, 300)) for n in range(2, 30))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    library = tokenizers.Tokenizer.from_file(tokenizer_path(queries.TRAINING_TOKENIZER))
+    planned = queries.packing_plan(spark, str(tmp_path)).groupBy("doc_id").sum("n_tokens")
+    assert_rows(planned, [(key, len(library.encode(text or ""))) for key, text in rows])
+
+
 def test_every_token_is_placed_once_with_little_padding(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_PIECES", 400)
     random = Random(0)

@@ -1,15 +1,19 @@
 """The pipeline on a corpus with planted cases, and the queries that have a definition in SQL. All cases are made up."""
 
+from collections import defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spinledger.llm import queries
+from spinledger.llm.vocabularies import tokenizer_path
 from tests.llm.corpus import CLASHING, NO_WORDS, documents, edited, prose
-from tests.support.rows import assert_rows, values
+from tests.support.rows import assert_rows
 
 
 def write_corpus(spark, folder, rows):
@@ -19,6 +23,16 @@ def write_corpus(spark, folder, rows):
     return corpus
 
 
+def rebuilt(sequences):
+    """The text of each document, decoded from its pieces."""
+    pieces = defaultdict(list)
+    for row in sequences.collect():
+        for key, start, length, end in zip(row.doc_ids, row.token_starts, row.lengths, accumulate(row.lengths)):
+            pieces[key].append((start, row.input_ids[end - length : end]))
+    library = tokenizers.Tokenizer.from_file(tokenizer_path(queries.TRAINING_TOKENIZER))
+    return {key: library.decode([token for _, ids in sorted(own) for token in ids]) for key, own in pieces.items()}
+
+
 def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tmp_path):
     clean = [(n, prose(n, 180)) for n in range(60)] + [(None, prose("no id", 180)), (70, prose("long", 20_000))]
     own, passage = prose("own", 180), " ".join(clean[3][1].split()[40:100])
@@ -29,13 +43,25 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
     rows = [*clean, *junk, *NO_WORDS, *copies, *repeats, (400, f"{private} ana@example.com")]
     corpus = write_corpus(spark, tmp_path, rows)
 
-    plan = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     *stages, final = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [stage.count() - len(clean) for stage in stages] == [6, 3, 2]
     assert all(stage.dtypes == corpus.dtypes for stage in (*stages, final))
     kept = [*clean, (300, own), (400, f"{private} [EMAIL]")]
     assert_rows(final, [(key, text, *["mine"] * len(CLASHING), len(text)) for key, text in kept])
-    assert set(values(plan.where("sequence_id IS NOT NULL"), "doc_id")) == {key for key, _ in kept}
+    assert rebuilt(sequences) == dict(kept)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name):
+    clean = [(n, prose(n, 180)) for n in range(30)] + [(None, prose("no id", 180)), (70, prose("long", 30_000))]
+    corpus = write_corpus(spark, tmp_path, [*clean, clean[0], *NO_WORDS])
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpus, str(tmp_path))
+    if name == "packing":
+        assert rebuilt(result) == dict([*clean, (0, clean[0][1] * 2), NO_WORDS[-1]])
+    else:
+        others = {"quality": clean[:1], "near_duplicates": NO_WORDS}.get(name, [clean[0], *NO_WORDS])
+        assert_rows(result.select("doc_id", "text", "id"), [(*row, "mine") for row in clean + others])
 
 
 def test_an_empty_corpus(spark, tmp_path):
