@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before has kept, and the corpus folder for whatever else it needs. All
 but the last return the columns they were given, whatever those are called, with ``n_chars`` kept true. An empty
-table passes through every stage.
+table passes through every stage. Every stage takes a text of any length whole, in one task.
 
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -12,16 +12,16 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.llm import bpe
 from spinledger.llm.columns import unpacked
 from spinledger.llm.inputs import read_table, trusted_documents
 from spinledger.llm.jaccard import drop_near_duplicates
-from spinledger.llm.packing import pack
+from spinledger.llm.packing import pack_tokens
 from spinledger.llm.pii import find_pii, fit_pii
 from spinledger.llm.pii_examples import planted_examples
 from spinledger.llm.quality import fit_quality
-from spinledger.llm.queries import COUNTING_VOCABULARY, GOOD_SCORE
+from spinledger.llm.queries import END_OF_TEXT, GOOD_SCORE, TRAINING_TOKENIZER
 from spinledger.llm.substrings import remove_repeats
-from spinledger.llm.token_counts import PieceAutomaton, count_tokens
 from spinledger.llm.vocabularies import tokenizer_path
 from spinledger.runtime.scratch import scratch_folder, scratch_scope, write_measured
 from spinledger.runtime.session import build_session
@@ -52,10 +52,14 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _with_text(find_pii(_aside(docs), fit_pii(planted_examples(docs))), "redacted")
 
 
-def plan_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the tokens of every row to training sequences. A row without tokens is listed without a sequence."""
-    automaton = PieceAutomaton.from_file(tokenizer_path(COUNTING_VOCABULARY))
-    return pack(count_tokens(docs.select("doc_id", "text"), automaton))
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every row, repeated ones too, and pack the ids into padded sequences. Null and empty texts are in none.
+
+    Beside its ``input_ids``, a sequence has the ``doc_ids``, ``token_starts`` and ``lengths`` of its pieces.
+    """
+    tokenizer = bpe.Tokenizer(tokenizer_path(TRAINING_TOKENIZER))
+    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
+    return pack_tokens(encoded, tokenizer.special_id(END_OF_TEXT)).withColumnRenamed("keys", "doc_ids")
 
 
 STAGES = [
@@ -63,15 +67,15 @@ STAGES = [
     ("near_duplicates", keep_one_per_group),
     ("repeated_passages", cut_repeats),
     ("personal_data", redact),
-    ("packing", plan_sequences),
+    ("packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return the packing plan.
+    """Apply the stages to the folder's ``documents``, and return the training sequences.
 
     Each stage is written as Parquet to a new folder of its name in ``output``, by default in scratch space, and read
-    again by the next. The plan refers to the texts in ``personal_data``.
+    again by the next. The sequences hold the texts in ``personal_data``.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
