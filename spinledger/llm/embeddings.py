@@ -5,7 +5,11 @@ spill to both sides, so near neighbours are seldom parted, and hardly ever in al
 compared exactly, and the verified links are united into components. See Dasgupta and Sinha, "Randomized partition
 trees for nearest neighbor search" (2015).
 
-A node that is too dense to cut stays a leaf of any size. It is then compared exactly, in tiles (see ``linking``).
+A vector spills only so often in a tree, so its copies do not multiply with the depth. Recall is kept by measuring it:
+some vectors get a twin at the very threshold, and trees are added until enough twins have shared a leaf with theirs.
+
+A node that is too dense to cut stays a leaf of any size. It is then compared exactly, in tiles (see ``linking``), and
+only once if several trees have that leaf.
 """
 
 from dataclasses import dataclass
@@ -20,7 +24,8 @@ from pyspark.sql import functions as F
 from spinledger.llm.batches import as_lists, by_lots, flat_values, owners
 from spinledger.llm.linking import fold_copies, link_blocks, with_classes
 from spinledger.llm.steps import leaving_only_result
-from spinledger.operators.lookups import hot_keys, lookup
+from spinledger.operators.lookups import hot_keys, lookup, salted_lookup
+from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import materialize
 
 # A cut is refused if more than this share of a node would spill. The next level then tries another direction.
@@ -29,10 +34,10 @@ MOST_SPILL = 0.4
 
 @dataclass(frozen=True)
 class Forest:
-    """More ``trees`` and a wider ``spill`` raise recall and cost.
+    """The forest starts with so many ``trees``, and doubles until it has that ``recall`` on about so many ``twins``.
 
     ``spill`` is the overlap on each side of a cut, in standard deviations of the projected distance between two
-    vectors at the threshold. The default parts such a pair at about one cut in 75. The trees grow by
+    vectors at the threshold. A vector reaches ``2 ** most_spills`` leaves of a tree at most. The trees grow by
     ``levels_per_pass`` at a time, with medians from about ``sample`` vectors of each node; every vector is indexed.
     """
 
@@ -42,6 +47,9 @@ class Forest:
     levels_per_pass: int = 6
     sample: int = 2048
     seed: int = 0
+    most_spills: int = 3
+    recall: float = 0.99
+    twins: int = 2000
 
 
 def embedding_classes(
@@ -94,19 +102,39 @@ def _classes(rows: DataFrame, threshold: float, forest: Forest) -> DataFrame:
 @leaving_only_result
 def _leaves(items: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     """Each ``item`` with every leaf it reaches, as ``block``. Only projections travel down the trees, not vectors."""
-    largest = items.groupBy("family").count().agg(F.max("count")).first()[0] or 1
+    sizes = items.groupBy("family").count()
+    largest, total = (size or 1 for size in sizes.agg(F.max("count"), F.sum("count")).first())
     depth = log(largest / forest.leaf_size, 2 / (1 + MOST_SPILL / 2))
-    passes, levels = max(ceil(depth / forest.levels_per_pass), 1), forest.levels_per_pass
-    project = partial(_project, count=forest.trees * passes * levels, seed=forest.seed)
-    places = items.select("*", by_lots(project, "array<float>", F.col("vector")).alias("all_heights")).selectExpr(
-        "*", f"explode(sequence(0, {forest.trees - 1})) AS tree"
-    )
-    heights = f"slice(all_heights, tree * {passes * levels} + 1, {passes * levels}) AS heights"
-    root = "xxhash64(family, tree) AS block"
-    places = materialize(places.selectExpr("item", "size(vector) AS weight", root, heights))
+    passes = max(ceil(depth / forest.levels_per_pass), 1)
+
+    # The twin of item i is item -1 - i.
+    original = F.greatest("item", -1 - F.col("item"))
+    is_paired = F.pmod(F.xxhash64(original), total) < forest.twins
+    everyone = items.union(items.where(is_paired).withColumn("item", -1 - F.col("item")))
+    groves, trees, recall = [], range(forest.trees), -1.0
+    while recall < forest.recall:
+        groves.append(_grove(everyone, trees, passes, threshold, forest))
+        meetings = stacked(groves).where(is_paired).groupBy(original.alias("pair"), "block").count()
+        met = meetings.groupBy("pair").agg((F.max("count") - 1).alias("met"))
+        recall, trees = met.agg(F.expr("ifnull(avg(met), 1)")).first()[0], range(trees.stop, 2 * trees.stop)
+
+    places = stacked(groves).where("item >= 0")
+    contents = places.groupBy("block").agg(F.min("item").alias("least"), F.bit_xor(F.xxhash64("item")).alias("members"))
+    different = materialize(contents.groupBy("least", "members").agg(F.min("block").alias("block")).select("block"))
+    return salted_lookup(places, different, ["block"], ["item"], "left_semi")
+
+
+def _grove(items: DataFrame, trees: range, passes: int, threshold: float, forest: Forest) -> DataFrame:
+    """Grow some trees, and send the items down them."""
+    depth = passes * forest.levels_per_pass
+    project = partial(_project, count=len(trees) * depth, seed=(forest.seed, trees.start), threshold=threshold)
+    heights = by_lots(project, "array<float>", F.col("vector"), F.col("item"))
+    places = items.withColumn("heights", heights).selectExpr("*", f"explode(sequence(0, {len(trees) - 1})) AS no")
+    start = [f"xxhash64(family, no + {trees.start}) AS block", f"slice(heights, no * {depth} + 1, {depth}) AS heights"]
+    places = materialize(places.selectExpr("item", "size(vector) AS weight", *start, "0 AS spills"))
     for _ in range(passes):
         places = materialize(_descend(places, forest.spill * sqrt(2 - 2 * threshold), forest))
-    return places.drop("heights")
+    return places.drop("heights", "spills")
 
 
 def _descend(places: DataFrame, overlap: float, forest: Forest) -> DataFrame:
@@ -123,38 +151,48 @@ def _descend(places: DataFrame, overlap: float, forest: Forest) -> DataFrame:
     for level in range(forest.levels_per_pass):
         beyond = F.col("heights")[level] - F.col("cuts")[F.col("branch")]
         lower, upper = F.col("branch") * 2 + 1, F.col("branch") * 2 + 2
-        children = F.when(beyond > overlap, F.array(upper)).when(beyond >= -overlap, F.array(lower, upper))
-        walking = walking.withColumn("branch", F.explode(children.otherwise(F.array(lower))))
+        spills = (F.abs(beyond) <= overlap) & (F.col("spills") < forest.most_spills)
+        children = F.when(spills, F.array(lower, upper)).when(beyond > 0, F.array(upper)).otherwise(F.array(lower))
+        onwards = {"branch": F.explode_outer("children"), "spills": F.col("spills") + F.size("children") - 1}
+        walking = walking.withColumn("children", children).withColumns(onwards)
     unused = f"slice(heights, {forest.levels_per_pass + 1}, size(heights)) AS heights"
-    return walking.selectExpr("item", "weight", "xxhash64(block, branch) AS block", unused)
+    return walking.selectExpr("item", "weight", "xxhash64(block, branch) AS block", unused, "spills")
 
 
 def _fit_subtree(sample: pa.Table, overlap: float, forest: Forest) -> pa.Table:
     """The cuts of a node's subtree in heap order. Null means no cut: everything passes to the lower child."""
     heights = flat_values(sample["heights"].combine_chunks())[0].reshape(len(sample), -1)
     weight = sample["count"][0].as_py() / len(sample)
-    members, cuts = [np.arange(len(sample))], []
+    members, cuts = [(np.arange(len(sample)), sample["spills"].to_numpy())], []
     for branch in range(2**forest.levels_per_pass - 1):
-        own = members[branch]
+        own, spills = members[branch]
         values = heights[own, (branch + 1).bit_length() - 1]
         cut = float(np.median(values)) if len(own) * weight > forest.leaf_size else None
         if cut is None or np.mean(abs(values - cut) <= overlap) > MOST_SPILL:
             cuts.append(None)
-            members += [own, own[:0]]
+            members += [(own, spills), (own[:0], spills[:0])]
         else:
             cuts.append(cut)
-            members += [own[values <= cut + overlap], own[values >= cut - overlap]]
+            spilling = (abs(values - cut) <= overlap) & (spills < forest.most_spills)
+            sides = (values <= cut) | spilling, (values > cut) | spilling
+            members += [(own[side], (spills + spilling)[side]) for side in sides]
     return pa.table({"block": sample["block"][:1], "cuts": pa.array([cuts], pa.list_(pa.float64()))})
 
 
-def _project(vectors: pa.Array, count: int, seed: int) -> pa.Array:
-    """Each unit vector's heights along ``count`` Gaussian directions, one for every level of every tree."""
+def _project(vectors: pa.Array, items: pa.Array, count: int, seed: tuple[int, int], threshold: float) -> pa.Array:
+    """Each unit vector's heights along ``count`` Gaussian directions, one for every level of every tree.
+
+    A twin leans away from its vector at a right angle, and the heights of that part are independent Gaussians.
+    """
     values, offsets = flat_values(vectors)
     lengths, heights = np.diff(offsets), np.empty((len(vectors), count), np.float32)
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        directions = np.random.default_rng([seed, length]).standard_normal((length, count))
+        directions = np.random.default_rng([*seed, length]).standard_normal((length, count))
         heights[rows] = _unit(values[offsets[rows, None] + np.arange(length)]) @ directions
+    for row in np.flatnonzero(items.to_numpy() < 0):
+        aside = np.random.default_rng([*seed, 0, -items[row].as_py()]).standard_normal(count)
+        heights[row] = threshold * heights[row] + sqrt(1 - threshold**2) * aside
     return as_lists(heights.ravel(), np.arange(len(vectors) + 1) * count)
 
 

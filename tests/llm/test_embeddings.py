@@ -45,6 +45,27 @@ def test_deep_trees_keep_leaves_small_and_pairs_at_the_threshold_together(spark)
     assert len(together) >= 990 and np.mean([len(leaf) for leaf in members]) < 10
 
 
+def test_vectors_that_share_a_direction_get_more_trees_and_not_more_spill(spark):
+    random = np.random.default_rng(2)
+    one = embeddings._unit(np.sqrt(0.85) * np.eye(64)[0] + np.sqrt(0.15 / 64) * random.standard_normal((2000, 64)))
+    side = random.standard_normal(one.shape)
+    side = embeddings._unit(side - one * (one * side).sum(axis=1, keepdims=True))
+    vectors = np.concatenate([one, 0.98 * one + np.sqrt(1 - 0.98**2) * side])
+    items = literal_rows(spark, list(enumerate(vectors.tolist())), "item bigint, vector array<double>")
+    forest = Forest(trees=4, leaf_size=32, most_spills=1)
+    leaves = embeddings._leaves(items.withColumn("family", F.lit(0)), 0.98, forest)
+    members = [set(row[1]) for row in leaves.groupBy("block").agg(F.collect_list("item")).collect()]
+    assert len({item for leaf in members for item in leaf if item + 2000 in leaf}) >= 0.97 * 2000
+    assert 2 * 4 < leaves.groupBy("item").count().agg(F.max("count")).first()[0] <= 2 * 16
+
+
+def test_a_node_that_no_tree_can_cut_is_compared_once(spark):
+    vectors = np.eye(16)[0] + 0.01 * np.random.default_rng(3).standard_normal((300, 16))
+    items = literal_rows(spark, list(enumerate(vectors.tolist())), "item bigint, vector array<double>")
+    leaves = embeddings._leaves(items.withColumn("family", F.lit(0)), 0.98, Forest(leaf_size=32))
+    assert_rows(leaves.groupBy("block").count().drop("block"), [(300,)])
+
+
 def test_single_precision_vectors_are_compared_in_double_precision(spark):
     nearest = np.float32(np.sqrt(1 / 0.98**2 - 1))
     slopes = [float(nearest + step * np.spacing(nearest)) for step in range(-3, 4)]
