@@ -12,7 +12,7 @@ from spinledger.functions.parsing import integer, long_integer
 from spinledger.functions.text import normalized, unless_empty
 from spinledger.models.sales import SUCCEEDED, settlement_id
 from spinledger.operators.lineage import traces
-from spinledger.operators.lookups import lookup, salted_lookup
+from spinledger.operators.lookups import salted_lookup
 from spinledger.schemas import LOAD_TIME, SALES_LOAD_TIME
 
 # Most sales have no coupon and many no card. Their rows are spread over a shuffle by these columns.
@@ -107,7 +107,8 @@ def _with_bank_and_category(transactions: DataFrame, dim_banks: DataFrame, categ
     categories = category_catalog.selectExpr("descricao AS label", "cd_descricao AS cd_detalhetransacao")
     # There are two banks at most, so their keys fit in a single value.
     bank_keys = dim_banks.selectExpr("map_from_entries(collect_list(struct(ds_banco, cd_banco)))").scalar()
-    return lookup(transactions, categories, ["label"]).withColumn("cd_banco", F.try_element_at(bank_keys, "ds_banco"))
+    categorized = salted_lookup(transactions, categories, ["label"])
+    return categorized.withColumn("cd_banco", F.try_element_at(bank_keys, "ds_banco"))
 
 
 def _with_sale_keys(rows: DataFrame, dim_payment_methods: DataFrame) -> DataFrame:
@@ -126,4 +127,4 @@ def _with_sale_keys(rows: DataFrame, dim_payment_methods: DataFrame) -> DataFram
         F.col("ds_tipopagamento").alias("tipocartao"),
         "cd_modalidadepagamento",
     )
-    return lookup(keyed, methods, ["payment_type"], null_safe=["bandeiracartao", "tipocartao"], spread_by=_SALE)
+    return salted_lookup(keyed, methods, ["payment_type"], null_safe=["bandeiracartao", "tipocartao"], spread_by=_SALE)
