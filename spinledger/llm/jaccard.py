@@ -63,9 +63,10 @@ def drop_near_duplicates(
     """Keep the document with the least key of each class of ``jaccard_classes``, with all its columns.
 
     Documents that link with nothing stay, among them empty ones and those without a key. Of rows that agree in
-    key and text, one stays.
+    key and text, one stays. A text of any length is compared whole, and an empty table gives an empty one.
+    Links are not counted, so the work on a group of near copies grows with its size and not with the square.
     """
-    classes = _classes(_texts(documents, key, text), words, threshold)
+    classes = _classes(_texts(documents, key, text), words, threshold, count_links=False)
     rows = _texts(documents, key, text, F.struct("*").alias("row")).drop("text")
     # Limited like this, each task passes on a single one of any repeated rows.
     place = F.row_number().over(Window.partitionBy("id", "variant").orderBy("id"))
@@ -80,7 +81,7 @@ def _texts(documents: DataFrame, key: str, text: str, *more) -> DataFrame:
 
 
 @leaving_only_result
-def _classes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
+def _classes(texts: DataFrame, width: int, threshold: float, count_links: bool = True) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -95,7 +96,8 @@ def _classes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     blocks = F.explode(F.array_distinct("leading.block"))
     placements = ordered.select("item", "weight", "leading", blocks.alias("block"))
     placements = placements.withColumn("leading", F.expr("filter(leading, each -> each.block = block).rank"))
-    links = link_blocks(placements, ordered.drop("weight", "leading"), partial(_join_tile, threshold=ratio), ratio)
+    compare = partial(_join_tile, threshold=ratio)
+    links = link_blocks(placements, ordered.drop("weight", "leading"), compare, ratio, count_links)
     return with_classes(rows.drop("shingles"), items, links, ["id", "variant"]).drop("digest")
 
 

@@ -3,6 +3,9 @@
 Exact copies are first folded into one *item*. An operator places the items in blocks so that similar ones share
 a block. A large block is cut into slices, and each pair of slices is a *tile* of bounded size that one task
 compares. A tile reports a spanning forest and a count of links per item, so its output is linear in its size.
+
+Counting links takes every tile, but classes alone do not. Neighbouring slices are then compared first, which unites
+most of a group of near copies. Only those left outside a block's largest class are compared with all the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,13 +15,13 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import run_starts
 from spinledger.operators.components import connected_components, lowest_reachable
 from spinledger.operators.lookups import salted_lookup
-from spinledger.runtime.scratch import materialize
+from spinledger.runtime.scratch import materialize, write_measured
 from spinledger.runtime.session import send_code_with_tasks, task_count
 
 # A slice holds about this many items, or fewer if they have more numbers between them than this.
@@ -40,8 +43,10 @@ def fold_copies(rows: DataFrame, *content: str) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def link_blocks(placements: DataFrame, items: DataFrame, compare: Compare, ratio: Fraction = Fraction(1)) -> DataFrame:
-    """Compare the items within each block.
+def link_blocks(
+    placements: DataFrame, items: DataFrame, compare: Compare, ratio: Fraction = Fraction(1), count_links: bool = True
+) -> DataFrame:
+    """Compare the items within each block. Without ``count_links`` the classes are the same, but the counts too low.
 
     ``placements`` has ``block``, ``item`` and ``weight``, the count of numbers in the item. ``items`` has ``item``,
     ``node`` and ``copies``. The other columns of both reach ``compare``. Placements are read more than once.
@@ -49,20 +54,26 @@ def link_blocks(placements: DataFrame, items: DataFrame, compare: Compare, ratio
     An item's partners weigh at least ``ratio`` times as much as it does, so it is not sent to a block whose other
     items weigh less together. That keeps an anthology from being sent to the block of every text it quotes.
     """
-    send_code_with_tasks()
-    slices = F.ceil(F.sum(F.greatest("weight", F.lit(SLICE_NUMBERS // SLICE_ITEMS))) / SLICE_NUMBERS)
-    blocks = placements.groupBy("block").agg(slices.alias("slices"), F.sum("weight").alias("total"))
-    tiles = (
+    blocks = placements.groupBy("block").agg(_slice_count().alias("slices"), F.sum("weight").alias("total"))
+    seats = (
         salted_lookup(placements, blocks, ["block"], ["item"], "inner")
         .where(f"(total - weight) * {ratio.denominator} >= bigint(weight) * {ratio.numerator}")
-        .join(items, "item")
-        .withColumn("slice", F.pmod(F.xxhash64("item", "block"), F.col("slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("weight", "total", "slices", "other")
+        .withColumn("slice", F.expr("pmod(xxhash64(item, block), slices)"))
     )
-    gathered = tiles.repartition(task_count(items.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
-    return materialize(gathered.mapInArrow(partial(_link_tiles, compare=compare), _LINKS))
+
+    def linked(seated: DataFrame, first: str, last: str) -> DataFrame:
+        """Compare each slice with those from ``first`` to ``last``."""
+        own = seated.selectExpr(*placements.drop("weight").columns, "slice", f"{first} AS low", f"{last} AS high")
+        return _compared(own.join(items, "item"), compare)
+
+    if count_links:
+        return linked(seats, "0", "slices - 1")
+    links = linked(seats, "greatest(slice - 1, 0)", "least(slice + 1, slices - 1)")
+    unfinished = write_measured(seats.where("slices > 2"))
+    if not unfinished.count:
+        return links
+    reseated = _with_outsiders_apart(unfinished.rows.join(items.select("item", "node"), "item"), links)
+    return links.union(linked(reseated, "if(slice < slices, slices, 0)", "slices + more_slices - 1"))
 
 
 def with_classes(rows: DataFrame, items: DataFrame, links: DataFrame, spread_by: list[str]) -> DataFrame:
@@ -78,6 +89,34 @@ def with_classes(rows: DataFrame, items: DataFrame, links: DataFrame, spread_by:
     return salted_lookup(rows, classes, ["digest"], spread_by).withColumns(alone)
 
 
+def _slice_count() -> Column:
+    return F.ceil(F.sum(F.greatest("weight", F.lit(SLICE_NUMBERS // SLICE_ITEMS))) / SLICE_NUMBERS)
+
+
+def _with_outsiders_apart(seats: DataFrame, links: DataFrame) -> DataFrame:
+    """The blocks that have items outside their largest class so far, with those moved to ``more_slices`` at the end."""
+    roots = connected_components(links.select("node", "root"))
+    rooted = materialize(seats.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    classes = rooted.groupBy("block", "root").count()
+    largest = classes.groupBy("block").agg(F.expr("max_by(root, struct(count, root)) AS largest"))
+    sided = salted_lookup(rooted, materialize(largest), ["block"], ["item"])
+    outside = sided.where("root != largest").groupBy("block").agg(_slice_count().alias("more_slices"))
+    moved = "if(root = largest, slice, slices + pmod(xxhash64(item, block), more_slices))"
+    return salted_lookup(sided, materialize(outside), ["block"], ["item"], "inner").withColumn("slice", F.expr(moved))
+
+
+def _compared(seats: DataFrame, compare: Compare) -> DataFrame:
+    """Send each item to the tiles of its ``slice`` with those from ``low`` to ``high``, and find the links there."""
+    send_code_with_tasks()
+    tiles = (
+        seats.withColumn("other", F.explode(F.sequence("low", "high")))
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .drop("other")
+    )
+    gathered = tiles.repartition(task_count(seats.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+    return materialize(gathered.mapInArrow(partial(_link_tiles, compare=compare), _LINKS))
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], compare: Compare) -> Iterator[pa.RecordBatch]:
     for (_, low, high), parts in groupby(_tile_parts(batches), lambda part: part[0]):
         tile = pa.concat_batches([rows for _, rows in parts])

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from spinledger.llm import jaccard
 from spinledger.llm.jaccard import drop_near_duplicates, jaccard_classes
+from spinledger.llm.linking import link_blocks
 from spinledger.llm.prefix_tree import PrefixTree
+from spinledger.operators.components import connected_components
 from tests.llm.corpus import NO_WORDS, classes_of, documents, edited, prose, words_of
 from tests.support.rows import assert_rows
 
@@ -48,6 +50,20 @@ def test_one_document_of_each_class_stays(spark):
     assert_rows(result, documents(spark, staying).collect())
 
 
+def test_classes_alone_take_few_tiles_of_a_large_group_and_lose_no_outsider(spark, small_units):
+    def compare(tile, lows, highs):
+        """Items below 1000 are all alike. Each further one resembles only the item 1000 below it, if that is even."""
+        a, b = np.meshgrid(*(tile["item"].to_numpy()[rows] for rows in (lows, highs)), indexing="ij")
+        left, right = np.nonzero((a != b) & (np.maximum(a, b) < 1000) | (abs(a - b) == 1000) & (a % 2 == 0))
+        return lows[left], highs[right]
+
+    items = spark.range(1020).selectExpr("id AS item", "id AS node", "1L AS copies")
+    links = link_blocks(items.selectExpr("item", "0L AS block", "1 AS weight"), items, compare, count_links=False)
+    expected = [(node, 0) for node in (*range(1, 1000), *range(1000, 1020, 2))]
+    assert_rows(connected_components(links.select("node", "root")), expected)
+    assert links.count() < 4 * 1020
+
+
 def test_an_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).select("doc_id", "component_id").collect() == []
 
