@@ -86,6 +86,7 @@ class RawTable:
         new = old.drop("payload").join(changes.rows.select("id", "payload").dropna(), "id")
         untouched = rows.join(changes.rows, "id", "left_anti")
         self.table.stage(untouched.unionByName(with_content_hash(new))).replace_from(_HISTORY)
+        self.history = None
 
     def land(self, records: DataFrame, origin: Sequence[str], extracted_at: datetime | None = None) -> Landed:
         """Append the records whose content is new, and return them.
