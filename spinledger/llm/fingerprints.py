@@ -65,7 +65,9 @@ def locate_edits(before: DataFrame, after: DataFrame, key: str = "doc_id", tree:
 
     Returns ``key``, ``section_no`` from 0, ``start`` and ``length``. Only branches whose hash is new are opened.
     Moving a paragraph is no edit. Swap the tables to find deletions. Rows without a key are left out, and a key
-    with several earlier trees is compared with them all.
+    with several earlier trees is compared with them all. A null tree has no paragraphs, a repeated row of ``after``
+    has its edits listed again, and trees of any size are compared whole. Other columns are ignored, and without rows
+    ``after`` there are no edits.
     """
     old, new = (
         rows.select(F.col(key).alias("id"), F.col(tree).alias("node")).where("id IS NOT NULL")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spinledger.llm.fingerprints import fingerprint, locate_edits, merkle_tree
 from spinledger.runtime.frames import literal_rows
 from spinledger.runtime.scratch import materialize
-from tests.llm.corpus import NO_WORDS, assert_native, documents, prose
+from tests.llm.corpus import NO_WORDS, assert_native, documents, edited, prose
 from tests.support.rows import assert_rows
 
+PARAGRAPH, SENTENCE = r"[^\n]+\n*|\n+", r"[^.!?。]{1,256}[.!?。]*\s*|[.!?。]+\s*"
 LINES = [prose(n, 20) + "\n" for n in range(60)]
 
 
@@ -19,8 +20,8 @@ def root_of(text):
         return sha256(f"{kind}:{''.join(parts)}".encode()).hexdigest()
 
     sections = [[]]
-    for paragraph in re.findall(r"[^\n]+\n*|\n+", text or ""):
-        sentences = re.findall(r"[^.!?。]{1,256}[.!?。]*\s*|[.!?。]+\s*", paragraph, re.ASCII)
+    for paragraph in re.findall(PARAGRAPH, text or ""):
+        sentences = re.findall(SENTENCE, paragraph, re.ASCII)
         assert "".join(sentences) == paragraph
         sections[-1].append(digest("paragraph", [digest("sentence", each) for each in sentences]))
         if paragraph.endswith("\n\n") or sections[-1][-1][0] in "01":
@@ -51,3 +52,26 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     old, new = "".join(LINES), "".join([*LINES[:10], "Inserted 🙂.\n", *LINES[10:40], "Changed.\n", *LINES[41:]])
     edits = sorted(locate_edits(trees(old, old), trees(new, old)).collect())
     assert [(row.doc_id, new[row.start :][: row.length]) for row in edits] == [(0, "Inserted 🙂.\n"), (0, "Changed.\n")]
+
+
+def test_edits_among_odd_rows(spark):
+    def trees(*rows):
+        tree = F.when(F.col("text").isNotNull(), merkle_tree("text"))
+        return materialize(documents(spark, rows).withColumns({"tree": tree, "node": F.lit(1), "hash": F.lit(1)}))
+
+    before = trees((1, None), (2, "Gone."), (None, "A."))
+    after = trees((1, "New."), (1, "New."), (2, None), (None, "B."))
+    assert_rows(locate_edits(before, after), [(1, 0, 0, 4)] * 2)
+    assert locate_edits(before, trees()).collect() == []
+
+
+def test_likeness_equals_comparing_the_sets_of_sentences(spark):
+    def sentences(text):
+        return {each for line in re.findall(PARAGRAPH, text) for each in re.findall(SENTENCE, line, re.ASCII)}
+
+    def share(one, other):
+        return 2 * sum(map(len, one & other)) / sum(map(len, [*one, *other]))
+
+    pairs = [(text, edited(text, n, n)) for n in range(30) for text in ["".join(LINES[n : 2 * n + 1] * 2)]]
+    found = fingerprint(literal_rows(spark, pairs, "text string, new string"), against={"new": "new"})
+    assert_rows(found.select("text", "near_new"), [(old, share(sentences(old), sentences(new))) for old, new in pairs])

@@ -43,7 +43,7 @@ def largest_tasks(monkeypatch):
 def test_repeats_are_cut_in_many_tasks(skewed, largest_tasks):
     result = substrings.remove_repeats(skewed, window=3)
     assert_rows(result.where("n_removed > 0").groupBy("doc_id", "text").count(), [(HOT_ID, "", HOT_ROWS)])
-    assert result.count() == ROWS and len(largest_tasks) == 2 and max(largest_tasks) < 0.7 * HOT_ROWS
+    assert result.count() == ROWS and len(largest_tasks) == 4 and max(largest_tasks) < 0.7 * HOT_ROWS
 
 
 def test_sets_are_formed_in_many_tasks(skewed, largest_tasks):

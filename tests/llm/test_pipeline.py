@@ -69,9 +69,10 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_texts", "repeated_passages"])
+@pytest.mark.parametrize("name", ["near_duplicate_texts", "repeated_passages", "archived_pages"])
 def test_query_equals_its_definition(spark, sample_dir, name):
     database = duckdb.connect()
-    database.execute("CREATE TABLE documents AS FROM read_parquet(?)", [f"{sample_dir}/documents.parquet"])
+    for table in ("documents", "pages"):
+        database.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{sample_dir}/{table}.parquet"])
     definition = (Path(queries.__file__).parent / "sql" / f"{name}.sql").read_text()
     assert_rows(getattr(queries, name)(spark, sample_dir), database.execute(definition).fetchall())
