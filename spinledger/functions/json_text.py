@@ -3,11 +3,10 @@
 Spark's parsers stop after the first value and ignore whatever follows, such as an error page. So the text is parsed
 inside a frame of two keys, which the parser finds intact only if the text was one value and nothing else.
 
-A text cannot forge the frame, because it cannot spell those keys. They begin with a control character that JSON
-writes in one way only. If a text has that escape, the keys go on with its own SHA-256, which no text contains.
+A text cannot forge the frame, because those keys are secrets that each process draws afresh.
 """
 
-from collections.abc import Callable
+from secrets import token_urlsafe
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +14,17 @@ from pyspark.sql import functions as F
 from spinledger.runtime.session import REPEATED_KEYS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_CONTROL, _ESCAPE = "\x01", r"\u0001"
+_VALUE, _END = token_urlsafe(12), token_urlsafe(12)
 
 
 def read_json(text: Column, data_type: str) -> Column:
     """The value as ``data_type``, parsed once. It is null if the text is not one JSON value of that shape."""
-    return _in_frame(text, lambda framed: F.from_json(framed, f"map<string, array<{data_type}>>", _STRICT))
+    return _unframed(F.from_json(_framed(text), f"map<string, array<{data_type}>>", _STRICT))
 
 
 def read_variant(text: Column) -> Column:
     """The value as a variant, or null if the text is not one JSON value. See ``accept_repeated_keys``."""
-    return _in_frame(text, lambda framed: F.try_parse_json(framed).try_cast("map<string, array<variant>>"))
+    return _unframed(F.try_parse_json(_framed(text)).try_cast("map<string, array<variant>>"))
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -33,19 +32,14 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set(REPEATED_KEYS, True)
 
 
-def _in_frame(text: Column, parse: Callable[[Column], Column]) -> Column:
-    def sealed(seal: Column) -> Column:
-        def value(frame: Column) -> Column:
-            inside, end = (frame[F.concat(F.lit(_CONTROL + key), seal)] for key in "<>")
-            return F.when((F.size(frame) == 2) & (F.array_size(inside) == 1) & (F.array_size(end) == 0), inside[0])
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_VALUE}":['), text, F.lit(f'],"{_END}":[]}}'))
 
-        opening = F.lit(f'{{"{_ESCAPE}<'), seal, F.lit('":[')
-        closing = F.lit(f'],"{_ESCAPE}>'), seal, F.lit('":[]}')
-        return _once(parse(F.concat(*opening, text, *closing)), value)
 
-    return _once(F.when(text.contains(_ESCAPE), F.sha2(text, 256)).otherwise(""), sealed)
+def _unframed(parsed: Column) -> Column:
+    def value(frame: Column) -> Column:
+        is_intact = (F.size(frame) == 2) & frame[_END].isNotNull() & (F.array_size(frame[_VALUE]) == 1)
+        return F.when(is_intact, frame[_VALUE][0])
 
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Going through a one-element array evaluates a value once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    # Going through a one-element array parses the text once, however often the frame is used.
+    return F.transform(F.array(parsed), value)[0]

@@ -1,10 +1,12 @@
 """A payload or page is JSON only if all of it is, and of repeated keys the last counts. The damage is made up."""
 
 import json
+import runpy
 
 from pyspark.sql import functions as F
 
 from spinledger.cli import QUERIES
+from spinledger.functions import json_text
 from spinledger.functions.json_text import read_json, read_variant
 from spinledger.runtime.frames import literal_rows
 from spinledger.runtime.session import REPEATED_KEYS
@@ -43,18 +45,17 @@ def test_both_parsers_accept_just_what_is_one_json_object(spark):
 
 
 def test_a_text_cannot_close_the_frame_itself(spark):
+    elsewhere = runpy.run_path(json_text.__file__)
     endings = [
         "],[],[1,2,3]] junk",
         "],[],[null,null,null]] <html>",
-        r'],"\u0001>":[]} junk',
-        r'],"\u0001\u003e":[]}',
-        r'],"\u0001<":[{"a":2}',
-        '],"\x01>":[]}',
+        f'],"{elsewhere["_END"]}":[]}} junk',
+        f'],"{elsewhere["_VALUE"]}":[{{"a":2}}',
         '],"other":[{"a":2}',
         "]}",
     ]
     texts = [core + ending for core in ('{"a":1}', '[{"a":1}]') for ending in endings]
-    harmless = r'{"a":"],\"\u0001>\":[]}","\u0001>":[]}'
+    harmless = json.dumps({"a": endings[2], elsewhere["_END"]: []})
     text = F.col("text")
     readings = read_json(text, "struct<a: string>"), read_json(text, "array<variant>"), read_variant(text)
     rows = literal_rows(spark, [(each,) for each in [*texts, harmless]], "text string")
