@@ -43,7 +43,7 @@ class Erasure:
     changes: DataFrame
     """Each raw row's ``id``, ``basename``, ``action`` (deleted or cleared) and its ``payload`` afterwards."""
     left_over: list[str]
-    """The replaced loads that may still hold the data. Earlier runs wrote them, and a job removes only its own."""
+    """The folders that may still hold the data. Earlier runs wrote them, and a job removes only its own."""
 
 
 def erase_inactive(warehouse: Warehouse, before: datetime) -> Erasure:
@@ -51,7 +51,8 @@ def erase_inactive(warehouse: Warehouse, before: datetime) -> Erasure:
 
     A person is a tax id. Those without a readable time stay. The hashes of the erased records are kept, so that they
     cannot land again. The raw table changes all at once, and an erasure is logged only when the derived tables have
-    been rebuilt too. So a stopped run is finished by the next, and a further run changes nothing.
+    been rebuilt too. So a stopped run is finished by the next, and a further run changes nothing. Replaced loads
+    that this process has written are removed at once.
     """
     spark, raw, log = warehouse.spark, warehouse.raw("raw_pos"), warehouse.result("audit", "erasures")
     path = scratch_folder(spark, "erased")
@@ -67,7 +68,7 @@ def erase_inactive(warehouse: Warehouse, before: datetime) -> Erasure:
     holders = [warehouse.sale_records(), *map(warehouse.table, ("raw_pos", *REBUILT))]
     holders += [warehouse.result("audit", f"{name}_{kind}") for name in REBUILT for kind in _FINDINGS]
     holders += [warehouse.result("reports", name) for name in PERSONAL_REPORTS]
-    left_over = [path for table in holders for path in table.superseded_loads()] if raw.erased.exists() else []
+    left_over = [path for table in holders for path in table.purge()] if raw.erased.exists() else []
     action = "if(payload IS NULL, 'deleted', 'cleared') AS action"
     return Erasure(changes.rows.selectExpr("id", "basename", action, "payload"), left_over)
 

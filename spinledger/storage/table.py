@@ -26,8 +26,9 @@ MAX_LOADS = 64
 # If set, a job removes the loads that it has published itself once they have been replaced for this many seconds.
 RETENTION_SETTING = "spark.spinledger.retention.seconds"
 
-# By path: the loads that this process has published under a retention, and when it first found them replaced.
+# By path: the loads that this process has published, those under a retention, and when it first found them replaced.
 _own_loads: dict[str, OwnFolder] = {}
+_expiring: set[str] = set()
 _replaced_at: dict[str, float] = {}
 
 _LOAD_FIELD = StructField(LOAD, StringType())
@@ -154,14 +155,24 @@ class Table:
         live = set(self.live_loads())
         return [self.path_of(load) for load in self._loads() if load not in live]
 
+    def purge(self) -> list[str]:
+        """Remove at once the replaced loads that this process has published, whoever may still read them.
+
+        Returns the paths of what other runs have left behind: their replaced loads and abandoned staging folders.
+        """
+        for path in _own_loads.keys() & self.superseded_loads():
+            _remove_own(path)
+        abandoned = [f"{self.folder.path}/{name}" for name in self.folder.names() if name.startswith("staging-")]
+        return self.superseded_loads() + abandoned
+
     def publish(self, folder: OwnFolder, kind: str) -> str:
         """Make a staged folder the table's next load, and return its new path."""
         loads = self._loads()
         number = load_number(loads[-1]) + 1 if loads else 1
         path = self.path_of(f"{number:010d}.{kind}")
-        published = folder.moved_to(path)
+        _own_loads[path] = folder.moved_to(path)
         if retention := self.spark.conf.get(RETENTION_SETTING, None):
-            _own_loads[path] = published
+            _expiring.add(path)
             self._expire(float(retention))
         return path
 
@@ -172,15 +183,20 @@ class Table:
         # The newest tag stays, because it is how a replayed batch knows that it was stored.
         newest_tag = [self.path_of(load) for load in self._loads() if ".add." in load][-1:]
         now = time.monotonic()
-        for path in _own_loads.keys() & set(self.superseded_loads()).difference(newest_tag):
+        for path in _expiring.intersection(self.superseded_loads()).difference(newest_tag):
             if now - _replaced_at.setdefault(path, now) >= seconds:
-                _own_loads.pop(path).remove()
-                del _replaced_at[path]
+                _remove_own(path)
 
     def _loads(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{LOAD}=")]
 
 
+def _remove_own(path: str) -> None:
+    _own_loads.pop(path).remove()
+    _expiring.discard(path)
+    _replaced_at.pop(path, None)
+
+
 class Staged:
     """Rows that are written but not yet part of their table. A ``with`` block discards them unless it publishes."""
 

@@ -1,6 +1,7 @@
 """Erasing inactive customers. The people are made up for the tests."""
 
 import json
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -76,12 +77,15 @@ def test_an_erased_record_does_not_land_again(spark, folder, monkeypatch, no_reb
     assert warehouse.raw("raw_pos").land(again, ["place"]).appended == 0
 
 
-def test_the_command_fails_while_an_earlier_load_holds_the_data(spark, folder, tmp_path, capsys, no_rebuild):
-    table = Warehouse(spark, tmp_path).raw("raw_pos")
-    table.import_rows(read_input(spark, folder, "raw_pos"))
-    (imported,) = table.table.live_loads()
-    assert main(["erase", str(tmp_path), "2025-01-01"]) == 1
-    assert capsys.readouterr().out.endswith(f"still to be removed: {table.table.path_of(imported)}\n")
+def test_own_loads_go_and_those_of_an_earlier_run_fail_the_command(spark, folder, tmp_path, capsys, no_rebuild):
+    earlier = Warehouse(spark, tmp_path / "earlier").raw("raw_pos")
+    earlier.import_rows(read_input(spark, folder, "raw_pos").where("id < 6"))
+    table = Warehouse(spark, shutil.copytree(tmp_path / "earlier", tmp_path / "now")).raw("raw_pos")
+    table.land(read_input(spark, folder, "raw_pos").withColumnRenamed("id", "place"), ["place"])
+    imported, own = map(table.table.path_of, table.table.live_loads())
+    assert main(["erase", str(tmp_path / "now"), "2025-01-01"]) == 1
+    assert capsys.readouterr().out.endswith(f"rows\nstill to be removed: {imported}\n")
+    assert Path(imported).exists() and not Path(own).exists()
 
 
 def test_whole_tables(spark, data_dir, no_rebuild):
