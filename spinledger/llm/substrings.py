@@ -85,8 +85,9 @@ def _references(texts: DataFrame, window: int) -> DataFrame:
     wanted = materialize(stretches.groupBy(*source).agg(F.collect_set("span").alias("spans")))
     sources = texts.select(F.col("id").alias("source"), F.hash("text").alias("source_variant"), "text")
     spelled = by_lots(_passages, "array<string>", F.col("text"), F.col("spans.first"), F.col("spans.words"))
+    # Lists of spans compress so well that their stored size is no bound on a broadcast of them.
     passages = (
-        salted_lookup(sources, wanted, source, how="inner")
+        salted_lookup(sources, wanted.hint("merge"), source, how="inner")
         .select(*source, F.inline_outer(F.arrays_zip("spans", spelled)).alias("span", "passage"))
         .dropDuplicates([*source, "span"])
     )
