@@ -69,7 +69,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
         F.col(key).cast("bigint").alias("id"), F.hash(text).alias("variant"), F.struct("*").alias("row")
     )
     texts = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    marked = salted_lookup(rows, _references(texts.where("id IS NOT NULL"), window), ["id", "variant"])
+    # Copies of one passage take almost no room in a file, but all their bytes in a broadcast.
+    found = _references(texts.where("id IS NOT NULL"), window).hint("merge")
+    marked = salted_lookup(rows, found, ["id", "variant"])
     references = F.col("references.start"), F.col("references.passage")
     cut = by_lots(partial(_cut, window=window), _CUT, F.col("row")[text], *references)
     results = with_fields(marked.select("row", "references"), cut)
