@@ -64,7 +64,10 @@ def no_surprisals() -> np.ndarray:
 
 
 def strangeness(texts: pa.Array, surprisals: np.ndarray) -> list[np.ndarray]:
-    """The ``STRANGENESS`` of each whole text: its n-grams' mean surprisal by kind, and the share of unheard triples."""
+    """The ``STRANGENESS`` of each whole text: its n-grams' mean surprisal by kind, and the share of unheard triples.
+
+    A surprisal of 1 is that of guessing a counter at random, so all three have about the scale of a share.
+    """
 
     def means(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return part_sums(values, offsets) / np.maximum(np.diff(offsets), 1)
@@ -72,7 +75,7 @@ def strangeness(texts: pa.Array, surprisals: np.ndarray) -> list[np.ndarray]:
     tables = surprisals.reshape(-1, 1 << BITS)
     unheard = tables >= np.minimum(tables.max(axis=1, keepdims=True), round(log(_RARE) * _STEPS))
     ngrams = (triples, borders), _ = list(_cells(texts, own_half=False))
-    surprises = [means(surprisals.take(cells), offsets) / _STEPS for cells, offsets in ngrams]
+    surprises = [means(surprisals.take(cells), offsets) / (_STEPS * log(1 << BITS)) for cells, offsets in ngrams]
     return [*surprises, means(unheard.take(triples), borders)]
 
 

@@ -93,14 +93,15 @@ def _measures(text: Column, surprisals: np.ndarray) -> Column:
 def _deviations(measures: Column, centres: tuple[float, ...], spreads: tuple[float, ...]) -> Column:
     """For each measure, the logarithm of how many spreads beyond the first it lies above the centre, and below it.
 
-    The measures of a short text are noisy, so they are drawn towards the centre.
+    The measures of a short text are noisy, so they are drawn towards the centre. No text can be too familiar.
     """
     words = measures[len(FEATURES)]
 
     def both_ways(centre: Column, at: Column) -> Column:
         reliability = F.sqrt(words / (words + F.lit(_FEW_WORDS)[at]))
         distance = (measures[at] - centre) / F.lit(list(spreads))[at] * reliability
-        return F.array(*[F.log(F.greatest(side, F.lit(1.0))) for side in (distance, -distance)])
+        shortfall = F.when(~at.isin(*map(FEATURES.index, STRANGENESS)), -distance)
+        return F.array(*[F.log(F.greatest(side, F.lit(1.0))) for side in (distance, shortfall)])
 
     return F.flatten(F.transform(F.lit(list(centres)), both_ways))
 

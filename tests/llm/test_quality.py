@@ -13,7 +13,7 @@ from spinledger.llm.inputs import read_table, trusted_documents
 from spinledger.llm.positive_unlabelled import minimize_risk
 from spinledger.llm.quality import fit_quality
 from spinledger.llm.queries import GOOD_SCORE, quality_scores
-from spinledger.llm.text_features import measure
+from spinledger.llm.text_features import FEATURES, measure
 from tests.llm.corpus import NO_WORDS, documents, prose
 from tests.support.rows import assert_rows, values
 
@@ -75,7 +75,8 @@ def test_scores_and_risk_equal_those_of_learning_row_by_row(sample):
     measures = np.array(measure(pa.array([row.text for row in rows]), model.surprisals).to_pylist())
     words = measures[:, -1:]
     distances = (measures[:, :-1] - model.centres) / model.spreads * np.sqrt(words / (words + quality._FEW_WORDS))
-    points = np.log(np.maximum(np.dstack([distances, -distances]), 1)).reshape(len(rows), -1)
+    shortfalls = np.where(np.isin(FEATURES, familiarity.STRANGENESS), 0, -distances)
+    points = np.log(np.maximum(np.dstack([distances, shortfalls]), 1)).reshape(len(rows), -1)
 
     def scores(bias, weights):
         return 1 / (1 + np.exp(points @ weights - bias))
