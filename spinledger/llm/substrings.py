@@ -131,9 +131,10 @@ def _windows_around(lot: pa.RecordBatch, block: int, window: int, key: int) -> t
     records["id"], records["variant"] = lot["id"].to_numpy()[text_no], lot["variant"].to_numpy()[text_no]
     records["position"], records["hash"] = firsts - words.offsets[text_no], words.run_hashes(firsts, window)
     later, earliest = _earliest(records)
-    opens = run_starts(text_no[later]) | run_starts(text_no[earliest]) | run_starts(firsts[later] - firsts[earliest])
+    earlier = _nearest(later, earliest, text_no)
+    opens = run_starts(text_no[later]) | run_starts(text_no[earlier]) | run_starts(firsts[later] - firsts[earlier])
     opens |= run_starts(firsts[later] - np.arange(len(later))) | (records["position"][later] % STRETCH_WORDS == 0)
-    runs = _settled(records, later[opens], earliest[opens], np.diff(np.flatnonzero(opens), append=len(later)))
+    runs = _settled(records, later[opens], earlier[opens], np.diff(np.flatnonzero(opens), append=len(later)))
     buckets = words.run_hashes(np.delete(firsts, later), window, seed=1)
     return np.concatenate([np.delete(records, later), runs]), np.concatenate([buckets, salts(runs)])
 
@@ -148,11 +149,11 @@ def _paired(records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(map(np.ascontiguousarray, own + theirs)), _PAIRED.split()[::2])
 
 
-def _settled(records: np.ndarray, later: np.ndarray, earliest: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+def _settled(records: np.ndarray, later: np.ndarray, earlier: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     runs = records.take(later)
     runs["hash"], runs["settled"] = 0, lengths
     for name, _ in _PLACE:
-        runs["reference"][name] = records[name][earliest]
+        runs["reference"][name] = records[name][earlier]
     return runs
 
 
@@ -169,6 +170,15 @@ def _earliest(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(~is_earliest), leaders[group[~is_earliest]]
 
 
+def _nearest(later: np.ndarray, earliest: np.ndarray, text_no: np.ndarray) -> np.ndarray:
+    """Refer a window to its last occurrence in the same text, if any. Then text that loops is a single run."""
+    order = np.argsort(earliest, kind="stable")
+    follows = np.flatnonzero(~(run_starts(earliest[order]) | run_starts(text_no[later[order]])))
+    nearest = earliest.copy()
+    nearest[order[follows]] = later[order[follows - 1]]
+    return nearest
+
+
 def _passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
     """For each text, the passages of so many words from each of its ``firsts``."""
     words, (positions, offsets) = Words(texts), flat_values(firsts)

@@ -56,6 +56,11 @@ def test_no_word_is_removed_because_hashes_are_equal(spark, monkeypatch):
     assert_rows(result.select("doc_id", "text"), [*rows[:2], (3, "x xxxxx")])
 
 
+def test_text_that_loops_is_compared_with_itself_once(spark):
+    texts = documents(spark, [(1, "a b c " * 3000)]).selectExpr("doc_id AS id", "text")
+    assert substrings._stretches(texts, 20).agg(F.sum("span.words")).first()[0] < 1.1 * 9000
+
+
 def test_packets_do_not_multiply_with_the_buckets(spark, monkeypatch):
     def limited(records, targets, packets=buckets._packets):
         assert len(np.unique(targets)) <= 16
