@@ -21,7 +21,7 @@ from spinledger.llm.familiarity import STRANGENESS, fit_surprisals, no_surprisal
 from spinledger.llm.positive_unlabelled import estimate_prior, minimize_risk
 from spinledger.llm.text_features import FEATURES, measure
 from spinledger.operators.lookups import salted_lookup
-from spinledger.runtime.scratch import materialize, scratch_scope
+from spinledger.runtime.scratch import materialize, scratch_scope, write_measured
 
 # Deviations are graded in this many levels. With 19 measures that makes (38 * 6) ** 2 = 51,984 cells at most.
 LEVELS = 6
@@ -60,20 +60,26 @@ class QualityModel:
         return let(_measures(text, self.surprisals), score)
 
 
-def fit_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
+def fit_quality(
+    documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", max_counted: int = 100_000
+) -> QualityModel:
     """Learn from the ``documents`` whose ``key`` is in ``trusted``, taking all ``documents`` as the unlabelled mixture.
 
     The trusted ones should be a fair sample of the good ones. A key that is trusted twice counts once, and a null
     key is never trusted. Texts without words are left out. If no trusted text remains, there is no evidence against
     any text, and the model accepts all that have words.
+
+    N-grams are counted in the texts of about ``max_counted`` trusted keys at most, chosen by hash. So few keys can be
+    broadcast, and no text is shuffled. The prior and the weights come from all documents.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     with scratch_scope(spark):
-        marks = materialize(trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct())
-        surprisals = fit_surprisals(salted_lookup(texts, marks, ["id"], how="left_semi"))
+        marks = write_measured(trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct())
+        counted = marks.rows.where(F.pmod(F.xxhash64("id"), max(marks.count, 1)) < max_counted)
+        surprisals = fit_surprisals(texts.join(F.broadcast(counted), "id", "left_semi"))
         measured = materialize(texts.select("id", _measures(F.col("text"), surprisals).alias("measures")))
-        rows = materialize(salted_lookup(measured.where(F.col("measures")[len(FEATURES)] > 0), marks, ["id"]))
+        rows = materialize(salted_lookup(measured.where(F.col("measures")[len(FEATURES)] > 0), marks.rows, ["id"]))
         values = [F.col("measures")[at] for at in range(len(FEATURES))]
         spreads = [F.greatest(2 * F.stddev_pop(value), F.lit(_LEAST_SPREAD)) for value in values]
         centres, spreads = rows.where("trusted").agg(F.array(*map(F.avg, values)), F.array(*spreads)).first()
