@@ -98,7 +98,8 @@ def planted_examples(documents: DataFrame, count: int = 4000, texts: int = 500,
     Only words of letters are taken, so no unlabelled number or address comes along. Null and empty texts give none.
     """
     openings = documents.select(readable(F.left(text, F.lit(_OPENING))).alias("opening")).where("opening != ''")
-    chosen = openings.orderBy(F.xxhash64("opening"), "opening").take(texts)
+    drawn = openings.where(F.pmod(F.xxhash64("opening"), max(documents.count(), 1)) < texts).distinct()
+    chosen = drawn.orderBy(F.xxhash64("opening"), "opening").take(texts)
     words = [word for row in chosen for word in row.opening.split() if word.rstrip(".,!?").isalpha()]
     return seed_examples(documents.sparkSession, count, words=words)
 
