@@ -1,9 +1,9 @@
 """The content hashes of a raw table in buckets, so that a batch of any size is checked without shuffling them.
 
 The index is a table beside the raw one. Each of its loads holds the hashes of some raw loads in Spark's bucketed
-layout, and is named after its number of buckets and the last raw load it covers. A hash is shuffled once, when it is
-indexed, and again only when the table has outgrown its buckets. The index is derived: if it is behind or missing, it
-is brought up to date before it is used.
+layout, and is named after its number of buckets and the last raw load it covers. A hash is shuffled when it is
+indexed, and again only when its load is merged or the table has outgrown its buckets. A large batch is sent to the
+buckets, and a small one reads only those that it falls into. The index is derived, so it may be behind or missing.
 """
 
 import re
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.runtime.folders import Folder, OwnFolder
-from spinledger.runtime.frames import no_rows
 from spinledger.runtime.session import task_count
 from spinledger.storage.table import LOAD, Table, load_number
 
@@ -24,9 +23,15 @@ from spinledger.storage.table import LOAD, Table, load_number
 BUCKET_BYTES = 4 << 30
 GROWTH = 4
 
+# How many raw loads may wait to be indexed, and from how many loads of its own on the index merges the newest.
+MOST_UNINDEXED = 64
+MOST_LOADS = 16
+
 _MOST_BUCKETS = 100_000
 # A table's location cannot be escaped, so this option keeps Spark from taking brackets in it for wildcards.
 _WILDCARDS = "__globPaths__"
+# Spark ends the name of a bucket's file with its number.
+_BUCKET_OF_FILE = r"int(regexp_extract(_metadata.file_name, r'_(\d+)\.', 1))"
 
 
 class HashIndex:
@@ -34,9 +39,9 @@ class HashIndex:
 
     def __init__(self, raw: Table, keys: Sequence[str], read: Callable[[Sequence[str] | None], DataFrame]):
         self.spark = raw.spark
-        self.table = Table(raw.spark, f"{raw.folder.path}.hashes")
         self._raw, self._keys, self._read = raw, list(keys), read
         self._columns = ", ".join(f"{key} string" for key in keys)
+        self.table = Table(raw.spark, f"{raw.folder.path}.hashes", self._columns)
 
     @contextmanager
     def absent(self, batch: DataFrame) -> Iterator[DataFrame]:
@@ -52,37 +57,64 @@ class HashIndex:
             self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION ({LOAD} = '{load}')" for load in loads))
             yield batch.join(self.spark.table(name).hint("merge"), self._keys, "left_anti")
 
+    def candidates(self, batch: DataFrame) -> DataFrame:
+        """The stored keys that a batch could match: those in its own buckets, and those that are not indexed yet."""
+        buckets, new = self._state()[0], self._unindexed(self._raw.live_loads())
+        if not buckets or not _only_additions(new):
+            return self._read(None).select(*self._keys)
+        # No more numbers reach the driver than there are buckets.
+        touched = batch.agg(F.collect_set(F.pmod(F.hash(*self._keys), buckets))).first()[0]
+        is_touched = f"{_BUCKET_OF_FILE} IN ({', '.join(map(str, touched))})" if touched else "false"
+        indexed = self.table.read_loads(self._loads()).where(is_touched)
+        return indexed.select(*self._keys).union(self._read(new).select(*self._keys))
+
+    def is_far_behind(self) -> bool:
+        """Whether so many raw loads wait that indexing them is cheaper than scanning them for every batch."""
+        return len(self._unindexed(self._raw.live_loads())) > MOST_UNINDEXED
+
     def catch_up(self) -> None:
-        """Index the raw loads that are new, or all rows if some were replaced or the buckets have grown too large."""
-        buckets, covered = self._state()
+        """Index the raw loads that are new, or all rows if some were replaced or the buckets have grown too large.
+
+        Each load has a file per bucket, so the newest loads are merged into the new one once there are many.
+        """
         live = self._raw.live_loads()
-        new = [load for load in live if load_number(load) > covered]
+        buckets, new = self._state()[0], self._unindexed(live)
         if buckets and not new:
             return
+        covered = load_number(live[-1]) if live else 0
         size = sum(Folder(self.spark, self._raw.path_of(load)).size() for load in live)
         needed = min(ceil(size / BUCKET_BYTES), _MOST_BUCKETS)
-        if buckets < max(needed, 1) or not all(".add" in load for load in new):
-            buckets, new = min(max(GROWTH * needed, task_count(self.spark)), _MOST_BUCKETS), None
-            if self.table.exists():
-                self.table.replace(no_rows(self.spark, self._columns))
+        if buckets < max(needed, 1) or not _only_additions(new):
+            buckets = min(max(GROWTH * needed, task_count(self.spark)), _MOST_BUCKETS)
+            self._store(self._read(None), "full", buckets, covered)
+        elif merged := self.table.loads_to_merge(MOST_LOADS - 1):
+            rows = self.table.read_loads(merged).select(*self._keys).union(self._read(new).select(*self._keys))
+            self._store(rows, f"merged.{merged[0].partition('.')[0]}", buckets, covered)
+        else:
+            self._store(self._read(new), "add", buckets, covered)
 
+    def _store(self, rows: DataFrame, kind: str, buckets: int, covered: int) -> None:
         staging = OwnFolder(self.spark, self.table.folder.path, "staging")
-        hashes = self._read(new).select(*self._keys).distinct().repartition(buckets, *map(F.col, self._keys))
+        hashes = rows.select(*self._keys).distinct().repartition(buckets, *map(F.col, self._keys))
         try:
             with self._catalog_name() as name:
                 writer = hashes.write.option(_WILDCARDS, False).bucketBy(buckets, *self._keys)
                 writer.saveAsTable(name, "parquet", path=staging.qualified())
-            self.table.publish(staging, f"add.{buckets}_buckets_through_{load_number(live[-1]) if live else 0}")
+            self.table.publish(staging, f"{kind}.{buckets}_buckets_through_{covered}")
         finally:
             staging.remove()
 
     def _loads(self) -> list[str]:
-        return [load for load in self.table.live_loads() if ".add." in load]
+        return [load for load in self.table.live_loads() if "_buckets_" in load]
+
+    def _unindexed(self, raw_loads: Sequence[str]) -> list[str]:
+        covered = self._state()[1]
+        return [load for load in raw_loads if load_number(load) > covered]
 
     def _state(self) -> tuple[int, int]:
         """The number of buckets, which is 0 without an index, and that of the last raw load that is covered."""
         loads = self._loads()
-        _, buckets, covered = map(int, re.findall(r"\d+", loads[-1])) if loads else (0, 0, 0)
+        *_, buckets, covered = map(int, re.findall(r"\d+", loads[-1])) if loads else (0, 0)
         return buckets, covered
 
     @contextmanager
@@ -93,3 +125,7 @@ class HashIndex:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _only_additions(raw_loads: Sequence[str]) -> bool:
+    return all(".add" in load for load in raw_loads)

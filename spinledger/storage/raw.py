@@ -103,12 +103,16 @@ class RawTable:
         hashed = rows.withColumns({"payload": F.to_json(record), "hashid": cells_hash(record)})
         return self._land(hashed, origin, extracted_at)
 
+    def require_unchanged(self, loads: Sequence[str]) -> None:
+        """Raise unless the table still consists of the loads that a job has started from."""
+        if self.table.live_loads() != list(loads):
+            raise RuntimeError(f"another job has landed rows in {self.table.folder.path} meanwhile; run again")
+
     def _land(self, records: DataFrame, origin: Sequence[str], extracted_at: datetime | None) -> Landed:
         loads = self.table.live_loads()
-        known = self._known()
         # Each landing notes its greatest id in its load's name. Only imported rows have to be scanned for theirs.
         noted = loads and loads[-1].partition(_UP_TO)[2]
-        next_id = F.lit(int(noted) + 1) if noted else known.selectExpr("ifnull(max(id), 0) + 1").scalar()
+        next_id = F.lit(int(noted) + 1) if noted else self._known().selectExpr("ifnull(max(id), 0) + 1").scalar()
         hashed = records.select(*self.identity, *origin, "payload")
         with scratch_scope(self.table.spark):
             offered = write_measured(first_per_key(hashed, self.identity, origin))
@@ -117,12 +121,11 @@ class RawTable:
                 "timestampextraction": instant(extracted_at or utc_now()),
                 "origin": F.to_json(F.struct(*origin)),
             }
-            with self._absent(known, offered) as fresh:
+            with self._absent(offered) as fresh:
                 # The sort is total, so a task that is run again gives its rows the same ids.
                 staged = self.table.stage(fresh.orderBy(*origin).withColumns(envelope), range_of="id")
             with staged:
-                if self.table.live_loads() != loads:
-                    raise RuntimeError(f"another job has landed rows in {self.table.folder.path} meanwhile; run again")
+                self.require_unchanged(loads)
                 _, last_id = staged.written.ranges["id"]
                 landed = staged.append(f"{_UP_TO}{last_id}") if staged.written.count else staged.written
         self._indexed(landed.count)
@@ -136,15 +139,15 @@ class RawTable:
             return self.table.read_loads(loads).drop(LOAD)
         return stacked([self.read(), self.erased.read()]) if self.erased.exists() else self.read()
 
-    def _absent(self, known: DataFrame, offered: Written) -> AbstractContextManager[DataFrame]:
-        """The new rows of a batch. A small one is broadcast to the stored hashes, a large one sent to their buckets."""
+    def _absent(self, offered: Written) -> AbstractContextManager[DataFrame]:
+        """The new rows of a batch. A small one is broadcast to the hashes of its buckets, a large one sent to them."""
         if offered.count > BROADCAST_KEYS:
             return self.index.absent(offered.rows)
-        return nullcontext(absent_from(known, offered, self.identity))
+        return nullcontext(absent_from(self.index.candidates(offered.rows), offered, self.identity))
 
     def _indexed(self, appended: int) -> int:
-        """Index a large load at once. Small ones wait for the next large batch, and are then indexed together."""
-        if appended > BROADCAST_KEYS:
+        """Index a large load at once. Small ones are indexed together, once there are many or a large batch comes."""
+        if appended > BROADCAST_KEYS or self.index.is_far_behind():
             self.index.catch_up()
         return appended
 

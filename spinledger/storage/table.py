@@ -2,9 +2,9 @@
 
 Rows are written to a staging folder, which is then renamed to ``load=<number>.full`` or
 ``load=<number>.add``. A table is its newest full load and the additions after it. Compaction publishes
-``load=<number>.merged.<first>`` in place of the loads from that first number on. Published files are
-never changed, so a failed or stopped job leaves the old rows, and running readers are not disturbed.
-This takes one writer per table, and a file system that renames folders atomically.
+``load=<number>.merged.<first>`` in place of the loads from that first number on. Any name may end in a tag.
+Published files are never changed, so a failed or stopped job leaves the old rows, and running readers are not
+disturbed. This takes one writer per table, and a file system that renames folders atomically.
 """
 
 import dataclasses
@@ -131,9 +131,9 @@ class Table:
         live: list[str] = []
         for load in self._loads():
             match load.split("."):
-                case [_, "full"]:
+                case [_, "full", *_]:
                     live = []
-                case [_, "merged", first]:
+                case [_, "merged", first, *_]:
                     live = [earlier for earlier in live if earlier < first]
             live.append(load)
         return live
@@ -141,14 +141,23 @@ class Table:
     def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Once there are more than ``MAX_LOADS``, merge the newest loads into the rows that ``fold`` makes of theirs.
 
+        Do not compact a table that is read as a stream.
+        """
+        if loads := self.loads_to_merge(MAX_LOADS):
+            self.stage(fold(self.read_loads(loads)).drop(LOAD)).replace_from(loads[0])
+
+    def loads_to_merge(self, most: int) -> list[str]:
+        """The newest loads if there are more than ``most``, and otherwise none.
+
         A load is left alone while it is larger than all later ones together. So the bulk of a table is rewritten
-        only when the table has doubled. Do not compact a table that is read as a stream.
+        only when the table has doubled.
         """
         loads = self.live_loads()
-        if len(loads) > MAX_LOADS:
-            sizes = [Folder(self.spark, self.path_of(load)).size() for load in loads]
-            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(loads) - 2)
-            self.stage(fold(self.read_loads(loads[first:])).drop(LOAD)).replace_from(loads[first])
+        if len(loads) <= most:
+            return []
+        sizes = [Folder(self.spark, self.path_of(load)).size() for load in loads]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(loads) - 2)
+        return loads[first:]
 
     def superseded_loads(self) -> list[str]:
         """The paths of replaced rows, for a retention policy to clear once no reader needs them."""
@@ -211,9 +220,9 @@ class Staged:
     def __exit__(self, *_: object) -> None:
         self.discard()
 
-    def replace(self) -> Written:
+    def replace(self, tag: str = "") -> Written:
         """Publish the rows in place of the table's."""
-        return self._publish("full")
+        return self._publish(f"full.{tag}" if tag else "full")
 
     def replace_from(self, load: str) -> Written:
         """Publish the rows in place of one load and all after it."""

@@ -58,6 +58,14 @@ def write_files(folder, files):
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def spoil(files):
+    """Deliberately corrupt some files that a test has written, so that any job which reads them fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"x" * file.stat().st_size)
+
+
 def read_dicts(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,13 +1,14 @@
-"""Large batches are checked against bucketed hashes. The records are made up for the tests."""
+"""Batches are checked against bucketed hashes. The records are made up for the tests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from spinledger.runtime.scratch import materialize
+from spinledger.runtime.scratch import materialize, write_measured
 from spinledger.storage import hash_index, raw
 from spinledger.storage.warehouse import Warehouse
-from tests.support.rows import landed, write_data_folder
+from tests.support.rows import landed, spoil, write_data_folder
 
 
 @pytest.fixture(autouse=True)
@@ -49,3 +50,33 @@ def test_the_buckets_grow_with_the_table(spark, tmp_path, monkeypatch):
     assert [land(table, 50, 200), land(table, 0, 220)] == [100, 20]
     (buckets,) = set(re.findall(r"(\d+)_buckets", " ".join(table.index.table.live_loads())))
     assert int(buckets) >= 16 and table.index.table.read().count() == 220
+
+
+def test_a_small_batch_reads_only_its_buckets_and_the_loads_since(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).raw("raw_pos")
+    land(table, 0, 100)
+    indexed = list(Path(table.table.folder.path).rglob("*.parquet"))
+    own = table.read().where("""payload = '{"id":7}'""").selectExpr("pmod(hash(basename, hashid), 3)").first()[0]
+    assert land(table, 99, 101) == 1
+    spoil(indexed)
+    assert [land(table, *span) for span in [(95, 103), (0, 0)]] == [2, 0]
+    spoil(file for file in Path(table.index.table.folder.path).rglob("*.parquet") if f"_{own:05d}." not in file.name)
+    assert land(table, 7, 8) == 0
+
+
+def test_small_loads_are_indexed_together_and_the_index_merges_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_index, "MOST_UNINDEXED", 1)
+    monkeypatch.setattr(hash_index, "MOST_LOADS", 2)
+    table = Warehouse(spark, tmp_path).raw("raw_bank1")
+    assert [land(table, 0, end) for end in range(1, 7)] == [1] * 6
+    assert table.index.table.live_loads() == ["0000000003.merged.0000000001.4_buckets_through_6"]
+    assert [land(table, 0, 7), land(table, 0, 30)] == [1, 23]
+    assert table.index.table.read().count() == table.read().count() == 30
+
+
+def test_amended_and_erased_contents_stay_known_to_batches_of_any_size(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).raw("raw_bank1")
+    land(table, 0, 20)
+    changed = table.read().where("""payload IN ('{"id":0}', '{"id":1}')""")
+    table.amend(write_measured(changed.selectExpr("id", """if(payload = '{"id":0}', '{"id":-1}', null) AS payload""")))
+    assert [land(table, -2, 3), land(table, -3, 20), land(table, -4, 3)] == [1, 1, 1]
