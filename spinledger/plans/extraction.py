@@ -19,6 +19,8 @@ from spinledger.operators.windows import date_windows, timestamp_windows
 from spinledger.quality.landed import FOUNDATION, INCREMENTAL
 from spinledger.runtime.frames import literal_rows, stacked
 from spinledger.sources.pos_pages import SALE_FILTERS, SALES
+from spinledger.storage.raw import RawTable
+from spinledger.storage.summary import Summary
 
 MODES = (FOUNDATION, INCREMENTAL)
 
@@ -81,12 +83,37 @@ def api_windows(
     schedule: Schedule[datetime] = POS,
 ) -> DataFrame:
     """The windows of sales to request for each company (``cnpj``) that has sales or is among ``companies``."""
-    sales = read_fields(entity(raw_pos, SALES), SALE_FILTERS).where("cnpj IS NOT NULL")
-    named = literal_rows(raw_pos.sparkSession, [(cnpj,) for cnpj in companies], "cnpj string")
-    marks = stacked([sales, named]).groupBy("cnpj").agg(F.max("sold_at").alias("high_water_mark"))
+    return windows_since(_sale_times(raw_pos), now=now, modes=modes, companies=companies, schedule=schedule)
+
+
+def sales_marks(raw_pos: RawTable) -> DataFrame:
+    """Each company's ``high_water_mark``. The marks are stored, so only the loads since the last call are parsed."""
+    return Summary(raw_pos, "marks", _sale_times, _latest_per_company).current()
+
+
+def windows_since(
+    marks: DataFrame,
+    *,
+    now: datetime,
+    modes: Sequence[str] = MODES,
+    companies: Sequence[str] = (),
+    schedule: Schedule[datetime] = POS,
+) -> DataFrame:
+    """Like ``api_windows``, from rows of ``cnpj`` and ``high_water_mark``. A company's greatest mark counts."""
+    named = literal_rows(marks.sparkSession, [(cnpj,) for cnpj in companies], "cnpj string")
+    latest = _latest_per_company(stacked([marks, named]))
     resume = F.col("high_water_mark") - schedule.overlap
     bounds = map(instant, (schedule.history_start, schedule.history_end, now + schedule.ahead))
-    return _listed(timestamp_windows(_ranges(marks, modes, resume, *bounds), schedule.window_days), "cnpj")
+    return _listed(timestamp_windows(_ranges(latest, modes, resume, *bounds), schedule.window_days), "cnpj")
+
+
+def _sale_times(raw_pos: DataFrame) -> DataFrame:
+    sales = read_fields(entity(raw_pos, SALES), SALE_FILTERS).where("cnpj IS NOT NULL")
+    return sales.selectExpr("cnpj", "sold_at AS high_water_mark")
+
+
+def _latest_per_company(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("cnpj").agg(F.max("high_water_mark").alias("high_water_mark"))
 
 
 def _ranges(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinledger.errors import FeedError
 from spinledger.functions.times import utc_now
 from spinledger.operators.grids import table_records
-from spinledger.plans.extraction import api_windows
+from spinledger.plans.extraction import sales_marks, windows_since
 from spinledger.quality.landed import INCREMENTAL
 from spinledger.runtime.frames import examples
 from spinledger.runtime.scratch import materialize
@@ -75,7 +75,7 @@ def land_pos(run: Landing) -> FeedResult:
     """
     raw = run.warehouse.raw("raw_pos")
     if run.service:
-        windows = api_windows(raw.records(), now=run.started_at, modes=[run.mode], companies=run.service.companies)
+        windows = windows_since(sales_marks(raw), now=run.started_at, modes=[run.mode], companies=run.service.companies)
         pages = fetch_pages(plan_requests(windows), run.service)
     else:
         pages = run.inputs.recorded_pages()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.times import utc_now
 from spinledger.operators.payloads import read_fields
-from spinledger.plans.extraction import POS, Schedule, api_windows
+from spinledger.plans.extraction import POS, Schedule, sales_marks, windows_since
 from spinledger.quality.landed import INCREMENTAL
 from spinledger.runtime.frames import stacked
 from spinledger.runtime.scratch import Written, materialize, scratch_scope
@@ -43,12 +43,12 @@ def sync_sales(
     """Request every company's sales from its high-water mark up to ``now``, and land those that are new.
 
     A company with a failed request lands nothing, so its mark stays and the next run asks again. All others land in
-    one load. The marks are read from the raw table itself, so a run that is stopped anywhere is simply started again.
+    one load. The marks follow from the raw table itself, so a run that is stopped anywhere is simply started again.
     """
     raw, started_at = warehouse.raw("raw_pos"), utc_now()
     with scratch_scope(warehouse.spark):
         period = {"now": now or started_at, "modes": [mode], "schedule": schedule}
-        windows = materialize(api_windows(raw.records(), companies=service.companies, **period))
+        windows = materialize(windows_since(sales_marks(raw), companies=service.companies, **period))
         requests = windows.withColumns({"run_id": F.col("cnpj"), "entity": F.lit(SALES)})
         paged = read_pages(fetch_pages(requests, service))
         failed, records, sizes = (
