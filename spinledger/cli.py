@@ -78,7 +78,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
         Warehouse(spark, options.warehouse),
         FeedInputs(spark, options.landing, {**settings.folders, **_pairs(options.folders)}, settings.endings),
         read_rules(spark, options.rules) if options.rules else None,
-        service=PosService(options.service, options.companies) if options.service else None,
+        service=_live_service(options) if options.service else None,
         mode=options.mode,
         feeds=options.feeds,
         configured=settings.feeds,
@@ -94,7 +94,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _sync(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Request each company's sales since its high-water mark, and land the new ones."""
     if options.service:
-        service = PosService(options.service, options.companies)
+        service = _live_service(options)
     else:
         recorded = read_pages(FeedInputs(spark, options.recorded).recorded_pages())
         service = stand_in_service(recorded.records, companies=options.companies)
@@ -213,6 +213,10 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     _await(job(spark, warehouse.live_folder(options.stream)).start(*inputs, every=options.every))
 
 
+def _live_service(options: argparse.Namespace) -> PosService:
+    return PosService(options.service, options.companies, retries=options.retries)
+
+
 def _await(stream: StreamingQuery) -> None:
     try:
         stream.awaitTermination()
@@ -259,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "a new folder for the whole result, as Parquet"},
         "--folders": {"nargs": "+", "default": [], "metavar": "NAME=PATH", "help": "landing folders kept elsewhere"},
         "--companies": {"nargs": "+", "default": [], "help": "tax ids of companies that have no sales yet"},
+        "--retries": {"type": int, "default": 0, "help": "how often to ask again for a page after a transient failure"},
         "--now": {"type": datetime.fromisoformat, "help": "in UTC"},
         "--every": {"help": "keep running at an interval such as '1 minute', instead of ending when caught up"},
     }
@@ -270,11 +275,12 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, **shared[name])
         return own
 
-    run = command(_run, "warehouse", "landing", "--folders", "--rules", "--mode", "--strict", "--companies")
+    of_service = "--companies", "--retries"
+    run = command(_run, "warehouse", "landing", "--folders", "--rules", "--mode", "--strict", *of_service)
     run.add_argument("--feeds", nargs="*", help="built-in or configured feeds; by default all")
     run.add_argument("--config", help="a TOML file with other folders and endings, and with feeds of your own")
     run.add_argument("--service", help="the base URL of the point-of-sale service, in place of recorded pages")
-    source = command(_sync, "warehouse", "--companies", "--now", "--output").add_mutually_exclusive_group(required=True)
+    source = command(_sync, "warehouse", *of_service, "--now", "--output").add_mutually_exclusive_group(required=True)
     source.add_argument("--service", help="the base URL of the point-of-sale service")
     source.add_argument("--recorded", help="a folder with recorded pages, whose sales a stand-in serves")
     rebuild = command(_refresh, "warehouse", "--rules", "--strict")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
 from itertools import count
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -23,6 +24,9 @@ PAGE_SIZES = {SALES: 1000, MACHINES: 100, STORES: 100, CUSTOMERS: 1000}
 
 NO_ANSWER = 0
 
+# The statuses of failures that may pass: no answer, a time-out, too many requests, or trouble at the server.
+TRANSIENT = (NO_ANSWER, 408, 429, 500, 502, 503, 504)
+
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 """Takes a URL, headers and a timeout in seconds, and returns the HTTP status and the body."""
 
@@ -61,6 +65,10 @@ class PosService:
     lanes: int = 16
     """How many tasks take turns at the further pages."""
     transport: Transport = http_get
+    retries: int = 0
+    """How often a page is asked for again after a transient failure. One failed page fails its whole company."""
+    pause: float = 1
+    """The seconds before a page's first retry. They double with each further one."""
 
     def pages(self, request: Mapping, first: int = 0, step: int = 1) -> Iterator[tuple[int, int, str | None]]:
         """The number, status and body of every ``step``-th page of a request, until one is empty or bad."""
@@ -68,11 +76,19 @@ class PosService:
         headers = {"x-api-key": os.environ[self.api_key_variable]} if self.api_key_variable else {}
         for page_no in count(first, step):
             query = urlencode({**_filters(request), "pagina": page_no, "quantidade": PAGE_SIZES[entity]})
-            status, body = self.transport(f"{self.base_url}/{entity}?{query}", headers, self.timeout)
+            status, body = self._answer(f"{self.base_url}/{entity}?{query}", headers)
             yield page_no, status, body
             if is_last_page(entity, status, body):
                 return
 
+    def _answer(self, url: str, headers: Mapping[str, str]) -> tuple[int, str | None]:
+        for retry in range(self.retries):
+            status, body = self.transport(url, headers, self.timeout)
+            if status not in TRANSIENT:
+                return status, body
+            sleep(self.pause * 2**retry)
+        return self.transport(url, headers, self.timeout)
+
 
 def is_last_page(entity: str, status: int, body: str | None) -> bool:
     """Whether an answer ends its request, because it is bad or empty, or the only page that there is."""
