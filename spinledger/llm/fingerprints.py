@@ -7,6 +7,8 @@ A paragraph is a line. A section ends at a blank line, or else after about every
 hash. So an inserted paragraph changes its own section, and does not shift the borders of the later ones.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,23 +40,44 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["hash"] == other["hash"], 1.0).otherwise(share)
 
 
-def fingerprint(documents: DataFrame, text: str = "text", against: dict[str, str] | None = None) -> DataFrame:
+def new_paragraphs(tree: Column, other: Column) -> Column:
+    """The ``start`` and ``length`` of each paragraph of ``other`` that ``tree`` lacks, in the order of the text.
+
+    Only the sections whose hashes differ are opened. Moving or repeating a paragraph is no edit.
+    """
+
+    def placed(paragraph: Column) -> Column:
+        return F.struct(*[paragraph[name].alias(name) for name in ("start", "length")])
+
+    opened = F.flatten(_unknown(other["sections"], tree["sections"]["hash"])["paragraphs"])
+    known = F.flatten(tree["sections"]["paragraphs"])["hash"]
+    return F.transform(let(opened, lambda paragraphs: _unknown(paragraphs, known)), placed)
+
+
+def fingerprint(
+    documents: DataFrame, text: str = "text", against: dict[str, str] | None = None, locate: Collection[str] = ()
+) -> DataFrame:
     """Add each text's ``fingerprint``, the root of its tree.
 
     ``against`` names other text columns of the same row, such as ``{"old": "old_text"}``. For each, its
-    ``old_fingerprint`` is added, and its ``likeness`` to the text as ``near_old``.
+    ``old_fingerprint`` is added, and its ``likeness`` to the text as ``near_old``. For those named in ``locate``,
+    ``old_edits`` lists the ``new_paragraphs`` that it has and the text has not.
 
     A null text counts as empty. Two empty texts are alike, and an empty one is unlike any other. Rows are handled
     one by one, repeated ones too, and nothing is shuffled. A text of any length is hashed whole. Input columns named
     like the added ones are replaced and all others stay, also in an empty table.
     """
     against = against or {}
+    if unknown := set(locate) - set(against):
+        raise ValueError(f"cannot locate edits in texts that are not compared: {', '.join(sorted(unknown))}")
 
     def compare(trees: Column) -> Column:
         fields = [trees[0]["hash"].alias("fingerprint")]
         for place, name in enumerate(against, start=1):
             fields.append(trees[place]["hash"].alias(f"{name}_fingerprint"))
             fields.append(likeness(trees[0], trees[place]).alias(f"near_{name}"))
+            if name in locate:
+                fields.append(new_paragraphs(trees[0], trees[place]).alias(f"{name}_edits"))
         return F.struct(*fields)
 
     return with_fields(documents, let(F.transform(F.array(text, *against.values()), merkle_tree), compare))
@@ -85,6 +108,20 @@ def _unmatched(nodes: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(nodes.select("*", "node.hash"), hashes, ["id", "hash"], how="left_anti").drop("hash")
 
 
+def _unknown(nodes: Column, hashes: Column) -> Column:
+    """The nodes whose hash is not among ``hashes``. Both are sorted together, which spares a search for each node."""
+
+    def entry(value: Column, at: Column) -> Column:
+        return F.struct(value.alias("hash"), at.alias("at"))
+
+    def unmatched(entries: Column) -> Column:
+        last_known = running(F.transform(entries, lambda each: F.when(each["at"] < 0, each["hash"])), F.greatest)
+        return F.zip_with(entries, last_known, lambda each, known: F.when(~each["hash"].eqNullSafe(known), each["at"]))
+
+    both = F.concat(F.transform(hashes, lambda value: entry(value, F.lit(-1))), F.transform(nodes["hash"], entry))
+    return F.transform(F.sort_array(F.array_compact(let(F.sort_array(both), unmatched))), lambda at: nodes[at])
+
+
 def _pieces(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -75,3 +75,17 @@ def test_likeness_equals_comparing_the_sets_of_sentences(spark):
     pairs = [(text, edited(text, n, n)) for n in range(30) for text in ["".join(LINES[n : 2 * n + 1] * 2)]]
     found = fingerprint(literal_rows(spark, pairs, "text string, new string"), against={"new": "new"})
     assert_rows(found.select("text", "near_new"), [(old, share(sentences(old), sentences(new))) for old, new in pairs])
+
+
+def test_edits_within_a_row_equal_comparing_all_paragraphs(spark):
+    def edits(old, new):
+        known = set(re.findall(PARAGRAPH, old or ""))
+        return [(each.start(), len(each[0])) for each in re.finditer(PARAGRAPH, new or "") if each[0] not in known]
+
+    numbered = ["".join(f"{n}\n" for n in range(0, 20_000, step)) for step in (2, 3)]
+    pairs = [(text, edited(text, n, n)) for n in range(30) for text in ["".join(LINES[n : 2 * n + 1] * 2)]]
+    pairs += [(None, "é🙂\nb\né🙂\n"), ("a", None), ("", ""), ("", ""), ("a\nb\n\n", "a\nb\n\na\nc"), tuple(numbered)]
+    rows = literal_rows(spark, pairs, "text string, new string").withColumn("new_edits", F.lit("mine"))
+    found = fingerprint(rows, against={"new": "new"}, locate=["new"])
+    assert_rows(found.select("text", "new_edits"), [(old, edits(old, new)) for old, new in pairs])
+    assert_native(found)
