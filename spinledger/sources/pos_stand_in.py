@@ -4,6 +4,8 @@ Spark stores the sales sorted by company and time, in files of bounded size, wit
 A task that asks for a page looks its window up in the index, and opens only the files that the page comes from.
 """
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
@@ -39,65 +41,82 @@ def stand_in_service(records: DataFrame, **settings: object) -> PosService:
     distinct.select(*SALE_FILTERS, "payload").write.save(f"{folder}/sales", "parquet", maxRecordsPerFile=SALES_PER_FILE)
 
     stored = spark.read.schema("cnpj string, sold_at timestamp_ntz").parquet(literal_path(f"{folder}/sales"))
-    index = stored.groupBy("cnpj", "_metadata.file_name").agg(
-        F.min("sold_at").alias("first"), F.max("sold_at").alias("last"), F.count("*").alias("sales")
+    place = F.struct(*SALE_FILTERS)
+    index = stored.groupBy("_metadata.file_name").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("sales")
     )
-    index.sortWithinPartitions("cnpj").write.parquet(f"{folder}/index")
+    index.write.parquet(f"{folder}/index")
     return PosService("stand-in:", api_key_variable=None, transport=StoredSales(folder), **settings)
 
 
+@dataclass(frozen=True, order=True)
+class _File:
+    """A file of sales, with the company and time of its first and its last."""
+
+    first: tuple[str, datetime]
+    last: tuple[str, datetime]
+    name: str
+    sales: int
+
+
 @dataclass
 class StoredSales:
-    """A transport that answers requests for sales from the folder that ``stand_in_service`` has filled."""
+    """A transport that answers requests for sales from the folder that ``stand_in_service`` has filled.
+
+    It keeps the index and the last files read, so a task that asks company by company reads a shared file once.
+    """
 
     folder: str
-    _window: "_Window | None" = field(default=None, repr=False)
+    _index: list[_File] | None = field(default=None, repr=False)
+    _open: dict[str, pa.Table] = field(default_factory=dict, repr=False)
+    _spans: tuple[tuple, list[tuple[str, int, int]]] = field(default=((), []), repr=False)
 
     def __call__(self, url: str, headers: object, timeout: float) -> tuple[int, str]:
         address = urlsplit(url)
         query = dict(parse_qsl(address.query, keep_blank_values=True))
         if not address.path.endswith(f"/{SALES}") or query.get("somenteSucesso") != "false":
             return 501, "the stand-in serves only sales, with the failed ones among them"
-        start, end = (datetime.fromisoformat(query[key]).replace(tzinfo=None) for key in ("dataInicio", "dataTermino"))
-        if (window := _Window(self.folder, query["cnpj"], start, end)) != self._window:
-            self._window = window
+        ends = (datetime.fromisoformat(query[key]).replace(tzinfo=None) for key in ("dataInicio", "dataTermino"))
+        if (window := tuple((query["cnpj"], end) for end in ends)) != self._spans[0]:
+            self._spans = window, list(self._locate(*window))
         size = int(query["quantidade"])
-        return 200, f"[{','.join(self._window.sales(int(query['pagina']) * size, size))}]"
-
+        return 200, f"[{','.join(self._page(int(query['pagina']) * size, size))}]"
 
-@dataclass
-class _Window:
-    """One company's sales from ``start`` to ``end``. It remembers their number per file, and the last file read."""
-
-    folder: str
-    cnpj: str
-    start: datetime
-    end: datetime
-    _counts: dict[str, int] | None = field(default=None, compare=False)
-    _last: dict[str, pa.ChunkedArray] = field(default_factory=dict, compare=False)
-
-    def sales(self, skipped: int, wanted: int) -> list[str]:
-        if self._counts is None:
-            files = self._read("index", "first", "last").sort_by([("first", "ascending"), ("file_name", "ascending")])
-            self._counts = {file["file_name"]: self._count(file) for file in files.to_pylist()}
+    def _page(self, skipped: int, wanted: int) -> list[str]:
         found: list[str] = []
-        for name, count in self._counts.items():
-            if skipped < count and len(found) < wanted:
-                found += self._payloads(name).slice(skipped, wanted - len(found)).to_pylist()
+        for name, offset, count in self._spans[1]:
+            if (taken := min(count - skipped, wanted - len(found))) > 0:
+                found += self._sales(name)["payload"].slice(offset + skipped, taken).to_pylist()
             skipped = max(skipped - count, 0)
         return found
 
-    def _count(self, file: dict) -> int:
-        all_inside = self.start <= file["first"] and file["last"] <= self.end
-        return file["sales"] if all_inside else len(self._payloads(file["file_name"]))
-
-    def _payloads(self, name: str) -> pa.ChunkedArray:
-        if name not in self._last:
-            self._last = {name: self._read(f"sales/{name}", "sold_at", "sold_at")["payload"]}
-        return self._last[name]
-
-    def _read(self, path: str, first: str, last: str) -> pa.Table:
-        """The company's rows whose span of time, between two columns, touches the window."""
+    def _locate(self, start: tuple[str, datetime], end: tuple[str, datetime]) -> Iterator[tuple[str, int, int]]:
+        """The name of each file that a window touches, with the offset and the number of its sales there."""
+        files = self._files()
+        earliest = bisect_left(files, start, key=lambda file: file.last)
+        for file in files[earliest : bisect_right(files, end, key=lambda file: file.first)]:
+            first = 0 if start <= file.first else self._search(file, bisect_left, start)
+            stop = file.sales if file.last <= end else self._search(file, bisect_right, end)
+            yield file.name, first, max(stop - first, 0)
+
+    def _search(self, file: _File, bisect: Callable[..., int], place: tuple[str, datetime]) -> int:
+        companies, times = self._sales(file.name).select(["cnpj", "sold_at"]).columns
+        return bisect(range(file.sales), place, key=lambda at: (companies[at].as_py(), times[at].as_py()))
+
+    def _files(self) -> list[_File]:
+        if self._index is None:
+            self._index = sorted(
+                _File(tuple(file["first"].values()), tuple(file["last"].values()), file["file_name"], file["sales"])
+                for file in self._read("index").to_pylist()
+            )
+        return self._index
+
+    def _sales(self, name: str) -> pa.Table:
+        # Two files stay open, because a company's windows overlap and may do so where a file ends.
+        if name not in self._open:
+            self._open = dict(list(self._open.items())[-1:]) | {name: self._read(f"sales/{name}")}
+        return self._open[name]
+
+    def _read(self, path: str) -> pa.Table:
         system, location = locate(f"{self.folder}/{path}")
-        touches = (pc.field("cnpj") == self.cnpj) & (pc.field(first) <= self.end) & (pc.field(last) >= self.start)
-        return pq.read_table(location, filesystem=system, filters=touches, partitioning=None, use_threads=False)
+        return pq.read_table(location, filesystem=system, partitioning=None, use_threads=False)

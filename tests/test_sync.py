@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from spinledger.cli import QUERIES, main
@@ -13,7 +14,8 @@ from spinledger.runtime.scratch import write_measured
 from spinledger.runtime.session import in_background
 from spinledger.sources import pos_stand_in
 from spinledger.sources.pos_pages import read_pages, run_report
-from spinledger.sources.pos_source import register_service
+from spinledger.sources.pos_service import PosService
+from spinledger.sources.pos_source import fetch_pages, register_service
 from spinledger.storage.table import Table
 from spinledger.storage.warehouse import Warehouse
 from tests.support import by_hand
@@ -113,6 +115,34 @@ def test_the_source_has_a_partition_per_company_and_window(spark, folder, servic
     assert len(tasks) == len({task[0] for task in tasks}) == 4
 
 
+def test_a_connection_is_set_up_once_for_all_its_requests(spark):
+    asked = []
+
+    def counting(url, *_):
+        asked.append(url)
+        return 404, str(len(asked))
+
+    requests = spark.range(40).selectExpr("id AS run_id", "'maquinas' AS entity", "0 AS window_no", "'A' AS cnpj")
+    pages = fetch_pages(requests, PosService("test:", api_key_variable=None, connections=2, transport=counting))
+    assert sorted(values(pages, "run_id")) == list(range(40))
+    assert values(pages, "body").count("1") == 2
+
+
+def test_the_stand_in_reads_each_file_once_for_companies_in_order(spark, monkeypatch):
+    monkeypatch.setattr(pos_stand_in, "SALES_PER_FILE", 7)
+    sales = [sale(n, f"{n // 3:02d}", f"2024-03-0{1 + n % 3}") for n in range(60)]
+    records = read_pages(table(spark, "api_pages", [(1, "vendas", 0, 0, 200, json.dumps(sales))])).records
+    service, paths, read = pos_stand_in.stand_in_service(records), [], pq.read_table
+    monkeypatch.setattr(pq, "read_table", lambda path, **options: paths.append(path) or read(path, **options))
+    for company in range(21):
+        for day in (1, 2):
+            window = {"window_start": datetime(2024, 3, day), "window_end": datetime(2024, 3, day + 1)}
+            pages = service.pages({"entity": "vendas", "cnpj": f"{company:02d}", **window})
+            found = [record["idVenda"] for *_, body in pages for record in json.loads(body)]
+            assert found == [n for n in range(60) if n // 3 == company and 1 + n % 3 in (day, day + 1)]
+    assert len(paths) == len(set(paths))
+
+
 def test_the_sync_command(spark, folder, tmp_path, capsys):
     assert main(["sync", str(tmp_path), "--recorded", folder, "--companies", "a", "--now", "2025-08-01"]) == 0
     assert sales_in(Warehouse(spark, tmp_path)) == [9] and "\t1\t1\t2025-07-02" in capsys.readouterr().out
