@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.content import canonical_json
+from spinledger.functions.content import content_hash
 from spinledger.functions.json_text import accept_repeated_keys, read_variant
 from spinledger.functions.parsing import iso_time, long_integer
 from spinledger.functions.times import instant, utc_now
@@ -77,7 +77,9 @@ def _changes(raw_pos: DataFrame, before: datetime) -> DataFrame:
     """The rows to amend, with their new payload or null."""
     accept_repeated_keys(raw_pos.sparkSession)
     payload = F.when(F.col("basename") == SALES, _cleared(F.col("payload")))
-    return among(raw_pos, _inactive_rows(raw_pos, before), ["id"]).select("id", "basename", payload.alias("payload"))
+    # Inactive customers' rows lie in the oldest files, whose few tasks would have to clear them all.
+    theirs = among(raw_pos, _inactive_rows(raw_pos, before), ["id"]).hint("rebalance", "id")
+    return theirs.select("id", "basename", payload.alias("payload"))
 
 
 def _inactive_rows(raw_pos: DataFrame, before: datetime) -> Written:
@@ -98,7 +100,7 @@ def _cleared(payload: Column) -> Column:
     fields = read_variant(payload).try_cast("map<string,variant>")
     rewritten = F.to_json(F.transform_values(fields, lambda key, value: F.when(~key.isin(*PERSONAL_FIELDS), value)))
     patched = F.regexp_replace(payload, _PERSONAL_VALUE, "$1null")
-    return F.when(canonical_json(patched) == canonical_json(rewritten), patched).otherwise(rewritten)
+    return F.when(content_hash(patched) == content_hash(payload, PERSONAL_FIELDS), patched).otherwise(rewritten)
 
 
 def _rebuild(warehouse: Warehouse) -> None:

@@ -7,11 +7,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spinledger.cli import QUERIES, main
+from spinledger.operators import lookups
 from spinledger.plans import erasure
 from spinledger.plans.erasure import PERSONAL_FIELDS, erase_inactive
 from spinledger.runtime.folders import Folder
+from spinledger.runtime.scratch import write_measured
 from spinledger.sources.inputs import read_input
 from spinledger.storage import raw
 from spinledger.storage.warehouse import Warehouse
@@ -88,6 +91,32 @@ def test_own_loads_go_and_those_of_an_earlier_run_fail_the_command(spark, folder
     assert Path(imported).exists() and not Path(own).exists()
 
 
+def test_the_rows_of_one_old_file_are_cleared_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    payload = "to_json(named_struct('cpfCliente', id, 'data', '2024-05-01')) AS payload"
+    rows = write_measured(spark.range(0, 400, 1, 1).selectExpr("id", "'vendas' AS basename", payload)).rows
+    sizes = values(erasure._changes(rows, BEFORE).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("words", [1, 8, 1000])
+def test_a_large_batch_parts_the_rows_exactly_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(lookups, "BROADCAST_KEYS", 10)
+    monkeypatch.setattr(lookups, "FILTER_WORDS", words)
+    stored = spark.range(1000).selectExpr("nullif(id div 2, 0) AS id")
+    batch = write_measured(spark.range(200).selectExpr("int(nullif(id div 2 * 5, 0)) AS id"), range_of="id")
+    assert_rows(lookups.among(stored, batch, ["id"]), stored.where("id % 5 = 0").collect())
+    assert_rows(lookups.apart_from(stored, batch, ["id"]), stored.where("id IS NULL OR id % 5 != 0").collect())
+
+
+def test_a_large_batch_leaves_the_other_rows_in_their_tasks(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr(lookups, "BROADCAST_KEYS", 10)
+    others = lookups.apart_from(spark.range(0, 1000, 1, 10), write_measured(spark.range(0, 1000, 10)), ["id"])
+    places = others.select("id", F.spark_partition_id()).collect()
+    assert sorted(places) == [(n, n // 100) for n in range(1000) if n % 10]
+
+
 def test_whole_tables(spark, data_dir, no_rebuild):
     _, rows = evaluate(
         data_dir,
