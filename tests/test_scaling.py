@@ -116,6 +116,14 @@ def largest_partition(rows):
     return max(row.size for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size")).collect())
 
 
+def test_only_sales_with_several_versions_are_shuffled_for_their_cycles(hot_rows):
+    sale = """concat('{"idVenda":', if(id > 5990, id - 5990, id), ',"erro":"', id, '","pedido":{"itens":[{}]}}')"""
+    raw = hot_rows.selectExpr("id", "'vendas' AS basename", "now() AS timestampextraction", f"{sale} AS payload")
+    cycles = silver.cycles(materialize(silver.parse_sales(raw).coalesce(1)))
+    assert_rows(cycles.select("idvenda", "erro"), [(n, str(n)) for n in range(1, 5991)])
+    assert largest_partition(cycles) == 5980
+
+
 def test_equal_lines_with_one_override_are_spread(hot_rows):
     ledger = hot_rows.selectExpr("string(key) AS cd_transacao")
     overrides = hot_rows.selectExpr("string(id - 1) AS cd_transacao", "'label' AS texto_busca")
